@@ -2,12 +2,14 @@
 
 ``sql/<query>.sql`` reads the input tables by name. It may also read the steps that several queries
 share, ``sql/shared/<step>.sql``, after naming them in a first line ``-- uses: step, step``.
+In a step, ``{input}`` stands for the step named just before it.
 """
 
 from importlib.resources import files
+from itertools import pairwise
 
 _FOLDER = files(__package__) / "sql"
-_USES = "-- uses:"
+_USES = "-- uses: "
 
 
 def stated_queries() -> list[str]:
@@ -25,9 +27,9 @@ def sql_for(query: str) -> str:
 def _shared_steps(text: str) -> dict[str, str]:
     """The steps that a statement needs, each after those that it needs itself."""
     first_line = text.partition("\n")[0]
+    names = first_line.removeprefix(_USES).split(", ") if first_line.startswith(_USES) else []
     steps = {}
-    if first_line.startswith(_USES):
-        for name in first_line.removeprefix(_USES).replace(",", " ").split():
-            step = (_FOLDER / "shared" / f"{name}.sql").read_text(encoding="utf-8")
-            steps |= _shared_steps(step) | {name: step}
+    for previous, name in pairwise(["", *names]):
+        step = (_FOLDER / "shared" / f"{name}.sql").read_text(encoding="utf-8")
+        steps |= _shared_steps(step) | {name: step.replace("{input}", previous)}
     return steps
