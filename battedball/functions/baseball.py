@@ -9,22 +9,20 @@ from battedball import domain
 
 
 def _group_of(value: Column, groups: Mapping[str, Sequence[str]]) -> Column:
-    """A CASE that gives the name of the group which lists ``value`` exactly."""
-    (first_name, first_members), *others = groups.items()
-    case = F.when(value.isin(*first_members), first_name)
-    for name, members in others:
-        case = case.when(value.isin(*members), name)
-    return case
+    """The name of the group that lists ``value`` exactly, or null."""
+    names = {member: name for name, members in groups.items() for member in members}
+    lookup_table = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    return F.try_element_at(lookup_table, value)
 
 
 def pitch_category(pitch_type: Column) -> Column:
     """Fastball, Breaking or Offspeed; Other for every other pitch type, null included."""
-    return _group_of(pitch_type, domain.PITCH_CATEGORIES).otherwise(domain.OTHER_PITCH)
+    return F.coalesce(_group_of(pitch_type, domain.PITCH_CATEGORIES), F.lit(domain.OTHER_PITCH))
 
 
 def outcome_group(result: Column) -> Column:
     """The outcome that a result counts as; unlisted results pass through."""
-    return _group_of(result, domain.OUTCOME_GROUPS).otherwise(result)
+    return F.coalesce(_group_of(result, domain.OUTCOME_GROUPS), result)
 
 
 def is_listed_result(result: Column) -> Column:

@@ -74,11 +74,9 @@ def fit(training: DataFrame, shape: TreeShape | None = None) -> DataFrame:
             F.create_map(F.lit(_ROOT), _node(counts)).alias("nodes"),
         )
     )
-    for level in range(shape.depth if len(labels) > 1 else 0):
-        open_rows = _routed(training, models, level).where(F.col("node") >= _ROOT << level)
+    for _ in range(shape.depth if len(labels) > 1 else 0):
         histogram = (
-            open_rows.select("player", "node", "result", "numbers", "texts", "quantiles")
-            .transform(_by_feature_value)
+            _by_feature_value(_routed(training, models))
             .groupBy("player", "node", "feature", "upper", "category")
             .agg(counts.alias("counts"))
         )
@@ -88,8 +86,7 @@ def fit(training: DataFrame, shape: TreeShape | None = None) -> DataFrame:
 
 def score(rows: DataFrame, models: DataFrame) -> DataFrame:
     """The rows of the players who have a model, with its ``predicted`` outcome and ``confidence``."""
-    deepest = models.agg(F.max(F.array_max(F.map_keys("nodes")))).first()[0] or _ROOT
-    leaves = _routed(rows, models, deepest.bit_length() - 1)
+    leaves = _routed(rows, models)
     counts = F.col("counts")
     total = F.aggregate(counts, F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
     return leaves.withColumn("counts", F.col("nodes")[F.col("node")]["counts"]).select(
@@ -114,26 +111,26 @@ def _node(counts: Column, *split: Column) -> Column:
     return F.struct(counts, *(split or [F.lit(None)] * 3)).cast(_NODE_TYPE)
 
 
-def _routed(rows: DataFrame, models: DataFrame, levels: int) -> DataFrame:
-    """Each row with its player's model and the ``node`` that it reaches in so many levels."""
-    filled = ", ".join(
-        f"coalesce({name}, quantiles[{at}][{_MEDIAN_AT}])" for at, name in enumerate(NUMERIC_FEATURES)
+def _routed(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Each row with its player's model and the leaf ``node`` that it reaches."""
+    numbers = F.zip_with(
+        F.array(*NUMERIC_FEATURES), "quantiles", lambda own, cuts: F.coalesce(own, cuts[_MEDIAN_AT])
     )
-    routed = lookup(rows, models, ["player"]).withColumns(
-        {
-            "numbers": F.expr(f"array({filled})"),
-            "texts": F.array(*(category(rows, name) for name in CATEGORICAL_FEATURES)),
-            "node": F.lit(_ROOT),
-        }
+    texts = F.array(*(category(rows, name) for name in CATEGORICAL_FEATURES))
+
+    def descend(node: Column, entry: Column) -> Column:
+        split = entry["value"]
+        number, text = _values_of(split["feature"])
+        goes_left = F.coalesce(number <= split["upper"], text == split["category"])
+        child = F.when(goes_left, 2 * node).otherwise(2 * node + 1)
+        return F.when((entry["key"] == node) & split["feature"].isNotNull(), child).otherwise(node)
+
+    # A node is stored before its children, so one walk through the entries ends at a leaf.
+    return (
+        lookup(rows, models, ["player"])
+        .withColumns({"numbers": numbers, "texts": texts})
+        .withColumn("node", F.aggregate(F.map_entries("nodes"), F.lit(_ROOT), descend))
     )
-    node = F.col("node")
-    split = F.col("nodes")[node]
-    number, text = _values_of(split["feature"])
-    goes_left = F.coalesce(number <= split["upper"], text == split["category"], F.lit(False))
-    child = F.when(split["feature"].isNull(), node).otherwise(2 * node + (~goes_left).cast("int"))
-    for _ in range(levels):
-        routed = routed.withColumn("node", child)
-    return routed
 
 
 def _values_of(feature: Column) -> tuple[Column, Column]:

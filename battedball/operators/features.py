@@ -20,7 +20,7 @@ from battedball.functions.cells import (
     is_untracked,
     quoted,
 )
-from battedball.operators.cleaning import present
+from battedball.operators.cleaning import drop_movement_columns, present
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +48,10 @@ def drop_unlabelled_rows(raw: DataFrame) -> DataFrame:
     return raw.where(~is_blank("result"))
 
 
+def drop_identifiers(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    return rows.drop(*(name for name in domain.IDENTIFIERS if name not in keep))
+
+
 def drop_post_contact_columns(rows: DataFrame) -> DataFrame:
     return rows.drop(*domain.POST_CONTACT)
 
@@ -92,10 +96,10 @@ def group_results(rows: DataFrame) -> DataFrame:
 def prepare(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The processed table: usable rows with typed features and a grouped result.
 
-    Cells that are no features are dropped unless named in ``keep``; other columns pass through.
+    Other cells are dropped, but for identifiers named in ``keep``; unknown columns pass through.
     """
-    usable = drop_post_contact_columns(drop_unlabelled_rows(drop_untracked_rows(raw)))
-    rows = group_results(derive_features(parse_measurements(usable)))
-    known = {*domain.CELLS, *domain.PROCESSED_COLUMNS}
-    carried = [name for name in rows.columns if name in keep or name not in known]
-    return rows.selectExpr(*map(quoted, carried), *present(rows, domain.PROCESSED_COLUMNS))
+    usable = drop_unlabelled_rows(drop_untracked_rows(drop_identifiers(raw, keep)))
+    inputs = drop_post_contact_columns(drop_movement_columns(usable)).drop("notes")
+    rows = group_results(derive_features(parse_measurements(inputs)))
+    carried = [quoted(name) for name in rows.columns if name not in domain.PROCESSED_COLUMNS]
+    return rows.selectExpr(*carried, *present(rows, domain.PROCESSED_COLUMNS))

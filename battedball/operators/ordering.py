@@ -23,7 +23,9 @@ def running_totals(
     tie within a group. The groups are measured first, so pass rows that are cheap to read twice.
     If any group exceeds ``MAX_WINDOW_ROWS``, the rows are cut into ranges that are summed apart.
     """
-    if rows.isLocal() or rows.groupBy(*by).count().where(F.col("count") > MAX_WINDOW_ROWS).isEmpty():
+    if rows.isLocal():
+        return _within_groups(rows.coalesce(1), by, order, amounts)
+    if rows.groupBy(*by).count().where(F.col("count") > MAX_WINDOW_ROWS).isEmpty():
         return _within_groups(rows, by, order, amounts)
     return _across_ranges(rows, by, order, amounts)
 

@@ -124,10 +124,9 @@ class Preprocessor:
         width = len(self.scales)
         indicators = [index + width for index in self._indicator_indices(rows).values()]
         indices = F.array(*map(F.lit, range(width)), *indicators)
-        numbers = F.expr(f"array({', '.join(map(self._scaled, self.scales))})")
         index = F.col("feature_index")
         return (
-            rows.withColumn("numbers", numbers.cast("array<double>"))
+            rows.withColumn("numbers", self._numbers())
             .select(*key, "numbers", F.explode(indices).alias("feature_index"))
             .where(index.isNotNull())
             .select(
@@ -140,11 +139,12 @@ class Preprocessor:
 
     def with_inputs(self, rows: DataFrame) -> DataFrame:
         """Add ``inputs``, a dense array in the order of ``input_names``."""
-        indices = {f"_{name}_index": index for name, index in self._indicator_indices(rows).items()}
-        owners = [column for column, seen in zip(indices, self.categories.values()) for _ in seen]
-        indicators = [f"double({quoted(owner)} <=> {index})" for index, owner in enumerate(owners)]
-        inputs = F.expr(f"array({', '.join([*map(self._scaled, self.scales), *indicators])})")
-        return rows.withColumns(indices).withColumn("inputs", inputs).drop(*indices)
+        # A loop over the categories, unlike one expression for each, keeps the generated code small.
+        indicators = (_one_hot(category(rows, name), seen) for name, seen in self.categories.items())
+        return rows.withColumn("inputs", F.concat(self._numbers(), *indicators))
+
+    def _numbers(self) -> Column:
+        return F.expr(f"array({', '.join(map(self._scaled, self.scales))})").cast("array<double>")
 
     def _filled(self, name: str) -> str:
         return f"coalesce({quoted(name)}, double('{self.scales[name].median!r}'))"
@@ -167,6 +167,10 @@ def _texts(values: Sequence[str]) -> Column:
     return F.lit(list(values)).cast("array<string>")
 
 
+def _one_hot(value: Column, seen: Sequence[str]) -> Column:
+    return F.transform(_texts(seen), lambda known: (known == value).cast("double"))
+
+
 def category(rows: DataFrame, feature: str) -> Column:
     """A feature of ``rows`` as text: flags read False or True, and null ``MISSING_CATEGORY``."""
     text = quoted(feature)

@@ -16,7 +16,7 @@ from battedball.operators.seasons import (
     season_range,
 )
 from battedball.plans.workspace import Workspace
-from battedball.session import together
+from battedball.session import spread, together
 from battedball.sources.catalog import LATEST
 from battedball.sources.exchange import read_csv, write_csv
 from battedball.sources.files import Location
@@ -40,7 +40,7 @@ def publish_snapshot(balls: DataFrame, day: date, workspace: Workspace) -> None:
     seasons = recent_seasons(day)
     next_midnight = F.lit(day + timedelta(days=1)).cast("timestamp_ntz")
     known = in_seasons(balls, seasons).where(F.col("landed_at") < next_midnight)
-    raw = known.withColumn("snapshot_date", F.lit(day))
+    raw = spread(known, "ball_id").withColumn("snapshot_date", F.lit(day))
     snapshots, label = workspace.snapshots, season_range(seasons)
     tables = together(
         workspace.spark,
@@ -52,8 +52,9 @@ def publish_snapshot(balls: DataFrame, day: date, workspace: Workspace) -> None:
 
 def publish_processed(balls: DataFrame, workspace: Workspace, keep: tuple[str, ...] = ()) -> None:
     """Publish the processed table of all seasons under the workspace's day, for training."""
-    rows = prepare(balls.drop("landed_at"), keep).withColumn("snapshot_date", F.lit(workspace.day))
-    processed = workspace.snapshots.stage("processed", rows)
+    rows = prepare(spread(balls.drop("landed_at"), "ball_id"), keep)
+    dated = rows.withColumn("snapshot_date", F.lit(workspace.day))
+    processed = workspace.snapshots.stage("processed", dated)
     workspace.snapshots.publish(workspace.day, processed, key=BALL_KEY)
 
 
@@ -88,7 +89,7 @@ def snapshot_inventory(workspace: Workspace) -> DataFrame:
 
 def export_csv(balls: DataFrame, folder: Location, name: str = "plays") -> Location:
     """Write the balls under their display headers; an earlier export of this name is replaced."""
-    rows = balls.selectExpr("ball_id", *CELLS, "season")
+    rows = spread(balls, "ball_id").selectExpr("ball_id", *CELLS, "season")
     return write_csv(to_display_headers(rows), folder, name)
 
 

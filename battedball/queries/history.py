@@ -26,6 +26,13 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.best_runs(read_table(spark, data_dir, "model_runs"))
 
 
+def report_io(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File the winning runs as a dated JSON report, and read the newest such report back."""
+    workspace, winners = Workspace.scratch(spark), best_model(spark, data_dir)
+    workspace.reports.write_json("best_runs", winners, workspace.day)
+    return workspace.reports.read_newest("best_runs", winners.schema)
+
+
 def resolve_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The family and settings of each workspace's final training; bad files are reported."""
     resolved = checkpoint(artifacts.resolve_settings(read_table(spark, data_dir, "artifact_files")))

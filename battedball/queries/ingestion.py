@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from battedball.domain import CLEAN_CELLS
+from battedball.domain import CELLS, CLEAN_CELLS
 from battedball.operators.seasons import snapshot_dates
 from battedball.plans import stored_balls
 from battedball.plans.page_load import NO_GOOD_PAGE, load_pages, quarantined_pages
@@ -68,7 +68,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column in each export, showing where stray text spoils a numeric one."""
-    files = read_table(spark, data_dir, "csv_files").select("export_name", "csv_text")
+    files = read_table(spark, data_dir, "csv_files")
     return csv_files.infer_types(csv_files.well_formed(csv_files.read_records(files)))
 
 
@@ -79,6 +79,15 @@ def latest_snapshot_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports
 
 
+def latest_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-formed records of the newest raw export; the text of no other export is parsed."""
+    files = read_table(spark, data_dir, "csv_files")
+    chosen = chosen_export(csv_files.rank_exports(files))
+    export = files.where(F.col("export_name") == F.lit(chosen and chosen.export_name))
+    records = csv_files.well_formed(csv_files.read_records(export))
+    return records.selectExpr("file_id", "row_no", "export_name", "season", *CELLS)
+
+
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw table as CSV under its display headers and read it back."""
     export = stored_balls.export_csv(raw_balls(spark, data_dir), Workspace.scratch(spark).root)

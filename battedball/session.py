@@ -60,6 +60,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal the rows of a small input out to all cores ahead of costly work on each row.
+
+    An input that has a partition for every other core is left as it is, so no large one is shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` cached for the length of a ``with`` block; lost blocks are recomputed."""

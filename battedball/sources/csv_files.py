@@ -2,7 +2,7 @@
 
 Spark's CSV reader matches the columns of several files by position and cannot number a file's
 records. So each file is one row here, ``file_id, export_name, modified_at, csv_text``, and is
-split by its own header with built-in functions, without a shuffle.
+split by its own header with built-in functions.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from battedball.domain import CELLS
 from battedball.functions.cells import is_integer, parse_number
 from battedball.operators.joins import lookup, materialize
+from battedball.session import spread
 from battedball.sources.files import Location, read_text_files
 from battedball.sources.headers import FILE_HEADERS, cells_by_position, header_positions
 
@@ -58,7 +59,7 @@ def read_records(files: DataFrame) -> DataFrame:
     text = F.col("csv_text")
     text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     header = _fields(F.regexp_extract(text, _RECORD, 0))
-    described = files.withColumns(
+    described = spread(files, "file_id").withColumns(
         {
             "width": F.array_size(header),
             "positions": header_positions(header, FILE_HEADERS.values()),

@@ -11,14 +11,18 @@ NO_BREAK_SPACE = "\xa0"
 FILE_HEADERS = {**DISPLAY_HEADERS, "season": SEASON_HEADER}
 
 
+def _plain(header: Column) -> Column:
+    return F.replace(header, F.lit(NO_BREAK_SPACE), F.lit(" "))
+
+
 def header_positions(headers: Column, wanted: Iterable[str]) -> Column:
     """Where each wanted header first stands among ``headers``, from 0; -1 if it is absent.
 
     Compute this once per page or file, before its rows are exploded.
     """
-    plain = F.transform(headers, lambda header: F.translate(header, NO_BREAK_SPACE, " "))
+    # The outer loop has one element; it only keeps the headers from being tidied for every search.
     return F.transform(
-        F.array(plain),
+        F.array(F.transform(headers, _plain)),
         lambda found: F.transform(
             F.lit(list(wanted)), lambda header: F.array_position(found, header).cast("int") - 1
         ),
@@ -32,6 +36,12 @@ def cells_by_position(cells: str, positions: str, names: Iterable[str]) -> list[
     ]
 
 
+def cell_named_by(header: Column) -> Column:
+    """The name of the cell that a display header stands for, or null."""
+    cells = F.map_from_arrays(F.lit(list(DISPLAY_HEADERS.values())), F.lit(list(DISPLAY_HEADERS)))
+    return F.try_element_at(cells, _plain(header))
+
+
 def to_display_headers(rows: DataFrame) -> DataFrame:
     """Rename known columns to their display headers."""
     return rows.toDF(*(FILE_HEADERS.get(name, name) for name in rows.columns))
