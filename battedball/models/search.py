@@ -6,7 +6,7 @@ handful of finished trials; the trials themselves are Spark fits.
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from statistics import NormalDist
 
 import numpy as np
@@ -54,6 +54,24 @@ class Choice:
 type Space = Mapping[str, Whole | Span | Choice]
 
 
+def with_ranges(spaces: Mapping[str, Space], ranges: Mapping[str, Sequence]) -> dict[str, Space]:
+    """The spaces with new ``[low, high]`` bounds, or new choices, for the named dimensions."""
+    if unknown := set(ranges).difference(*spaces.values()):
+        raise ValueError(f"no family is tuned over {sorted(unknown)}")
+
+    def changed(dimension: Whole | Span | Choice, given: Sequence | None) -> Whole | Span | Choice:
+        if given is None:
+            return dimension
+        if isinstance(dimension, Choice):
+            return Choice(tuple(given))
+        return replace(dimension, low=min(given), high=max(given))
+
+    return {
+        family: {name: changed(dimension, ranges.get(name)) for name, dimension in space.items()}
+        for family, space in spaces.items()
+    }
+
+
 def params_at(space: Space, point: np.ndarray) -> dict[str, object]:
     return {name: space[name].at(position) for name, position in zip(space, point, strict=True)}
 

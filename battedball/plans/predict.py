@@ -10,7 +10,7 @@ from battedball.functions.probabilities import ranked_classes
 from battedball.models.outcome_model import OutcomeModel
 from battedball.operators.requests import distinct_requests, request_features
 from battedball.plans.workspace import Workspace
-from battedball.sources.catalog import Catalog, new_version
+from battedball.sources.catalog import new_version
 from battedball.sources.files import Location
 from battedball.sources.tables import store
 
@@ -53,9 +53,8 @@ def run(requests: DataFrame, models: Sequence[Location], workspace: Workspace) -
     Loading refuses a model whose probabilities and labels differ in number.
     """
     model = OutcomeModel.load(*models)
-    catalog = Catalog(workspace.root / "predictions")
-    version = new_version(catalog.root / workspace.day)
+    version = new_version(workspace.predictions.root / workspace.day)
     predictions = store(ranked_outcomes(requests, model), version)
     entry = {"location": version.uri, "model_name": model.settings.model_name}
-    catalog.publish(workspace.day, entry)
+    workspace.predictions.publish(workspace.day, entry)
     return predictions

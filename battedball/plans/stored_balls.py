@@ -17,7 +17,7 @@ from battedball.operators.seasons import (
 )
 from battedball.plans.workspace import Workspace
 from battedball.session import spread, together
-from battedball.sources.catalog import LATEST
+from battedball.sources.catalog import LATEST, today
 from battedball.sources.exchange import read_csv, write_csv
 from battedball.sources.files import Location
 from battedball.sources.headers import from_display_headers, to_display_headers
@@ -100,9 +100,13 @@ def read_export(export: Location) -> DataFrame:
 
 
 def start_merged_table(balls: DataFrame, table: Location) -> None:
-    """Write the balls by season, as a table that fetches can be merged into."""
-    identity = ["'stored' AS origin", "ball_id AS source_id", "0 AS row_no"]
-    balls.selectExpr(*identity, "season", *CELLS).write.partitionBy("season").parquet(table.uri)
+    """Write the balls by season, for fetches to be merged into, unless that is already done."""
+    started = table / "_started.json"
+    if not started.exists():
+        identity = ["'stored' AS origin", "ball_id AS source_id", "0 AS row_no"]
+        rows = spread(balls, "ball_id").selectExpr(*identity, "season", *CELLS)
+        replace_partitions(rows, table, "season")
+        started.write_json({"date": today()})
 
 
 def merge_newest_fetch(pages: DataFrame, table: Location) -> None:

@@ -56,6 +56,14 @@ class Workspace:
         """The JSON files in which tuning and analysis leave their choices for final training."""
         return self.root / "artifacts"
 
+    @property
+    def predictions(self) -> Catalog:
+        return Catalog(self.root / "predictions")
+
+    def stream(self, name: str) -> Location:
+        """The folder of one streaming job, for its tables and its progress."""
+        return self.root / "streams" / name
+
     def models(self, stage: str) -> Catalog:
         """The models published by one stage, such as ``tuned`` or ``final``."""
         return Catalog(self.root / "models" / stage)

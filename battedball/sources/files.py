@@ -24,6 +24,10 @@ class Location:
     def __str__(self) -> str:
         return self.uri
 
+    def absolute(self) -> "Location":
+        """This location by its full URI, which means the same from any working directory."""
+        return Location(self.spark, self._file_system.makeQualified(self._path).toString())
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -86,13 +90,12 @@ def read_text_files(folder: Location, pattern: str = "*") -> DataFrame:
 
     ``file_name`` is the path within the folder. A query that leaves ``text`` out opens no file.
     """
-    root = folder._file_system.makeQualified(folder._path).toString()
     files = (
         folder.spark.read.format("binaryFile")
         .options(recursiveFileLookup=True, pathGlobFilter=pattern)
         .load(folder.uri)
     )
-    name = F.substr("path", F.lit(len(root) + 2))
+    name = F.substr("path", F.lit(len(folder.absolute().uri) + 2))
     local_time = F.col("modificationTime").cast("timestamp_ntz")
     return files.select(
         F.xxhash64(name).alias("file_id"),

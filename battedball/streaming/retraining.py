@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from battedball.models.families import Settings
 from battedball.models.outcome_model import publish_model
@@ -34,15 +33,15 @@ class Retrainer:
     models: Catalog
     settings: Settings
 
-    def start(self, pages: DataFrame, every: str) -> StreamingQuery:
-        """Catch up, then keep running and retrain after every batch that changes the table."""
-        self.catch_up(pages)
-        return self.table.start(pages, every, after_batch=self.retrain_if_due)
+    def run(self, pages: DataFrame, every: str | None = None) -> None:
+        """Take in the pages that have landed and retrain once for that whole backlog.
 
-    def catch_up(self, pages: DataFrame) -> None:
-        """Take in all pages that have landed, then retrain once for the whole backlog."""
+        With an interval, then keep running and retrain after each batch that changes the table.
+        """
         self.table.start(pages).awaitTermination()
         self.retrain_if_due()
+        if every:
+            self.table.start(pages, every, after_batch=self.retrain_if_due).awaitTermination()
 
     def retrain_if_due(self) -> bool:
         """Whether a new model was published. A failure is logged and leaves the latest in place."""
