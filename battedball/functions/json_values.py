@@ -3,12 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_END_MARK = "end of text"
+
 
 def json_object(text: Column) -> Column:
     """The text as a VARIANT if it is exactly one JSON object, else null."""
-    # The parser stops after the first value; wrapping the text exposes anything that trails it.
-    wrapped = F.try_parse_json(F.concat(F.lit('{"only": '), text, F.lit(', "end": true}')))
-    is_whole = F.try_variant_get(wrapped, "$.end", "boolean")
+    # The parser stops after the first value. In a list, anything that trails it gets in the way.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END_MARK}"]')))
+    is_whole = F.try_variant_get(listed, "$[1]", "string") == _END_MARK
     return F.when(text.rlike(r"\A\s*\{") & is_whole, F.try_parse_json(text))
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from battedball.functions.arrays import positions_in_order
+
 
 def most_likely(probabilities: Column) -> Column:
     """The code of the most probable class; the lower code wins a tie."""
@@ -14,10 +16,9 @@ def ranked_classes(probabilities: Column) -> Column:
 
     The array is sorted in place, which spares the shuffle that a window would need.
     """
-    keyed = F.transform(probabilities, lambda p, code: F.struct((-p).alias("key"), code.alias("code")))
     return F.inline(
         F.transform(
-            F.sort_array(keyed)["code"],
+            positions_in_order(probabilities, lambda probability: -probability),
             lambda code, place: F.struct(
                 code.alias("class_code"),
                 probabilities[code].alias("probability"),

@@ -17,8 +17,8 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from battedball.domain import SEED
@@ -45,6 +45,11 @@ _STAND_INS = {
 }
 
 
+def with_vector(rows: DataFrame, inputs: Column | str = "inputs") -> DataFrame:
+    """Add the ``vector`` that an ensemble reads, from an array of inputs."""
+    return rows.withColumn("vector", array_to_vector(inputs))
+
+
 def unhonoured(settings: Settings) -> dict[str, str]:
     """The settings that training cannot follow to the letter, each with what happens instead."""
     honoured = _ALWAYS_HONOURED | (_BOOSTING_HONOURS if settings.is_boosted else _FOREST_HONOURS)
@@ -79,7 +84,7 @@ class Forest:
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         scored = _transform(self.model, rows, probability="probabilities")
-        return scored.withColumn("probabilities", vector_to_array("probabilities"))
+        return scored.withColumn("probabilities", _values(F.col("probabilities")))
 
     def with_predicted_code(self, rows: DataFrame) -> DataFrame:
         scored = _transform(self.model, rows, prediction="predicted_code")
@@ -161,15 +166,18 @@ class BoostedTrees:
         return cls(questions, in_parallel(training.sparkSession, answer, questions))
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
-        answers = [f"_yes_{number}" for number in range(len(self.models))]
-        factors = [["1D"] for _ in range(len(self.models) + 1)]
-        for yes, question, model in zip(answers, self.questions, self.models, strict=True):
-            rows = _transform(model, rows, probability=yes)
+        answers = [f"_answer_{number}" for number in range(len(self.models))]
+        for answer, model in zip(answers, self.models, strict=True):
+            rows = _transform(model, rows, probability=answer)
+        if answers:
+            # As a loop, which keeps the generated code small for any number of classes.
+            rows = rows.withColumn("_chances", F.transform(F.array(*answers), _values))
+        paths = [["1D"] for _ in range(len(self.models) + 1)]
+        for number, question in enumerate(self.questions):
             for code in (*question.no, *question.yes):
-                factors[code].append(yes if code in question.yes else f"(1 - {yes})")
-        products = F.expr(f"array({', '.join(' * '.join(path) for path in factors)})")
-        chances = rows.withColumns({yes: vector_to_array(yes)[1] for yes in answers})
-        return chances.withColumn("probabilities", products).drop(*answers)
+                paths[code].append(f"_chances[{number}][{int(code in question.yes)}]")
+        products = F.expr(f"array({', '.join(' * '.join(path) for path in paths)})")
+        return rows.withColumn("probabilities", products).drop("_chances", *answers)
 
     def with_predicted_code(self, rows: DataFrame) -> DataFrame:
         scored = self.with_probabilities(rows)
@@ -207,6 +215,10 @@ def ensemble_type(settings: Settings) -> type[Ensemble]:
     return BoostedTrees if settings.is_boosted else Forest
 
 
+def _values(dense_vector: Column) -> Column:
+    return F.unwrap_udt(dense_vector)["values"]
+
+
 def _transform(
     model: RandomForestClassificationModel | GBTClassificationModel,
     rows: DataFrame,

@@ -195,7 +195,7 @@ DEFAULT_FAMILY = BOOSTED_DEPTHWISE
 
 @dataclass(frozen=True)
 class Budget:
-    """Upper limits on model size. Every level of every boosted tree costs one pass over the rows."""
+    """Upper limits on model size. Each level of each boosted tree costs a pass over the rows."""
 
     forest_trees: int
     forest_depth: int

@@ -1,21 +1,21 @@
-"""A trained model as one unit: preprocessing, trees and label names are saved and loaded together."""
+"""A trained model as one unit: preprocessing, trees and labels are saved and loaded together."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from functools import cached_property
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from battedball.functions.probabilities import most_likely
-from battedball.models.ensembles import Ensemble, ensemble_type
+from battedball.models.ensembles import Ensemble, ensemble_type, with_vector
 from battedball.models.families import Settings
 from battedball.operators.preprocessing import Preprocessor
-from battedball.session import SPARK_FAILURES
 from battedball.sources.catalog import LATEST, Catalog, new_version
 from battedball.sources.files import Location
 from battedball.sources.tables import small_table
@@ -58,8 +58,8 @@ class OutcomeModel:
 
         There is no shuffle and no Python in this, so it also works on a stream.
         """
-        encoded = self.preprocessor.with_inputs(rows).withColumn("vector", array_to_vector("inputs"))
-        scored = self.ensemble.with_probabilities(encoded).drop("inputs", "vector")
+        encoded = self.preprocessor.with_inputs(rows)
+        scored = self.ensemble.with_probabilities(with_vector(encoded)).drop("inputs", "vector")
         probabilities = F.col("probabilities")
         return scored.withColumns(
             {
@@ -70,12 +70,20 @@ class OutcomeModel:
 
     def importances(self) -> DataFrame:
         """The model's own importances by encoded feature, ranked."""
-        shares = zip(self.preprocessor.sources.items(), self.input_importances, strict=True)
+        return self.rank_inputs(self.input_importances)
+
+    def rank_inputs(self, importances: Sequence[float]) -> DataFrame:
+        """One row per encoded feature, from its importance by any measure, given in input order."""
+        sources = self.preprocessor.sources
+        by_name = dict(zip(sources, importances, strict=True))
         records = (
-            {"feature": name, "source_feature": source, "importance": share, "importance_rank": rank}
-            for rank, ((name, source), share) in enumerate(
-                sorted(shares, key=lambda entry: (-entry[1], entry[0])), start=1
-            )
+            {
+                "feature": name,
+                "source_feature": sources[name],
+                "importance": by_name[name],
+                "importance_rank": rank,
+            }
+            for rank, name in enumerate(sorted(by_name, key=lambda n: (-by_name[n], n)), start=1)
         )
         schema = "feature STRING, source_feature STRING, importance DOUBLE, importance_rank INT"
         return small_table(SparkSession.active(), records, schema)
@@ -100,7 +108,7 @@ class OutcomeModel:
         for location in locations:
             try:
                 return cls._load_from(_model_folder(location))
-            except (OSError, ValueError, KeyError, *SPARK_FAILURES) as error:
+            except (OSError, ValueError, KeyError, Py4JJavaError, PySparkException) as error:
                 log.warning("no complete model in %s: %.200s", location, error)
         raise ModelUnavailableError(f"no complete model in {', '.join(map(str, locations))}")
 

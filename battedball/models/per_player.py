@@ -9,7 +9,7 @@ picked from those counts. The models are a table with one row per player.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from battedball.domain import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
@@ -25,7 +25,7 @@ MIN_PLAYER_ROWS = 100
 # Numbers are split at these quantiles of the player's own values; the middle one fills the gaps.
 _QUANTILES = [step / 8 for step in range(1, 8)]
 _MEDIAN_AT = _QUANTILES.index(0.5)
-_SKETCH_ACCURACY = 200
+_SKETCH_SIZE = 200
 _ROOT = 1
 _NODE_TYPE = "struct<counts:array<bigint>,feature:int,upper:double,category:string>"
 
@@ -66,7 +66,7 @@ def fit(training: DataFrame, shape: TreeShape | None = None) -> DataFrame:
         raise ValueError(f"a model cannot tell more than {MAX_CLASSES} outcomes apart")
     labels = sorted(row.result for row in found)
     counts = F.array(*(F.count_if(F.col("result") == label) for label in labels))
-    sketches = (F.percentile_approx(name, _QUANTILES, _SKETCH_ACCURACY) for name in NUMERIC_FEATURES)
+    sketches = (F.percentile_approx(name, _QUANTILES, _SKETCH_SIZE) for name in NUMERIC_FEATURES)
     models = materialize(
         training.groupBy("player").agg(
             F.lit(labels).cast("array<string>").alias("labels"),
@@ -85,14 +85,13 @@ def fit(training: DataFrame, shape: TreeShape | None = None) -> DataFrame:
 
 
 def score(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """The rows of the players who have a model, with its ``predicted`` outcome and ``confidence``."""
+    """The rows of the players who have a model, with ``predicted`` and ``confidence``."""
     leaves = _routed(rows, models)
     counts = F.col("counts")
-    total = F.aggregate(counts, F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
     return leaves.withColumn("counts", F.col("nodes")[F.col("node")]["counts"]).select(
         *(name for name in rows.columns if name not in FEATURES),
         F.col("labels")[most_likely(counts)].alias("predicted"),
-        (F.array_max(counts) / total).alias("confidence"),
+        (F.array_max(counts) / _size("counts")).alias("confidence"),
     )
 
 
@@ -139,7 +138,7 @@ def _values_of(feature: Column) -> tuple[Column, Column]:
 
 
 def _by_feature_value(routed: DataFrame) -> DataFrame:
-    """One row per feature, with its ``category`` or the nearest quantile ``upper`` above its value."""
+    """One row per feature, with its ``category`` or the quantile ``upper`` next above it."""
     number, text = _values_of(F.col("feature"))
     spread = routed.withColumn("feature", F.explode(F.lit(list(range(len(FEATURES))))))
     valued = spread.withColumns(
@@ -154,27 +153,30 @@ def _best_splits(histogram: DataFrame, class_count: int, shape: TreeShape) -> Da
     """Per player and node, the ``split`` that lowers the Gini impurity most, if any is allowed."""
     feature = Window.partitionBy("player", "node", "feature").orderBy("upper")
     whole = feature.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    codes = range(class_count)
 
-    def summed(frame: Window) -> Column:
-        return F.array(*(F.sum(F.col("counts")[code]).over(frame) for code in codes))
-
-    def size(side: str) -> str:
-        return "(" + " + ".join(f"{side}[{code}]" for code in codes) + ")"
-
-    def purity(side: str) -> str:
-        return f"try_divide({' + '.join(f'pow({side}[{code}], 2)' for code in codes)}, {size(side)})"
+    def summed(frame: WindowSpec) -> Column:
+        return F.array(*(F.sum(F.col("counts")[code]).over(frame) for code in range(class_count)))
 
     low = F.when(F.isnull("category"), summed(feature)).otherwise(F.col("counts"))
     candidates = (
         histogram.withColumns({"low": low, "parent": summed(whole)})
-        .withColumn("high", F.array(*(F.expr(f"parent[{code}] - low[{code}]") for code in codes)))
-        .withColumn("gain", F.expr(f"{purity('low')} + {purity('high')} - {purity('parent')}"))
-        .where(f"least({size('low')}, {size('high')}) >= {shape.min_leaf_rows}")
-        .where(F.col("gain") >= shape.min_gain)
+        .withColumn("high", F.zip_with("parent", "low", lambda both, part: both - part))
+        .withColumn("gain", _purity("low") + _purity("high") - _purity("parent"))
+        .where(F.least(_size("low"), _size("high")) >= shape.min_leaf_rows)
     )
     ranked = F.struct("gain", "feature", "upper", "category", "parent", "low", "high")
-    return candidates.groupBy("player", "node").agg(F.max(ranked).alias("split"))
+    best = candidates.groupBy("player", "node").agg(F.max(ranked).alias("split"))
+    return best.where(F.col("split.gain") >= shape.min_gain)
+
+
+def _size(counts: str) -> Column:
+    return F.aggregate(counts, F.lit(0.0), lambda total, count: total + count)
+
+
+def _purity(counts: str) -> Column:
+    """The rows of a node less its Gini impurity in rows."""
+    squares = F.aggregate(counts, F.lit(0.0), lambda total, count: total + F.pow(count, 2))
+    return F.try_divide(squares, _size(counts))
 
 
 def _grown(models: DataFrame, splits: DataFrame) -> DataFrame:

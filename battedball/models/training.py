@@ -6,13 +6,13 @@ from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from battedball.domain import FEATURES, SEED
 from battedball.functions.randomness import random_fraction
-from battedball.models.ensembles import ensemble_type, unhonoured
+from battedball.models.ensembles import ensemble_type, unhonoured, with_vector
 from battedball.models.families import Settings
 from battedball.models.outcome_model import OutcomeModel
 from battedball.operators.cleaning import present
@@ -86,12 +86,12 @@ class Split:
         shared_folder(self.rows.sparkSession)
         training, test = self.rows.where("NOT is_test"), self.rows.where("is_test")
         with (
-            cached(self._training_vectors(preprocessor.with_inputs(training))) as training,
+            cached(self._training_vectors(training, preprocessor)) as training,
             cached(_vectors(preprocessor.with_inputs(test))) as test,
         ):
             yield TrainingData(self, preprocessor, training, test)
 
-    def _training_vectors(self, training: DataFrame) -> DataFrame:
+    def _training_vectors(self, training: DataFrame, preprocessor: Preprocessor) -> DataFrame:
         cores = training.sparkSession.sparkContext.defaultParallelism
         tasks = max(
             min(cores, math.ceil(self.train_rows / MIN_ROWS_PER_TASK)),
@@ -101,17 +101,25 @@ class Split:
         # MLlib samples rows by their position. A fixed order makes fits repeatable and lets a
         # lost partition be rebuilt with the very same sample.
         ordered = (
-            training.withColumn("draw", random_fraction(self.key, "training", SEED))
+            preprocessor.with_inputs(training)
+            .withColumn("draw", random_fraction(self.key, "training", SEED))
             .select("inputs", "label_code", "draw")
             .repartition(tasks, "draw")
             .sortWithinPartitions("draw", "label_code")
             .withColumn("class_weight", F.lit(weights)[F.col("label_code")])
         )
-        return _vectors(ordered, "class_weight", "draw")
+        return _compressed(_vectors(ordered, "class_weight", "draw"), len(preprocessor.input_names))
 
 
 def _vectors(rows: DataFrame, *others: str) -> DataFrame:
-    return rows.select(array_to_vector("inputs").alias("vector"), "label_code", *others)
+    return with_vector(rows).select("vector", "label_code", *others)
+
+
+def _compressed(rows: DataFrame, width: int) -> DataFrame:
+    """The vectors in sparse form: MLlib checks every stored value each time that it reads them."""
+    sized = rows.withMetadata("vector", {"ml_attr": {"num_attrs": width}})
+    assembler = VectorAssembler(inputCols=["dense"], outputCol="vector")
+    return assembler.transform(sized.withColumnRenamed("vector", "dense")).drop("dense")
 
 
 @dataclass(frozen=True)

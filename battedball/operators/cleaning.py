@@ -44,8 +44,8 @@ def blank_profile(raw: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _is_sparse(blank_count: Column) -> Column:
-    return blank_count * 100 > F.col("row_count") * MAX_BLANK_PERCENT
+def is_sparse(blank_count: Column | int, row_count: Column | int) -> Column | bool:
+    return blank_count * 100 > row_count * MAX_BLANK_PERCENT
 
 
 def column_report(profile: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def column_report(profile: DataFrame) -> DataFrame:
     verdict = (
         F.when(blank_count == F.col("row_count"), "empty")
         .when(F.col("column_name").isin(*MOVEMENT), "unwanted")
-        .when(_is_sparse(blank_count), "sparse")
+        .when(is_sparse(blank_count, F.col("row_count")), "sparse")
         .otherwise("kept")
     )
     return cells.select(
@@ -72,11 +72,11 @@ def column_report(profile: DataFrame) -> DataFrame:
 def empty_sparse_columns(rows: DataFrame, profile: DataFrame) -> DataFrame:
     """Set a cell to null throughout each group in which ``profile`` shows it nearly all blank."""
     by = profile.drop("row_count", "blank_counts").columns
-    sparse = F.map_keys(F.map_filter("blank_counts", lambda _, blanks: _is_sparse(blanks)))
-    groups = materialize(profile.select(*by, sparse.alias("cells")))
+    sparse = F.map_filter("blank_counts", lambda _, blanks: is_sparse(blanks, F.col("row_count")))
+    groups = materialize(profile.select(*by, F.map_keys(sparse).alias("cells")))
     # Only the few cells that are sparse in some group need a condition.
-    affected = groups.select(F.explode("cells")).coalesce(1).distinct().collect()
-    flags = {cell: f"_sparse_{cell}" for cell in present(rows, sorted(cell for (cell,) in affected))}
+    affected = groups.select(F.explode("cells").alias("cell")).coalesce(1).distinct().collect()
+    flags = {cell: f"_sparse_{cell}" for cell in present(rows, (row.cell for row in affected))}
     if not flags:
         return rows
     flagged = groups.select(
@@ -107,7 +107,7 @@ def clean(raw: DataFrame, profile: DataFrame | None = None) -> DataFrame:
 
 
 def audit(raw: DataFrame) -> DataFrame:
-    """Charge each raw row to the first rule that removes it before training, or count it as kept."""
+    """Charge each raw row to the first rule that removes it, or count it as kept for training."""
     flagged = raw.withColumn("is_empty", ~any_filled(CELLS))
     needed = blanks_to_null(flagged.select("season", "is_empty", *TRACKED_CELLS))
     cleaned = empty_sparse_columns(needed, blank_profile(raw, ["season"]))

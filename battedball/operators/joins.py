@@ -10,6 +10,8 @@ from battedball.session import checkpoint
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_SALT = 1_000_000
+# Any further key holds under a ten-thousandth of the rows, and is joined without salt.
+MAX_SALTED_KEYS = 10_000
 
 
 def _held_in_memory(table: DataFrame) -> DataFrame | None:
@@ -22,11 +24,12 @@ def _held_in_memory(table: DataFrame) -> DataFrame | None:
 
 def materialize(summary: DataFrame) -> DataFrame:
     """Compute a summary once for several uses: in memory if it is small, else as a checkpoint."""
-    return _held_in_memory(summary) or checkpoint(summary)
+    small = _held_in_memory(summary)
+    return checkpoint(summary) if small is None else small
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join of ``rows`` to ``table``, however unevenly the keys of ``rows`` are spread.
+    """Inner or left join of ``rows`` to ``table``, however skewed the keys of ``rows`` are.
 
     A table that proves small is broadcast, and ``rows`` is not shuffled at all. A larger one is
     joined by shuffle, with the frequent keys salted.
@@ -40,12 +43,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
     """Spread each frequent key over as many tasks as it needs; other keys are not replicated."""
     needed = rows.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-    # At most one row per ROWS_PER_SALT input rows, so a million of them for a trillion.
-    frequent = F.broadcast(materialize(needed.where(F.col("_salts") > 1)))
+    frequent = needed.where("_salts > 1").orderBy(F.desc("_salts"), *on).limit(MAX_SALTED_KEYS)
+    frequent = F.broadcast(materialize(frequent))
     salts = F.coalesce("_salts", F.lit(1))
-    spread = rows.join(frequent, on, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*rows.columns), salts)
-    )
+    # The salt comes from the row's content, so a task that is run again sends it the same way.
+    hashed = rows.withColumn("_salt", F.xxhash64("*"))
+    spread = hashed.join(frequent, on, "left").withColumn("_salt", F.pmod("_salt", salts))
     replicated = table.join(frequent, on, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,15 +27,15 @@ def drop_rare_classes(
 class Classes:
     """The classes of a table, counted in one pass.
 
-    ``table`` has one row per value of ``target`` with ``class_rows``, ``is_rare`` and, unless it
-    is rare, ``label_code``. ``model_rows`` and ``class_count`` total the classes that are not rare.
+    ``table`` has one row per value of ``target`` with ``class_rows`` and ``is_rare``. The classes
+    that are not rare have a ``label_code``, and their totals as ``model_rows`` and ``class_count``.
     """
 
     table: DataFrame
     target: str
 
     @classmethod
-    def of(cls, rows: DataFrame, target: str = "result", min_rows: int = MIN_CLASS_ROWS) -> "Classes":
+    def of(cls, rows: DataFrame, target: str = "result", min_rows: int = MIN_CLASS_ROWS) -> Self:
         """Count the classes and number those with ``min_rows`` or more in order of their names."""
         if target not in rows.columns:
             raise ValueError(f"the table has no target column {target!r}")
@@ -44,13 +45,12 @@ class Classes:
                 F.count("*").alias("class_rows"), (F.count("*") < min_rows).alias("is_rare")
             )
         )
-        is_kept = ~F.col("is_rare")
-        amounts = {"classes": is_kept.cast("int"), "rows": is_kept.cast("int") * F.col("class_rows")}
-        table = running_totals(counts, [], [target], amounts).select(
+        amounts = {"classes": F.lit(1), "rows": F.col("class_rows")}
+        table = running_totals(counts, ["is_rare"], [target], amounts).select(
             target,
             "class_rows",
             "is_rare",
-            F.when(is_kept, F.col("running_classes") - 1).cast("int").alias("label_code"),
+            F.when(~F.col("is_rare"), F.col("running_classes") - 1).cast("int").alias("label_code"),
             F.col("total_rows").alias("model_rows"),
             F.col("total_classes").alias("class_count"),
         )

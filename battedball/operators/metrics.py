@@ -17,7 +17,8 @@ SCORES = ("precision", "recall", "f1")
 def confusion_counts(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``cell_count`` per ``true_code`` and ``predicted_code``, where both are known."""
     codes = ["true_code", "predicted_code"]
-    return predictions.dropna(subset=codes).groupBy(*by, *codes).agg(F.count("*").alias("cell_count"))
+    judged = predictions.dropna(subset=codes)
+    return judged.groupBy(*by, *codes).agg(F.count("*").alias("cell_count"))
 
 
 def confusion_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -75,8 +76,12 @@ def class_scores(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def summary_scores(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per run: ``prediction_count``, ``accuracy``, and the macro and weighted mean of each score."""
+    """Per run: ``prediction_count``, ``accuracy``, and each score's macro and weighted mean."""
     total = F.sum("support")
+
+    def weighted_mean(score: str) -> Column:
+        return F.sum(F.col(score) * F.col("support")) / total
+
     return (
         class_scores(counts, by)
         .groupBy(*by)
@@ -84,10 +89,7 @@ def summary_scores(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             total.alias("prediction_count"),
             (F.sum("correct") / total).alias("accuracy"),
             *(F.avg(f"{score}_score").alias(f"macro_{score}") for score in SCORES),
-            *(
-                (F.sum(F.col(f"{score}_score") * F.col("support")) / total).alias(f"weighted_{score}")
-                for score in SCORES
-            ),
+            *(weighted_mean(f"{score}_score").alias(f"weighted_{score}") for score in SCORES),
         )
         .where(F.col("prediction_count") > 0)
         # The same quantity; copied so that the two do not differ in their last digit.

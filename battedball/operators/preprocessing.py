@@ -139,9 +139,8 @@ class Preprocessor:
 
     def with_inputs(self, rows: DataFrame) -> DataFrame:
         """Add ``inputs``, a dense array in the order of ``input_names``."""
-        # A loop over the categories, unlike one expression for each, keeps the generated code small.
-        indicators = (_one_hot(category(rows, name), seen) for name, seen in self.categories.items())
-        return rows.withColumn("inputs", F.concat(self._numbers(), *indicators))
+        hot = (_one_hot(category(rows, name), seen) for name, seen in self.categories.items())
+        return rows.withColumn("inputs", F.concat(self._numbers(), *hot))
 
     def _numbers(self) -> Column:
         return F.expr(f"array({', '.join(map(self._scaled, self.scales))})").cast("array<double>")
@@ -168,6 +167,7 @@ def _texts(values: Sequence[str]) -> Column:
 
 
 def _one_hot(value: Column, seen: Sequence[str]) -> Column:
+    """A loop, which unlike one expression for each category keeps the generated code small."""
     return F.transform(_texts(seen), lambda known: (known == value).cast("double"))
 
 

@@ -18,7 +18,8 @@ _FIELDS = TEXT_FIELDS | METRIC_FIELDS
 
 def _leading_runs(runs: DataFrame, places: int) -> DataFrame:
     """The best runs of each experiment. Spark applies the limit before the shuffle as well."""
-    order = Window.partitionBy("experiment_id").orderBy(F.desc("accuracy"), "candidate_no", "run_id")
+    experiment = Window.partitionBy("experiment_id")
+    order = experiment.orderBy(F.desc("accuracy"), "candidate_no", "run_id")
     return runs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= places)
 
 

@@ -81,7 +81,7 @@ def class_quotas(classes: Classes, percent: int = TEST_PERCENT) -> DataFrame:
         )
     )
     order = [F.desc("remainder"), classes.target]
-    ranked = running_totals(shares, [], order, {"rank": F.lit(1), "whole": F.col("whole")})
+    ranked = running_totals(shares, ["is_rare"], order, {"rank": F.lit(1), "whole": F.col("whole")})
     gets_one_more = F.col("running_rank") <= test_size - F.col("total_whole")
     return ranked.select(
         classes.target,

@@ -14,6 +14,8 @@ SELECT
 FROM class_scores
 GROUP BY run_id
 UNION ALL
-SELECT run_id, 'accuracy', NULL, avg((true_code = predicted_code)::INT) AS share, share, share, share
+SELECT
+    run_id, 'accuracy', NULL,
+    avg((true_code = predicted_code)::INT) AS share, share, share, share
 FROM judged
 GROUP BY run_id

@@ -1,7 +1,7 @@
 -- uses: stored, blanked
 WITH cells AS (
     SELECT ball_id, name, cell, CASE
-        WHEN regexp_full_match(cell, '[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*')
+        WHEN cell SIMILAR TO '[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*'
             AND isfinite(try_cast(cell AS DOUBLE))
         THEN try_cast(cell AS DOUBLE)
     END AS value

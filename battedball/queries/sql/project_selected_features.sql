@@ -9,7 +9,8 @@ SELECT
 FROM (
     SELECT *, (
         SELECT list(feature) FROM selections WHERE workspace_id = (
-            SELECT workspace_id FROM artifact_files ORDER BY modified_at DESC, artifact_id DESC LIMIT 1
+            SELECT workspace_id FROM artifact_files
+            ORDER BY modified_at DESC, artifact_id DESC LIMIT 1
         )
     ) AS kept
     FROM usable_rows

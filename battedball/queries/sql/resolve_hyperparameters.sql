@@ -26,7 +26,9 @@ taken AS (
     FROM files LEFT JOIN infos USING (workspace_id)
     WHERE starts_with(file_name, 'hyperparams/') AND ends_with(file_name, '.json')
         AND is_broken IS NOT TRUE
-    QUALIFY row_number() OVER (PARTITION BY workspace_id ORDER BY is_preferred DESC, recency DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY workspace_id ORDER BY is_preferred DESC, recency DESC
+    ) = 1
 ),
 readable AS (
     SELECT

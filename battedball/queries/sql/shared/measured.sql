@@ -3,7 +3,7 @@
 SELECT
     COLUMNS('^(.*_id|row_no|export_.*|snapshot_date|season)$'),
     try_cast(regexp_extract(
-        COLUMNS('_velocity$|_release$|^(spin_rate|extension|arm_angle|p[xz]|bat_speed|swing_length)$'),
+        COLUMNS('_(velocity|release|rate|speed|length)$|^(extension|arm_angle|px|pz)$'),
         '^[ \t]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[ \t]*$', 1
     ) AS DOUBLE),
     pitch_type,

@@ -29,4 +29,6 @@ SELECT
     cells[list_position(h, 'Vertical Movement w/o Gravity (in)')] AS move_vertical,
     cells[list_position(h, 'Movement Toward/Away from Batter (in)')] AS move_batter,
     cells[list_position(h, 'Notes')] AS notes
-FROM (SELECT *, list_transform(headers, lambda text: replace(text, chr(160), ' ')) AS h FROM {input})
+FROM (
+    SELECT *, list_transform(headers, lambda text: replace(text, chr(160), ' ')) AS h FROM {input}
+)

@@ -9,7 +9,8 @@ WITH visible AS (
 found AS (
     SELECT * EXCLUDE (html), nullif(regexp_extract(
         html,
-        '(?s)<(?i:table)(\s[^>]*)?\s(?i:id)=("search_results"|''search_results''|search_results[\s>])'
+        '(?s)<(?i:table)(\s[^>]*)?\s(?i:id)='
+            || '("search_results"|''search_results''|search_results[\s>])'
             || '.*?(</(?i:table)>|$)'
     ), '') AS markup
     FROM visible
@@ -32,7 +33,8 @@ parts AS (
             ),
             lambda tr: regexp_extract_all(tr, '(?is)<td>(.*?)(</td>|$)', 1)
         ),
-        lambda line: list_transform(line, lambda cell: regexp_replace(cell, '</?[a-zA-Z]+>', '', 'g')
+        lambda line: list_transform(line, lambda cell: cell
+            .regexp_replace('</?[a-zA-Z]+>', '', 'g')
             .replace('&lt;', '<').replace('&gt;', '>').replace('&quot;', '"')
             .replace('&#x27;', '''').replace('&amp;', '&'))
     ) AS lines

@@ -10,14 +10,15 @@ SELECT
     coalesce(px < 0, false) AS inside_pitch,
     coalesce(pz > 3.2, false) AS high_pitch,
     coalesce(pz < 2, false) AS low_pitch,
-    coalesce((SELECT category FROM categories WHERE listed = pitch_type), 'Other') AS pitch_category,
+    coalesce((SELECT category FROM categories WHERE listed = pitch_type), 'Other')
+        AS pitch_category,
     result,
     result_original
 FROM (
     SELECT
         COLUMNS('^(.*_id|row_no|export_.*|snapshot_date|season|pitch_type|result.*)$'),
         nullif(nullif(
-            COLUMNS('_velocity$|_release$|^(spin_rate|extension|arm_angle|p[xz]|bat_speed|swing_length)$'),
+            COLUMNS('_(velocity|release|rate|speed|length)$|^(extension|arm_angle|px|pz)$'),
             'inf'), '-inf')
     FROM {input}
 )

@@ -13,6 +13,8 @@ FROM (
 )
 JOIN balls_in_play USING (ball_id)
 JOIN (VALUES
-    ('2024-10-02', DATE '2024-10-02'), ('2025-10-01', DATE '2025-10-01'), ('latest', DATE '2025-10-01')
+    ('2024-10-02', DATE '2024-10-02'),
+    ('2025-10-01', DATE '2025-10-01'),
+    ('latest', DATE '2025-10-01')
 ) AS snapshots(snapshot_name, day) ON landed_at::DATE <= day AND year(day) - season BETWEEN 0 AND 2
 GROUP BY ALL

@@ -6,14 +6,9 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-# What Python sees when a Spark job or a file operation fails.
-SPARK_FAILURES = (Py4JJavaError, PySparkException)
-
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -63,7 +58,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal the rows of a small input out to all cores ahead of costly work on each row.
 
-    An input that has a partition for every other core is left as it is, so no large one is shuffled.
+    An input that already occupies half the cores is left as it is, so no large one is shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if 2 * rows.rdd.getNumPartitions() < cores else rows

@@ -2,7 +2,8 @@
 
 Spark's CSV reader matches the columns of several files by position and cannot number a file's
 records. So each file is one row here, ``file_id, export_name, modified_at, csv_text``, and is
-split by its own header with built-in functions.
+split by its own header with built-in functions. A file must fit in one task's memory; larger
+files that share a header are for ``exchange.read_csv``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -65,10 +66,12 @@ def read_records(files: DataFrame) -> DataFrame:
             "positions": header_positions(header, FILE_HEADERS.values()),
         }
     )
-    split = F.transform(F.regexp_extract_all(text, F.lit(_RECORD), 0), _fields)
+    numbered = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("row_no", "record")
     records = (
-        described.select(*carried, "width", "positions", F.posexplode(split).alias("row_no", "found"))
+        described.select(*carried, "width", "positions", numbered)
         .where(F.col("row_no") > 0)
+        # Filters cannot be pushed below a generator, where each would split the record again.
+        .withColumn("found", F.explode(F.array(_fields(F.col("record")))))
         .withColumn("malformed", F.array_size("found") > F.col("width"))
         .withColumn("fields", F.when(~F.col("malformed"), F.col("found")))
     )

@@ -61,7 +61,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def small_table(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
     """A few records as a DataFrame that lives in the JVM and needs no Python workers."""
     struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(struct)), struct)
+    rows = pa.Table.from_pylist(list(records), to_arrow_schema(struct))
+    return spark.createDataFrame(rows, struct)
 
 
 def read_stored(table: Location, schema: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from battedball.operators.features import prepare
+from battedball.session import together
 from battedball.sources.files import Location
 from battedball.sources.tables import read_stored, replace_partitions
 from battedball.streaming.batch_log import BatchLog
@@ -16,13 +17,8 @@ _COUNTS_SCHEMA = (
     "season BIGINT, outcome STRING, row_count BIGINT, mean_bat_speed DOUBLE, "
     "mean_swing_length DOUBLE, last_landed_at TIMESTAMP_NTZ"
 )
-_ACCURACY_SCHEMA = (
-    "run_id BIGINT, week_start DATE, prediction_count BIGINT, judged_count BIGINT, "
-    "correct_count BIGINT, accuracy DOUBLE, month DATE"
-)
-_PREDICTIONS_SCHEMA = (
-    "prediction_id BIGINT, run_id BIGINT, week_start DATE, is_correct BOOLEAN, month DATE"
-)
+_TALLIES = ("prediction_count", "judged_count", "correct_count")
+_WEEK_SCHEMA = f"run_id BIGINT, week_start DATE, {', '.join(f'{n} BIGINT' for n in _TALLIES)}"
 
 
 @dataclass(frozen=True)
@@ -56,7 +52,8 @@ class OutcomeCounts:
 class WeeklyAccuracy:
     """Each run's accuracy per week. A late prediction updates its week, however old that is.
 
-    Weeks are filed under the month in which they start, and a batch recounts only its months.
+    Each batch logs its new ids and its own tallies. Weeks are filed under the month in which they
+    start, and the months that a batch touches are summed anew from those tallies.
     """
 
     folder: Location
@@ -73,21 +70,27 @@ class WeeklyAccuracy:
         return for_each_batch(predictions, self._update, self.folder, every)
 
     def read(self) -> DataFrame:
-        return read_stored(self.folder / "accuracy", _ACCURACY_SCHEMA).drop("month")
+        return read_stored(self.folder / "accuracy", f"{_WEEK_SCHEMA}, accuracy DOUBLE")
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        seen = BatchLog(self.folder / "predictions", _PREDICTIONS_SCHEMA, ("month",))
-        seen.append(seen.unseen(batch, "prediction_id", batch_id), batch_id)
-        months = [(month,) for month in seen.values_below() if seen.has_batch(batch_id, month)]
-        judged, correct = F.count("is_correct"), F.count_if("is_correct")
+        ids = BatchLog(self.folder / "ids", "prediction_id BIGINT, month DATE", ("month",))
+        tallies = BatchLog(self.folder / "tallies", f"{_WEEK_SCHEMA}, month DATE", ("month",))
+        week = ("run_id", "week_start", "month")
+        new = ids.unseen(batch, "prediction_id", batch_id)
+        own_tallies = new.groupBy(*week).agg(
+            F.count("*").alias("prediction_count"),
+            F.count("is_correct").alias("judged_count"),
+            F.count_if("is_correct").alias("correct_count"),
+        )
+        together(
+            self.folder.spark,
+            lambda: ids.append(new, batch_id),
+            lambda: tallies.append(own_tallies, batch_id),
+        )
         weeks = (
-            seen.read(months)
-            .groupBy("run_id", "week_start", "month")
-            .agg(
-                F.count("*").alias("prediction_count"),
-                judged.alias("judged_count"),
-                correct.alias("correct_count"),
-                F.try_divide(correct, judged).alias("accuracy"),
-            )
+            tallies.read(tallies.touched_by(batch_id))
+            .groupBy(*week)
+            .agg(*(F.sum(name).alias(name) for name in _TALLIES))
+            .withColumn("accuracy", F.try_divide("correct_count", "judged_count"))
         )
         replace_partitions(weeks, self.folder / "accuracy", "month")

@@ -11,7 +11,6 @@ from battedball.models.outcome_model import publish_model
 from battedball.models.training import Split
 from battedball.operators import metrics
 from battedball.plans.page_load import PAGE_KEY
-from battedball.session import SPARK_FAILURES
 from battedball.sources.catalog import LATEST, Catalog, today
 from battedball.sources.tables import small_table
 from battedball.streaming.pages import CurrentTable
@@ -50,7 +49,7 @@ class Retrainer:
             return False
         try:
             self._retrain(version)
-        except (ValueError, *SPARK_FAILURES) as error:
+        except Exception as error:
             log.error("retraining on version %s of the table failed: %s", version, error)
             return False
         return True

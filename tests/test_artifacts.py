@@ -66,7 +66,7 @@ def selection(names):
             "unknown_model",
         ),
         ([settings("random_forest"), ("model_info.json", '{"model_na')], DEFAULTS, "unreadable"),
-        ([settings("random_forest"), ("hyperparams/a.json", "{} and more")], DEFAULTS, "unreadable"),
+        ([settings("random_forest"), ("hyperparams/a.json", "{} more")], DEFAULTS, "unreadable"),
         ([("hyperparams/a.json", "{}}")], DEFAULTS, "unreadable"),
         ([("hyperparams/a.json", "[]")], DEFAULTS, "unreadable"),
         ([("hyperparams/a.json", None)], DEFAULTS, "unreadable"),

@@ -29,9 +29,8 @@ def test_a_row_with_only_a_movement_cell_is_not_empty(spark):
 
 def test_sparse_means_strictly_over_95_percent_within_a_season(spark):
     empty_rows = [{"season": 2024}] * 10
-    raw = balls(
-        spark, *season_with_arm_angles(2024, 1, 20), *empty_rows, *season_with_arm_angles(2025, 1, 21)
-    )
+    at_limit, over_limit = season_with_arm_angles(2024, 1, 20), season_with_arm_angles(2025, 1, 21)
+    raw = balls(spark, *at_limit, *empty_rows, *over_limit)
     kept = cleaning.clean(raw).where("arm_angle IS NOT NULL")
     report = cleaning.column_report(cleaning.blank_profile(raw, ["season"]))
 

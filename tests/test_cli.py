@@ -32,8 +32,8 @@ def test_from_a_csv_export_to_answered_requests(spark, folder, workspace, run):
     _, [processed] = run("process", "--csv-folder", workspace.root / "exports")
     assert (processed["export_date"], processed["rows_out"]) == (str(DAY), 200)
 
-    ranges = '{"min_samples_leaf": [3, 3]}'
-    _, trials = run("tune", "--families", "random_forest", "--trials", 2, "--ranges", ranges, *SMALL)
+    ranges = '--ranges={"min_samples_leaf": [3, 3]}'
+    _, trials = run("tune", "--families", "random_forest", "--trials", 2, ranges, *SMALL)
     assert [json.loads(trial["params_json"])["min_samples_leaf"] for trial in trials] == [3, 3]
 
     _, report = run("final")

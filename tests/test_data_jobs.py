@@ -89,10 +89,12 @@ def test_a_scrape_does_not_fill_a_failed_season_from_an_older_fetch(spark, works
     assert workspace.scrapes.catalog.dates() == []
 
     status = scrape_and_clean(fetched, [2024, 2025], workspace)
-    verdicts = dict(rows_of(workspace.reports.read_newest("missing_values"), "column_name", "verdict"))
+    clean = workspace.scrapes.read("clean")
+    missing = workspace.reports.read_newest("missing_values")
+    verdicts = dict(rows_of(missing, "column_name", "verdict"))
 
     assert "2024-2025" in status.clean_location and str(DAY) in status.clean_location
-    assert rows_of(workspace.scrapes.read("clean"), "page_id", "arm_angle") == [(3, "40"), (3, None)]
+    assert rows_of(clean, "page_id", "arm_angle") == [(3, "40"), (3, None)]
     assert (verdicts["arm_angle"], verdicts["notes"]) == ("kept", "empty")
     assert rows_of(workspace.reports.read_newest("result_counts")) == [("Double", 1), ("Single", 1)]
 

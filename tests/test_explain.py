@@ -89,6 +89,5 @@ def test_shapley_values_add_up_and_are_near_the_exact_ones(model, rows, answers)
 
 def test_only_a_sample_is_explained(model, rows):
     summary = explain.shapley_summary(explain.shapley_values(model, rows, KEY, sample_size=50))
-    assert rows_of(summary.where("outcome = 'Out' AND feature_rank = 1"), "feature", "sample_size") == [
-        ("num__bat_speed", 50)
-    ]
+    leader = summary.where("outcome = 'Out' AND feature_rank = 1")
+    assert rows_of(leader, "feature", "sample_size") == [("num__bat_speed", 50)]

@@ -49,7 +49,7 @@ def test_a_failing_family_is_recorded_and_stops_no_other(stocked, monkeypatch):
     assert values_of(read_trials(stocked), "run_status") == ["failed", *["finished"] * 3]
     assert best_runs(read_trials(stocked)).first().model_name == winner.model_name
     assert OutcomeModel.load(stocked.models(compare.STAGE).root).settings.model_name == winner[0]
-    assert values_of(matrices.groupBy("model_name").sum("cell_count"), "sum(cell_count)") == [80] * 3
+    assert [n for _, n in matrices.groupBy("model_name").sum("cell_count").collect()] == [80] * 3
     assert stocked.reports.read_newest("model_comparison").count() == 4
 
 
@@ -62,7 +62,8 @@ def test_each_stage_hands_its_choice_to_the_next(spark, stocked):
 
     analysed = analyse.run(stocked)
     assert values_of(analysed.where("selected"), "feature") == ["num__bat_speed"]
-    assert {"correlations", "outcome_profile", "shapley_summary"} < {*stocked.reports.root.children()}
+    reports = set(stocked.reports.root.children())
+    assert {"correlations", "outcome_profile", "shapley_summary"} < reports
 
     report = final.run(stocked)
     metadata = stocked.models(final.STAGE).find(DAY)
@@ -88,7 +89,7 @@ def test_trials_beyond_the_opening_ones_are_guided(stocked, monkeypatch):
     monkeypatch.setattr(tuning, "OPENING_TRIALS", 2)
     with Split.of(*stocked.processed()).encoded() as data:
         trials = tuning.search(data, RANDOM_FOREST, TINY.spaces()["random_forest"], trial_count=3)
-    assert [(trial.number, trial.is_guided) for trial in trials] == [(1, False), (2, False), (3, True)]
+    assert {trial.number: trial.is_guided for trial in trials} == {1: False, 2: False, 3: True}
 
 
 def test_the_workflow_goes_on_from_its_last_finished_stage(spark, workspace, monkeypatch):

@@ -55,7 +55,7 @@ def test_a_loaded_model_scores_alike(data, model, folder):
     rows = data.split.rows.where("is_test")
 
     assert loaded.settings == model.settings
-    assert rows_of(loaded.score(rows), "probabilities") == rows_of(model.score(rows), "probabilities")
+    assert rows_of(loaded.score(rows)) == rows_of(model.score(rows))
 
 
 def test_a_fit_does_not_depend_on_how_the_table_is_partitioned(processed, model):
