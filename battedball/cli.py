@@ -54,6 +54,8 @@ _OPTIONS = {
     "--families": {"choices": FAMILIES, "nargs": "+", "default": list(FAMILIES)},
     "--family": {"choices": FAMILIES, "default": DEFAULT_FAMILY.name},
     "--ranges": {"type": json.loads, "default": {}, "help": 'such as {"max_depth": [3, 6]}'},
+    "--spare-test-rows": {"action": "store_true", "help": "score trials on validation rows"},
+    "--snapshot": {"type": date.fromisoformat, "help": "date of the table to use; default: latest"},
     "--threshold": {"type": float, "default": IMPORTANCE_THRESHOLD, "help": "share to select"},
     "--model": {"nargs": "+", "help": "model folders to try in turn; default: the final model"},
     "--every": {"help": 'keep running, such as every "5 minutes"; default: catch up and end'},
@@ -69,8 +71,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("battedball").setLevel(logging.INFO)
-    workspace = Workspace(Location(build_session(), options.workspace).absolute(), options.day)
-    records = options.job(workspace, options)
+    root = Location(build_session(), options.workspace).absolute()
+    records = options.job(Workspace(root, options.day, options.snapshot), options)
     for record in records:
         print(json.dumps(record, default=str))
     return int(any(record.get("status") == ERROR for record in records))
@@ -81,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, (job, flags) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
+        command.set_defaults(job=job, snapshot=None)
         command.add_argument("--workspace", required=True, help="output folder, a path or URI")
         command.add_argument(
             "--day", type=date.fromisoformat, default=today(), help="date to file outputs under"
@@ -180,27 +182,27 @@ def _merge_calls(workspace: Workspace, options: Options) -> list[dict]:
     return _records(run_history.read_runs(workspace).groupBy("merge_action").count())
 
 
-@_command("compare", *_SIZE)
+@_command("compare", "--snapshot", *_SIZE)
 def _compare(workspace: Workspace, options: Options) -> list[dict]:
     """Train the four model families and publish the best."""
     return _records(compare.run(workspace, _budget(options)))
 
 
-@_command("tune", "--families", "--ranges", "--trials", *_SIZE)
+@_command("tune", "--snapshot", "--families", "--ranges", "--trials", "--spare-test-rows", *_SIZE)
 def _tune(workspace: Workspace, options: Options) -> list[dict]:
     """Search each family's settings and publish the winner."""
     defaults = _budget(options).spaces()
     spaces = with_ranges({name: defaults[name] for name in options.families}, options.ranges)
-    return _records(tune.run(workspace, spaces, options.trials))
+    return _records(tune.run(workspace, spaces, options.trials, options.spare_test_rows))
 
 
-@_command("analyse", "--threshold")
+@_command("analyse", "--snapshot", "--threshold")
 def _analyse(workspace: Workspace, options: Options) -> list[dict]:
     """Explain the best model and select the features that matter."""
     return _records(analyse.run(workspace, options.threshold))
 
 
-@_command("final", *_SIZE)
+@_command("final", "--snapshot", *_SIZE)
 def _final(workspace: Workspace, options: Options) -> list[dict]:
     """Train and publish the final model from the stored settings and selection."""
     return _records(final.run(workspace, budget=_budget(options)))

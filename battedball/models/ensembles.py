@@ -6,18 +6,21 @@ Training rows come as ``vector``, ``label_code``, ``class_weight`` and a uniform
 
 import heapq
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
     GBTClassificationModel,
     GBTClassifier,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +35,8 @@ _MAX_ROW_WEIGHT = 0.25
 _SAMPLED_BOOTSTRAPS = ("Bernoulli", "MVS")
 _BOOTSTRAP_SHARE = 0.8
 
+_SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
+
 _FOREST_HONOURS = {"min_samples_leaf", "max_features", "class_weight"}
 _BOOSTING_HONOURS = {"learning_rate", "subsample"}
 _ALWAYS_HONOURED = {"n_estimators", "max_depth", "num_leaves"}
@@ -82,6 +87,10 @@ class Forest:
         )
         return cls(estimator.fit(training.withMetadata("label_code", classes)))
 
+    @property
+    def trees(self) -> list[DecisionTreeClassificationModel]:
+        return self.model.trees
+
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         scored = _transform(self.model, rows, probability="probabilities")
         return scored.withColumn("probabilities", _values(F.col("probabilities")))
@@ -165,6 +174,10 @@ class BoostedTrees:
         questions = dichotomies(class_rows)
         return cls(questions, in_parallel(training.sparkSession, answer, questions))
 
+    @property
+    def trees(self) -> list[DecisionTreeRegressionModel]:
+        return [tree for model in self.models for tree in model.trees]
+
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         answers = [f"_answer_{number}" for number in range(len(self.models))]
         for answer, model in zip(answers, self.models, strict=True):
@@ -215,6 +228,15 @@ def ensemble_type(settings: Settings) -> type[Ensemble]:
     return BoostedTrees if settings.is_boosted else Forest
 
 
+def split_points(ensemble: Ensemble, width: int) -> list[list[float]]:
+    """For each input, the sorted thresholds at which any tree splits it."""
+    points = [set() for _ in range(width)]
+    for tree in ensemble.trees:
+        for position, threshold in _SPLIT.findall(tree.toDebugString):
+            points[int(position)].add(float(threshold))
+    return [sorted(thresholds) for thresholds in points]
+
+
 def _values(dense_vector: Column) -> Column:
     return F.unwrap_udt(dense_vector)["values"]
 

@@ -124,7 +124,7 @@ class OutcomeModel:
 def _model_folder(location: Location) -> Location:
     if (location / DESCRIPTION_FILE).exists():
         return location
-    return Location(location.spark, Catalog(location).newest()["location"])
+    return Location(location.spark, Catalog(location).get()["location"])
 
 
 def publish_model(model: OutcomeModel, catalog: Catalog, day: date, **details: object) -> Location:

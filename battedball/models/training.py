@@ -46,7 +46,7 @@ class Split:
     test_counts: tuple[int, ...]
 
     @classmethod
-    def of(cls, processed: DataFrame, key: Sequence[str]) -> "Split":
+    def of(cls, processed: DataFrame, key: Sequence[str], seed: int = SEED) -> "Split":
         """Drop rare outcomes and hold out a fifth. The table is read often: pass a stored one."""
         quotas = materialize(class_quotas(Classes.of(processed)))
         classes = sorted(quotas.take(MAX_CLASSES + 1), key=lambda row: row.label_code)
@@ -55,7 +55,7 @@ class Split:
         if len(classes) > MAX_CLASSES:
             raise ValueError(f"a model cannot tell more than {MAX_CLASSES} outcomes apart")
         return cls(
-            hold_out(processed, key, quotas, "result"),
+            hold_out(processed, key, quotas, "result", seed),
             tuple(key),
             tuple(row.result for row in classes),
             tuple(row.group_rows - row.test_rows for row in classes),
@@ -74,6 +74,11 @@ class Split:
     def features(self) -> list[str]:
         return present(self.rows, FEATURES)
 
+    def for_validation(self) -> "Split":
+        """The training rows split once more, to choose settings without seeing the test rows."""
+        training = self.rows.where("NOT is_test").select(*self.key, *self.features, "result")
+        return Split.of(training, self.key, SEED + 1)
+
     def encoded(self, features: Sequence[str] = FEATURES) -> AbstractContextManager["TrainingData"]:
         """Fit preprocessing on the training rows and cache both parts for any number of fits."""
         training = self.rows.where("NOT is_test")
@@ -144,9 +149,9 @@ class TrainingData:
 
     def accuracy(self, model: OutcomeModel) -> float:
         """The share of the test rows that the model gets right."""
-        return accuracy(self.confusion(model))
+        return accuracy(self.confusion(model).collect())
 
     def confusion(self, model: OutcomeModel) -> DataFrame:
-        """The model's confusion counts on the test rows."""
+        """The model's confusion counts on the test rows: at most one row per two classes."""
         scored = model.ensemble.with_predicted_code(self.test)
-        return materialize(confusion_counts(scored.withColumnRenamed("label_code", "true_code")))
+        return confusion_counts(scored.withColumnRenamed("label_code", "true_code"))

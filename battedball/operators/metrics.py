@@ -6,12 +6,13 @@ from those counts. ``by`` names the columns that tell runs apart and may be empt
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from battedball.functions.display import class_name
 
 SCORES = ("precision", "recall", "f1")
+WEIGHTED_SCORES = tuple(f"weighted_{score}" for score in SCORES)
 
 
 def confusion_counts(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -43,9 +44,8 @@ def with_class_names(cells: DataFrame, class_names: Column) -> DataFrame:
     )
 
 
-def accuracy(counts: DataFrame) -> float:
-    """The share of correct predictions in the confusion counts of one model."""
-    cells = counts.select("true_code", "predicted_code", "cell_count").collect()
+def accuracy(cells: Sequence[Row]) -> float:
+    """The share of correct predictions in the collected ``confusion_counts`` of one model."""
     return sum(n for true, predicted, n in cells if true == predicted) / sum(n for *_, n in cells)
 
 

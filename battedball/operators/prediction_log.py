@@ -104,6 +104,6 @@ def compare_runs(log: DataFrame, runs: DataFrame) -> DataFrame:
         "model_name",
         "prediction_count",
         "accuracy",
-        *(f"weighted_{score}" for score in metrics.SCORES),
+        *metrics.WEIGHTED_SCORES,
         "is_best",
     )

@@ -76,7 +76,7 @@ def run(
     )
     with split.encoded(features) as data:
         model = data.fit(settings)
-        counts = data.confusion(model)
+        counts = materialize(data.confusion(model))
 
     labels = F.lit(model.labels)
     report = materialize(
@@ -92,7 +92,7 @@ def run(
     )
     matrix = metrics.with_class_names(metrics.confusion_matrix(counts), labels)
     metadata = {
-        "accuracy": metrics.accuracy(counts),
+        "accuracy": metrics.accuracy(counts.collect()),
         "trained_at": datetime.now(UTC).isoformat(timespec="seconds"),
         "train_rows": split.train_rows,
         "test_rows": split.test_rows,

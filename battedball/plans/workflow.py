@@ -3,7 +3,8 @@
 import logging
 from collections.abc import Callable
 from contextlib import ExitStack
-from dataclasses import asdict
+from dataclasses import asdict, replace
+from datetime import date
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -39,6 +40,7 @@ def pages_to_model(
     if not refreshed:
         return None
 
+    workspace = replace(workspace, snapshot=date.fromisoformat(refreshed["snapshot_date"]))
     with ExitStack() as stack:
         # Encoded when first needed, and then shared by both stages.
         data = cache(lambda: stack.enter_context(Split.of(*workspace.processed()).encoded()))
@@ -48,8 +50,7 @@ def pages_to_model(
             lambda: tune.tune_families(data(), workspace, budget.spaces(), trial_count),
         )
     _once(markers / "analyse.json", lambda: analyse.run(workspace))
-    _once(markers / "final.json", lambda: final.run(workspace, budget=budget))
-    return refreshed | workspace.models(final.STAGE).newest()
+    return refreshed | _once(markers / "final.json", lambda: _train_final(workspace, budget))
 
 
 def _once(marker: Location, stage: Callable[[], object]) -> dict:
@@ -62,6 +63,11 @@ def _once(marker: Location, stage: Callable[[], object]) -> dict:
     return marker.read_json()
 
 
+def _train_final(workspace: Workspace, budget: Budget) -> dict:
+    final.run(workspace, budget=budget)
+    return workspace.models(final.STAGE).get(workspace.day)
+
+
 def _refresh_newest(pages: DataFrame, workspace: Workspace) -> dict:
     for day in reversed(snapshot_dates(pages)):
         [status] = refresh(pages, [day], workspace)

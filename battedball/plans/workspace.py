@@ -18,10 +18,14 @@ ERROR = "error"
 
 @dataclass(frozen=True)
 class Workspace:
-    """An output folder, and the ``day`` under which reports and models are filed in it."""
+    """An output folder, and the ``day`` under which reports and models are filed in it.
+
+    Models are trained on the latest processed table, unless ``snapshot`` names another by its date.
+    """
 
     root: Location
     day: date = field(default_factory=today)
+    snapshot: date | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Workspace":
@@ -73,8 +77,8 @@ class Workspace:
         return self.reports.write(name, rows, self.day)
 
     def processed(self) -> tuple[DataFrame, list[str]]:
-        """The latest processed table, else the newest dated one, and the columns of its key."""
-        entry = self.snapshots.catalog.newest()
+        """The processed table to train on, and the columns of its key."""
+        entry = self.snapshots.catalog.get(self.snapshot)
         return self.snapshots.read_entry("processed", entry), entry["key"]
 
     def artifact_files(self) -> DataFrame:

@@ -63,7 +63,7 @@ def union_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all CSV files in one schema, each file read by its own header."""
     files = read_table(spark, data_dir, "csv_files")
-    return csv_files.read_records(files.select("file_id", "csv_text"))
+    return csv_files.read_records(files.select("file_id", "csv_text")).drop("record")
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ FROM (
     SELECT
         request_id,
         feature,
-        coalesce(value, middle) AS filled,
+        CASE WHEN middle IS NOT NULL THEN coalesce(value, middle) END AS filled,
         (count(middle) FILTER (value IS NULL) OVER (PARTITION BY request_id))::INT AS filled_count
     FROM request_values LEFT JOIN scales USING (feature)
 ) PIVOT (any_value(filled) FOR feature IN (

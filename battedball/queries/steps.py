@@ -125,5 +125,4 @@ def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1, weighted by class size, of every run in the log."""
-    scores = (f"weighted_{score}" for score in metrics.SCORES)
-    return _scores_by_run(spark, data_dir).select("run_id", *scores)
+    return _scores_by_run(spark, data_dir).select("run_id", *metrics.WEIGHTED_SCORES)

@@ -2,7 +2,7 @@
 
 A job writes to folders that nobody knows yet and publishes them by writing one small JSON entry.
 Readers therefore see the old output or the new one, never a mixture, and a job that stops
-half-way leaves everything that was published as it was.
+half-way leaves everything that was published as it was. One job at a time may write to a catalog.
 """
 
 import re
@@ -52,9 +52,9 @@ class Catalog:
         matches = map(_DATED_ENTRY.fullmatch, self.root.children())
         return [date.fromisoformat(match[1]) for match in matches if match]
 
-    def newest(self) -> dict:
-        """The latest entry or, failing that, the newest dated one."""
-        for name in (LATEST, *reversed(self.dates())):
-            if entry := self.find(name):
+    def get(self, name: date | str | None = None) -> dict:
+        """An entry that must exist; by default the latest, else the newest dated one."""
+        for candidate in [name] if name else [LATEST, *reversed(self.dates())]:
+            if entry := self.find(candidate):
                 return entry
-        raise FileNotFoundError(f"nothing is published in {self.root}")
+        raise FileNotFoundError(f"nothing is published in {self.root} as {name or LATEST}")

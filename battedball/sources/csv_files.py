@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from battedball.domain import CELLS
-from battedball.functions.cells import is_integer, parse_number
+from battedball.functions.cells import decimal_value, finite, is_integer
 from battedball.operators.joins import lookup, materialize
 from battedball.session import spread
 from battedball.sources.files import Location, read_text_files
@@ -55,6 +55,7 @@ def read_records(files: DataFrame) -> DataFrame:
     """One row per record: the file's columns, ``row_no``, ``malformed``, ``season`` and the cells.
 
     A record with more fields than its header is malformed, and its season and cells are null.
+    ``record`` is its text as written.
     """
     carried = [name for name in files.columns if name != "csv_text"]
     text = F.col("csv_text")
@@ -75,30 +76,31 @@ def read_records(files: DataFrame) -> DataFrame:
         .withColumn("malformed", F.array_size("found") > F.col("width"))
         .withColumn("fields", F.when(~F.col("malformed"), F.col("found")))
     )
-    named = records.select(
-        *carried, "row_no", "malformed", *cells_by_position("fields", "positions", FILE_HEADERS)
-    )
+    described_by = [*carried, "row_no", "record", "malformed"]
+    named = records.select(*described_by, *cells_by_position("fields", "positions", FILE_HEADERS))
     season = F.when(F.col("season").rlike(r"\A[0-9]{4}\z"), F.col("season").cast("bigint"))
-    return named.select(*carried, "row_no", "malformed", season.alias("season"), *CELLS)
+    return named.withColumn("season", season).selectExpr(*described_by, "season", *CELLS)
 
 
 def well_formed(records: DataFrame) -> DataFrame:
-    return records.where(~F.col("malformed")).drop("malformed")
+    """The records that fit their header."""
+    return records.where(~F.col("malformed")).drop("record", "malformed")
 
 
 def malformed(records: DataFrame) -> DataFrame:
-    """Where the malformed records are, so that they can be looked up in their files."""
-    return records.where("malformed").select("export_name", "file_id", "row_no")
+    """The records that do not fit their header, as written."""
+    return records.where("malformed").select("export_name", "file_id", "row_no", "record")
 
 
 def infer_types(records: DataFrame) -> DataFrame:
     """The narrowest type that holds every value of each cell, per export."""
     cells = records.select("export_name", F.posexplode(F.array(*CELLS)).alias("position", "cell"))
     cell = F.col("cell")
-    counts = cells.groupBy("export_name", "position").agg(
+    parsed = cells.withColumn("value", decimal_value("cell"))
+    counts = parsed.groupBy("export_name", "position").agg(
         F.count("*").alias("row_count"),
         F.count_if(cell.isNull()).alias("null_count"),
-        F.count_if(cell.isNotNull() & parse_number("cell").isNull()).alias("non_number_count"),
+        F.count_if(cell.isNotNull() & finite("value").isNull()).alias("non_number_count"),
         F.count_if(is_integer("cell")).alias("integer_count"),
     )
     inferred = (

@@ -45,12 +45,10 @@ class Snapshots:
 
     def read(self, dataset: str, name: date | str | None = None) -> DataFrame:
         """A dataset of a date or of ``LATEST``; by default of latest, else of the newest date."""
-        entry = self.catalog.newest() if name is None else self.catalog.find(name)
-        if entry is None:
-            raise FileNotFoundError(f"no snapshot {name} in {self.catalog.root}")
-        return self.read_entry(dataset, entry)
+        return self.read_entry(dataset, self.catalog.get(name))
 
     def read_entry(self, dataset: str, entry: dict) -> DataFrame:
+        """A dataset of a catalog entry that is already at hand."""
         table = entry["tables"][dataset]
         rows = self.catalog.root.spark.read.schema(table["schema"]).parquet(table["location"])
         return rows.withColumn("snapshot_date", F.lit(date.fromisoformat(entry["date"])))

@@ -18,7 +18,7 @@ _RECORD_COLUMNS = "file_id BIGINT, row_no INT, export_name STRING"
 
 @dataclass(frozen=True)
 class ProcessedRecords:
-    """The usable records of all exports, and the places of the malformed ones."""
+    """The usable records of all exports, with the malformed ones set aside."""
 
     folder: Location
 
@@ -44,4 +44,4 @@ class ProcessedRecords:
 
     @property
     def _malformed(self) -> BatchLog:
-        return BatchLog(self.folder / "malformed", _RECORD_COLUMNS)
+        return BatchLog(self.folder / "malformed", f"{_RECORD_COLUMNS}, record STRING")

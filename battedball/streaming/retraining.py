@@ -67,9 +67,8 @@ class Retrainer:
         split = Split.of(self.table.read(), PAGE_KEY)
         with split.encoded() as data:
             model = data.fit(self.settings)
-            counts = data.confusion(model)
-        hits = counts.where("true_code = predicted_code").select("true_code", "cell_count")
-        correct = dict(hits.collect())
+            cells = data.confusion(model).collect()
+        correct = {true: count for true, predicted, count in cells if true == predicted}
         report = [
             {
                 "outcome": outcome,
@@ -79,7 +78,7 @@ class Retrainer:
             }
             for code, outcome in enumerate(split.labels)
         ]
-        accuracy = metrics.accuracy(counts)
+        accuracy = metrics.accuracy(cells)
         publish_model(
             model, self.models, today(), table_version=version, accuracy=accuracy, report=report
         )

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -64,7 +65,7 @@ def test_a_refresh_with_only_unusable_rows_still_becomes_latest(spark, workspace
     refresh(fetched, [LAST_WEEK, DAY], workspace)
 
     assert workspace.snapshots.read("processed", LATEST).isEmpty()
-    assert workspace.snapshots.read("processed", LAST_WEEK).count() == 1
+    assert replace(workspace, snapshot=LAST_WEEK).processed()[0].count() == 1
 
 
 def test_stored_statuses_agree_with_the_tables(spark, data_dir, duck):

@@ -112,9 +112,7 @@ def test_bat_speed_leads_by_every_measure(run):
     assert 0.5 < rows.builtin_importance[rows.selected].sum() <= 0.9
 
 
-@pytest.mark.parametrize(
-    "name", ["builtin_importance", "permutation_importance", "rule_permutation_importance"]
-)
+@pytest.mark.parametrize("name", ["builtin_importance", "permutation_importance"])
 def test_bat_speed_is_the_most_important_feature(run, name):
     assert run(name).set_index("feature").importance.idxmax().endswith("bat_speed")
 

@@ -93,6 +93,13 @@ def test_test_rows_never_reach_the_preprocessing(data):
     assert (scale.mean, scale.deviation) == pytest.approx((filled.mean(), filled.std(ddof=0)))
 
 
+def test_validation_rows_are_a_fifth_of_the_training_rows(data):
+    inner = data.split.for_validation()
+
+    assert inner.rows.where("is_test").count() == -(-data.split.train_rows // 5)
+    assert inner.rows.join(data.split.rows.where("is_test"), KEY, "left_semi").isEmpty()
+
+
 def test_no_tree_exceeds_its_leaf_budget(data):
     settings = families.BOOSTED_LEAF_LIMITED.settings({"n_estimators": 2, "num_leaves": 11})
     trees = [tree for fit in data.fit(settings).ensemble.models for tree in fit.trees]

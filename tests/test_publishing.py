@@ -16,14 +16,14 @@ EARLIER = date(2024, 10, 2)
 def test_without_latest_the_newest_date_is_read(folder, tmp_path):
     catalog = Catalog(folder)
     with pytest.raises(FileNotFoundError):
-        catalog.newest()
+        catalog.get()
 
     catalog.publish(DAY, {"name": "new"})
     catalog.publish(EARLIER, {"name": "backfilled"})
     assert catalog.find(LATEST)["name"] == "new"
 
     (tmp_path / "latest.json").unlink()
-    assert catalog.newest() == {"name": "new", "date": "2025-10-01"}
+    assert catalog.get() == {"name": "new", "date": "2025-10-01"}
 
 
 def test_an_unfinished_report_is_passed_over(spark, workspace):
