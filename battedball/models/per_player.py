@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from battedball.domain import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from battedball.functions.probabilities import most_likely
 from battedball.models.training import MAX_CLASSES
-from battedball.operators.joins import lookup, materialize
+from battedball.operators.joins import lookup
 from battedball.operators.preprocessing import category
 from battedball.operators.profiles import named_players
 from battedball.operators.sampling import held_out_size, hold_out
+from battedball.session import checkpoint
 from battedball.sources.files import Location
 
 MIN_PLAYER_ROWS = 100
@@ -50,7 +51,7 @@ def split_by_player(
         .where(F.col("group_rows") >= min_rows)
         .withColumn("test_rows", held_out_size(F.col("group_rows")))
     )
-    return hold_out(rows, key, materialize(quotas), "player").drop("group_rows", "test_rows")
+    return hold_out(rows, key, checkpoint(quotas), "player").drop("group_rows", "test_rows")
 
 
 def fit(training: DataFrame, shape: TreeShape | None = None) -> DataFrame:
@@ -67,7 +68,7 @@ def fit(training: DataFrame, shape: TreeShape | None = None) -> DataFrame:
     labels = sorted(row.result for row in found)
     counts = F.array(*(F.count_if(F.col("result") == label) for label in labels))
     sketches = (F.percentile_approx(name, _QUANTILES, _SKETCH_SIZE) for name in NUMERIC_FEATURES)
-    models = materialize(
+    models = checkpoint(
         training.groupBy("player").agg(
             F.lit(labels).cast("array<string>").alias("labels"),
             F.array(*sketches).alias("quantiles"),
@@ -80,7 +81,7 @@ def fit(training: DataFrame, shape: TreeShape | None = None) -> DataFrame:
             .groupBy("player", "node", "feature", "upper", "category")
             .agg(counts.alias("counts"))
         )
-        models = materialize(_grown(models, _best_splits(histogram, len(labels), shape)))
+        models = checkpoint(_grown(models, _best_splits(histogram, len(labels), shape)))
     return models
 
 

@@ -16,7 +16,6 @@ from battedball.models.ensembles import ensemble_type, unhonoured, with_vector
 from battedball.models.families import Settings
 from battedball.models.outcome_model import OutcomeModel
 from battedball.operators.cleaning import present
-from battedball.operators.joins import materialize
 from battedball.operators.labels import Classes
 from battedball.operators.metrics import accuracy, confusion_counts
 from battedball.operators.preprocessing import Preprocessor
@@ -48,7 +47,7 @@ class Split:
     @classmethod
     def of(cls, processed: DataFrame, key: Sequence[str], seed: int = SEED) -> "Split":
         """Drop rare outcomes and hold out a fifth. The table is read often: pass a stored one."""
-        quotas = materialize(class_quotas(Classes.of(processed)))
+        quotas = class_quotas(Classes.of(processed))
         classes = sorted(quotas.take(MAX_CLASSES + 1), key=lambda row: row.label_code)
         if not classes:
             raise NothingToLearnError("no outcome has enough rows to train on")

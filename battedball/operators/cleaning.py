@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from battedball.domain import CELLS, MAX_BLANK_PERCENT, MIN_CLASS_ROWS, MOVEMENT, TRACKED_CELLS
 from battedball.functions.baseball import outcome_group
 from battedball.functions.cells import any_filled, blank_to_null, is_untracked, quoted
-from battedball.operators.joins import lookup, materialize
+from battedball.operators.joins import lookup
+from battedball.session import materialize
 
 
 def present(rows: DataFrame, names: Iterable[str]) -> list[str]:

@@ -7,44 +7,32 @@ from pyspark.sql import functions as F
 
 from battedball.session import checkpoint
 
-MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_SALT = 1_000_000
 # Any further key holds under a ten-thousandth of the rows, and is joined without salt.
 MAX_SALTED_KEYS = 10_000
 
 
-def _held_in_memory(table: DataFrame) -> DataFrame | None:
-    """An in-memory copy of ``table``, or None if it exceeds the broadcast bounds."""
-    rows = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if rows.num_rows > MAX_BROADCAST_ROWS or rows.nbytes > MAX_BROADCAST_BYTES:
-        return None
-    return table.sparkSession.createDataFrame(rows, table.schema)
-
-
-def materialize(summary: DataFrame) -> DataFrame:
-    """Compute a summary once for several uses: in memory if it is small, else as a checkpoint."""
-    small = _held_in_memory(summary)
-    return checkpoint(summary) if small is None else small
-
-
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join of ``rows`` to ``table``, however skewed the keys of ``rows`` are.
 
-    A table that proves small is broadcast, and ``rows`` is not shuffled at all. A larger one is
-    joined by shuffle, with the frequent keys salted.
+    The table is measured first, so pass one that is stored or materialized. If it proves small it
+    is broadcast, and ``rows`` is not shuffled at all. Otherwise the frequent keys are salted.
     """
-    small = _held_in_memory(table)
-    if small is None:
-        return _salted_join(rows, table, list(on), how)
-    return rows.join(F.broadcast(small), list(on), how)
+    if table.isLocal() or _size_in_bytes(table) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(on), how)
+    return _salted_join(rows, table, list(on), how)
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
     """Spread each frequent key over as many tasks as it needs; other keys are not replicated."""
     needed = rows.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
     frequent = needed.where("_salts > 1").orderBy(F.desc("_salts"), *on).limit(MAX_SALTED_KEYS)
-    frequent = F.broadcast(materialize(frequent))
+    frequent = F.broadcast(checkpoint(frequent))
     salts = F.coalesce("_salts", F.lit(1))
     # The salt comes from the row's content, so a task that is run again sends it the same way.
     hashed = rows.withColumn("_salt", F.xxhash64("*"))

@@ -1,6 +1,5 @@
 """The classes of a labelled table: their sizes, codes and weights."""
 
-import logging
 from dataclasses import dataclass
 from typing import Self
 
@@ -9,10 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from battedball.domain import MIN_CLASS_ROWS
-from battedball.operators.joins import lookup, materialize
+from battedball.operators.joins import lookup
 from battedball.operators.ordering import running_totals
-
-log = logging.getLogger(__name__)
+from battedball.session import materialize
 
 
 def drop_rare_classes(
@@ -20,7 +18,7 @@ def drop_rare_classes(
 ) -> DataFrame:
     """The model rows: those whose class has at least ``min_rows`` rows, enough to be split."""
     common = rows.groupBy(target).count().where(F.col("count") >= min_rows)
-    return lookup(rows, common.select(target), [target])
+    return lookup(rows, materialize(common.select(target)), [target])
 
 
 @dataclass(frozen=True)
@@ -69,15 +67,10 @@ class Classes:
             "label_code",
         )
 
-    def report_rare(self) -> dict[str, int]:
-        """Log and return how many classes and rows are too rare to train on."""
-        removed = self.table.where("is_rare").agg(
-            F.count("*").alias("rare_classes"),
-            F.coalesce(F.sum("class_rows"), F.lit(0)).alias("rows_removed"),
-        )
-        report = removed.first().asDict()
-        log.info("left out %(rare_classes)d rare classes with %(rows_removed)d rows", report)
-        return report
+    def rare(self) -> DataFrame:
+        """The classes that are too small to train on, and the ``rows_removed`` with each."""
+        removed = F.col("class_rows").alias("rows_removed")
+        return self.table.where("is_rare").select(self.target, removed)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """The model rows with their ``label_code``."""

@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from battedball.operators.joins import lookup
 from battedball.session import checkpoint
 
 MAX_WINDOW_ROWS = 1_000_000
@@ -74,7 +73,7 @@ def _across_ranges(
         F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts)).alias("_earlier"),
         F.struct(*(F.sum(name).over(whole).alias(name) for name in amounts)).alias("_whole"),
     )
-    summed = lookup(_within_groups(ranges, ["_range"], order, amounts), offsets, ["_range"])
+    summed = _within_groups(ranges.join(offsets, "_range"), ["_range"], order, amounts)
     corrected = {}
     for name in amounts:
         own, before = F.col(f"running_{name}"), F.col("_earlier")[name]

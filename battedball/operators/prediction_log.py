@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from battedball.functions.display import class_name, percent_text, slug
 from battedball.functions.probabilities import ranked_classes
 from battedball.operators import metrics
-from battedball.operators.joins import lookup, materialize
+from battedball.operators.joins import lookup
 from battedball.operators.runs import mark_best
+from battedball.session import checkpoint
 
 
 def distinct_predictions(log: DataFrame, *columns: str) -> DataFrame:
@@ -72,7 +73,7 @@ def rank_probabilities(checked: DataFrame) -> DataFrame:
 
 
 def confusion_matrices(log: DataFrame, runs: DataFrame) -> DataFrame:
-    cells = metrics.confusion_matrix(materialize(confusion_counts(log)), ["run_id"])
+    cells = metrics.confusion_matrix(checkpoint(confusion_counts(log)), ["run_id"])
     named = metrics.with_class_names(_with_dictionary(cells, runs), F.col("class_names"))
     return named.select(
         "run_id", "true_code", "predicted_code", "true_name", "predicted_name", "cell_count"
@@ -81,7 +82,7 @@ def confusion_matrices(log: DataFrame, runs: DataFrame) -> DataFrame:
 
 def classification_reports(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Every run's report. By convention the accuracy row repeats its value as its support."""
-    report = metrics.classification_report(materialize(confusion_counts(log)), ["run_id"])
+    report = metrics.classification_report(checkpoint(confusion_counts(log)), ["run_id"])
     is_accuracy = F.col("row_name") == "accuracy"
     return _with_dictionary(report, runs).select(
         "run_id",
@@ -98,7 +99,7 @@ def compare_runs(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Accuracy and weighted scores of each known run, with the best of each experiment marked."""
     scores = metrics.summary_scores(confusion_counts(log), ["run_id"])
     known = runs.select("run_id", "experiment_id", "model_name", "candidate_no")
-    return mark_best(materialize(known.join(scores, "run_id"))).select(
+    return mark_best(checkpoint(known.join(scores, "run_id"))).select(
         "run_id",
         "experiment_id",
         "model_name",

@@ -17,7 +17,7 @@ from battedball.functions.cells import quoted
 from battedball.functions.feature_names import indicator_name, scaled_name
 from battedball.operators.joins import lookup
 from battedball.operators.statistics import describe, estimate_medians
-from battedball.session import together
+from battedball.session import materialize, together
 
 MISSING_CATEGORY = "missing"
 MAX_INDICATORS = 10_000
@@ -98,52 +98,11 @@ class Preprocessor:
         """Fill and standardise the numeric features."""
         return rows.withColumns({name: F.expr(self._scaled(name)) for name in self.scales})
 
-    def indicators(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """One row per key and categorical feature, naming the indicator that its value sets.
-
-        A value that training never saw sets none.
-        """
-        entries = [
-            F.struct(
-                F.lit(name).alias("feature"),
-                category(rows, name).alias("category"),
-                index.alias("indicator_index"),
-            )
-            for name, index in self._indicator_indices(rows).items()
-        ]
-        names = self.input_names[len(self.scales) :]
-        return rows.select(*key, F.inline(F.array(*entries))).withColumns(
-            {
-                "indicator_name": F.get(_texts(names), "indicator_index"),
-                "indicator_count": F.lit(len(names)),
-            }
-        )
-
-    def entries(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The inputs in long form: every scaled number, and every indicator that is set."""
-        width = len(self.scales)
-        indicators = [index + width for index in self._indicator_indices(rows).values()]
-        indices = F.array(*map(F.lit, range(width)), *indicators)
-        index = F.col("feature_index")
-        return (
-            rows.withColumn("numbers", self._numbers())
-            .select(*key, "numbers", F.explode(indices).alias("feature_index"))
-            .where(index.isNotNull())
-            .select(
-                *key,
-                index,
-                _texts(self.input_names)[index].alias("feature"),
-                F.coalesce(F.get("numbers", index), F.lit(1.0)).alias("feature_value"),
-            )
-        )
-
     def with_inputs(self, rows: DataFrame) -> DataFrame:
         """Add ``inputs``, a dense array in the order of ``input_names``."""
+        numbers = F.expr(f"array({', '.join(map(self._scaled, self.scales))})")
         hot = (_one_hot(category(rows, name), seen) for name, seen in self.categories.items())
-        return rows.withColumn("inputs", F.concat(self._numbers(), *hot))
-
-    def _numbers(self) -> Column:
-        return F.expr(f"array({', '.join(map(self._scaled, self.scales))})").cast("array<double>")
+        return rows.withColumn("inputs", F.concat(numbers.cast("array<double>"), *hot))
 
     def _filled(self, name: str) -> str:
         return f"coalesce({quoted(name)}, double('{self.scales[name].median!r}'))"
@@ -152,23 +111,11 @@ class Preprocessor:
         scale = self.scales[name]
         return f"({self._filled(name)} - double('{scale.mean!r}')) / double('{scale.deviation!r}')"
 
-    def _indicator_indices(self, rows: DataFrame) -> dict[str, Column]:
-        """Per categorical feature, the number of the indicator that a row sets, or null."""
-        indices, first = {}, 0
-        for name, seen in self.categories.items():
-            position = F.nullifzero(F.array_position(_texts(seen), category(rows, name)))
-            indices[name] = (position + (first - 1)).cast("int")
-            first += len(seen)
-        return indices
-
-
-def _texts(values: Sequence[str]) -> Column:
-    return F.lit(list(values)).cast("array<string>")
-
 
 def _one_hot(value: Column, seen: Sequence[str]) -> Column:
     """A loop, which unlike one expression for each category keeps the generated code small."""
-    return F.transform(_texts(seen), lambda known: (known == value).cast("double"))
+    categories = F.lit(list(seen)).cast("array<string>")
+    return F.transform(categories, lambda known: (known == value).cast("double"))
 
 
 def category(rows: DataFrame, feature: str) -> Column:
@@ -179,13 +126,18 @@ def category(rows: DataFrame, feature: str) -> Column:
     return F.expr(f"coalesce({text}, '{MISSING_CATEGORY}')")
 
 
+def category_rows(rows: DataFrame, features: Sequence[str], key: Sequence[str] = ()) -> DataFrame:
+    """One row per row and feature: the key, the feature's ``position`` and its ``category``."""
+    categories = F.array(*(category(rows, name) for name in features)).cast("array<string>")
+    return rows.select(*key, F.posexplode(categories).alias("position", "category"))
+
+
 def _fit_categories(training: DataFrame, features: Sequence[str]) -> dict[str, list[str]]:
-    values = F.posexplode(F.array(*(category(training, name) for name in features)))
-    seen = training.select(values.alias("at", "category")).distinct().take(MAX_INDICATORS + 1)
+    seen = category_rows(training, features).distinct().take(MAX_INDICATORS + 1)
     if len(seen) > MAX_INDICATORS:
         raise ValueError(f"{features} have over {MAX_INDICATORS} values; is one of them free text?")
     return {
-        name: sorted(row.category for row in seen if row.at == position)
+        name: sorted(row.category for row in seen if row.position == position)
         for position, name in enumerate(features)
     }
 
@@ -217,4 +169,4 @@ def estimated_fills(
     fills = medians.select("feature", "value_count", F.col("median_estimate").alias("fill_value"))
     values = rows.unpivot(list(key), list(features), "feature", "value")
     gaps = values.where(F.col("value").isNull()).drop("value")
-    return lookup(gaps, fills, ["feature"]).select(*key, *fills.columns)
+    return lookup(gaps, materialize(fills), ["feature"]).select(*key, *fills.columns)

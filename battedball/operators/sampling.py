@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from battedball.domain import SEED, TEST_PERCENT
 from battedball.functions.randomness import random_fraction
-from battedball.operators.joins import lookup, materialize
+from battedball.operators.joins import lookup
 from battedball.operators.labels import Classes
 from battedball.operators.ordering import running_totals
+from battedball.session import materialize
 
 # The cut falls outside its band with a probability of at most 2 * exp(-_CERTAINTY).
 _CERTAINTY = 40
@@ -63,7 +64,7 @@ def hold_out(
         .agg(F.max(F.when(is_last_taken, F.col("_cut"))).alias("_cut"))
     )
     is_test = (place <= F.col("_cut")).eqNullSafe(True)
-    return lookup(rows, cuts, [by]).withColumn("is_test", is_test).drop("_cut")
+    return lookup(rows, materialize(cuts), [by]).withColumn("is_test", is_test).drop("_cut")
 
 
 def class_quotas(classes: Classes, percent: int = TEST_PERCENT) -> DataFrame:
@@ -83,12 +84,9 @@ def class_quotas(classes: Classes, percent: int = TEST_PERCENT) -> DataFrame:
     order = [F.desc("remainder"), classes.target]
     ranked = running_totals(shares, ["is_rare"], order, {"rank": F.lit(1), "whole": F.col("whole")})
     gets_one_more = F.col("running_rank") <= test_size - F.col("total_whole")
-    return ranked.select(
-        classes.target,
-        "label_code",
-        F.col("class_rows").alias("group_rows"),
-        (F.col("whole") + gets_one_more.cast("int")).alias("test_rows"),
-    )
+    test_rows = (F.col("whole") + gets_one_more.cast("int")).alias("test_rows")
+    group_rows = F.col("class_rows").alias("group_rows")
+    return materialize(ranked.select(classes.target, "label_code", group_rows, test_rows))
 
 
 def stratified_split(

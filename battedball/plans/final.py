@@ -14,9 +14,8 @@ from battedball.models.outcome_model import publish_model
 from battedball.models.training import Split
 from battedball.operators import artifacts, metrics
 from battedball.operators.cleaning import present
-from battedball.operators.joins import materialize
 from battedball.plans.workspace import Workspace
-from battedball.session import together
+from battedball.session import materialize, together
 from battedball.sources.catalog import new_version
 from battedball.sources.tables import store
 

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from battedball.operators.cleaning import blank_profile, clean, column_report
-from battedball.operators.joins import materialize
 from battedball.operators.seasons import in_seasons, newest_snapshot_date, season_range
 from battedball.plans.page_load import NO_GOOD_PAGE, load_pages
 from battedball.plans.workspace import ERROR, SUCCESS, Workspace
-from battedball.session import together
+from battedball.session import materialize, together
 
 log = logging.getLogger(__name__)
 

@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from battedball.domain import NUMERIC_FEATURES
 from battedball.operators import profiles, statistics
 from battedball.operators.features import prepare
-from battedball.operators.joins import materialize
 from battedball.plans.workspace import Workspace
 from battedball.queries.inputs import processed_balls, raw_balls
-from battedball.session import spread
+from battedball.session import materialize, spread
 
 
 def _on_all_cores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from battedball.domain import CATEGORICAL_FEATURES, EXPLAINED_ROWS, FEATURES, NU
 from battedball.operators import sampling
 from battedball.operators.artifacts import newest_workspace
 from battedball.operators.labels import Classes
+from battedball.operators.long_form import FeatureMatrix, Indicators
 from battedball.operators.preprocessing import Preprocessor, estimated_fills
 from battedball.plans.final import write_selected_table
 from battedball.plans.stored_balls import BALL_KEY
@@ -17,21 +18,21 @@ from battedball.sources.tables import read_table, store
 FIRST_UNSEEN_SEASON = 2025
 
 
-def _save_dictionary(classes: Classes, spark: SparkSession) -> DataFrame:
-    return store(classes.dictionary(), Workspace.scratch(spark).root / "label_dictionary")
+def _save_dictionary(classes: Classes, workspace: Workspace) -> DataFrame:
+    return store(classes.dictionary(), workspace.root / "label_dictionary")
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and save the label dictionary: outcomes in order of their names, rare ones uncoded."""
-    return _save_dictionary(Classes.of(processed_balls(spark, data_dir)), spark)
+    return _save_dictionary(Classes.of(processed_balls(spark, data_dir)), Workspace.scratch(spark))
 
 
 def features_and_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training table: features and a coded label, without rare outcomes."""
-    processed = processed_balls(spark, data_dir).drop("season")
+    """The training table: features and a coded label. Rare outcomes are left out and reported."""
+    workspace, processed = Workspace.scratch(spark), processed_balls(spark, data_dir).drop("season")
     classes = Classes.of(processed)
-    classes.report_rare()
-    _save_dictionary(classes, spark)
+    workspace.report("rare_outcomes", classes.rare())
+    _save_dictionary(classes, workspace)
     return classes.features_and_target(processed)
 
 
@@ -89,17 +90,17 @@ def median_impute_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator that each categorical feature of a request sets, if training saw its value."""
-    preprocessor = Preprocessor.fit(model_balls(spark, data_dir), CATEGORICAL_FEATURES)
-    return preprocessor.indicators(featured_requests(spark, data_dir), ["request_id"])
+    indicators = Indicators.fit(model_balls(spark, data_dir), CATEGORICAL_FEATURES)
+    return indicators.encode(featured_requests(spark, data_dir), ["request_id"])
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save preprocessing on the earlier seasons, and encode the model rows of all."""
     rows = model_balls(spark, data_dir)
-    preprocessor = Preprocessor.fit(rows.where(F.col("season") < FIRST_UNSEEN_SEASON), FEATURES)
-    saved = Workspace.scratch(spark).root / "preprocessor.json"
-    saved.write_json(preprocessor.to_dict())
-    return Preprocessor.from_dict(saved.read_json()).entries(rows, BALL_KEY)
+    training = rows.where(F.col("season") < FIRST_UNSEEN_SEASON)
+    saved = Workspace.scratch(spark).root / "preprocessing"
+    FeatureMatrix.fit(training, NUMERIC_FEATURES, CATEGORICAL_FEATURES).save(saved)
+    return FeatureMatrix.load(saved).entries(rows, BALL_KEY)
 
 
 def project_selected_features(spark: SparkSession, data_dir: str) -> DataFrame:

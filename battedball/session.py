@@ -9,11 +9,13 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+MAX_LOCAL_ROWS = 1000
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -55,6 +57,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize(summary: DataFrame) -> DataFrame:
+    """Compute a summary that is expected to be tiny, such as a list of classes, for several uses.
+
+    It is kept in memory, or as a checkpoint if it turns out to exceed ``MAX_LOCAL_ROWS``.
+    """
+    rows = summary.limit(MAX_LOCAL_ROWS + 1).toArrow()
+    if rows.num_rows > MAX_LOCAL_ROWS:
+        return checkpoint(summary)
+    return summary.sparkSession.createDataFrame(rows, summary.schema)
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal the rows of a small input out to all cores ahead of costly work on each row.
 

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from battedball.domain import CELLS
 from battedball.functions.cells import decimal_value, finite, is_integer
-from battedball.operators.joins import lookup, materialize
-from battedball.session import spread
+from battedball.session import materialize, spread
 from battedball.sources.files import Location, read_text_files
 from battedball.sources.headers import FILE_HEADERS, cells_by_position, header_positions
 
@@ -138,10 +137,8 @@ def rank_exports(files: DataFrame) -> DataFrame:
             }
         )
     )
-    newest = exports.orderBy("effective_at", "modified_at", "export_name", ascending=False).limit(1)
-    marked = lookup(
-        exports, newest.select("export_name", F.lit(True).alias("chosen")), ["export_name"], "left"
-    )
-    return marked.fillna({"chosen": False}).select(
-        "export_name", "effective_at", "dated_by", "file_count", "chosen"
+    newest = exports.orderBy("effective_at", "modified_at", "export_name", ascending=False).first()
+    is_chosen = F.col("export_name") == F.lit(newest and newest.export_name)
+    return exports.select(
+        "export_name", "effective_at", "dated_by", "file_count", is_chosen.alias("chosen")
     )

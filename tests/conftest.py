@@ -17,6 +17,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # In one JVM, isolation only makes Spark compile every generated class twice.
+        "spark.sql.artifact.isolation.enabled": "false",
         # Far from UTC, to show that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

@@ -32,7 +32,7 @@ def test_classes_are_coded_by_name_and_five_rows_are_enough(spark):
         ("Single", 9, False, 1),
         ("single", 5, False, 2),
     ]
-    assert classes.report_rare() == {"rare_classes": 1, "rows_removed": 4}
+    assert rows_of(classes.rare()) == [("Sac Bunt", 4)]
     assert drop_rare_classes(rows).count() == 20
     assert classes.features_and_target(rows).columns == ["id", "label_code"]
 

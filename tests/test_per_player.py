@@ -62,7 +62,7 @@ def test_a_saved_model_is_found_by_its_player(rows, models, folder):
 
 
 def test_too_many_models_to_broadcast_predict_as_well(rows, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
     accuracy = held_out_accuracy(rows, per_player.fit(rows.where("NOT is_test")))
     assert len(accuracy) == 3 and min(accuracy.values()) > 0.8

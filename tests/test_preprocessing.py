@@ -3,12 +3,14 @@ import json
 import pytest
 
 from battedball.operators import preprocessing
+from battedball.operators.long_form import FeatureMatrix, Indicators
 from battedball.operators.preprocessing import Preprocessor, Scale
 from battedball.sources.tables import small_table
 from tests.builders import rows_of
 
 SCHEMA = "id INT, x DOUBLE, flat DOUBLE, none DOUBLE, kind STRING, flag BOOLEAN"
-FEATURES = ["x", "flat", "none", "kind", "flag"]
+NUMERIC = ["x", "flat", "none"]
+CATEGORICAL = ["kind", "flag"]
 
 
 def rows(spark, *records):
@@ -16,10 +18,14 @@ def rows(spark, *records):
 
 
 @pytest.fixture(scope="module")
-def fitted(spark):
-    training = zip([1.0, 2.0, 3.0, 4.0, None], ["b", "a", "B", "it's", None], strict=True)
-    records = ({"x": x, "flat": 0.1, "kind": kind, "flag": x == 1} for x, kind in training)
-    return Preprocessor.fit(rows(spark, *records), FEATURES)
+def training(spark):
+    pairs = zip([1.0, 2.0, 3.0, 4.0, None], ["b", "a", "B", "it's", None], strict=True)
+    return rows(spark, *({"x": x, "flat": 0.1, "kind": kind, "flag": x == 1} for x, kind in pairs))
+
+
+@pytest.fixture(scope="module")
+def fitted(training):
+    return Preprocessor.fit(training, NUMERIC + CATEGORICAL)
 
 
 def test_statistics_are_those_after_filling(fitted):
@@ -47,7 +53,8 @@ def test_gaps_are_filled_and_unseen_values_set_no_indicator(spark, fitted):
     assert gaps == [0, 0, 0, 0, 0, 0, 1, 1, 0]
 
 
-def test_the_long_form_holds_the_same_values(spark, fitted):
+def test_a_saved_long_form_holds_the_same_values(spark, training, fitted, folder):
+    FeatureMatrix.fit(training, NUMERIC, CATEGORICAL).save(folder)
     new = rows(spark, {"x": 1.0, "kind": "it's", "flag": True})
     dense = fitted.with_inputs(new).first().inputs
     wanted = [
@@ -55,7 +62,7 @@ def test_the_long_form_holds_the_same_values(spark, fitted):
         for index, value in enumerate(dense)
         if value or index < len(fitted.scales)
     ]
-    assert rows_of(fitted.entries(new, ["id"])) == wanted
+    assert rows_of(FeatureMatrix.load(folder).entries(new, ["id"])) == wanted
 
 
 def test_it_survives_being_saved_as_json(fitted):
@@ -63,17 +70,21 @@ def test_it_survives_being_saved_as_json(fitted):
 
 
 def test_no_training_rows_give_no_inputs(spark):
-    fitted = Preprocessor.fit(rows(spark), FEATURES)
+    fitted = FeatureMatrix.fit(rows(spark), NUMERIC, CATEGORICAL)
     new = rows(spark, {"x": 1.0, "kind": "a", "flag": True})
 
     assert fitted.entries(new, ["id"]).isEmpty()
-    assert rows_of(fitted.indicators(new, ["id"])) == [
+    assert rows_of(fitted.indicators.encode(new, ["id"])) == [
         (0, "flag", "True", None, None, 0),
         (0, "kind", "a", None, None, 0),
     ]
 
 
-def test_free_text_is_refused_rather_than_cut_short(spark, monkeypatch):
-    monkeypatch.setattr(preprocessing, "MAX_INDICATORS", 10)
+def test_free_text_is_refused_as_a_vector_but_encoded_whole_in_long_form(spark):
+    count = preprocessing.MAX_INDICATORS + 1
+    notes = spark.range(count).selectExpr("id", "format_string('%06d', id) AS note")
     with pytest.raises(ValueError, match="free text"):
-        Preprocessor.fit(spark.range(11).selectExpr("string(id) AS note"), ["note"])
+        Preprocessor.fit(notes, ["note"])
+
+    encoded = Indicators.fit(notes, ["note"]).encode(notes, ["id"])
+    assert encoded.where(f"indicator_index = id AND indicator_count = {count}").count() == count

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from battedball import session
 from battedball.operators import joins, ordering
 from battedball.queries import expected
 from battedball.queries.index import all_queries
@@ -11,7 +12,8 @@ from tests.builders import assert_same_rows, physical_plan, rows_of
 
 @pytest.fixture
 def low_bounds(monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+    monkeypatch.setattr(session, "MAX_LOCAL_ROWS", 2)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
     monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 3)
 
@@ -36,14 +38,14 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, low_bounds, how):
 
 
 def test_a_small_table_is_joined_without_a_shuffle(spark, skewed):
-    sizes = skewed.groupBy("key").count()
+    sizes = session.materialize(skewed.groupBy("key").count())
     assert "hashpartitioning" not in physical_plan(joins.lookup(skewed, sizes, ["key"]))
 
 
-def test_few_but_wide_rows_are_not_held_in_memory(spark, monkeypatch):
+def test_a_few_wide_rows_are_too_much_to_broadcast(spark, skewed, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
-    assert joins.materialize(spark.range(2)).isLocal()
-    assert not joins.materialize(spark.range(2).select(F.repeat(F.lit("x"), 1000))).isLocal()
+    wide = spark.range(2).selectExpr("id AS key", "repeat('x', 1000) AS text")
+    assert "_salt" in physical_plan(joins.lookup(skewed, wide, ["key"]))
 
 
 @pytest.mark.parametrize("by", [["key"], []])
