@@ -26,6 +26,7 @@ from battedball.session import build_session
 from battedball.sources.catalog import new_version, today
 from battedball.sources.csv_files import read_csv_folder
 from battedball.sources.files import Location
+from battedball.sources.html_pages import read_page_folder
 from battedball.sources.tables import SCHEMAS
 from battedball.streaming.csv_exports import ProcessedRecords
 from battedball.streaming.landing import FILES_PER_BATCH, read_landing
@@ -34,8 +35,8 @@ from battedball.streaming.pages import CurrentTable
 from battedball.streaming.retraining import Retrainer
 from battedball.streaming.scoring import Answers, rule_until_model_loads
 
-type Options = argparse.Namespace
-type Job = Callable[[Workspace, Options], list[dict]]
+Options = argparse.Namespace
+Job = Callable[[Workspace, Options], list[dict]]
 
 _OPTIONS = {
     "--pages": {"required": True, "help": "Parquet table of fetched result pages"},
@@ -43,7 +44,11 @@ _OPTIONS = {
     "--requests": {"required": True, "help": "Parquet table of swing requests"},
     "--runs": {"required": True, "help": "Parquet table of runs to start the history with"},
     "--calls": {"required": True, "help": "Parquet table of tracking calls"},
-    "--csv-folder": {"required": True, "help": "folder of raw CSV exports"},
+    "--exports": {"required": True, "help": "Parquet table of raw CSV files"},
+    "--loose-files": {
+        "action": "store_true",
+        "help": "the input is a folder of CSV exports or of <date>/<season>/*.html, not Parquet",
+    },
     "--data-dir": {"required": True, "help": "folder of all input tables"},
     "--landing": {"required": True, "help": "folder in which new Parquet files land"},
     "--seasons": {"type": int, "nargs": "+", "help": "default: the three up to --day"},
@@ -62,6 +67,16 @@ _OPTIONS = {
     "--files-per-batch": {"type": int, "default": FILES_PER_BATCH},
     "name": {"choices": all_queries(), "metavar": "NAME"},
 }
+_INPUT_OPTIONS = {
+    "result_pages": "pages",
+    "csv_files": "exports",
+    "balls_in_play": "balls",
+    "swing_requests": "requests",
+    "model_runs": "runs",
+    "tracking_calls": "calls",
+}
+_FOLDER_READERS = {"result_pages": read_page_folder, "csv_files": read_csv_folder}
+_PAGES = ("--pages", "--loose-files")
 _SIZE = ("--max-trees", "--max-depth")
 _STREAM = ("--landing", "--every", "--files-per-batch")
 _COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {}
@@ -83,7 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, (job, flags) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job, snapshot=None)
+        command.set_defaults(job=job, snapshot=None, loose_files=False)
         command.add_argument("--workspace", required=True, help="output folder, a path or URI")
         command.add_argument(
             "--day", type=date.fromisoformat, default=today(), help="date to file outputs under"
@@ -101,12 +116,18 @@ def _command(name: str, *flags: str) -> Callable[[Job], Job]:
     return register
 
 
-def _table(workspace: Workspace, name: str, path: str) -> DataFrame:
+def _table(workspace: Workspace, options: Options, name: str) -> DataFrame:
+    path = getattr(options, _INPUT_OPTIONS[name])
+    if options.loose_files and name in _FOLDER_READERS:
+        return _FOLDER_READERS[name](Location(workspace.spark, path))
     return workspace.spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def _landed(workspace: Workspace, name: str, options: Options) -> DataFrame:
-    return read_landing(Location(workspace.spark, options.landing), name, options.files_per_batch)
+def _landed(workspace: Workspace, options: Options, name: str) -> DataFrame:
+    folder = Location(workspace.spark, options.landing)
+    if options.loose_files:
+        return _FOLDER_READERS[name](folder, options.files_per_batch)
+    return read_landing(folder, name, options.files_per_batch)
 
 
 def _budget(options: Options) -> Budget:
@@ -127,32 +148,32 @@ def _written_to(location: Location) -> list[dict]:
     return [{"status": SUCCESS, "location": location}]
 
 
-@_command("scrape", "--pages", "--seasons")
+@_command("scrape", *_PAGES, "--seasons")
 def _scrape(workspace: Workspace, options: Options) -> list[dict]:
     """Publish raw and clean tables from the newest fetch of result pages."""
-    pages = _table(workspace, "result_pages", options.pages)
+    pages = _table(workspace, options, "result_pages")
     seasons = options.seasons or recent_seasons(options.day)
     return [asdict(scrape_and_clean(pages, seasons, workspace))]
 
 
-@_command("refresh", "--pages", "--dates")
+@_command("refresh", *_PAGES, "--dates")
 def _refresh(workspace: Workspace, options: Options) -> list[dict]:
     """Publish raw and processed tables from the pages fetched on the given dates."""
-    pages = _table(workspace, "result_pages", options.pages)
+    pages = _table(workspace, options, "result_pages")
     return [asdict(status) for status in refresh(pages, options.dates or [options.day], workspace)]
 
 
-@_command("process", "--csv-folder")
+@_command("process", "--exports", "--loose-files")
 def _process(workspace: Workspace, options: Options) -> list[dict]:
     """Publish the processed table of the newest raw CSV export."""
-    files = read_csv_folder(Location(workspace.spark, options.csv_folder))
+    files = _table(workspace, options, "csv_files")
     return [asdict(process_latest_export(files, workspace))]
 
 
 @_command("snapshot", "--balls")
 def _snapshot(workspace: Workspace, options: Options) -> list[dict]:
     """Publish the recent seasons of the stored raw table as they stood on --day."""
-    balls = _table(workspace, "balls_in_play", options.balls)
+    balls = _table(workspace, options, "balls_in_play")
     stored_balls.publish_snapshot(balls, options.day, workspace)
     return _written_to(workspace.snapshots.catalog.root)
 
@@ -160,25 +181,25 @@ def _snapshot(workspace: Workspace, options: Options) -> list[dict]:
 @_command("export", "--balls")
 def _export(workspace: Workspace, options: Options) -> list[dict]:
     """Export the stored raw table as CSV under its display headers."""
-    balls = _table(workspace, "balls_in_play", options.balls)
+    balls = _table(workspace, options, "balls_in_play")
     name = f"plays_{options.day}"
     return _written_to(stored_balls.export_csv(balls, workspace.root / "exports", name))
 
 
-@_command("merge-fetch", "--balls", "--pages")
+@_command("merge-fetch", "--balls", *_PAGES)
 def _merge_fetch(workspace: Workspace, options: Options) -> list[dict]:
     """Replace the refetched seasons in the workspace's raw table, which starts as --balls."""
     table = workspace.root / "balls"
-    stored_balls.start_merged_table(_table(workspace, "balls_in_play", options.balls), table)
-    stored_balls.merge_newest_fetch(_table(workspace, "result_pages", options.pages), table)
+    stored_balls.start_merged_table(_table(workspace, options, "balls_in_play"), table)
+    stored_balls.merge_newest_fetch(_table(workspace, options, "result_pages"), table)
     return _written_to(table)
 
 
 @_command("merge-calls", "--runs", "--calls")
 def _merge_calls(workspace: Workspace, options: Options) -> list[dict]:
     """Upsert tracking calls into the workspace's history of runs."""
-    run_history.start_history(_table(workspace, "model_runs", options.runs), workspace)
-    run_history.merge_tracking_calls(_table(workspace, "tracking_calls", options.calls), workspace)
+    run_history.start_history(_table(workspace, options, "model_runs"), workspace)
+    run_history.merge_tracking_calls(_table(workspace, options, "tracking_calls"), workspace)
     return _records(run_history.read_runs(workspace).groupBy("merge_action").count())
 
 
@@ -211,42 +232,42 @@ def _final(workspace: Workspace, options: Options) -> list[dict]:
 @_command("predict", "--requests", "--model")
 def _predict(workspace: Workspace, options: Options) -> list[dict]:
     """Publish ranked outcome probabilities for swing requests."""
-    requests = _table(workspace, "swing_requests", options.requests)
+    requests = _table(workspace, options, "swing_requests")
     predict.run(requests, _models(workspace, options), workspace)
     return [workspace.predictions.find(options.day)]
 
 
-@_command("workflow", "--pages", "--trials", *_SIZE)
+@_command("workflow", *_PAGES, "--trials", *_SIZE)
 def _workflow(workspace: Workspace, options: Options) -> list[dict]:
     """Go from fetched pages to a published final model, resuming after a stop."""
-    pages = _table(workspace, "result_pages", options.pages)
+    pages = _table(workspace, options, "result_pages")
     summary = pages_to_model(pages, workspace, _budget(options), options.trials)
     return [summary or {"status": ERROR, "message": NO_GOOD_PAGE}]
 
 
-@_command("stream-pages", *_STREAM)
+@_command("stream-pages", *_STREAM, "--loose-files")
 def _stream_pages(workspace: Workspace, options: Options) -> list[dict]:
     """Keep the processed table current as result pages land."""
     table = CurrentTable(workspace.stream("pages"))
-    table.start(_landed(workspace, "result_pages", options), options.every).awaitTermination()
+    table.start(_landed(workspace, options, "result_pages"), options.every).awaitTermination()
     return _written_to(table.folder)
 
 
-@_command("stream-retrain", *_STREAM, "--family", *_SIZE)
+@_command("stream-retrain", *_STREAM, "--loose-files", "--family", *_SIZE)
 def _stream_retrain(workspace: Workspace, options: Options) -> list[dict]:
     """Like stream-pages, and retrain the final model whenever the table changes."""
     settings = _budget(options).limit(FAMILIES[options.family].settings())
     table, models = CurrentTable(workspace.stream("pages")), workspace.models(final.STAGE)
-    pages = _landed(workspace, "result_pages", options)
+    pages = _landed(workspace, options, "result_pages")
     Retrainer(table, models, settings).run(pages, options.every)
     return _written_to(models.root)
 
 
-@_command("stream-csv", *_STREAM)
+@_command("stream-csv", *_STREAM, "--loose-files")
 def _stream_csv(workspace: Workspace, options: Options) -> list[dict]:
     """Turn raw CSV files into processed rows as they land."""
     table = ProcessedRecords(workspace.stream("csv"))
-    table.start(_landed(workspace, "csv_files", options), options.every).awaitTermination()
+    table.start(_landed(workspace, options, "csv_files"), options.every).awaitTermination()
     return _written_to(table.folder)
 
 
@@ -255,7 +276,7 @@ def _stream_score(workspace: Workspace, options: Options) -> list[dict]:
     """Answer arriving requests with the model, or by the fixed rule until there is one."""
     answers = Answers(workspace.stream("answers"))
     scorer = rule_until_model_loads(*_models(workspace, options))
-    requests = _landed(workspace, "swing_requests", options)
+    requests = _landed(workspace, options, "swing_requests")
     answers.start(requests, scorer, options.every).awaitTermination()
     return _written_to(answers.folder)
 
@@ -264,7 +285,7 @@ def _stream_score(workspace: Workspace, options: Options) -> list[dict]:
 def _stream_outcomes(workspace: Workspace, options: Options) -> list[dict]:
     """Keep outcome counts per season current as raw rows land."""
     counts = OutcomeCounts(workspace.stream("outcomes"))
-    counts.start(_landed(workspace, "balls_in_play", options), options.every).awaitTermination()
+    counts.start(_landed(workspace, options, "balls_in_play"), options.every).awaitTermination()
     return _written_to(counts.folder)
 
 
@@ -272,7 +293,7 @@ def _stream_outcomes(workspace: Workspace, options: Options) -> list[dict]:
 def _stream_accuracy(workspace: Workspace, options: Options) -> list[dict]:
     """Keep each served model's weekly accuracy current as predictions are logged."""
     weeks = WeeklyAccuracy(workspace.stream("accuracy"))
-    weeks.start(_landed(workspace, "prediction_log", options), options.every).awaitTermination()
+    weeks.start(_landed(workspace, options, "prediction_log"), options.every).awaitTermination()
     return _written_to(weeks.folder)
 
 

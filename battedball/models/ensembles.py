@@ -34,6 +34,8 @@ from battedball.sources.files import Location
 _MAX_ROW_WEIGHT = 0.25
 _SAMPLED_BOOTSTRAPS = ("Bernoulli", "MVS")
 _BOOTSTRAP_SHARE = 0.8
+# Deeper trees are too large to send with every task; executors then track each row's node.
+_DEEPEST_SHIPPED = 10
 
 _SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 
@@ -83,6 +85,7 @@ class Forest:
             maxDepth=settings.max_depth,
             minInstancesPerNode=params["min_samples_leaf"],
             featureSubsetStrategy=params["max_features"] or "all",
+            cacheNodeIds=settings.max_depth > _DEEPEST_SHIPPED,
             seed=SEED,
         )
         return cls(estimator.fit(training.withMetadata("label_code", classes)))
@@ -221,7 +224,7 @@ class BoostedTrees:
         return cls(questions, in_parallel(folder.spark, GBTClassificationModel.load, paths))
 
 
-type Ensemble = Forest | BoostedTrees
+Ensemble = Forest | BoostedTrees
 
 
 def ensemble_type(settings: Settings) -> type[Ensemble]:

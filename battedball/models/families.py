@@ -7,6 +7,7 @@ from dataclasses import dataclass, field, replace
 from battedball.models.search import Choice, Space, Span, Whole
 
 MAX_TREE_DEPTH = 30
+MAX_LEAVES = 2**16
 # Other names under which stored settings give the tree count and the depth.
 _SYNONYMS = {"iterations": "n_estimators", "depth": "max_depth"}
 
@@ -64,10 +65,22 @@ class Settings:
 
     def at_most(self, name: str, limit: int, reason: str) -> "Settings":
         """These settings with one of them lowered to ``limit``, which is noted."""
-        if self.params[name] <= limit:
+        return self._changed(name, limit, "lowered", reason) if self.params[name] > limit else self
+
+    def for_table_of(self, rows: int) -> "Settings":
+        """These settings with trees held to ``MAX_LEAVES``, so that no model grows without end."""
+        reason = f"to keep each tree within {MAX_LEAVES} leaves"
+        if self.is_boosted:
+            return self.at_most("max_depth", int(math.log2(MAX_LEAVES)), reason)
+        least = math.ceil(rows / MAX_LEAVES)
+        if 2**self.max_depth <= MAX_LEAVES or self.params["min_samples_leaf"] >= least:
             return self
-        note = f"lowered from {self.params[name]} to {limit} {reason}"
-        return replace(self, params={**self.params, name: limit}, notes={**self.notes, name: note})
+        return self._changed("min_samples_leaf", least, "raised", reason)
+
+    def _changed(self, name: str, value: int, how: str, reason: str) -> "Settings":
+        note = f"{how} from {self.params[name]} to {value} {reason}"
+        notes = {**self.notes, name: "; ".join(filter(None, [self.notes.get(name), note]))}
+        return replace(self, params={**self.params, name: value}, notes=notes)
 
 
 @dataclass(frozen=True)

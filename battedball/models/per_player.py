@@ -108,6 +108,7 @@ def load(table: Location, *players: str) -> DataFrame:
 
 
 def _node(counts: Column, *split: Column) -> Column:
+    """A node with its rows per label and, unless it is a leaf, feature, bound and category."""
     return F.struct(counts, *(split or [F.lit(None)] * 3)).cast(_NODE_TYPE)
 
 
@@ -191,5 +192,5 @@ def _grown(models: DataFrame, splits: DataFrame) -> DataFrame:
         F.map_from_entries(F.flatten(F.collect_list(F.map_entries(three_nodes)))).alias("added")
     )
     merged = F.map_zip_with("nodes", "added", lambda _, old, new: F.coalesce(new, old))
-    joined = models.join(added, "player", "left")
-    return joined.withColumn("nodes", F.coalesce(merged, "nodes")).drop("added")
+    in_order = F.map_from_entries(F.sort_array(F.map_entries(F.coalesce(merged, "nodes"))))
+    return models.join(added, "player", "left").withColumn("nodes", in_order).drop("added")

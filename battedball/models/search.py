@@ -51,7 +51,7 @@ class Choice:
         return self.values[Whole(0, len(self.values) - 1).at(position)]
 
 
-type Space = Mapping[str, Whole | Span | Choice]
+Space = Mapping[str, Whole | Span | Choice]
 
 
 def with_ranges(spaces: Mapping[str, Space], ranges: Mapping[str, Sequence]) -> dict[str, Space]:
@@ -93,6 +93,13 @@ def _matern(left: np.ndarray, right: np.ndarray, length_scale: float) -> np.ndar
     return (1 + distance + distance**2 / 3) * np.exp(-distance)
 
 
+def _untried(space: Space, tried: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """The candidates whose settings are new; all of them if the space is used up."""
+    known = [params_at(space, point) for point in tried]
+    is_new = [params_at(space, point) not in known for point in candidates]
+    return candidates[is_new] if any(is_new) else candidates
+
+
 def most_promising(
     space: Space, tried: np.ndarray, scores: Sequence[float], random: np.random.Generator
 ) -> np.ndarray:
@@ -113,11 +120,11 @@ def most_promising(
         for noise in _NOISE_LEVELS
     ]
     length_scale, covariance = min(kernels, key=lambda kernel: surprise(kernel[1]))
-    candidates = random.random((_CANDIDATES, len(space)))
+    candidates = _untried(space, tried, random.random((_CANDIDATES, len(space))))
     similarity = _matern(known, _coordinates(space, candidates), length_scale)
     weights = np.linalg.solve(covariance, similarity)
     lead = weights.T @ targets - targets.max()
     doubt = np.sqrt(np.maximum(1 - (weights * similarity).sum(axis=0), 1e-12))
     normal = NormalDist()
-    improvement = [m * normal.cdf(m / s) + s * normal.pdf(m / s) for m, s in zip(lead, doubt)]
+    improvement = doubt * [z * normal.cdf(z) + normal.pdf(z) for z in lead / doubt]
     return candidates[np.argmax(improvement)]

@@ -140,6 +140,8 @@ class TrainingData:
         return self.training.sparkSession
 
     def fit(self, settings: Settings) -> OutcomeModel:
+        """Train a model. Settings that it cannot follow are logged and kept with it."""
+        settings = settings.for_table_of(self.split.train_rows)
         if deviations := unhonoured(settings):
             log.warning("%s settings not honoured as given: %s", settings.model_name, deviations)
         ensemble = ensemble_type(settings).fit(self.training, settings, self.split.train_counts)

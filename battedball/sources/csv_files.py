@@ -27,9 +27,9 @@ _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _NAME_DATE = r"_((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\z"
 
 
-def read_csv_folder(folder: Location) -> DataFrame:
+def read_csv_folder(folder: Location, files_per_batch: int | None = None) -> DataFrame:
     """The files below ``folder``, where an export is one file or one folder of files."""
-    return read_text_files(folder).select(
+    return read_text_files(folder, files_per_batch=files_per_batch).select(
         "file_id",
         F.substring_index("file_name", "/", 1).alias("export_name"),
         "modified_at",

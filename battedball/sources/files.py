@@ -85,13 +85,20 @@ class Location:
         return self._path.getFileSystem(self._conf)
 
 
-def read_text_files(folder: Location, pattern: str = "*") -> DataFrame:
+def read_text_files(
+    folder: Location, pattern: str = "*", files_per_batch: int | None = None
+) -> DataFrame:
     """One row per file below ``folder``: ``file_id, file_name, modified_at, text``.
 
     ``file_name`` is the path within the folder. A query that leaves ``text`` out opens no file.
+    With ``files_per_batch`` the result is a stream, which also takes in files that land later.
     """
+    reader = folder.spark.read
+    if files_per_batch:
+        reader = folder.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     files = (
-        folder.spark.read.format("binaryFile")
+        reader.format("binaryFile")
+        .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
         .options(recursiveFileLookup=True, pathGlobFilter=pattern)
         .load(folder.uri)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from battedball.operators.features import prepare
-from battedball.session import together
+from battedball.session import checkpoint, together
 from battedball.sources.files import Location
 from battedball.sources.tables import read_stored, replace_partitions
 from battedball.streaming.batch_log import BatchLog
@@ -76,7 +76,7 @@ class WeeklyAccuracy:
         ids = BatchLog(self.folder / "ids", "prediction_id BIGINT, month DATE", ("month",))
         tallies = BatchLog(self.folder / "tallies", f"{_WEEK_SCHEMA}, month DATE", ("month",))
         week = ("run_id", "week_start", "month")
-        new = ids.unseen(batch, "prediction_id", batch_id)
+        new = checkpoint(ids.unseen(batch, "prediction_id", batch_id))
         own_tallies = new.groupBy(*week).agg(
             F.count("*").alias("prediction_count"),
             F.count("is_correct").alias("judged_count"),

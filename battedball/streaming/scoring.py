@@ -22,7 +22,7 @@ _SCHEMA = (
     "outcome_slug STRING, answered_by STRING, period DATE"
 )
 
-type Scorer = Callable[[DataFrame], DataFrame]
+Scorer = Callable[[DataFrame], DataFrame]
 
 
 def model_scorer(model: OutcomeModel) -> Scorer:

@@ -3,7 +3,7 @@ import json
 import pytest
 
 from battedball import cli
-from tests.builders import DAY, balls, learnable_cells, page, pages, request, table
+from tests.builders import DAY, balls, learnable_cells, learnable_html, page, pages, request, table
 
 SMALL = ("--max-trees", 2, "--max-depth", 2)
 
@@ -29,7 +29,7 @@ def test_from_a_csv_export_to_answered_requests(spark, folder, workspace, run):
     asked = stored(table(spark, "swing_requests", [request(1, bat_speed=88.0)]), folder / "asked")
 
     assert run("export", "--balls", raw)[0] == 0
-    _, [processed] = run("process", "--csv-folder", workspace.root / "exports")
+    _, [processed] = run("process", "--loose-files", "--exports", workspace.root / "exports")
     assert (processed["export_date"], processed["rows_out"]) == (str(DAY), 200)
 
     ranges = '--ranges={"min_samples_leaf": [3, 3]}'
@@ -47,6 +47,19 @@ def test_from_a_csv_export_to_answered_requests(spark, folder, workspace, run):
     assert answer.answered_by == "random_forest"
 
 
+def test_pages_saved_as_files_are_read_in_batch_and_as_a_stream(spark, tmp_path, run):
+    saved = tmp_path / "pages"
+    (saved / str(DAY) / "2024").mkdir(parents=True)
+    (saved / str(DAY) / "2024" / "1.html").write_text(learnable_html(7))
+    (saved / "stray.html").write_text(learnable_html(3))
+
+    _, [status] = run("refresh", "--loose-files", "--pages", saved)
+    _, [streamed] = run("stream-pages", "--loose-files", "--landing", saved)
+
+    assert (status["pages_read"], status["rows_processed"]) == (1, 7)
+    assert spark.read.parquet(f"{streamed['location']}/processed").count() == 7
+
+
 def test_a_job_that_reports_an_error_exits_with_1(spark, folder, run):
     status, [answer] = run("refresh", "--pages", stored(pages(spark, page(1, None)), folder / "p"))
     assert (status, answer["status"], answer["pages_rejected"]) == (1, "error", 1)

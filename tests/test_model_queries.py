@@ -105,6 +105,14 @@ def test_saved_copies_and_the_stream_answer_like_the_original(run, requests):
     assert batch.predicted_latest.to_dict() == streamed.predicted.to_dict()
 
 
+def test_the_retrained_model_saw_the_streams_final_table(run):
+    sizes = run("refresh_stream").result.value_counts()
+    report = run("retrain_on_refresh_stream").set_index("outcome")
+
+    assert (report.train_rows + report.test_rows).to_dict() == sizes[sizes >= 5].to_dict()
+    assert set(report.accuracy) == {report.correct_rows.sum() / report.test_rows.sum()}
+
+
 def test_bat_speed_leads_by_every_measure(run):
     rows = run("feature_analysis_job").set_index("feature")
     for measure in ("builtin_importance", "permutation_importance", "mean_abs_shapley"):

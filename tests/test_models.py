@@ -106,6 +106,15 @@ def test_no_tree_exceeds_its_leaf_budget(data):
     assert 4 < max((tree.numNodes + 1) // 2 for tree in trees) <= 11
 
 
+def test_a_forest_stops_growing_with_the_table():
+    default = families.RANDOM_FOREST.settings()
+    huge = default.for_table_of(10**12)
+
+    assert default.for_table_of(100_000) == default
+    assert 10**12 / huge.params["min_samples_leaf"] <= families.MAX_LEAVES
+    assert "raised from 2" in unhonoured(huge)["min_samples_leaf"]
+
+
 def test_settings_that_cannot_be_followed_are_reported():
     given = {"iterations": 300, "learning_rate": 7, "bootstrap_type": "Bernoulli", "colour": "red"}
     report = unhonoured(SMALL.limit(families.BOOSTED_BOOTSTRAP.settings(given)))

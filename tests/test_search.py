@@ -36,6 +36,12 @@ def test_equal_scores_still_give_a_next_point():
     assert np.isfinite(most_promising(SPACE, random.random((10, 3)), [0.5] * 10, random)).all()
 
 
+def test_no_setting_is_tried_twice_while_others_are_left():
+    space, tried = {"depth": Whole(1, 3)}, np.array([[0.5], [0.9]])
+    point = most_promising(space, tried, [0.1, 0.9], np.random.default_rng(0))
+    assert params_at(space, point) == {"depth": 1}
+
+
 def test_a_budget_narrows_only_the_sizes():
     narrowed = Budget(100, 4, 8, 30).spaces()
 
