@@ -83,6 +83,7 @@ _COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the job that the arguments name and return the exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("battedball").setLevel(logging.INFO)

@@ -27,9 +27,21 @@ def _is_filled(text: str) -> str:
     return f"{text} RLIKE r'{_VISIBLE}'"
 
 
+def _is_blank(name: str) -> str:
+    # Nearly every cell starts with a visible ASCII character, which is far cheaper to see.
+    text = f"string({quoted(name)})"
+    return f"({text} >= '!' AND {text} < '~' OR {_is_filled(text)}) IS NOT TRUE"
+
+
 def is_blank(name: str) -> Column:
     """Whether the cell is null, empty or only Unicode white space. Never null."""
-    return F.expr(f"({_is_filled(quoted(name))}) IS NOT TRUE")
+    return F.expr(_is_blank(name))
+
+
+def blank_counts(names: Sequence[str]) -> Column:
+    """An aggregate: a map from each of the cells to the number of rows in which it is blank."""
+    counts = ", ".join(f"count(if({_is_blank(name)}, 1, NULL))" for name in names)
+    return F.map_from_arrays(F.lit(list(names)), F.expr(f"array({counts})"))
 
 
 def any_filled(names: Sequence[str]) -> Column:
@@ -57,6 +69,11 @@ def any_untracked(names: Sequence[str]) -> Column:
     return F.expr(" OR ".join(map(_is_untracked, names)) or "false")
 
 
+def has_content(name: str) -> Column:
+    """Whether the cell is neither blank nor the untracked marker. Never null."""
+    return F.expr(f"({_is_filled(quoted(name))} AND {quoted(name)} <> '{UNTRACKED}') IS TRUE")
+
+
 def is_integer(name: str) -> Column:
     """Whether the cell spells a whole number that certainly fits a BIGINT."""
     return F.expr(f"{quoted(name)} RLIKE r'{_INTEGER}'")

@@ -1,15 +1,11 @@
-"""MLlib tree ensembles behind one interface.
-
-Training rows come as ``vector``, ``label_code``, ``class_weight`` and a uniform ``draw``;
-``class_rows`` gives the number of training rows of each label code.
-"""
+"""MLlib tree ensembles behind one interface, and which of a family's settings they can follow."""
 
 import heapq
 import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import Protocol, Self
 
 import numpy as np
 from pyspark.ml.classification import (
@@ -68,8 +64,41 @@ def unhonoured(settings: Settings) -> dict[str, str]:
     return limits | dict(settings.notes)
 
 
+class Ensemble(Protocol):
+    """Trees that give the probability of each label code from a ``vector``."""
+
+    @classmethod
+    def fit(cls, training: DataFrame, settings: Settings, class_rows: Sequence[int]) -> Self:
+        """Train on ``vector``, ``label_code``, ``class_weight`` and a uniform ``draw`` per row.
+
+        ``class_rows`` gives the number of training rows of each label code.
+        """
+
+    @property
+    def trees(self) -> list:
+        """The MLlib models of all single trees."""
+
+    def with_probabilities(self, rows: DataFrame) -> DataFrame:
+        """Add ``probabilities``, an array by label code."""
+
+    def with_predicted_code(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted_code``, the most probable one."""
+
+    def importances(self, width: int) -> np.ndarray:
+        """The share of each of the ``width`` inputs in the impurity that the splits remove."""
+
+    def save(self, folder: Location) -> None:
+        """Write into ``folder`` in MLlib's own format."""
+
+    @classmethod
+    def load(cls, folder: Location, class_rows: Sequence[int]) -> Self:
+        """Read what ``save`` wrote; it must have been trained on as many classes."""
+
+
 @dataclass(frozen=True)
 class Forest:
+    """MLlib's random forest."""
+
     model: RandomForestClassificationModel
 
     @classmethod
@@ -224,10 +253,8 @@ class BoostedTrees:
         return cls(questions, in_parallel(folder.spark, GBTClassificationModel.load, paths))
 
 
-Ensemble = Forest | BoostedTrees
-
-
 def ensemble_type(settings: Settings) -> type[Ensemble]:
+    """The kind of ensemble that trains the family of these settings."""
     return BoostedTrees if settings.is_boosted else Forest
 
 

@@ -85,6 +85,8 @@ class Settings:
 
 @dataclass(frozen=True)
 class Family:
+    """A kind of model with its default settings and the ``space`` in which it is tuned."""
+
     name: str
     defaults: Mapping[str, object]
     space: Space
@@ -216,6 +218,7 @@ class Budget:
     boosted_depth: int
 
     def limit(self, settings: Settings) -> Settings:
+        """The settings with tree count and depth lowered to this budget."""
         for name, most in self._limits(settings.is_boosted).items():
             settings = settings.at_most(name, most, "by the size budget")
         return settings

@@ -31,6 +31,8 @@ class ModelUnavailableError(Exception):
 
 @dataclass(frozen=True)
 class OutcomeModel:
+    """Predicts outcomes from features. ``class_rows`` counts the training rows of each outcome."""
+
     settings: Settings
     class_rows: Mapping[str, int]
     preprocessor: Preprocessor
@@ -47,6 +49,7 @@ class OutcomeModel:
         return self.ensemble.importances(len(self.preprocessor.input_names))
 
     def label_of(self, code: Column) -> Column:
+        """The outcome that a label code stands for."""
         return F.lit(self.labels)[code]
 
     def known_outcomes(self, processed: DataFrame) -> DataFrame:

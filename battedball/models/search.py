@@ -73,6 +73,7 @@ def with_ranges(spaces: Mapping[str, Space], ranges: Mapping[str, Sequence]) ->
 
 
 def params_at(space: Space, point: np.ndarray) -> dict[str, object]:
+    """The settings that a point of the unit cube stands for."""
     return {name: space[name].at(position) for name, position in zip(space, point, strict=True)}
 
 

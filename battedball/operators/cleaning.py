@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from battedball.domain import CELLS, MAX_BLANK_PERCENT, MIN_CLASS_ROWS, MOVEMENT, TRACKED_CELLS
 from battedball.functions.baseball import outcome_group
-from battedball.functions.cells import any_filled, blank_to_null, is_untracked, quoted
+from battedball.functions.cells import any_filled, blank_counts, blank_to_null, is_untracked, quoted
 from battedball.operators.joins import lookup
 from battedball.session import materialize
 
@@ -23,6 +23,7 @@ def present(rows: DataFrame, names: Iterable[str]) -> list[str]:
 
 
 def blanks_to_null(raw: DataFrame) -> DataFrame:
+    """Turn cells that are empty or only white space into null."""
     return raw.withColumns({cell: blank_to_null(cell) for cell in present(raw, CELLS)})
 
 
@@ -32,20 +33,18 @@ def drop_empty_rows(raw: DataFrame) -> DataFrame:
 
 
 def drop_movement_columns(raw: DataFrame) -> DataFrame:
+    """Remove the pitch movement figures, which no model uses."""
     return raw.drop(*MOVEMENT)
 
 
 def blank_profile(raw: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, the ``row_count`` of its non-empty rows and a map ``blank_counts`` by cell."""
-    counts = ", ".join(f"'{cell}', count(*) - count({cell})" for cell in present(raw, CELLS))
-    return (
-        blanks_to_null(drop_empty_rows(raw))
-        .groupBy(*by)
-        .agg(F.count("*").alias("row_count"), F.expr(f"map({counts})").alias("blank_counts"))
-    )
+    blanks = blank_counts(present(raw, CELLS)).alias("blank_counts")
+    return drop_empty_rows(raw).groupBy(*by).agg(F.count("*").alias("row_count"), blanks)
 
 
 def is_sparse(blank_count: Column | int, row_count: Column | int) -> Column | bool:
+    """Whether strictly over ``MAX_BLANK_PERCENT`` of the rows are blank."""
     return blank_count * 100 > row_count * MAX_BLANK_PERCENT
 
 

@@ -16,8 +16,8 @@ from battedball.functions.cells import (
     blank_to_null,
     decimal_value,
     finite,
+    has_content,
     is_blank,
-    is_untracked,
     quoted,
 )
 from battedball.operators.cleaning import drop_movement_columns, present
@@ -49,10 +49,12 @@ def drop_unlabelled_rows(raw: DataFrame) -> DataFrame:
 
 
 def drop_identifiers(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Remove the cells that say who and when, but for those in ``keep``."""
     return rows.drop(*(name for name in domain.IDENTIFIERS if name not in keep))
 
 
 def drop_post_contact_columns(rows: DataFrame) -> DataFrame:
+    """Remove the cells that would give the result away to a model."""
     return rows.drop(*domain.POST_CONTACT)
 
 
@@ -67,7 +69,7 @@ def parse_measurements(raw: DataFrame) -> DataFrame:
 def parse_and_count_bad_cells(raw: DataFrame) -> DataFrame:
     """``parse_measurements``, with ``bad_cells`` counting the texts that were lost to it."""
     names = present(raw, domain.MEASUREMENTS)
-    stated = sum(((~(is_blank(name) | is_untracked(name))).cast("int") for name in names), F.lit(0))
+    stated = sum((has_content(name).cast("int") for name in names), F.lit(0))
     parsed = sum((F.isnotnull(name).cast("int") for name in names), F.lit(0))
     counted = parse_measurements(raw.withColumn("bad_cells", stated))
     return counted.withColumn("bad_cells", F.col("bad_cells") - parsed)

@@ -68,6 +68,7 @@ class FeatureMatrix:
 
     @classmethod
     def fit(cls, training: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> Self:
+        """Learn the scales and the categories from the training rows."""
         numbers, indicators = together(
             training.sparkSession,
             lambda: Preprocessor.fit(training, numeric),
@@ -76,6 +77,7 @@ class FeatureMatrix:
         return cls(numbers, indicators)
 
     def save(self, folder: Location) -> None:
+        """Keep what was learnt in a new folder, to encode other rows alike."""
         self.indicators.table.hint("rebalance").write.parquet((folder / "indicators").uri)
         description = {"numbers": self.numbers.to_dict(), "categorical": self.indicators.features}
         (folder / "features.json").write_json(description)

@@ -23,7 +23,10 @@ def confusion_counts(predictions: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 
 def confusion_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``confusion_counts`` with a zero in every empty cell among the classes of a run."""
+    """``confusion_counts`` with a zero in every empty cell among the classes of a run.
+
+    Only the class codes of a run are gathered and paired, never its predictions.
+    """
     classes = (
         counts.select(*by, F.explode(F.array("true_code", "predicted_code")).alias("code"))
         .groupBy(*by)

@@ -21,6 +21,7 @@ def _with_dictionary(rows: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def confusion_counts(log: DataFrame) -> DataFrame:
+    """Each run's distinct predictions, counted by true and predicted code."""
     predictions = distinct_predictions(log, "true_code", "predicted_code")
     return metrics.confusion_counts(predictions, ["run_id"])
 
@@ -73,6 +74,7 @@ def rank_probabilities(checked: DataFrame) -> DataFrame:
 
 
 def confusion_matrices(log: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every run's full confusion matrix, with its classes named."""
     cells = metrics.confusion_matrix(checkpoint(confusion_counts(log)), ["run_id"])
     named = metrics.with_class_names(_with_dictionary(cells, runs), F.col("class_names"))
     return named.select(

@@ -58,6 +58,7 @@ class Preprocessor:
         return cls(scales, categories)
 
     def to_dict(self) -> dict:
+        """Everything that was learnt, in a form that JSON can hold."""
         return asdict(self)
 
     @classmethod

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from battedball.operators.features import prepare
@@ -16,11 +16,12 @@ from battedball.sources.tables import replace_partitions
 log = logging.getLogger(__name__)
 
 RECORD_KEY = ["file_id", "row_no"]
-NO_EXPORT = f"no export is named {csv_files.EXPORT_PREFIX}*{csv_files.EXPORT_SUFFIX}"
 
 
 @dataclass(frozen=True)
 class ProcessStatus:
+    """Which export was processed, how many of its records were kept, and where they are."""
+
     status: str
     message: str
     export_name: str | None = None
@@ -31,23 +32,14 @@ class ProcessStatus:
     processed_location: str | None = None
 
 
-def chosen_export(ranked_exports: DataFrame) -> Row | None:
-    """The export that ``rank_exports`` chose. If there is none, that is logged as an error."""
-    chosen = ranked_exports.where("chosen").first()
-    if chosen is None:
-        log.error(NO_EXPORT)
-    return chosen
-
-
 def process_latest_export(files: DataFrame, workspace: Workspace) -> ProcessStatus:
     """Publish the newest export's processed table under the export's date and as latest."""
-    chosen = chosen_export(csv_files.rank_exports(files))
+    chosen, export = csv_files.newest_export(files)
     if chosen is None:
-        return ProcessStatus(ERROR, NO_EXPORT)
+        return ProcessStatus(ERROR, csv_files.NO_EXPORT)
 
     name, day = chosen.export_name, chosen.effective_at.date()
-    export = files.where(F.col("export_name") == name).drop("modified_at")
-    with cached(csv_files.read_records(export)) as records:
+    with cached(csv_files.read_records(export.drop("modified_at"))) as records:
         rows = prepare(csv_files.well_formed(records)).withColumn("snapshot_date", F.lit(day))
         processed = workspace.snapshots.stage("processed", rows.drop("export_name"))
         set_aside = csv_files.malformed(records).withColumn("export_date", F.lit(day))

@@ -1,6 +1,5 @@
 """From the newest fetch of result pages to published raw and clean tables."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -14,11 +13,11 @@ from battedball.plans.page_load import NO_GOOD_PAGE, load_pages
 from battedball.plans.workspace import ERROR, SUCCESS, Workspace
 from battedball.session import materialize, together
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class ScrapeStatus:
+    """Whether the fetch yielded any rows, and where its tables were published."""
+
     status: str
     message: str
     snapshot_date: date | None
@@ -34,7 +33,6 @@ def scrape_and_clean(
     fetch = in_seasons(pages.where(F.col("snapshot_date") == F.lit(day)), seasons)
     load = load_pages(fetch, workspace, workspace.scrapes, label)
     if not load.has_rows:
-        log.error("seasons %s: %s", label, NO_GOOD_PAGE)
         return ScrapeStatus(ERROR, NO_GOOD_PAGE, day)
 
     profile = materialize(blank_profile(load.raw.rows, ["season"]))

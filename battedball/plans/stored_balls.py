@@ -118,4 +118,5 @@ def merge_newest_fetch(pages: DataFrame, table: Location) -> None:
 
 
 def read_merged_table(table: Location) -> DataFrame:
+    """The table that fetches are merged into; ``origin`` tells stored rows from fetched ones."""
     return read_stored(table, _MERGED_SCHEMA)

@@ -1,6 +1,5 @@
 """Getting data in and out: result pages, CSV files, snapshots and the jobs that publish them."""
 
-import logging
 from dataclasses import asdict
 from datetime import date
 from functools import reduce
@@ -11,8 +10,8 @@ from pyspark.sql import functions as F
 from battedball.domain import CELLS, CLEAN_CELLS
 from battedball.operators.seasons import snapshot_dates
 from battedball.plans import stored_balls
-from battedball.plans.page_load import NO_GOOD_PAGE, load_pages, quarantined_pages
-from battedball.plans.process_export import chosen_export, process_latest_export
+from battedball.plans.page_load import load_pages, quarantined_pages
+from battedball.plans.process_export import process_latest_export
 from battedball.plans.refresh import STATUS_SCHEMA, refresh
 from battedball.plans.scrape import scrape_and_clean
 from battedball.plans.workspace import SUCCESS, Workspace
@@ -21,8 +20,6 @@ from battedball.sources import csv_files, html_pages
 from battedball.sources.catalog import LATEST
 from battedball.sources.tables import PROCESSED_SCHEMA, read_table, small_table
 
-log = logging.getLogger(__name__)
-
 SCRAPED_SEASONS = (2023, 2024, 2025)
 # The closing refreshes of two seasons; the second is published again, as after a correction.
 SNAPSHOT_DAYS = (date(2024, 10, 2), date(2025, 10, 1), date(2025, 10, 1))
@@ -49,9 +46,7 @@ def table_row_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all pages and list those that were set aside, with the reason."""
     workspace = Workspace.scratch(spark)
-    load = load_pages(read_table(spark, data_dir, "result_pages"), workspace, workspace.scrapes)
-    if not load.has_rows:
-        log.error(NO_GOOD_PAGE)
+    load_pages(read_table(spark, data_dir, "result_pages"), workspace, workspace.scrapes)
     return quarantined_pages(workspace)
 
 
@@ -74,16 +69,12 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw exports with their dates, and which of them is the newest."""
-    exports = csv_files.rank_exports(read_table(spark, data_dir, "csv_files"))
-    chosen_export(exports)
-    return exports
+    return csv_files.rank_exports(read_table(spark, data_dir, "csv_files"))
 
 
 def latest_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed records of the newest raw export; the text of no other export is parsed."""
-    files = read_table(spark, data_dir, "csv_files")
-    chosen = chosen_export(csv_files.rank_exports(files))
-    export = files.where(F.col("export_name") == F.lit(chosen and chosen.export_name))
+    _, export = csv_files.newest_export(read_table(spark, data_dir, "csv_files"))
     records = csv_files.well_formed(csv_files.read_records(export))
     return records.selectExpr("file_id", "row_no", "export_name", "season", *CELLS)
 

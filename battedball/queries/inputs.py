@@ -20,23 +20,28 @@ QUICK_MODEL = RANDOM_FOREST.settings(
 
 
 def raw_balls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored balls with their id, season and text cells."""
     return read_table(spark, data_dir, "balls_in_play").drop("landed_at")
 
 
 def processed_balls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable balls with their features and outcome."""
     return prepare(raw_balls(spark, data_dir))
 
 
 def model_balls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable balls whose outcome is common enough to train on."""
     return drop_rare_classes(processed_balls(spark, data_dir))
 
 
 def featured_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct request with its features."""
     requests = read_table(spark, data_dir, "swing_requests").drop("requested_at")
     return request_features(distinct_requests(requests))
 
 
 def page_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct page with the headers and rows of its results table."""
     return extract_tables(read_table(spark, data_dir, "result_pages"))
 
 
@@ -50,5 +55,6 @@ def workspace_with_balls(
 
 
 def train_quick_model(workspace: Workspace) -> OutcomeModel:
+    """A small forest on the training rows of the workspace's processed table."""
     with Split.of(*workspace.processed()).encoded() as data:
         return data.fit(QUICK_MODEL)

@@ -13,7 +13,7 @@ from battedball.models.outcome_model import OutcomeModel, publish_model
 from battedball.models.training import Split
 from battedball.operators.artifacts import newest_workspace
 from battedball.operators.labels import drop_rare_classes
-from battedball.plans import analyse, compare, final, predict, tune
+from battedball.plans import analyse, compare, final, predict, train, tune
 from battedball.plans.workflow import pages_to_model
 from battedball.plans.workspace import Workspace
 from battedball.queries.inputs import (
@@ -34,18 +34,7 @@ WORKFLOW_TRIALS = 2
 
 def _train_and_predict(spark: SparkSession, data_dir: str, family: Family) -> DataFrame:
     settings = SINGLE_FIT_BUDGET.limit(family.settings())
-    split = Split.of(*workspace_with_balls(spark, data_dir).processed())
-    with split.encoded() as data:
-        model = data.fit(settings)
-    return model.score(split.rows).select(
-        "ball_id",
-        F.col("result").alias("outcome"),
-        "is_test",
-        "predicted",
-        "confidence",
-        F.lit(settings.trees).alias("trees"),
-        F.lit(settings.max_depth).alias("max_depth"),
-    )
+    return train.fit_and_predict(workspace_with_balls(spark, data_dir), settings)
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:

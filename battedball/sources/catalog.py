@@ -18,6 +18,7 @@ _DATED_ENTRY = re.compile(r"(\d{4}-\d{2}-\d{2})\.json")
 
 
 def today() -> date:
+    """The current date in UTC."""
     return datetime.now(UTC).date()
 
 

@@ -6,7 +6,9 @@ split by its own header with built-in functions. A file must fit in one task's m
 files that share a header are for ``exchange.read_csv``.
 """
 
-from pyspark.sql import Column, DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from battedball.domain import CELLS
@@ -15,8 +17,11 @@ from battedball.session import materialize, spread
 from battedball.sources.files import Location, read_text_files
 from battedball.sources.headers import FILE_HEADERS, cells_by_position, header_positions
 
+log = logging.getLogger(__name__)
+
 EXPORT_PREFIX = "plays_"
 EXPORT_SUFFIX = ".csv"
+NO_EXPORT = f"no export is named {EXPORT_PREFIX}*{EXPORT_SUFFIX}"
 # The texts that stand for a missing value in a CSV field.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "<NA>")
 
@@ -138,7 +143,15 @@ def rank_exports(files: DataFrame) -> DataFrame:
         )
     )
     newest = exports.orderBy("effective_at", "modified_at", "export_name", ascending=False).first()
+    if newest is None:
+        log.error(NO_EXPORT)
     is_chosen = F.col("export_name") == F.lit(newest and newest.export_name)
     return exports.select(
         "export_name", "effective_at", "dated_by", "file_count", is_chosen.alias("chosen")
     )
+
+
+def newest_export(files: DataFrame) -> tuple[Row | None, DataFrame]:
+    """The row that ``rank_exports`` chooses, if there is one, and the files of that export."""
+    chosen = rank_exports(files).where("chosen").first()
+    return chosen, files.where(F.col("export_name") == F.lit(chosen and chosen.export_name))

@@ -45,6 +45,7 @@ class Reports:
     root: Location
 
     def write(self, name: str, rows: DataFrame, day: date) -> Location:
+        """Write a CSV report, as one file unless it is large."""
         return write_csv(rows.hint("rebalance"), self.root / name, day.isoformat())
 
     def write_json(self, name: str, rows: DataFrame, day: date) -> Location:

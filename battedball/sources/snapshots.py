@@ -25,6 +25,8 @@ class StagedTable:
 
 @dataclass(frozen=True)
 class Snapshots:
+    """Tables are first staged, then published by date, and read through their catalog."""
+
     catalog: Catalog
 
     def stage(self, dataset: str, rows: DataFrame, label: str | None = None) -> StagedTable:

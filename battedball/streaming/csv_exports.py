@@ -23,6 +23,7 @@ class ProcessedRecords:
     folder: Location
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Process a stream of CSV files, ``every`` so often or until it has caught up."""
         exports = csv_files.raw_exports(files).drop("modified_at")
         return for_each_batch(exports, self._process, self.folder, every)
 

@@ -28,6 +28,7 @@ class OutcomeCounts:
     folder: Location
 
     def start(self, balls: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Count a stream of raw balls, ``every`` so often or until it has caught up."""
         counts = (
             prepare(balls)
             .groupBy("season", F.col("result").alias("outcome"))
@@ -59,6 +60,7 @@ class WeeklyAccuracy:
     folder: Location
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Tally a stream of logged predictions, ``every`` so often or until it has caught up."""
         week_start = F.trunc(F.col("scored_at").cast("date"), "week")
         predictions = log.select(
             "prediction_id",

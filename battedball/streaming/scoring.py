@@ -26,11 +26,13 @@ Scorer = Callable[[DataFrame], DataFrame]
 
 
 def model_scorer(model: OutcomeModel) -> Scorer:
+    """A scorer that answers with a trained model."""
     name = F.lit(model.settings.model_name)
     return lambda rows: model.score(rows).withColumn("answered_by", name)
 
 
 def rule_scorer(rows: DataFrame) -> DataFrame:
+    """The scorer that answers by the fixed rule."""
     return rows.withColumns(
         {
             "predicted": rule.prediction(),
@@ -56,7 +58,10 @@ def rule_until_model_loads(*model_locations: Location) -> Scorer:
 
 @dataclass(frozen=True)
 class Answers:
-    """A table with one prediction per request, filed by ``period``: ``week`` or ``month``."""
+    """A table with one prediction per request, filed by ``period``: ``week`` or ``month``.
+
+    Copies are looked for within a period, so it must stay the same for the life of the table.
+    """
 
     folder: Location
     period: str = "month"
@@ -64,6 +69,8 @@ class Answers:
     def start(
         self, requests: DataFrame, scorer: Scorer, every: str | None = None
     ) -> StreamingQuery:
+        """Answer a stream of requests, ``every`` so often or until it has caught up."""
+
         def answer(batch: DataFrame, batch_id: int) -> None:
             scored = scorer(request_features(self._log.unseen(batch, "request_id", batch_id)))
             self._log.append(scored.withColumn("outcome_slug", slug(F.col("predicted"))), batch_id)
