@@ -106,6 +106,10 @@ def _parser() -> argparse.ArgumentParser:
         )
         for flag in flags:
             command.add_argument(flag, **_OPTIONS[flag])
+    listing = commands.choices["query"]
+    listing.formatter_class = argparse.RawDescriptionHelpFormatter
+    purposes = (f"{name}\n  {query.__doc__}" for name, query in all_queries().items())
+    listing.epilog = "\n".join(purposes)
     return parser
 
 

@@ -78,34 +78,39 @@ class Split:
         training = self.rows.where("NOT is_test").select(*self.key, *self.features, "result")
         return Split.of(training, self.key, SEED + 1)
 
-    def encoded(self, features: Sequence[str] = FEATURES) -> AbstractContextManager["TrainingData"]:
-        """Fit preprocessing on the training rows and cache both parts for any number of fits."""
+    def encoded(
+        self, features: Sequence[str] = FEATURES, parallel_fits: int = 1
+    ) -> AbstractContextManager["TrainingData"]:
+        """Fit preprocessing on the training rows and cache both parts for any number of fits.
+
+        ``parallel_fits`` says how many MLlib fits will share the cluster's cores at a time.
+        """
         training = self.rows.where("NOT is_test")
-        return self.encoded_by(Preprocessor.fit(training, present(training, features)))
+        preprocessor = Preprocessor.fit(training, present(training, features))
+        return self.encoded_by(preprocessor, parallel_fits)
 
     @contextmanager
-    def encoded_by(self, preprocessor: Preprocessor) -> Iterator["TrainingData"]:
+    def encoded_by(
+        self, preprocessor: Preprocessor, parallel_fits: int = 1
+    ) -> Iterator["TrainingData"]:
         """Like ``encoded``, with preprocessing that is already fitted."""
         # MLlib checkpoints the lineage of long fits, provided that the session has a folder for it.
         shared_folder(self.rows.sparkSession)
-        training, test = self.rows.where("NOT is_test"), self.rows.where("is_test")
         with (
-            cached(self._training_vectors(training, preprocessor)) as training,
-            cached(_vectors(preprocessor.with_inputs(test))) as test,
+            cached(self._training_vectors(preprocessor, parallel_fits)) as training,
+            cached(_vectors(preprocessor.with_inputs(self.rows.where("is_test")))) as test,
         ):
             yield TrainingData(self, preprocessor, training, test)
 
-    def _training_vectors(self, training: DataFrame, preprocessor: Preprocessor) -> DataFrame:
-        cores = training.sparkSession.sparkContext.defaultParallelism
-        tasks = max(
-            min(cores, math.ceil(self.train_rows / MIN_ROWS_PER_TASK)),
-            math.ceil(self.train_rows / MAX_ROWS_PER_TASK),
-        )
+    def _training_vectors(self, preprocessor: Preprocessor, parallel_fits: int) -> DataFrame:
+        cores_per_fit = self.rows.sparkSession.sparkContext.defaultParallelism / parallel_fits
+        useful_tasks = min(cores_per_fit, self.train_rows / MIN_ROWS_PER_TASK)
+        tasks = math.ceil(max(useful_tasks, self.train_rows / MAX_ROWS_PER_TASK))
         weights = [self.train_rows / (len(self.labels) * rows) for rows in self.train_counts]
         # MLlib samples rows by their position. A fixed order makes fits repeatable and lets a
         # lost partition be rebuilt with the very same sample.
         ordered = (
-            preprocessor.with_inputs(training)
+            preprocessor.with_inputs(self.rows.where("NOT is_test"))
             .withColumn("draw", random_fraction(self.key, "training", SEED))
             .select("inputs", "label_code", "draw")
             .repartition(tasks, "draw")

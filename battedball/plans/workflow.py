@@ -10,8 +10,8 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from battedball.models.families import UNLIMITED, Budget
-from battedball.models.training import Split
+from battedball.models.families import FAMILIES, UNLIMITED, Budget
+from battedball.models.training import Split, TrainingData
 from battedball.models.tuning import OPENING_TRIALS
 from battedball.operators.seasons import snapshot_dates
 from battedball.plans import analyse, compare, final, tune
@@ -42,8 +42,13 @@ def pages_to_model(
 
     workspace = replace(workspace, snapshot=date.fromisoformat(refreshed["snapshot_date"]))
     with ExitStack() as stack:
-        # Encoded when first needed, and then shared by both stages.
-        data = cache(lambda: stack.enter_context(Split.of(*workspace.processed()).encoded()))
+
+        @cache
+        def data() -> TrainingData:
+            """Encoded when first needed, and then shared by both stages."""
+            split = Split.of(*workspace.processed())
+            return stack.enter_context(split.encoded(parallel_fits=len(FAMILIES)))
+
         _once(markers / "compare.json", lambda: compare.compare_families(data(), workspace, budget))
         _once(
             markers / "tune.json",

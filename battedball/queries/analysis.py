@@ -4,15 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from battedball.domain import NUMERIC_FEATURES
 from battedball.operators import profiles, statistics
-from battedball.operators.features import prepare
 from battedball.plans.workspace import Workspace
-from battedball.queries.inputs import processed_balls, raw_balls
-from battedball.session import materialize, spread
-
-
-def _on_all_cores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The processed balls with their players, for statistics that do much work on each row."""
-    return prepare(spread(raw_balls(spark, data_dir), "ball_id"), keep=("player",))
+from battedball.queries.inputs import processed_balls, processed_on_all_cores, raw_balls
+from battedball.session import materialize
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,20 +21,20 @@ def distinct_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median, spread and extremes of every feature per outcome, also filed as a report."""
-    profile = materialize(profiles.outcome_profile(_on_all_cores(spark, data_dir)))
+    profile = materialize(profiles.outcome_profile(processed_on_all_cores(spark, data_dir)))
     Workspace.scratch(spark).report("outcome_profile", profile)
     return profile
 
 
 def outcome_medians_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median of every feature per outcome to within 1% of its rank, from one pass."""
-    balls = _on_all_cores(spark, data_dir).withColumnRenamed("result", "outcome")
+    balls = processed_on_all_cores(spark, data_dir).withColumnRenamed("result", "outcome")
     return statistics.estimate_medians(balls, NUMERIC_FEATURES, ["outcome"], rank_error=0.01)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two numeric features, over the rows that have both."""
-    return statistics.correlations(_on_all_cores(spark, data_dir), NUMERIC_FEATURES)
+    return statistics.correlations(processed_on_all_cores(spark, data_dir), NUMERIC_FEATURES)
 
 
 def outcome_rates_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,4 +44,4 @@ def outcome_rates_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_outcome_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's swing by outcome, next to the figure for all players."""
-    return profiles.player_profile(_on_all_cores(spark, data_dir))
+    return profiles.player_profile(processed_on_all_cores(spark, data_dir))

@@ -10,6 +10,7 @@ from battedball.operators.labels import drop_rare_classes
 from battedball.operators.requests import distinct_requests, request_features
 from battedball.plans.stored_balls import publish_processed
 from battedball.plans.workspace import Workspace
+from battedball.session import spread
 from battedball.sources.html_pages import extract_tables
 from battedball.sources.tables import read_table
 
@@ -29,6 +30,11 @@ def processed_balls(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare(raw_balls(spark, data_dir))
 
 
+def processed_on_all_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``processed_balls`` with their players, for queries that do much work on each row."""
+    return prepare(spread(raw_balls(spark, data_dir), "ball_id"), keep=("player",))
+
+
 def model_balls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable balls whose outcome is common enough to train on."""
     return drop_rare_classes(processed_balls(spark, data_dir))

@@ -6,13 +6,18 @@ from pyspark.sql import functions as F
 from battedball.domain import CATEGORICAL_FEATURES, EXPLAINED_ROWS, FEATURES, NUMERIC_FEATURES
 from battedball.operators import sampling
 from battedball.operators.artifacts import newest_workspace
-from battedball.operators.labels import Classes
+from battedball.operators.labels import Classes, drop_rare_classes
 from battedball.operators.long_form import FeatureMatrix, Indicators
 from battedball.operators.preprocessing import Preprocessor, estimated_fills
 from battedball.plans.final import write_selected_table
 from battedball.plans.stored_balls import BALL_KEY
 from battedball.plans.workspace import Workspace
-from battedball.queries.inputs import featured_requests, model_balls, processed_balls
+from battedball.queries.inputs import (
+    featured_requests,
+    model_balls,
+    processed_balls,
+    processed_on_all_cores,
+)
 from battedball.sources.tables import read_table, store
 
 FIRST_UNSEEN_SEASON = 2025
@@ -64,7 +69,8 @@ def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_numeric(spark: SparkSession, data_dir: str) -> tuple[Preprocessor, DataFrame]:
     """Numeric preprocessing fitted on the balls, and the requests; features it dropped are null."""
-    preprocessor = Preprocessor.fit(model_balls(spark, data_dir), NUMERIC_FEATURES)
+    training = drop_rare_classes(processed_on_all_cores(spark, data_dir))
+    preprocessor = Preprocessor.fit(training, NUMERIC_FEATURES)
     requests = featured_requests(spark, data_dir).selectExpr("request_id", *NUMERIC_FEATURES)
     dropped = set(NUMERIC_FEATURES) - set(preprocessor.scales)
     return preprocessor, requests.withColumns(dict.fromkeys(dropped, F.lit(None).cast("double")))
@@ -85,7 +91,8 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_impute_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric gap of the model rows, with an estimated median to fill it."""
-    return estimated_fills(model_balls(spark, data_dir), BALL_KEY, NUMERIC_FEATURES)
+    rows = drop_rare_classes(processed_on_all_cores(spark, data_dir))
+    return estimated_fills(rows, BALL_KEY, NUMERIC_FEATURES)
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +103,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save preprocessing on the earlier seasons, and encode the model rows of all."""
-    rows = model_balls(spark, data_dir)
+    rows = drop_rare_classes(processed_on_all_cores(spark, data_dir))
     training = rows.where(F.col("season") < FIRST_UNSEEN_SEASON)
     saved = Workspace.scratch(spark).root / "preprocessing"
     FeatureMatrix.fit(training, NUMERIC_FEATURES, CATEGORICAL_FEATURES).save(saved)
