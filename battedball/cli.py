@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 
 from battedball.domain import IMPORTANCE_THRESHOLD
 from battedball.models.families import DEFAULT_FAMILY, FAMILIES, UNLIMITED, Budget
+from battedball.models.outcome_model import ModelUnavailableError
 from battedball.models.search import with_ranges
+from battedball.models.training import NothingToLearnError
 from battedball.models.tuning import OPENING_TRIALS
 from battedball.operators.seasons import recent_seasons
 from battedball.plans import analyse, compare, final, predict, run_history, stored_balls, tune
@@ -88,7 +90,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("battedball").setLevel(logging.INFO)
     root = Location(build_session(), options.workspace).absolute()
-    records = options.job(Workspace(root, options.day, options.snapshot), options)
+    try:
+        records = options.job(Workspace(root, options.day, options.snapshot), options)
+    except (FileNotFoundError, ModelUnavailableError, NothingToLearnError) as missing_input:
+        records = [{"status": ERROR, "message": missing_input}]
     for record in records:
         print(json.dumps(record, default=str))
     return int(any(record.get("status") == ERROR for record in records))
@@ -194,10 +199,9 @@ def _export(workspace: Workspace, options: Options) -> list[dict]:
 @_command("merge-fetch", "--balls", *_PAGES)
 def _merge_fetch(workspace: Workspace, options: Options) -> list[dict]:
     """Replace the refetched seasons in the workspace's raw table, which starts as --balls."""
-    table = workspace.root / "balls"
-    stored_balls.start_merged_table(_table(workspace, options, "balls_in_play"), table)
-    stored_balls.merge_newest_fetch(_table(workspace, options, "result_pages"), table)
-    return _written_to(table)
+    stored_balls.start_merged_table(_table(workspace, options, "balls_in_play"), workspace)
+    stored_balls.merge_newest_fetch(_table(workspace, options, "result_pages"), workspace)
+    return _written_to(workspace.merged_balls)
 
 
 @_command("merge-calls", "--runs", "--calls")

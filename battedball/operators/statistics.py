@@ -74,17 +74,20 @@ def estimate_medians(
     """
     # Half the allowed error is left as a margin for merging the sketches of many tasks.
     accuracy = int(2 / rank_error)
-    estimates = (
-        _long_form(rows, features, by)
-        .groupBy(*by, "feature")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.percentile_approx("value", 0.5, accuracy).alias("median_estimate"),
+
+    def summary(name: str) -> Column:
+        value = F.col(quoted(name)).cast("double")
+        return F.struct(
+            F.lit(name).alias("feature"),
+            F.count(value).alias("value_count"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.percentile_approx(value, 0.5, accuracy).alias("median_estimate"),
         )
-    )
-    return estimates.withColumn("feature", _name_at(features, "feature"))
+
+    # The sketches stand side by side: with over 128 keys, Spark would sort the rows to build them.
+    side_by_side = rows.groupBy(*by).agg(F.array(*map(summary, features)).alias("summaries"))
+    return side_by_side.select(*by, F.inline("summaries"))
 
 
 def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:

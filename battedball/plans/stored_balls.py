@@ -17,7 +17,7 @@ from battedball.operators.seasons import (
 )
 from battedball.plans.workspace import Workspace
 from battedball.session import spread, together
-from battedball.sources.catalog import LATEST, today
+from battedball.sources.catalog import LATEST
 from battedball.sources.exchange import read_csv, write_csv
 from battedball.sources.files import Location
 from battedball.sources.headers import from_display_headers, to_display_headers
@@ -99,24 +99,24 @@ def read_export(export: Location) -> DataFrame:
     return rows.selectExpr("ball_id", "season", *CELLS)
 
 
-def start_merged_table(balls: DataFrame, table: Location) -> None:
+def start_merged_table(balls: DataFrame, workspace: Workspace) -> None:
     """Write the balls by season, for fetches to be merged into, unless that is already done."""
-    started = table / "_started.json"
+    started = workspace.merged_balls / "_started.json"
     if not started.exists():
         identity = ["'stored' AS origin", "ball_id AS source_id", "0 AS row_no"]
         rows = spread(balls, "ball_id").selectExpr(*identity, "season", *CELLS)
-        replace_partitions(rows, table, "season")
-        started.write_json({"date": today()})
+        replace_partitions(rows, workspace.merged_balls, "season")
+        started.write_json({"date": workspace.day})
 
 
-def merge_newest_fetch(pages: DataFrame, table: Location) -> None:
+def merge_newest_fetch(pages: DataFrame, workspace: Workspace) -> None:
     """Replace each season for which the newest fetch has rows; other seasons are not even read."""
     fetch = pages.where(F.col("snapshot_date") == F.lit(newest_snapshot_date(pages)))
     identity = ["'page' AS origin", "page_id AS source_id", "row_no"]
     rows = raw_rows(extract_tables(fetch)).selectExpr(*identity, "season", *CELLS)
-    replace_partitions(rows, table, "season")
+    replace_partitions(rows, workspace.merged_balls, "season")
 
 
-def read_merged_table(table: Location) -> DataFrame:
+def read_merged_table(workspace: Workspace) -> DataFrame:
     """The table that fetches are merged into; ``origin`` tells stored rows from fetched ones."""
-    return read_stored(table, _MERGED_SCHEMA)
+    return read_stored(workspace.merged_balls, _MERGED_SCHEMA)

@@ -46,6 +46,11 @@ class Workspace:
         """Raw and clean tables."""
         return Snapshots(Catalog(self.root / "scrapes"))
 
+    @property
+    def merged_balls(self) -> Location:
+        """The workspace's own copy of the raw table, into which new fetches are merged."""
+        return self.root / "merged_balls"
+
     @property
     def quarantine(self) -> Location:
         """Input that yielded no data."""

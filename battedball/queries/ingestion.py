@@ -95,10 +95,10 @@ def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_replace_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored raw table after the seasons of the newest fetch have replaced its own."""
-    table = Workspace.scratch(spark).root / "balls"
-    stored_balls.start_merged_table(raw_balls(spark, data_dir), table)
-    stored_balls.merge_newest_fetch(read_table(spark, data_dir, "result_pages"), table)
-    return stored_balls.read_merged_table(table)
+    workspace = Workspace.scratch(spark)
+    stored_balls.start_merged_table(raw_balls(spark, data_dir), workspace)
+    stored_balls.merge_newest_fetch(read_table(spark, data_dir, "result_pages"), workspace)
+    return stored_balls.read_merged_table(workspace)
 
 
 def scrape_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:

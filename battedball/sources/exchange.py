@@ -1,13 +1,13 @@
 """CSV and JSON for people and other tools: table exports and dated reports.
 
-Each output is a folder of part files that is written in parallel. Writing it again replaces that
-one folder, which is always a child named here and never the folder that the caller passed.
+Each output is a folder of part files that is written in parallel. Writing it again replaces an
+earlier output of the same name, and refuses to replace anything else.
 """
 
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import StructType
 
 from battedball.sources.files import Location
@@ -23,10 +23,16 @@ _CSV_DIALECT = {
 }
 
 
+def _writer(rows: DataFrame, target: Location) -> DataFrameWriter:
+    if not all(name.startswith(("part-", "_", ".")) for name in target.children()):
+        raise FileExistsError(f"{target} is not an earlier output, so it is not replaced")
+    return rows.write.mode("overwrite")
+
+
 def write_csv(rows: DataFrame, folder: Location, name: str) -> Location:
     """Write ``<folder>/<name>.csv`` with a header line in every file and no index column."""
     target = folder / f"{name}.csv"
-    rows.write.mode("overwrite").options(**_CSV_DIALECT).csv(target.uri)
+    _writer(rows, target).options(**_CSV_DIALECT).csv(target.uri)
     return target
 
 
@@ -51,7 +57,7 @@ class Reports:
     def write_json(self, name: str, rows: DataFrame, day: date) -> Location:
         """Write one JSON document per row."""
         target = self.root / name / f"{day}.json"
-        rows.hint("rebalance").write.mode("overwrite").json(target.uri, ignoreNullFields=False)
+        _writer(rows.hint("rebalance"), target).json(target.uri, ignoreNullFields=False)
         return target
 
     def read_newest(self, name: str, schema: StructType | str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@ import json
 import pytest
 
 from battedball import cli
+from battedball.sources.tables import read_table
 from tests.builders import DAY, balls, learnable_cells, learnable_html, page, pages, request, table
 
 SMALL = ("--max-trees", 2, "--max-depth", 2)
@@ -60,11 +61,37 @@ def test_pages_saved_as_files_are_read_in_batch_and_as_a_stream(spark, tmp_path,
     assert spark.read.parquet(f"{streamed['location']}/processed").count() == 7
 
 
+@pytest.mark.parametrize(
+    ("job", "inputs"),
+    [
+        ("scrape", {"--pages": "result_pages"}),
+        ("process", {"--exports": "csv_files"}),
+        ("snapshot", {"--balls": "balls_in_play"}),
+        ("merge-fetch", {"--balls": "balls_in_play", "--pages": "result_pages"}),
+        ("merge-calls", {"--runs": "model_runs", "--calls": "tracking_calls"}),
+        ("stream-csv", {"--landing": "csv_files"}),
+        ("stream-outcomes", {"--landing": "balls_in_play"}),
+        ("stream-accuracy", {"--landing": "prediction_log"}),
+    ],
+)
+def test_data_jobs_run_on_the_stored_tables(spark, data_dir, folder, run, job, inputs):
+    for name in inputs.values():
+        stored(read_table(spark, data_dir, name), folder / name)
+    status, answers = run(job, *(f"{flag}={folder / name}" for flag, name in inputs.items()))
+    assert status == 0 and answers
+
+
 def test_a_job_that_reports_an_error_exits_with_1(spark, folder, run):
     status, [answer] = run("refresh", "--pages", stored(pages(spark, page(1, None)), folder / "p"))
     assert (status, answer["status"], answer["pages_rejected"]) == (1, "error", 1)
 
 
+@pytest.mark.parametrize("job", ["compare", "analyse"])
+def test_a_job_that_lacks_an_earlier_stage_says_so(run, job):
+    status, [answer] = run(job)
+    assert (status, answer["status"]) == (1, "error")
+
+
 def test_a_query_is_written_as_parquet(spark, data_dir, run):
     _, [answer] = run("query", "distinct_labels", "--data-dir", data_dir)
     assert spark.read.parquet(answer["location"]).columns == ["result", "outcome", "is_listed"]

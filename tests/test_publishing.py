@@ -55,6 +55,14 @@ def test_an_export_reads_back_without_loss_and_replaces_only_itself(spark, folde
     assert folder.children() == ["other.json", "plays.csv"]
 
 
+@pytest.mark.parametrize("path", ["plays.csv", "plays.csv/notes.txt"])
+def test_an_export_does_not_replace_someone_elses_file(spark, folder, path):
+    (folder / path).write_json({"keep": True})
+    with pytest.raises(FileExistsError):
+        stored_balls.export_csv(balls(spark, {}), folder)
+    assert (folder / path).read_json() == {"keep": True}
+
+
 def test_a_snapshot_holds_what_had_landed_by_the_end_of_its_day(spark, workspace):
     raw = balls(
         spark,
@@ -72,7 +80,7 @@ def test_a_snapshot_holds_what_had_landed_by_the_end_of_its_day(spark, workspace
     ]
 
 
-def test_only_refetched_seasons_are_replaced(spark, folder):
+def test_only_refetched_seasons_are_replaced(spark, workspace):
     stored = balls(spark, *({"season": season} for season in (2023, 2024, 2025, 2025)))
     one_row = html([["Single", "70", "40"]])
     fetched = pages(
@@ -82,10 +90,10 @@ def test_only_refetched_seasons_are_replaced(spark, folder):
         page(9, one_row, day=EARLIER, season=2023),
     )
     for _ in range(2):
-        stored_balls.start_merged_table(stored, folder / "balls")
-        stored_balls.merge_newest_fetch(fetched, folder / "balls")
+        stored_balls.start_merged_table(stored, workspace)
+        stored_balls.merge_newest_fetch(fetched, workspace)
 
-    merged = stored_balls.read_merged_table(folder / "balls")
+    merged = stored_balls.read_merged_table(workspace)
     assert rows_of(merged, "season", "origin", "source_id") == [
         (2023, "stored", 1),
         (2024, "stored", 2),
