@@ -72,6 +72,7 @@ def snapshot_inventory(workspace: Workspace) -> DataFrame:
             "ball_id",
         )
         for name, entry in entries.items()
+        if entry["key"] == BALL_KEY
         for dataset in entry["tables"]
     ]
     if not parts:

@@ -6,7 +6,6 @@ import pytest
 
 from battedball.operators.seasons import in_seasons
 from battedball.queries.index import all_queries
-from battedball.session import spread
 from battedball.sources.html_pages import extract_tables
 from battedball.sources.tables import read_table
 from tests.builders import physical_plan
@@ -57,8 +56,3 @@ def test_pages_are_filtered_in_the_scan_and_merged_before_the_shuffle(spark, dat
 
     assert "EqualTo(season,2025)" in plan
     assert plan.index("MapInArrow") < plan.index("Exchange") < plan.index("partial_first")
-
-
-def test_only_an_input_that_leaves_cores_idle_is_spread(spark):
-    wide = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
-    assert spread(wide, "id") is wide

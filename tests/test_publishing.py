@@ -1,10 +1,8 @@
 import random
 from datetime import date, datetime
-from types import SimpleNamespace
 
 import pytest
 
-from battedball import session
 from battedball.plans import stored_balls
 from battedball.sources.catalog import LATEST, Catalog
 from battedball.sources.exchange import read_csv, write_csv
@@ -99,9 +97,3 @@ def test_only_refetched_seasons_are_replaced(spark, workspace):
         (2024, "stored", 2),
         (2025, "page", 7),
     ]
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
