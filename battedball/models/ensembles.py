@@ -32,6 +32,8 @@ _SAMPLED_BOOTSTRAPS = ("Bernoulli", "MVS")
 _BOOTSTRAP_SHARE = 0.8
 # Deeper trees are too large to send with every task; executors then track each row's node.
 _DEEPEST_SHIPPED = 10
+_GATHERED_BELOW_SHARE = 0.05
+_GATHERED_ROWS_PER_TASK = 100_000
 
 _SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 
@@ -198,9 +200,8 @@ class BoostedTrees:
                 featureSubsetStrategy=str(float(params.get("colsample_bytree", 1))),
                 seed=SEED,
             )
-            code = F.col("label_code")
-            asked = training.where(code.isin(*question.no, *question.yes))
-            label = code.isin(*question.yes).cast("double")
+            asked = _rows_of(training, (*question.no, *question.yes), class_rows)
+            label = F.col("label_code").isin(*question.yes).cast("double")
             return estimator.fit(asked.withColumns({"label": label, "weight": weight}))
 
         questions = dichotomies(class_rows)
@@ -267,6 +268,16 @@ def split_points(ensemble: Ensemble, width: int) -> list[list[float]]:
     return [sorted(thresholds) for thresholds in points]
 
 
+def _rows_of(training: DataFrame, codes: Sequence[int], class_rows: Sequence[int]) -> DataFrame:
+    """The rows of some classes. A small share is gathered, or every pass would start idle tasks."""
+    rows = training.where(F.col("label_code").isin(*codes))
+    count = sum(class_rows[code] for code in codes)
+    if count >= _GATHERED_BELOW_SHARE * sum(class_rows):
+        return rows
+    tasks = math.ceil(count / _GATHERED_ROWS_PER_TASK)
+    return rows.repartition(tasks, "draw").sortWithinPartitions("draw")
+
+
 def _values(dense_vector: Column) -> Column:
     return F.unwrap_udt(dense_vector)["values"]
 

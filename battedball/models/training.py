@@ -5,6 +5,7 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from threading import Semaphore
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ MAX_CLASSES = 1000
 # Fitting makes hundreds of short passes, so a task must hold enough rows to be worth starting.
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 500_000
+# Every fit caches its own copy of the rows, so fits overlap only while those copies stay small.
+MAX_ROWS_IN_FITS_PER_CORE = 300_000
 
 
 class NothingToLearnError(ValueError):
@@ -83,7 +86,7 @@ class Split:
     ) -> AbstractContextManager["TrainingData"]:
         """Fit preprocessing on the training rows and cache both parts for any number of fits.
 
-        ``parallel_fits`` says how many MLlib fits will share the cluster's cores at a time.
+        ``parallel_fits`` says how many fits the caller means to run at a time.
         """
         training = self.rows.where("NOT is_test")
         preprocessor = Preprocessor.fit(training, present(training, features))
@@ -96,25 +99,26 @@ class Split:
         """Like ``encoded``, with preprocessing that is already fitted."""
         # MLlib checkpoints the lineage of long fits, provided that the session has a folder for it.
         shared_folder(self.rows.sparkSession)
-        with (
-            cached(self._training_vectors(preprocessor, parallel_fits)) as training,
-            cached(_vectors(preprocessor.with_inputs(self.rows.where("is_test")))) as test,
-        ):
-            yield TrainingData(self, preprocessor, training, test)
-
-    def _training_vectors(self, preprocessor: Preprocessor, parallel_fits: int) -> DataFrame:
-        cores_per_fit = self.rows.sparkSession.sparkContext.defaultParallelism / parallel_fits
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        slots = max(cores * MAX_ROWS_IN_FITS_PER_CORE // self.train_rows, 1)
+        training = self._training_vectors(preprocessor, cores / min(parallel_fits, slots))
+        test = _vectors(preprocessor.with_inputs(self.rows.where("is_test")))
+        with cached(training), cached(test):
+            yield TrainingData(self, preprocessor, training, test, Semaphore(slots))
+
+    def _training_vectors(self, preprocessor: Preprocessor, cores_per_fit: float) -> DataFrame:
         useful_tasks = min(cores_per_fit, self.train_rows / MIN_ROWS_PER_TASK)
         tasks = math.ceil(max(useful_tasks, self.train_rows / MAX_ROWS_PER_TASK))
         weights = [self.train_rows / (len(self.labels) * rows) for rows in self.train_counts]
         # MLlib samples rows by their position. A fixed order makes fits repeatable and lets a
-        # lost partition be rebuilt with the very same sample.
+        # lost partition be rebuilt with the very same sample. Ordering by class also lets a fit
+        # on a few classes skip the cached blocks of all others.
         ordered = (
             preprocessor.with_inputs(self.rows.where("NOT is_test"))
             .withColumn("draw", random_fraction(self.key, "training", SEED))
             .select("inputs", "label_code", "draw")
             .repartition(tasks, "draw")
-            .sortWithinPartitions("draw", "label_code")
+            .sortWithinPartitions("label_code", "draw")
             .withColumn("class_weight", F.lit(weights)[F.col("label_code")])
         )
         return _compressed(_vectors(ordered, "class_weight", "draw"), len(preprocessor.input_names))
@@ -133,12 +137,13 @@ def _compressed(rows: DataFrame, width: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingData:
-    """Both parts of a split as cached vectors."""
+    """Both parts of a split as cached vectors. A fit waits until one of the ``slots`` is free."""
 
     split: Split
     preprocessor: Preprocessor
     training: DataFrame
     test: DataFrame
+    slots: Semaphore
 
     @property
     def spark(self) -> SparkSession:
@@ -149,7 +154,8 @@ class TrainingData:
         settings = settings.for_table_of(self.split.train_rows)
         if deviations := unhonoured(settings):
             log.warning("%s settings not honoured as given: %s", settings.model_name, deviations)
-        ensemble = ensemble_type(settings).fit(self.training, settings, self.split.train_counts)
+        with self.slots:
+            ensemble = ensemble_type(settings).fit(self.training, settings, self.split.train_counts)
         class_rows = dict(zip(self.split.labels, self.split.train_counts, strict=True))
         return OutcomeModel(settings, class_rows, self.preprocessor, ensemble)
 

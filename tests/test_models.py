@@ -3,7 +3,7 @@ from datetime import timedelta
 
 import pytest
 
-from battedball.models import families
+from battedball.models import families, training
 from battedball.models.ensembles import dichotomies, unhonoured
 from battedball.models.families import FAMILIES, Budget
 from battedball.models.outcome_model import ModelUnavailableError, OutcomeModel, publish_model
@@ -87,8 +87,8 @@ def test_latest_follows_the_newest_date(data, folder):
 
 
 def test_test_rows_never_reach_the_preprocessing(data):
-    training = data.split.rows.where("NOT is_test").toPandas()
-    filled = training.bat_speed.fillna(training.bat_speed.median())
+    speeds = data.split.rows.where("NOT is_test").toPandas().bat_speed
+    filled = speeds.fillna(speeds.median())
     scale = data.preprocessor.scales["bat_speed"]
     assert (scale.mean, scale.deviation) == pytest.approx((filled.mean(), filled.std(ddof=0)))
 
@@ -100,6 +100,12 @@ def test_validation_rows_are_a_fifth_of_the_training_rows(data):
     assert inner.rows.join(data.split.rows.where("is_test"), KEY, "left_semi").isEmpty()
 
 
+def test_fits_on_a_large_table_take_turns(data, monkeypatch):
+    monkeypatch.setattr(training, "MAX_ROWS_IN_FITS_PER_CORE", 1)
+    with data.split.encoded_by(data.preprocessor, parallel_fits=4) as large, large.slots:
+        assert not large.slots.acquire(blocking=False)
+
+
 def test_no_tree_exceeds_its_leaf_budget(data):
     settings = families.BOOSTED_LEAF_LIMITED.settings({"n_estimators": 2, "num_leaves": 11})
     trees = [tree for fit in data.fit(settings).ensemble.models for tree in fit.trees]
@@ -147,6 +153,17 @@ def test_a_single_outcome_is_always_predicted(spark, family):
     assert values_of(model.score(rows), "predicted") == ["Single"] * 6
 
 
+def test_boosting_tells_two_small_classes_apart(spark):
+    rows = spark.range(1000).selectExpr(
+        "id AS ball_id",
+        "double(least(id div 20, 2)) AS px",
+        "array('Double', 'Triple', 'Out')[int(least(id div 20, 2))] AS result",
+    )
+    settings = families.BOOSTED_BOOTSTRAP.settings({"n_estimators": 1, "max_depth": 2})
+    with Split.of(rows, KEY).encoded() as skewed:
+        assert skewed.accuracy(skewed.fit(settings)) == 1
+
+
 def test_a_table_of_rare_outcomes_is_refused(spark):
     with pytest.raises(NothingToLearnError):
         Split.of(prepare(balls(spark, {"result": "Single"})), KEY)
