@@ -50,11 +50,14 @@ class Location:
             stream.close()
 
     def write_json(self, document: Mapping) -> None:
-        """Write under a hidden name and rename, so that no reader sees half a document."""
+        self.write_bytes(json.dumps(document, indent=2, default=str).encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Write under a hidden name and rename, so that no reader sees half a file."""
         draft = self._hadoop("Path")(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(json.dumps(document, indent=2, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
         rename = self._hadoop("Options$Rename")
