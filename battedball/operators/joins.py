@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from battedball.session import checkpoint
+from battedball.session import checkpoint, materialize
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_SALT = 1_000_000
@@ -19,11 +19,31 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     The table is measured first, so pass one that is stored or materialized. If it proves small it
     is broadcast, and ``rows`` is not shuffled at all. Otherwise the frequent keys are salted.
     """
-    if table.isLocal() or _size_in_bytes(table) <= MAX_BROADCAST_BYTES:
+    if _fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     return _salted_join(rows, table, list(on), how)
 
 
+def drop_copies(rows: DataFrame, key: Column) -> DataFrame:
+    """One row for each value of ``key``, which is never null, where rows are wide and rarely repeat.
+
+    The repeated keys are found without reading the other columns. If they are few enough to
+    broadcast, only their rows are shuffled, and if there are none, nothing is.
+    """
+    keyed = rows.select(key.alias("key"), F.struct("*").alias("row"))
+    repeated = materialize(keyed.groupBy("key").count().where("count > 1").select("key"))
+    if repeated.isEmpty():
+        return rows
+    if not _fits_broadcast(repeated):
+        return keyed.dropDuplicates(["key"]).select("row.*")
+    single, copies = (keyed.join(F.broadcast(repeated), "key", how) for how in ("anti", "semi"))
+    return single.union(copies.dropDuplicates(["key"])).select("row.*")
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    return table.isLocal() or _size_in_bytes(table) <= MAX_BROADCAST_BYTES
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
