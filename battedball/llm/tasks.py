@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from battedball.operators.joins import lookup
 from battedball.session import scratch_folder
 from battedball.sources.files import Location
 
@@ -21,11 +23,17 @@ Batches = Iterator[pa.RecordBatch]
 SLICE_BYTES = 2**20
 SLICE_ROWS = 2**14
 _ARCHIVE = "battedball-code.zip"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def column(name: str) -> Column:
+    """The column of exactly that name, even if the name holds dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def text_of(name: str = "text") -> Column:
     """A text column as the operators read it: null is empty, and broken UTF-8 is U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(_column(name).cast("string"), F.lit("")))
+    return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
 
 
 def document_key() -> Column:
@@ -44,6 +52,25 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release the shuffle files of each query as it ends, for results that are stored."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``document_key`` is a ``doc_id`` that is not ``kept``."""
+    rejected = verdicts.where("NOT kept").select(F.col("doc_id").alias("key"), "kept")
+    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    judged = lookup(rows, stored(rejected, "rejected"), ["key"], "left")
+    return judged.where("kept IS NULL").select("row.*")
+
+
 def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Iterable[Sequence]], schema: str | StructType
 ) -> DataFrame:
@@ -75,21 +102,21 @@ def map_rows(
     """
     added = StructType.fromDDL(results)
     replaced = {name.lower() for name in added.names}
-    kept = [_column(name) for name in keep if name.lower() not in replaced]
+    kept = [column(name) for name in keep if name.lower() not in replaced]
     width = len(kept)
 
     def run(batches: Batches) -> Iterator[list]:
         for part in slices(batches, width, slice_bytes):
             yield [*part.columns[:width], *compute(*part.columns[width:])]
 
-    numbered = [column.alias(f"column_{at}") for at, column in enumerate([*kept, *inputs])]
+    numbered = [each.alias(f"column_{at}") for at, each in enumerate([*kept, *inputs])]
     return map_batches(rows.select(numbered), run, StructType([*rows.select(kept).schema, *added]))
 
 
-def slices(batches: Batches, column: int | str, size: int = SLICE_BYTES) -> Batches:
-    """Cut batches so that ``column`` holds at most ``size`` bytes or items, or one longer row."""
+def slices(batches: Batches, by: int | str, size: int = SLICE_BYTES) -> Batches:
+    """Cut batches so that column ``by`` holds at most ``size`` bytes or items, or one longer row."""
     for batch in batches:
-        values = batch.column(column)
+        values = batch.column(by)
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
         ends = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
         first = 0
@@ -100,10 +127,6 @@ def slices(batches: Batches, column: int | str, size: int = SLICE_BYTES) -> Batc
             first += count
 
 
-def _column(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def _as_array(values: Sequence, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
