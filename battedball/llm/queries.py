@@ -1,9 +1,13 @@
 """Each operator applied to the whole ``documents`` table, with bulky outputs reduced to digests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from battedball.llm import bpe, language_id, packing, quality_rules, tables, token_files
+from battedball.llm import bpe, language_id, packing, pii, quality_rules, tables, token_files
+from battedball.llm.licenses import scan_licenses
+from battedball.llm.near_duplicates import near_duplicate_classes
+from battedball.llm.pii_spans import BASE_KINDS
+from battedball.llm.quality_classifier import classify_by_perplexity, trusted_ids
 from battedball.llm.tables import read_documents, read_labels
 from battedball.llm.tokenizing import vocabulary_path
 from battedball.session import scratch_folder
@@ -18,6 +22,29 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the base spans."""
+    docs = read_documents(spark, data_dir)
+    found = pii.find_personal_data(docs, pii.train_span_classifier(docs))
+    found = found.withColumn("base", F.filter("spans", lambda span: span.base))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span.kind == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(_listed("base"), 256).alias("base_sha256"),
+        _listed("spans").alias("spans"),
+        (F.size("spans") - F.size("base")).cast("long").alias("n_added"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    return near_duplicate_classes(read_documents(spark, data_dir))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the fixed rules and the boosted trees keep it."""
     docs = read_documents(spark, data_dir)
@@ -47,6 +74,12 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.identify_languages(docs, model, keep=("doc_id", "held_out"))
 
 
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the well-labelled ones, and whether it stays."""
+    trusted = trusted_ids(read_labels(spark, data_dir))
+    return classify_by_perplexity(read_documents(spark, data_dir), trusted)
+
+
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files; then each one's place and checksum, as read back."""
     folder, vocabulary = scratch_folder(spark, "tokens"), vocabulary_path(tables.FILE_VOCABULARY)
@@ -54,3 +87,28 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_token_files(docs, folder, vocabulary, tables.FILE_END_ID)
     stored = token_files.read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's confirmed licences, whether one restricts its use, and all notices as JSON."""
+    scanned = scan_licenses(read_documents(spark, data_dir))
+    confirmed = F.filter("notices", lambda notice: notice.confirmed)
+    return scanned.select(
+        "doc_id",
+        F.size("notices").cast("long").alias("n_notices"),
+        F.array_join(F.sort_array(F.array_distinct(confirmed.license)), ",").alias("licenses"),
+        F.array_contains(confirmed.terms, "restricted").alias("restricted"),
+        F.to_json("notices").alias("notices"),
+    )
+
+
+def _listed(spans: str) -> Column:
+    """``kind:start:end`` of each span, joined by commas, by kind (base kinds first) and start."""
+
+    def sort_key(span: Column) -> Column:
+        place = F.array_position(F.array(*map(F.lit, BASE_KINDS), span.kind), span.kind)
+        return F.struct(place, *(span[field].alias(field) for field in ("kind", "start", "end")))
+
+    ordered = F.sort_array(F.transform(spans, sort_key))
+    spelled = F.transform(ordered, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.array_join(spelled, ",")
