@@ -113,7 +113,7 @@ def check_digits(mention: Mention) -> int:
 def variety(mention: Mention) -> int:
     """Keys look random, while made-up values repeat a character or a word."""
     value, words = mention.value, mention.words
-    if len(set(filter(str.isalnum, value))) <= 2 or len(words) == 2 and words[0] == words[1]:
+    if len(set(filter(str.isalnum, value))) <= 2 or mention.kind == "name" and len(set(words)) == 1:
         return -1
     return int(mention.kind == "secret" and len(words) >= 4 and len(digits_of(value)) >= len(words))
 
@@ -139,7 +139,8 @@ def impersonal_word(mention: Mention) -> int:
 
 
 def cue_before(mention: Mention) -> int:
-    return int(not CUES[mention.kind].isdisjoint(mention.before))
+    nearby = mention.before[-2:] if mention.kind == "secret" else mention.before
+    return int(not CUES[mention.kind].isdisjoint(nearby))
 
 
 def decoy_nearby(mention: Mention) -> int:
