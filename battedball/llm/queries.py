@@ -12,6 +12,41 @@ from battedball.llm.tables import read_documents, read_labels
 from battedball.llm.tokenizing import vocabulary_path
 from battedball.session import scratch_folder
 
+# The counts and the fixed rules of ``quality_verdicts``, stated independently in DuckDB's SQL.
+BASE_COUNTS_SQL = r"""
+WITH split AS (
+    SELECT
+        doc_id,
+        regexp_extract_all(coalesce(text, ''), '[^ \t-\r]+') AS words,
+        len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
+        list_filter(
+            string_split(coalesce(text, ''), chr(10)), lambda line: regexp_matches(line, '[^ \t-\r]')
+        ) AS lines
+    FROM documents
+), windows AS (
+    SELECT doc_id, place, count(*) OVER (PARTITION BY doc_id, three_words) AS uses
+    FROM (
+        SELECT doc_id, place, word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w
+        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+        WINDOW w AS (PARTITION BY doc_id ORDER BY place)
+    ) AS runs(doc_id, place, three_words)
+    WHERE three_words IS NOT NULL
+), repeats AS (
+    SELECT doc_id, count(DISTINCT covered) AS repeated
+    FROM (SELECT doc_id, unnest([place, place + 1, place + 2]) AS covered FROM windows WHERE uses > 1)
+    GROUP BY doc_id
+)
+SELECT
+    doc_id,
+    len(words) AS n_words,
+    coalesce(length(array_to_string(words, '')), 0) AS word_chars,
+    n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(repeated, 0) AS n_repeat_words,
+    n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM split LEFT JOIN repeats USING (doc_id)
+"""
+
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among the sequences of 1,024 tokens."""
