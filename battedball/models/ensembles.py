@@ -2,21 +2,18 @@
 
 import heapq
 import math
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol, Self
 
 import numpy as np
 from pyspark.ml.classification import (
-    DecisionTreeClassificationModel,
     GBTClassificationModel,
     GBTClassifier,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,10 +29,8 @@ _SAMPLED_BOOTSTRAPS = ("Bernoulli", "MVS")
 _BOOTSTRAP_SHARE = 0.8
 # Deeper trees are too large to send with every task; executors then track each row's node.
 _DEEPEST_SHIPPED = 10
-_GATHERED_BELOW_SHARE = 0.05
-_GATHERED_ROWS_PER_TASK = 100_000
-
-_SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
+_ROWS_IN_FIRST_PARTITION = 12_000
+_MAX_ROWS_PER_PARTITION = 500_000
 
 _FOREST_HONOURS = {"min_samples_leaf", "max_features", "class_weight"}
 _BOOSTING_HONOURS = {"learning_rate", "subsample"}
@@ -55,6 +50,27 @@ def with_vector(rows: DataFrame, inputs: Column | str = "inputs") -> DataFrame:
     return rows.withColumn("vector", array_to_vector(inputs))
 
 
+def partitions_for(row_count: int) -> int:
+    """The partitions of a fit on so many rows.
+
+    A fit makes hundreds of short passes, so their number grows with the root of the row count
+    until they are full.
+    """
+    root = math.sqrt(row_count / _ROWS_IN_FIRST_PARTITION)
+    return math.ceil(max(1, root, row_count / _MAX_ROWS_PER_PARTITION))
+
+
+def laid_out(rows: DataFrame, row_count: int) -> DataFrame:
+    """Training rows in partitions and an order that follow from the rows alone.
+
+    MLlib samples rows by their position. This gives the same model on any cluster, however many
+    fits run at once, and lets a lost partition be rebuilt with the very same sample. Ordering by
+    class also lets a fit on a few classes skip the cached blocks of all others.
+    """
+    dealt = rows.repartition(partitions_for(row_count), "draw")
+    return dealt.sortWithinPartitions("label_code", "draw")
+
+
 def unhonoured(settings: Settings) -> dict[str, str]:
     """The settings that training cannot follow to the letter, each with what happens instead."""
     honoured = _ALWAYS_HONOURED | (_BOOSTING_HONOURS if settings.is_boosted else _FOREST_HONOURS)
@@ -73,13 +89,9 @@ class Ensemble(Protocol):
     def fit(cls, training: DataFrame, settings: Settings, class_rows: Sequence[int]) -> Self:
         """Train on ``vector``, ``label_code``, ``class_weight`` and a uniform ``draw`` per row.
 
-        ``class_rows`` gives the number of training rows of each label code.
+        The rows are ``laid_out``, and ``class_rows`` gives their number for each label code.
         """
 
-    @property
-    def trees(self) -> list:
-        """The MLlib models of all single trees."""
-
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities``, an array by label code."""
 
@@ -121,10 +133,6 @@ class Forest:
         )
         return cls(estimator.fit(training.withMetadata("label_code", classes)))
 
-    @property
-    def trees(self) -> list[DecisionTreeClassificationModel]:
-        return self.model.trees
-
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         scored = _transform(self.model, rows, probability="probabilities")
         return scored.withColumn("probabilities", _values(F.col("probabilities")))
@@ -200,17 +208,16 @@ class BoostedTrees:
                 featureSubsetStrategy=str(float(params.get("colsample_bytree", 1))),
                 seed=SEED,
             )
-            asked = _rows_of(training, (*question.no, *question.yes), class_rows)
+            codes = [*question.no, *question.yes]
+            asked = training.where(F.col("label_code").isin(codes))
+            if len(codes) < len(class_rows):
+                asked = laid_out(asked, sum(class_rows[code] for code in codes))
             label = F.col("label_code").isin(*question.yes).cast("double")
             return estimator.fit(asked.withColumns({"label": label, "weight": weight}))
 
         questions = dichotomies(class_rows)
         return cls(questions, in_parallel(training.sparkSession, answer, questions))
 
-    @property
-    def trees(self) -> list[DecisionTreeRegressionModel]:
-        return [tree for model in self.models for tree in model.trees]
-
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         answers = [f"_answer_{number}" for number in range(len(self.models))]
         for answer, model in zip(answers, self.models, strict=True):
@@ -259,23 +266,21 @@ def ensemble_type(settings: Settings) -> type[Ensemble]:
     return BoostedTrees if settings.is_boosted else Forest
 
 
-def split_points(ensemble: Ensemble, width: int) -> list[list[float]]:
-    """For each input, the sorted thresholds at which any tree splits it."""
-    points = [set() for _ in range(width)]
-    for tree in ensemble.trees:
-        for position, threshold in _SPLIT.findall(tree.toDebugString):
-            points[int(position)].add(float(threshold))
-    return [sorted(thresholds) for thresholds in points]
-
+def split_points(saved: Location, width: int) -> list[list[float]]:
+    """For each input, the sorted thresholds at which any tree of a saved ensemble splits it.
 
-def _rows_of(training: DataFrame, codes: Sequence[int], class_rows: Sequence[int]) -> DataFrame:
-    """The rows of some classes. A small share is gathered, or every pass would start idle tasks."""
-    rows = training.where(F.col("label_code").isin(*codes))
-    count = sum(class_rows[code] for code in codes)
-    if count >= _GATHERED_BELOW_SHARE * sum(class_rows):
-        return rows
-    tasks = math.ceil(count / _GATHERED_ROWS_PER_TASK)
-    return rows.repartition(tasks, "draw").sortWithinPartitions("draw")
+    Spark reads them from the tables of nodes. A fit has only a few dozen candidates per input,
+    however many nodes there are.
+    """
+    tables = [saved / name / "data" for name in saved.children() if "." not in name]
+    points = [[] for _ in range(width)]
+    if tables:
+        nodes = saved.spark.read.parquet(*map(str, tables)).select("nodeData.split.*")
+        splits = nodes.where("featureIndex >= 0")
+        distinct = splits.selectExpr("featureIndex", "leftCategoriesOrThreshold[0]").distinct()
+        for position, threshold in sorted(distinct.collect()):
+            points[position].append(threshold)
+    return points
 
 
 def _values(dense_vector: Column) -> Column:

@@ -7,7 +7,6 @@ from dataclasses import dataclass, field, replace
 from battedball.models.search import Choice, Space, Span, Whole
 
 MAX_TREE_DEPTH = 30
-MAX_LEAVES = 2**16
 # Other names under which stored settings give the tree count and the depth.
 _SYNONYMS = {"iterations": "n_estimators", "depth": "max_depth"}
 
@@ -65,22 +64,11 @@ class Settings:
 
     def at_most(self, name: str, limit: int, reason: str) -> "Settings":
         """These settings with one of them lowered to ``limit``, which is noted."""
-        return self._changed(name, limit, "lowered", reason) if self.params[name] > limit else self
-
-    def for_table_of(self, rows: int) -> "Settings":
-        """These settings with trees held to ``MAX_LEAVES``, so that no model grows without end."""
-        reason = f"to keep each tree within {MAX_LEAVES} leaves"
-        if self.is_boosted:
-            return self.at_most("max_depth", int(math.log2(MAX_LEAVES)), reason)
-        least = math.ceil(rows / MAX_LEAVES)
-        if 2**self.max_depth <= MAX_LEAVES or self.params["min_samples_leaf"] >= least:
+        if self.params[name] <= limit:
             return self
-        return self._changed("min_samples_leaf", least, "raised", reason)
-
-    def _changed(self, name: str, value: int, how: str, reason: str) -> "Settings":
-        note = f"{how} from {self.params[name]} to {value} {reason}"
+        note = f"lowered from {self.params[name]} to {limit} {reason}"
         notes = {**self.notes, name: "; ".join(filter(None, [self.notes.get(name), note]))}
-        return replace(self, params={**self.params, name: value}, notes=notes)
+        return replace(self, params={**self.params, name: limit}, notes=notes)
 
 
 @dataclass(frozen=True)
@@ -108,11 +96,10 @@ class Family:
         return settings
 
 
-# Default settings and search ranges of each family.
+# Default settings of each family, and search ranges for those that change what MLlib fits.
 _TREES = Whole(50, 500)
 _LEARNING_RATE = Span(0.01, 0.3, log=True)
 _SHARE = Span(0.5, 1.0)
-_PENALTY = Span(0.0, 5.0)
 
 RANDOM_FOREST = Family(
     "random_forest",
@@ -127,7 +114,6 @@ RANDOM_FOREST = Family(
     space={
         "n_estimators": _TREES,
         "max_depth": Whole(5, 30),
-        "min_samples_split": Whole(2, 20),
         "min_samples_leaf": Whole(1, 10),
         "max_features": Choice(("sqrt", "log2", None)),
         "class_weight": Choice((None,)),
@@ -151,11 +137,8 @@ BOOSTED_DEPTHWISE = Family(
         "learning_rate": _LEARNING_RATE,
         "max_depth": Whole(3, 15),
         "min_child_weight": Whole(1, 10),
-        "gamma": Span(0.0, 1.0),
         "subsample": _SHARE,
         "colsample_bytree": _SHARE,
-        "reg_alpha": _PENALTY,
-        "reg_lambda": _PENALTY,
     },
 )
 BOOSTED_LEAF_LIMITED = Family(
@@ -177,8 +160,6 @@ BOOSTED_LEAF_LIMITED = Family(
         "num_leaves": Whole(20, 150),
         "subsample": _SHARE,
         "colsample_bytree": _SHARE,
-        "reg_alpha": _PENALTY,
-        "reg_lambda": _PENALTY,
     },
 )
 BOOSTED_BOOTSTRAP = Family(
@@ -195,9 +176,7 @@ BOOSTED_BOOTSTRAP = Family(
         "n_estimators": _TREES,
         "learning_rate": _LEARNING_RATE,
         "max_depth": Whole(3, 10),
-        "l2_leaf_reg": Span(1.0, 10.0),
-        "bootstrap_type": Choice(("Bayesian", "Bernoulli", "MVS")),
-        "grow_policy": Choice(("SymmetricTree", "Depthwise", "Lossguide")),
+        "bootstrap_type": Choice(("Bayesian", "Bernoulli")),
     },
 )
 

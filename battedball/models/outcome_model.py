@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import cached_property
 
@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from battedball.functions.probabilities import most_likely
-from battedball.models.ensembles import Ensemble, ensemble_type, with_vector
+from battedball.models.ensembles import Ensemble, ensemble_type, partitions_for, split_points
 from battedball.models.families import Settings
 from battedball.operators.preprocessing import Preprocessor
+from battedball.session import scratch_folder
 from battedball.sources.catalog import LATEST, Catalog, new_version
 from battedball.sources.files import Location
 from battedball.sources.tables import small_table
@@ -37,6 +38,7 @@ class OutcomeModel:
     class_rows: Mapping[str, int]
     preprocessor: Preprocessor
     ensemble: Ensemble
+    loaded_from: Location | None = field(default=None, compare=False)
 
     @property
     def labels(self) -> list[str]:
@@ -48,6 +50,15 @@ class OutcomeModel:
         """Each input's share of the impurity that the splits remove; 0 if no tree uses it."""
         return self.ensemble.importances(len(self.preprocessor.input_names))
 
+    @cached_property
+    def thresholds(self) -> list[list[float]]:
+        """For each input, the sorted values at which any tree splits it."""
+        saved = self.loaded_from
+        if saved is None:
+            spark = SparkSession.active()
+            self.ensemble.save(saved := Location(spark, scratch_folder(spark, "trees")))
+        return split_points(saved, len(self.preprocessor.input_names))
+
     def label_of(self, code: Column) -> Column:
         """The outcome that a label code stands for."""
         return F.lit(self.labels)[code]
@@ -61,10 +72,12 @@ class OutcomeModel:
 
         There is no shuffle and no Python in this, so it also works on a stream.
         """
-        encoded = self.preprocessor.with_inputs(rows)
-        scored = self.ensemble.with_probabilities(with_vector(encoded)).drop("inputs", "vector")
+        return self.score_vectors(self.preprocessor.with_vector(rows)).drop("vector")
+
+    def score_vectors(self, rows: DataFrame) -> DataFrame:
+        """``score`` for rows that already have this model's ``vector``."""
         probabilities = F.col("probabilities")
-        return scored.withColumns(
+        return self.ensemble.with_probabilities(rows).withColumns(
             {
                 "predicted": self.label_of(most_likely(probabilities)),
                 "confidence": F.array_max(probabilities),
@@ -98,6 +111,7 @@ class OutcomeModel:
             {
                 "settings": asdict(self.settings),
                 "class_rows": self.class_rows,
+                "training_partitions": partitions_for(sum(self.class_rows.values())),
                 "preprocessor": self.preprocessor.to_dict(),
             }
         )
@@ -121,7 +135,7 @@ class OutcomeModel:
         settings, class_rows = Settings(**description["settings"]), description["class_rows"]
         ensemble = ensemble_type(settings).load(folder, list(class_rows.values()))
         preprocessor = Preprocessor.from_dict(description["preprocessor"])
-        return cls(settings, class_rows, preprocessor, ensemble)
+        return cls(settings, class_rows, preprocessor, ensemble, folder)
 
 
 def _model_folder(location: Location) -> Location:

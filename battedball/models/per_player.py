@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from battedball.domain import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from battedball.functions.probabilities import most_likely
-from battedball.models.training import MAX_CLASSES
 from battedball.operators.joins import lookup
 from battedball.operators.preprocessing import category
 from battedball.operators.profiles import named_players
@@ -62,10 +61,7 @@ def fit(training: DataFrame, shape: TreeShape | None = None) -> DataFrame:
     node's ``feature`` is at most ``upper``, or is the ``category``.
     """
     shape = shape or TreeShape()
-    found = training.select("result").distinct().take(MAX_CLASSES + 1)
-    if len(found) > MAX_CLASSES:
-        raise ValueError(f"a model cannot tell more than {MAX_CLASSES} outcomes apart")
-    labels = sorted(row.result for row in found)
+    labels = sorted(row.result for row in training.select("result").distinct().collect())
     counts = F.array(*(F.count_if(F.col("result") == label) for label in labels))
     sketches = (F.percentile_approx(name, _QUANTILES, _SKETCH_SIZE) for name in NUMERIC_FEATURES)
     models = checkpoint(

@@ -1,40 +1,35 @@
 """From a processed table to fitted and evaluated models."""
 
 import logging
-import math
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from threading import Semaphore
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from battedball.domain import FEATURES, SEED
+from battedball.domain import FEATURES, MIN_CLASS_ROWS, SEED
 from battedball.functions.randomness import random_fraction
-from battedball.models.ensembles import ensemble_type, unhonoured, with_vector
+from battedball.models.ensembles import ensemble_type, laid_out, unhonoured
 from battedball.models.families import Settings
 from battedball.models.outcome_model import OutcomeModel
+from battedball.operators import metrics
 from battedball.operators.cleaning import present
 from battedball.operators.labels import Classes
-from battedball.operators.metrics import accuracy, confusion_counts
 from battedball.operators.preprocessing import Preprocessor
 from battedball.operators.sampling import class_quotas, hold_out
 from battedball.session import cached, shared_folder
 
 log = logging.getLogger(__name__)
 
-MAX_CLASSES = 1000
-# Fitting makes hundreds of short passes, so a task must hold enough rows to be worth starting.
-MIN_ROWS_PER_TASK = 25_000
-MAX_ROWS_PER_TASK = 500_000
 # Every fit caches its own copy of the rows, so fits overlap only while those copies stay small.
 MAX_ROWS_IN_FITS_PER_CORE = 300_000
+OUTCOME_REPORT_SCHEMA = "outcome STRING, train_rows BIGINT, test_rows BIGINT, correct_rows BIGINT"
 
 
 class NothingToLearnError(ValueError):
-    """The table has no class that is large enough to train on."""
+    """The table has no result, no feature, or no class that is large enough to train on."""
 
 
 @dataclass(frozen=True)
@@ -48,14 +43,22 @@ class Split:
     test_counts: tuple[int, ...]
 
     @classmethod
-    def of(cls, processed: DataFrame, key: Sequence[str], seed: int = SEED) -> "Split":
-        """Drop rare outcomes and hold out a fifth. The table is read often: pass a stored one."""
-        quotas = class_quotas(Classes.of(processed))
-        classes = sorted(quotas.take(MAX_CLASSES + 1), key=lambda row: row.label_code)
-        if not classes:
+    def of(
+        cls,
+        processed: DataFrame,
+        key: Sequence[str],
+        seed: int = SEED,
+        min_class_rows: int = MIN_CLASS_ROWS,
+    ) -> "Split":
+        """Drop outcomes with under ``min_class_rows`` rows and hold out a fifth of the others.
+
+        Each outcome that stays becomes a label of the model, so raise that least size on a table
+        large enough for misspellings to repeat. The table is read often: pass a stored one.
+        """
+        quotas = class_quotas(Classes.of(processed, min_rows=min_class_rows))
+        classes = sorted(quotas.collect(), key=lambda row: row.label_code)
+        if all(row.group_rows == row.test_rows for row in classes):
             raise NothingToLearnError("no outcome has enough rows to train on")
-        if len(classes) > MAX_CLASSES:
-            raise ValueError(f"a model cannot tell more than {MAX_CLASSES} outcomes apart")
         return cls(
             hold_out(processed, key, quotas, "result", seed),
             tuple(key),
@@ -77,62 +80,35 @@ class Split:
         return present(self.rows, FEATURES)
 
     def for_validation(self) -> "Split":
-        """The training rows split once more, to choose settings without seeing the test rows."""
+        """All training rows split once more, to choose settings without seeing the test rows."""
         training = self.rows.where("NOT is_test").select(*self.key, *self.features, "result")
-        return Split.of(training, self.key, SEED + 1)
-
-    def encoded(
-        self, features: Sequence[str] = FEATURES, parallel_fits: int = 1
-    ) -> AbstractContextManager["TrainingData"]:
-        """Fit preprocessing on the training rows and cache both parts for any number of fits.
+        return Split.of(training, self.key, SEED + 1, min_class_rows=1)
 
-        ``parallel_fits`` says how many fits the caller means to run at a time.
-        """
+    def encoded(self, features: Sequence[str] = FEATURES) -> AbstractContextManager["TrainingData"]:
+        """Fit preprocessing on the training rows and cache both parts for any number of fits."""
         training = self.rows.where("NOT is_test")
-        preprocessor = Preprocessor.fit(training, present(training, features))
-        return self.encoded_by(preprocessor, parallel_fits)
+        return self.encoded_by(Preprocessor.fit(training, present(training, features)))
 
     @contextmanager
-    def encoded_by(
-        self, preprocessor: Preprocessor, parallel_fits: int = 1
-    ) -> Iterator["TrainingData"]:
+    def encoded_by(self, preprocessor: Preprocessor) -> Iterator["TrainingData"]:
         """Like ``encoded``, with preprocessing that is already fitted."""
+        if not preprocessor.input_names:
+            raise NothingToLearnError("no feature has any value to train on")
         # MLlib checkpoints the lineage of long fits, provided that the session has a folder for it.
         shared_folder(self.rows.sparkSession)
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        slots = max(cores * MAX_ROWS_IN_FITS_PER_CORE // self.train_rows, 1)
-        training = self._training_vectors(preprocessor, cores / min(parallel_fits, slots))
-        test = _vectors(preprocessor.with_inputs(self.rows.where("is_test")))
-        with cached(training), cached(test):
-            yield TrainingData(self, preprocessor, training, test, Semaphore(slots))
-
-    def _training_vectors(self, preprocessor: Preprocessor, cores_per_fit: float) -> DataFrame:
-        useful_tasks = min(cores_per_fit, self.train_rows / MIN_ROWS_PER_TASK)
-        tasks = math.ceil(max(useful_tasks, self.train_rows / MAX_ROWS_PER_TASK))
-        weights = [self.train_rows / (len(self.labels) * rows) for rows in self.train_counts]
-        # MLlib samples rows by their position. A fixed order makes fits repeatable and lets a
-        # lost partition be rebuilt with the very same sample. Ordering by class also lets a fit
-        # on a few classes skip the cached blocks of all others.
-        ordered = (
-            preprocessor.with_inputs(self.rows.where("NOT is_test"))
-            .withColumn("draw", random_fraction(self.key, "training", SEED))
-            .select("inputs", "label_code", "draw")
-            .repartition(tasks, "draw")
-            .sortWithinPartitions("label_code", "draw")
-            .withColumn("class_weight", F.lit(weights)[F.col("label_code")])
+        weights = [self.train_rows / len(self.labels) / max(n, 1) for n in self.train_counts]
+        vectors = preprocessor.with_vector(self.rows)
+        training = vectors.where("NOT is_test").select(
+            "vector",
+            "label_code",
+            F.lit(weights)[F.col("label_code")].alias("class_weight"),
+            random_fraction(self.key, "training", SEED).alias("draw"),
         )
-        return _compressed(_vectors(ordered, "class_weight", "draw"), len(preprocessor.input_names))
-
-
-def _vectors(rows: DataFrame, *others: str) -> DataFrame:
-    return with_vector(rows).select("vector", "label_code", *others)
-
-
-def _compressed(rows: DataFrame, width: int) -> DataFrame:
-    """The vectors in sparse form: MLlib checks every stored value each time that it reads them."""
-    sized = rows.withMetadata("vector", {"ml_attr": {"num_attrs": width}})
-    assembler = VectorAssembler(inputCols=["dense"], outputCol="vector")
-    return assembler.transform(sized.withColumnRenamed("vector", "dense")).drop("dense")
+        test = vectors.where("is_test").select("vector", "label_code")
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        slots = Semaphore(max(cores * MAX_ROWS_IN_FITS_PER_CORE // self.train_rows, 1))
+        with cached(laid_out(training, self.train_rows)) as training, cached(test):
+            yield TrainingData(self, preprocessor, training, test, slots)
 
 
 @dataclass(frozen=True)
@@ -150,8 +126,7 @@ class TrainingData:
         return self.training.sparkSession
 
     def fit(self, settings: Settings) -> OutcomeModel:
-        """Train a model. Settings that it cannot follow are logged and kept with it."""
-        settings = settings.for_table_of(self.split.train_rows)
+        """Train a model with these settings. Those that MLlib cannot follow are logged."""
         if deviations := unhonoured(settings):
             log.warning("%s settings not honoured as given: %s", settings.model_name, deviations)
         with self.slots:
@@ -159,11 +134,38 @@ class TrainingData:
         class_rows = dict(zip(self.split.labels, self.split.train_counts, strict=True))
         return OutcomeModel(settings, class_rows, self.preprocessor, ensemble)
 
+    def scores(self, model: OutcomeModel) -> dict[str, float]:
+        """The model's ``accuracy`` and weighted precision, recall and F1 on the test rows."""
+        summary = metrics.summary_scores(self._judged(model))
+        return summary.select("accuracy", *metrics.WEIGHTED_SCORES).first().asDict()
+
     def accuracy(self, model: OutcomeModel) -> float:
         """The share of the test rows that the model gets right."""
-        return accuracy(self.confusion(model).collect())
+        return self.scores(model)["accuracy"]
 
     def confusion(self, model: OutcomeModel) -> DataFrame:
         """The model's confusion counts on the test rows: at most one row per two classes."""
+        return metrics.confusion_counts(self._judged(model))
+
+    def outcome_report(self, model: OutcomeModel) -> list[dict]:
+        """For each outcome, its rows in each part and the test rows that the model gets right."""
+        by_class = metrics.class_scores(self._judged(model))
+        correct = dict(by_class.select("code", "correct").collect())
+        return [
+            {
+                "outcome": outcome,
+                "train_rows": self.split.train_counts[code],
+                "test_rows": self.split.test_counts[code],
+                "correct_rows": correct.get(code, 0),
+            }
+            for code, outcome in enumerate(self.split.labels)
+        ]
+
+    def _judged(self, model: OutcomeModel) -> DataFrame:
         scored = model.ensemble.with_predicted_code(self.test)
-        return confusion_counts(scored.withColumnRenamed("label_code", "true_code"))
+        return scored.selectExpr("label_code AS true_code", "predicted_code", "1L AS cell_count")
+
+
+def report_accuracy(outcomes: Sequence[dict]) -> float:
+    """The share of all test rows of an ``outcome_report`` that were predicted rightly."""
+    return sum(row["correct_rows"] for row in outcomes) / sum(row["test_rows"] for row in outcomes)

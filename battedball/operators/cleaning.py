@@ -75,7 +75,7 @@ def empty_sparse_columns(rows: DataFrame, profile: DataFrame) -> DataFrame:
     sparse = F.map_filter("blank_counts", lambda _, blanks: is_sparse(blanks, F.col("row_count")))
     groups = materialize(profile.select(*by, F.map_keys(sparse).alias("cells")))
     # Only the few cells that are sparse in some group need a condition.
-    affected = groups.select(F.explode("cells").alias("cell")).coalesce(1).distinct().collect()
+    affected = groups.select(F.explode("cells").alias("cell")).distinct().collect()
     flags = {cell: f"_sparse_{cell}" for cell in present(rows, (row.cell for row in affected))}
     if not flags:
         return rows

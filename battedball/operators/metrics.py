@@ -6,7 +6,7 @@ from those counts. ``by`` names the columns that tell runs apart and may be empt
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from battedball.functions.display import class_name
@@ -25,14 +25,15 @@ def confusion_counts(predictions: DataFrame, by: Sequence[str] = ()) -> DataFram
 def confusion_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``confusion_counts`` with a zero in every empty cell among the classes of a run.
 
-    Only the class codes of a run are gathered and paired, never its predictions.
+    Only the class codes of a run are gathered, and each row of its matrix is filled on its own.
     """
     classes = (
         counts.select(*by, F.explode(F.array("true_code", "predicted_code")).alias("code"))
         .groupBy(*by)
         .agg(F.collect_set("code").alias("codes"))
     )
-    zeros = classes.withColumn("true_code", F.explode("codes")).select(
+    matrix_rows = classes.withColumn("true_code", F.explode("codes")).repartition(*by, "true_code")
+    zeros = matrix_rows.select(
         *by, "true_code", F.explode("codes").alias("predicted_code"), F.lit(0).alias("cell_count")
     )
     cells = counts.unionByName(zeros).groupBy(*by, "true_code", "predicted_code")
@@ -47,11 +48,6 @@ def with_class_names(cells: DataFrame, class_names: Column) -> DataFrame:
     )
 
 
-def accuracy(cells: Sequence[Row]) -> float:
-    """The share of correct predictions in the collected ``confusion_counts`` of one model."""
-    return sum(n for true, predicted, n in cells if true == predicted) / sum(n for *_, n in cells)
-
-
 def _share(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 

@@ -2,13 +2,17 @@
 
 MLlib's ``Imputer`` takes the lower of two middle values and its ``StandardScaler`` the sample
 deviation. This uses the true median and the population deviation, and applies them as plain
-column expressions.
+column expressions. Categories are looked up by hash and give sparse vectors, so the work on a row
+does not grow with their number.
 """
 
 import math
 from collections.abc import Container, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
@@ -20,7 +24,6 @@ from battedball.operators.statistics import describe, estimate_medians
 from battedball.session import materialize, together
 
 MISSING_CATEGORY = "missing"
-MAX_INDICATORS = 10_000
 
 
 @dataclass(frozen=True)
@@ -77,7 +80,7 @@ class Preprocessor:
     def features(self) -> list[str]:
         return [*self.scales, *self.categories]
 
-    @property
+    @cached_property
     def sources(self) -> dict[str, str]:
         """The feature behind each encoded name, in input order."""
         numeric = {scaled_name(name): name for name in self.scales}
@@ -99,11 +102,37 @@ class Preprocessor:
         """Fill and standardise the numeric features."""
         return rows.withColumns({name: F.expr(self._scaled(name)) for name in self.scales})
 
+    def with_vector(self, rows: DataFrame) -> DataFrame:
+        """Add the ``vector`` that models read, in the order of ``input_names``."""
+        numbers = {f"_number_{at}": F.expr(self._scaled(name)) for at, name in enumerate(self.scales)}
+        parts, indicators = self._with_indicators(rows.withColumns(numbers))
+        assembler = VectorAssembler(
+            inputCols=[*numbers, *indicators], outputCol="vector", handleInvalid="keep"
+        )
+        # Without a description of each input, trees treat all as numbers and split at thresholds.
+        size_only = {"ml_attr": {"num_attrs": len(self.input_names)}}
+        vector = F.col("vector").alias("vector", metadata=size_only)
+        return assembler.transform(parts).select(*map(quoted, rows.columns), vector)
+
     def with_inputs(self, rows: DataFrame) -> DataFrame:
-        """Add ``inputs``, a dense array in the order of ``input_names``."""
-        numbers = F.expr(f"array({', '.join(map(self._scaled, self.scales))})")
-        hot = (_one_hot(category(rows, name), seen) for name, seen in self.categories.items())
-        return rows.withColumn("inputs", F.concat(numbers.cast("array<double>"), *hot))
+        """Add ``inputs``, the vector as a dense array."""
+        return self.with_vector(rows).withColumn("inputs", vector_to_array("vector")).drop("vector")
+
+    def _with_indicators(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Add a sparse vector for each categorical feature, all zero for a value never seen."""
+        known = {name: seen for name, seen in self.categories.items() if seen}
+        if not known:
+            return rows, []
+        texts, indices, vectors = (
+            [f"_{role}_{at}" for at in range(len(known))] for role in ("text", "index", "hot")
+        )
+        indexed = rows.withColumns({text: category(rows, name) for text, name in zip(texts, known)})
+        for seen, text, index in zip(known.values(), texts, indices):
+            indexer = StringIndexerModel.from_labels(list(seen), text, index, handleInvalid="keep")
+            indexed = indexer.transform(indexed)
+        # The sizes are known from the indexer, so this fit reads no rows.
+        encoder = OneHotEncoder(inputCols=indices, outputCols=vectors, dropLast=True).fit(indexed)
+        return encoder.transform(indexed), vectors
 
     def _filled(self, name: str) -> str:
         return f"coalesce({quoted(name)}, double('{self.scales[name].median!r}'))"
@@ -113,12 +142,6 @@ class Preprocessor:
         return f"({self._filled(name)} - double('{scale.mean!r}')) / double('{scale.deviation!r}')"
 
 
-def _one_hot(value: Column, seen: Sequence[str]) -> Column:
-    """A loop, which unlike one expression for each category keeps the generated code small."""
-    categories = F.lit(list(seen)).cast("array<string>")
-    return F.transform(categories, lambda known: (known == value).cast("double"))
-
-
 def category(rows: DataFrame, feature: str) -> Column:
     """A feature of ``rows`` as text: flags read False or True, and null ``MISSING_CATEGORY``."""
     text = quoted(feature)
@@ -134,9 +157,7 @@ def category_rows(rows: DataFrame, features: Sequence[str], key: Sequence[str] =
 
 
 def _fit_categories(training: DataFrame, features: Sequence[str]) -> dict[str, list[str]]:
-    seen = category_rows(training, features).distinct().take(MAX_INDICATORS + 1)
-    if len(seen) > MAX_INDICATORS:
-        raise ValueError(f"{features} have over {MAX_INDICATORS} values; is one of them free text?")
+    seen = category_rows(training, features).distinct().collect()
     return {
         name: sorted(row.category for row in seen if row.position == position)
         for position, name in enumerate(features)

@@ -9,8 +9,8 @@ from battedball.operators.features import derive_features
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Count a request once however often it was delivered; copies are merged before the shuffle."""
-    return requests.dropDuplicates(["request_id"])
+    """Count a request once however often it was delivered; its copies are equal in all columns."""
+    return requests.distinct()
 
 
 def request_features(requests: DataFrame) -> DataFrame:

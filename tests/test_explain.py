@@ -1,5 +1,6 @@
 """Explanations of a small real model, against brute force over all donors and feature orders."""
 
+import re
 from itertools import permutations
 
 import numpy as np
@@ -67,10 +68,11 @@ def test_permutation_importance_is_near_its_mean_over_all_donors(model, rows, an
     }
 
 
-def test_shapley_values_add_up_and_are_near_the_exact_ones(model, rows, answers):
+@pytest.mark.parametrize("walks_per_row", [120, 50])
+def test_shapley_values_add_up_and_are_near_the_exact_ones(model, rows, answers, walks_per_row):
     few = rows.where("id < 120")
     balls = few.toPandas().set_index("id")[USED].astype(int)
-    found = explain.shapley_values(model, few, KEY, background_size=120).toPandas()
+    found = explain.shapley_values(model, few, KEY, walks_per_row=walks_per_row).toPandas()
     values = found.pivot(index=["id", "outcome"], columns="feature", values="contribution")
     totals = found.groupby(["id", "outcome"]).first()
 
@@ -79,6 +81,7 @@ def test_shapley_values_add_up_and_are_near_the_exact_ones(model, rows, answers)
         return answers[mixed.bat_speed, mixed.px].mean(axis=0)
 
     assert (values.num__pz == 0).all()
+    assert list(totals.base_value.loc[0]) == pytest.approx(worth(None, []))
     assert list(values.sum(axis=1)) == pytest.approx(list(totals.probability - totals.base_value))
     for number, ball in balls.head(10).iterrows():
         for name in USED:
@@ -91,3 +94,10 @@ def test_only_a_sample_is_explained(model, rows):
     summary = explain.shapley_summary(explain.shapley_values(model, rows, KEY, sample_size=50))
     leader = summary.where("outcome = 'Out' AND feature_rank = 1")
     assert rows_of(leader, "feature", "sample_size") == [("num__bat_speed", 50)]
+
+
+def test_thresholds_are_read_from_the_saved_nodes(model):
+    fits = getattr(model.ensemble, "models", None) or [model.ensemble.model]
+    listing = "".join(fit.toDebugString for fit in fits)
+    printed = {(int(at), float(x)) for at, x in re.findall(r"If \(feature (\d+) <= (\S+)\)", listing)}
+    assert [(at, x) for at, own in enumerate(model.thresholds) for x in own] == sorted(printed)

@@ -2,6 +2,7 @@ import math
 from datetime import timedelta
 
 import pytest
+from pyspark import SparkContext
 
 from battedball.models import families, training
 from battedball.models.ensembles import dichotomies, unhonoured
@@ -9,6 +10,7 @@ from battedball.models.families import FAMILIES, Budget
 from battedball.models.outcome_model import ModelUnavailableError, OutcomeModel, publish_model
 from battedball.models.training import NothingToLearnError, Split
 from battedball.operators.features import prepare
+from battedball.session import in_parallel
 from battedball.sources.catalog import LATEST, Catalog
 from tests.builders import DAY, TINY, balls, physical_plan, rows_of, values_of
 
@@ -102,7 +104,7 @@ def test_validation_rows_are_a_fifth_of_the_training_rows(data):
 
 def test_fits_on_a_large_table_take_turns(data, monkeypatch):
     monkeypatch.setattr(training, "MAX_ROWS_IN_FITS_PER_CORE", 1)
-    with data.split.encoded_by(data.preprocessor, parallel_fits=4) as large, large.slots:
+    with data.split.encoded_by(data.preprocessor) as large, large.slots:
         assert not large.slots.acquire(blocking=False)
 
 
@@ -112,13 +114,56 @@ def test_no_tree_exceeds_its_leaf_budget(data):
     assert 4 < max((tree.numNodes + 1) // 2 for tree in trees) <= 11
 
 
-def test_a_forest_stops_growing_with_the_table():
-    default = families.RANDOM_FOREST.settings()
-    huge = default.for_table_of(10**12)
+def test_a_large_fit_has_the_given_settings_on_any_cores_and_in_any_company(
+    spark, folder, monkeypatch
+):
+    rows = spark.range(170_000).selectExpr(
+        "id AS ball_id",
+        "double(hash(id) % 50) AS px",
+        "if(hash(id, 1) % 200 > hash(id) % 50, 'Out', 'Single') AS result",
+    )
+    chosen = [
+        families.RANDOM_FOREST.settings({"n_estimators": 2}),
+        families.BOOSTED_DEPTHWISE.settings({"n_estimators": 1, "max_depth": 17}),
+    ]
+    with Split.of(rows, KEY).encoded() as alone:
+        first = [alone.fit(settings) for settings in chosen]
+        partitions = alone.training.rdd.getNumPartitions()
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    with Split.of(rows.repartition(3), KEY).encoded() as shared:
+        second = in_parallel(spark, shared.fit, chosen * 2)
+
+    few = rows.where("ball_id < 500")
+    assert [model.settings for model in first] == chosen
+    assert [rows_of(m.score(few)) for m in first * 2] == [rows_of(m.score(few)) for m in second]
+    first[0].save(folder)
+    assert (folder / "model.json").read_json()["training_partitions"] == partitions > 1
+
+
+def test_any_number_of_pitch_types_is_trained_on_as_sparse_vectors(spark):
+    rows = spark.range(26_000).selectExpr(
+        "id AS ball_id",
+        "if(id % 2 = 0, 'Slider', string(id)) AS pitch_type",
+        "if(id % 2 = 0, 'Out', 'Single') AS result",
+    )
+    stump = {"n_estimators": 1, "max_depth": 1, "max_features": None}
+    with Split.of(rows, KEY).encoded() as wide:
+        vector = wide.training.first().vector
+        assert vector.size > 10_000 and len(vector.indices) == 1
+        assert wide.accuracy(wide.fit(families.RANDOM_FOREST.settings(stump))) == 1
+
+
+def test_the_caller_decides_how_many_outcomes_count(spark):
+    rows = spark.range(5600).selectExpr("id AS ball_id", "string(least(id div 5, 1100)) AS result")
+
+    assert len(Split.of(rows, KEY).labels) == 1101
+    assert Split.of(rows, KEY, min_class_rows=6).labels == ("1100",)
+
 
-    assert default.for_table_of(100_000) == default
-    assert 10**12 / huge.params["min_samples_leaf"] <= families.MAX_LEAVES
-    assert "raised from 2" in unhonoured(huge)["min_samples_leaf"]
+def test_only_settings_that_act_are_searched():
+    for family in FAMILIES.values():
+        without_effect = [name for name, note in unhonoured(family.settings()).items() if "no effect" in note]
+        assert {*without_effect, "min_samples_split", "grow_policy"}.isdisjoint(family.space)
 
 
 def test_settings_that_cannot_be_followed_are_reported():

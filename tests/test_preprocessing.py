@@ -2,7 +2,6 @@ import json
 
 import pytest
 
-from battedball.operators import preprocessing
 from battedball.operators.long_form import FeatureMatrix, Indicators
 from battedball.operators.preprocessing import Preprocessor, Scale
 from battedball.sources.tables import small_table
@@ -80,11 +79,11 @@ def test_no_training_rows_give_no_inputs(spark):
     ]
 
 
-def test_free_text_is_refused_as_a_vector_but_encoded_whole_in_long_form(spark):
-    count = preprocessing.MAX_INDICATORS + 1
+def test_free_text_is_encoded_whole_as_a_vector_and_in_long_form(spark):
+    count = 10_001
     notes = spark.range(count).selectExpr("id", "format_string('%06d', id) AS note")
-    with pytest.raises(ValueError, match="free text"):
-        Preprocessor.fit(notes, ["note"])
+    vectors = Preprocessor.fit(notes, ["note"]).with_vector(notes).collect()
+    assert all(list(row.vector.indices) == [row.id] for row in vectors)
 
     encoded = Indicators.fit(notes, ["note"]).encode(notes, ["id"])
     assert encoded.where(f"indicator_index = id AND indicator_count = {count}").count() == count
