@@ -1,13 +1,17 @@
 """Strictly typed access to JSON text: ``"7"`` is no number here and ``7.0`` no integer."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _END_MARK = "end of text"
 
 
 def json_object(text: Column) -> Column:
-    """The text as a VARIANT if it is exactly one JSON object, else null."""
+    """The text as a VARIANT if it is exactly one JSON object, else null.
+
+    Of a repeated key the last value counts. Spark offers that only as a setting of the session.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", True)
     # The parser stops after the first value. In a list, anything that trails it gets in the way.
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END_MARK}"]')))
     is_whole = F.try_variant_get(listed, "$[1]", "string") == _END_MARK
@@ -20,6 +24,11 @@ def _typed(document: Column, path: str, json_types: str, sql_type: str) -> Colum
     return F.when(is_wanted, F.try_variant_get(document, path, sql_type))
 
 
+def is_json_object(value: Column) -> Column:
+    """Whether a VARIANT holds an object."""
+    return F.schema_of_variant(value).startswith("OBJECT")
+
+
 def json_text(document: Column, path: str) -> Column:
     """The JSON string at ``path``, or null if something else is there."""
     return _typed(document, path, "STRING", "string")

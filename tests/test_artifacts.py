@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 
 from battedball.domain import FEATURES
+from battedball.models.families import RANDOM_FOREST
 from battedball.operators import artifacts
 from battedball.plans import final
 from tests.builders import NOON, rows_of, table, values_of
@@ -106,3 +107,20 @@ def test_a_selection_that_names_no_feature_keeps_all(spark, newest):
     selections = artifacts.newest_selections(files(spark, selection(["px"]), newest))
     wanted = [(1, feature, 2, 0, True) for feature in sorted(FEATURES)]
     assert rows_of(artifacts.selected_features(selections)) == wanted
+
+
+@pytest.mark.parametrize("params", ['"none"', '"{\\"max_depth\\": 3}"', "[1]", "7", "null"])
+def test_params_that_are_no_object_give_the_familys_defaults(spark, params):
+    stored = ("hyperparams/a.json", f'{{"model_name": "random_forest", "params": {params}}}')
+    assert final.stored_settings(files(spark, stored)) == RANDOM_FOREST.settings()
+
+
+def test_of_a_repeated_key_the_last_value_counts(spark):
+    repeated = '{"date": 1, "date": 2, "params": {}, "params": {"max_depth": 3, "max_depth": 4}}'
+    chosen = '{"selected_features": ["px"], "selected_features": ["pz"]}'
+    stored = files(spark, ("hyperparams/a.json", repeated), ("selected_features_a.json", chosen))
+    kept = artifacts.selected_features(artifacts.newest_selections(stored))
+
+    assert artifacts.resolve_settings(stored).first().max_depth == 4
+    assert final.stored_settings(stored).max_depth == 4
+    assert values_of(kept, "feature") == ["pz"]
