@@ -11,7 +11,6 @@ from battedball.operators.features import prepare
 from battedball.plans.workspace import ERROR, SUCCESS, Workspace
 from battedball.session import cached, together
 from battedball.sources import csv_files
-from battedball.sources.tables import replace_partitions
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +32,10 @@ class ProcessStatus:
 
 
 def process_latest_export(files: DataFrame, workspace: Workspace) -> ProcessStatus:
-    """Publish the newest export's processed table under the export's date and as latest."""
+    """Publish the newest export's processed table under the export's date and as latest.
+
+    Its ``malformed`` records are published with it, among the workspace's imports.
+    """
     chosen, export = csv_files.newest_export(files)
     if chosen is None:
         return ProcessStatus(ERROR, csv_files.NO_EXPORT)
@@ -41,15 +43,15 @@ def process_latest_export(files: DataFrame, workspace: Workspace) -> ProcessStat
     name, day = chosen.export_name, chosen.effective_at.date()
     with cached(csv_files.read_records(export.drop("modified_at"))) as records:
         rows = prepare(csv_files.well_formed(records)).withColumn("snapshot_date", F.lit(day))
-        processed = workspace.snapshots.stage("processed", rows.drop("export_name"))
-        set_aside = csv_files.malformed(records).withColumn("export_date", F.lit(day))
-        (rows_in, rows_malformed), rows_out, _ = together(
+        processed = workspace.imports.stage("processed", rows.drop("export_name"))
+        set_aside = csv_files.malformed(records).withColumn("snapshot_date", F.lit(day))
+        (rows_in, rows_malformed), rows_out, malformed = together(
             workspace.spark,
             records.agg(F.count("*"), F.count_if("malformed")).first,
             processed.rows.count,
-            lambda: replace_partitions(set_aside, workspace.quarantine / "records", "export_date"),
+            lambda: workspace.imports.stage("malformed", set_aside),
         )
-    workspace.snapshots.publish(day, processed, export_name=name, key=RECORD_KEY)
+    workspace.imports.publish(day, processed, malformed, export_name=name, key=RECORD_KEY)
     log.info("%s: %d rows in, %d malformed, %d out", name, rows_in, rows_malformed, rows_out)
     return ProcessStatus(
         SUCCESS,

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from battedball.operators.cleaning import blank_profile, clean, column_report
-from battedball.operators.seasons import in_seasons, newest_snapshot_date, season_range
+from battedball.operators.seasons import newest_snapshot_date, season_range
 from battedball.plans.page_load import NO_GOOD_PAGE, load_pages
 from battedball.plans.workspace import ERROR, SUCCESS, Workspace
 from battedball.session import materialize, together
+from battedball.sources.html_pages import wanted_or_misfiled
 
 
 @dataclass(frozen=True)
@@ -30,9 +31,11 @@ def scrape_and_clean(
 ) -> ScrapeStatus:
     """Publish these seasons of the newest fetch. A season without a good page is skipped."""
     day, label = newest_snapshot_date(pages), season_range(seasons)
-    fetch = in_seasons(pages.where(F.col("snapshot_date") == F.lit(day)), seasons)
-    load = load_pages(fetch, workspace, workspace.scrapes, label)
+    is_wanted = (F.col("snapshot_date") == F.lit(day)) & F.col("season").isin(*seasons)
+    fetch = wanted_or_misfiled(pages, is_wanted, day or workspace.day)
+    load = load_pages(fetch, workspace.scrapes, label)
     if not load.has_rows:
+        load.publish_rejects()
         return ScrapeStatus(ERROR, NO_GOOD_PAGE, day)
 
     profile = materialize(blank_profile(load.raw.rows, ["season"]))
@@ -44,5 +47,6 @@ def scrape_and_clean(
         lambda: workspace.reports.write("result_counts", results, day),
     )
     workspace.scrapes.publish(day, load.raw, cleaned, season_range=label)
+    load.publish_rejects()
     locations = (table.folder_of(day).uri for table in (load.raw, cleaned))
     return ScrapeStatus(SUCCESS, "raw and clean tables published", day, *locations)

@@ -1,13 +1,16 @@
 """The output folder that all jobs share, and through which they hand their results on."""
 
+from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from battedball.domain import MIN_CLASS_ROWS
+from battedball.models.training import Split
 from battedball.session import scratch_folder
-from battedball.sources.catalog import Catalog, today
+from battedball.sources.catalog import LATEST, Catalog, today
 from battedball.sources.exchange import Reports
 from battedball.sources.files import Location, read_text_files
 from battedball.sources.snapshots import Snapshots
@@ -21,11 +24,13 @@ class Workspace:
     """An output folder, and the ``day`` under which reports and models are filed in it.
 
     Models are trained on the latest processed table, unless ``snapshot`` names another by its date.
+    They leave out the outcomes that have under ``min_class_rows`` rows.
     """
 
     root: Location
     day: date = field(default_factory=today)
     snapshot: date | None = None
+    min_class_rows: int = MIN_CLASS_ROWS
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Workspace":
@@ -41,6 +46,11 @@ class Workspace:
         """Processed tables, with the raw tables they came from. Models are trained on these."""
         return Snapshots(Catalog(self.root / "snapshots"))
 
+    @property
+    def imports(self) -> Snapshots:
+        """Processed tables that came from CSV exports or from the user. Models train on these too."""
+        return Snapshots(Catalog(self.root / "imports"))
+
     @property
     def scrapes(self) -> Snapshots:
         """Raw and clean tables."""
@@ -51,11 +61,6 @@ class Workspace:
         """The workspace's own copy of the raw table, into which new fetches are merged."""
         return self.root / "merged_balls"
 
-    @property
-    def quarantine(self) -> Location:
-        """Input that yielded no data."""
-        return self.root / "quarantine"
-
     @property
     def reports(self) -> Reports:
         return Reports(self.root / "reports")
@@ -82,10 +87,23 @@ class Workspace:
         return self.reports.write(name, rows, self.day)
 
     def processed(self) -> tuple[DataFrame, list[str]]:
-        """The processed table to train on, and the columns of its key."""
-        entry = self.snapshots.catalog.get(self.snapshot)
+        """The processed table to train on, and the columns of its key.
+
+        Of a snapshot and an import, that of the later date counts, then the one published last.
+        """
+        entries = []
+        for source in (self.snapshots, self.imports):
+            with suppress(FileNotFoundError):
+                entries.append(source.catalog.get(self.snapshot))
+        if not entries:
+            raise FileNotFoundError(f"no processed table in {self.root} as {self.snapshot or LATEST}")
+        entry = max(entries, key=lambda entry: (entry["date"], entry.get("published_at", "")))
         return self.snapshots.read_entry("processed", entry), entry["key"]
 
+    def split(self) -> Split:
+        """The training and test rows of the processed table."""
+        return Split.of(*self.processed(), min_class_rows=self.min_class_rows)
+
     def artifact_files(self) -> DataFrame:
         """The files in ``artifacts``, in the shape of the table of many analysts' folders."""
         self.artifacts.make_folder()

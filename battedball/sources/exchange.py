@@ -7,7 +7,8 @@ earlier output of the same name, and refuses to replace anything else.
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from battedball.sources.files import Location
@@ -36,6 +37,22 @@ def write_csv(rows: DataFrame, folder: Location, name: str) -> Location:
     return target
 
 
+def write_counted_csv(rows: DataFrame, folder: Location, name: str) -> tuple[Location, int]:
+    """``write_csv``, with the number of rows as counted on their way out."""
+    written = Observation()
+    target = write_csv(rows.observe(written, F.count(F.lit(1)).alias("rows")), folder, name)
+    return target, written.get["rows"]
+
+
+def read_csv_as_text(source: Location) -> DataFrame:
+    """Read files that share one header and end their lines with LF or with CRLF, all as text."""
+    options = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    header = source.spark.read.text(source.uri, lineSep="\n").first()
+    if header and header.value.endswith("\r"):
+        del options["lineSep"]
+    return source.spark.read.options(**options).csv(source.uri)
+
+
 def read_csv(source: Location, schema: StructType | str | None = None) -> DataFrame:
     """Read files that share one header. Without a schema, an extra pass infers the types."""
     reader = source.spark.read.options(

@@ -1,7 +1,7 @@
 """Tables that are published together under a snapshot date and as latest."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,10 +29,16 @@ class Snapshots:
 
     catalog: Catalog
 
+    @property
+    def quarantine(self) -> "Snapshots":
+        """The input that each date's last load set aside, also where it published no tables."""
+        return Snapshots(Catalog(self.catalog.root / "quarantine"))
+
     def stage(self, dataset: str, rows: DataFrame, label: str | None = None) -> StagedTable:
-        """Write rows by ``snapshot_date`` and ``season``, so that readers can skip either."""
+        """Write rows by ``snapshot_date`` and any ``season``, so that readers can skip either."""
         folder = new_version(self.catalog.root / (f"{dataset}_{label}" if label else dataset))
-        return StagedTable(dataset, folder, store(rows, folder, "snapshot_date", "season"))
+        by_season = ["season"] if "season" in rows.columns else []
+        return StagedTable(dataset, folder, store(rows, folder, "snapshot_date", *by_season))
 
     def publish(self, day: date, *tables: StagedTable, **details: object) -> None:
         """Make this date's part of all ``tables`` visible at once, with ``details`` about it."""
@@ -43,7 +49,8 @@ class Snapshots:
                 "location": table.folder_of(day).uri,
                 "schema": table.rows.drop("snapshot_date").schema.toDDL(),
             }
-        self.catalog.publish(day, {**details, "tables": described})
+        now = datetime.now(UTC).isoformat(timespec="microseconds")
+        self.catalog.publish(day, {**details, "tables": described, "published_at": now})
 
     def read(self, dataset: str, name: date | str | None = None) -> DataFrame:
         """A dataset of a date or of ``LATEST``; by default of latest, else of the newest date."""

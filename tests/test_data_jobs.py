@@ -37,7 +37,7 @@ def test_a_refresh_reports_what_it_published(spark, workspace):
     assert (status.seasons_loaded, status.rows_scraped, status.rows_processed) == (2, 4, 2)
     assert spark.read.parquet(status.raw_location).count() == 4
     assert values_of(workspace.snapshots.read("processed", LATEST), "season") == [2023, 2025]
-    assert rows_of(quarantined_pages(workspace)) == [(4, DAY, 2024, 500, "bad_status")]
+    assert rows_of(quarantined_pages(workspace.snapshots)) == [(4, DAY, 2024, 500, "bad_status")]
     assert rows_of(workspace.reports.read_newest("outcome_counts")) == [(DAY, "Single", 2)]
 
 
@@ -111,13 +111,35 @@ def test_only_the_newest_export_is_processed(spark, workspace):
     processed, key = workspace.processed()
 
     assert (status.rows_in, status.rows_malformed, status.rows_out) == (4, 1, 2)
-    assert workspace.snapshots.catalog.dates() == [date(2025, 9, 1)]
+    assert workspace.imports.catalog.dates() == [date(2025, 9, 1)]
     assert rows_of(processed, *key, "bat_speed") == [(1, 1, 70.0), (2, 1, 71.0)]
-    assert values_of(spark.read.parquet((workspace.quarantine / "records").uri), "row_no") == [3]
+    assert values_of(workspace.imports.read("malformed"), "row_no") == [3]
 
 
 def test_no_matching_export_is_an_error(spark, workspace):
     strays = table(spark, "csv_files", [csv_file(1, "Result\nSingle\n", "scratch.csv")])
 
     assert process_latest_export(strays, workspace).status == "error"
-    assert workspace.snapshots.catalog.dates() == []
+    assert workspace.imports.catalog.dates() == []
+
+
+def test_a_mended_page_leaves_the_quarantine(spark, workspace):
+    for markup, rejected in ((None, [2]), (TWO_ROWS, [])):
+        refresh(pages(spark, page(1, TWO_ROWS), page(2, markup)), [DAY], workspace)
+        loaded = set(values_of(workspace.snapshots.read("raw"), "page_id"))
+
+        assert values_of(quarantined_pages(workspace.snapshots), "page_id") == rejected
+        assert loaded == {1, 2} - set(rejected)
+
+
+def test_processing_an_export_spares_the_refresh_of_its_date_and_forgets_mended_records(
+    spark, workspace
+):
+    refresh(pages(spark, page(1, TWO_ROWS)), [DAY], workspace)
+    for text in ("Result\nTriple\na,b\n", "Result\nTriple\n"):
+        export = table(spark, "csv_files", [csv_file(1, text, f"plays_{DAY}.csv")])
+        process_latest_export(export, workspace)
+
+    assert workspace.snapshots.read("raw", DAY).count() == 2
+    assert workspace.imports.read("malformed", DAY).isEmpty()
+    assert values_of(workspace.processed()[0], "result_original") == ["Triple"]

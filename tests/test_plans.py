@@ -8,7 +8,7 @@ from battedball.operators.seasons import in_seasons
 from battedball.queries.index import all_queries
 from battedball.sources.html_pages import extract_tables
 from battedball.sources.tables import read_table
-from tests.builders import physical_plan
+from tests.builders import page, physical_plan, table
 
 # The JVM does not compile a longer method, and a stage that has one runs at half the speed.
 MAX_COMPILED_BYTES = 8000
@@ -50,9 +50,23 @@ def test_only_the_needed_columns_are_read(spark, data_dir):
     assert "ReadSchema: struct<page_id:bigint,snapshot_date:date,season:bigint>" in plan
 
 
-def test_pages_are_filtered_in_the_scan_and_merged_before_the_shuffle(spark, data_dir):
+def test_pages_are_filtered_in_the_scan_and_only_copies_are_shuffled(spark, data_dir):
     pages = in_seasons(read_table(spark, data_dir, "result_pages"), [2025])
     plan = physical_plan(extract_tables(pages))
 
     assert "EqualTo(season,2025)" in plan
-    assert plan.index("MapInArrow") < plan.index("Exchange") < plan.index("partial_first")
+    assert "Exchange" not in plan[: plan.index("LeftAnti")]
+    assert plan.index("LeftAnti") < plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+
+
+def test_pages_without_copies_reach_the_parser_without_an_exchange(spark):
+    fetched = table(spark, "result_pages", [page(1, None), page(2, None)])
+    assert "Exchange" not in physical_plan(extract_tables(fetched))
+
+
+def test_the_feature_matrix_is_made_from_rows_that_were_parsed_once(spark, data_dir):
+    assert "balls_in_play" not in physical_plan(all_queries()["feature_matrix"](spark, data_dir))
+
+
+def test_repeated_requests_are_merged_without_sorting(spark, data_dir):
+    assert "Sort" not in physical_plan(all_queries()["derive_request_features"](spark, data_dir))
