@@ -78,19 +78,20 @@ class WeeklyAccuracy:
         ids = BatchLog(self.folder / "ids", "prediction_id BIGINT, month DATE", ("month",))
         tallies = BatchLog(self.folder / "tallies", f"{_WEEK_SCHEMA}, month DATE", ("month",))
         week = ("run_id", "week_start", "month")
-        new = checkpoint(ids.unseen(batch, "prediction_id", batch_id))
+        unseen, months = ids.unseen(batch, "prediction_id", batch_id)
+        new = checkpoint(unseen)
         own_tallies = new.groupBy(*week).agg(
             F.count("*").alias("prediction_count"),
             F.count("is_correct").alias("judged_count"),
             F.count_if("is_correct").alias("correct_count"),
         )
-        together(
+        _, changed_months = together(
             self.folder.spark,
-            lambda: ids.append(new, batch_id),
-            lambda: tallies.append(own_tallies, batch_id),
+            lambda: ids.append(new, batch_id, months),
+            lambda: tallies.append(own_tallies, batch_id, months),
         )
         weeks = (
-            tallies.read(tallies.touched_by(batch_id))
+            tallies.read(changed_months)
             .groupBy(*week)
             .agg(*(F.sum(name).alias(name) for name in _TALLIES))
             .withColumn("accuracy", F.try_divide("correct_count", "judged_count"))

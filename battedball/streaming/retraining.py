@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from battedball.domain import MIN_CLASS_ROWS
 from battedball.models.families import Settings
 from battedball.models.outcome_model import publish_model
-from battedball.models.training import Split
-from battedball.operators import metrics
+from battedball.models.training import OUTCOME_REPORT_SCHEMA, Split, report_accuracy
 from battedball.plans.page_load import PAGE_KEY
 from battedball.sources.catalog import LATEST, Catalog, today
 from battedball.sources.tables import small_table
@@ -17,7 +17,9 @@ from battedball.streaming.pages import CurrentTable
 
 log = logging.getLogger(__name__)
 
-_REPORT_SCHEMA = "outcome STRING, train_rows BIGINT, test_rows BIGINT, correct_rows BIGINT"
+
+class RetrainingError(RuntimeError):
+    """The latest model is not that of the current table, because training failed."""
 
 
 @dataclass(frozen=True)
@@ -31,54 +33,54 @@ class Retrainer:
     table: CurrentTable
     models: Catalog
     settings: Settings
+    min_class_rows: int = MIN_CLASS_ROWS
 
     def run(self, pages: DataFrame, every: str | None = None) -> None:
         """Take in the pages that have landed and retrain once for that whole backlog.
 
-        With an interval, then keep running and retrain after each batch that changes the table.
+        A failure of that is raised. With an interval, the job instead keeps running, retrains after
+        each batch that changes the table, and logs a failure to try again after the next batch.
         """
         self.table.start(pages).awaitTermination()
-        self.retrain_if_due()
-        if every:
-            self.table.start(pages, every, after_batch=self.retrain_if_due).awaitTermination()
+        if not every:
+            self.retrain_if_due()
+            return
+        self.try_retraining()
+        self.table.start(pages, every, after_batch=self.try_retraining).awaitTermination()
 
     def retrain_if_due(self) -> bool:
-        """Whether a new model was published. A failure is logged and leaves the latest in place."""
+        """Whether a new model was published. A failure leaves the latest in place."""
         version = self.table.version()
-        if version == self._latest().get("table_version"):
+        if version is None or version == self._latest().get("table_version"):
             return False
         try:
             self._retrain(version)
         except Exception as error:
-            log.error("retraining on version %s of the table failed: %s", version, error)
-            return False
+            raise RetrainingError(f"retraining on table version {version} failed: {error}") from error
         return True
 
+    def try_retraining(self) -> None:
+        try:
+            self.retrain_if_due()
+        except RetrainingError as error:
+            log.error("%s", error)
+
     def latest_report(self) -> DataFrame:
         """The test results stored with the latest model, by outcome."""
         latest = self._latest()
-        report = small_table(self.models.root.spark, latest.get("report", []), _REPORT_SCHEMA)
+        outcomes = latest.get("report", [])
+        report = small_table(self.models.root.spark, outcomes, OUTCOME_REPORT_SCHEMA)
         return report.withColumn("accuracy", F.lit(latest.get("accuracy")).cast("double"))
 
     def _latest(self) -> dict:
         return self.models.find(LATEST) or {}
 
     def _retrain(self, version: int) -> None:
-        split = Split.of(self.table.read(), PAGE_KEY)
+        split = Split.of(self.table.read(), PAGE_KEY, min_class_rows=self.min_class_rows)
         with split.encoded() as data:
             model = data.fit(self.settings)
-            cells = data.confusion(model).collect()
-        correct = {true: count for true, predicted, count in cells if true == predicted}
-        report = [
-            {
-                "outcome": outcome,
-                "train_rows": split.train_counts[code],
-                "test_rows": split.test_counts[code],
-                "correct_rows": correct.get(code, 0),
-            }
-            for code, outcome in enumerate(split.labels)
-        ]
-        accuracy = metrics.accuracy(cells)
+            report = data.outcome_report(model)
+        accuracy = report_accuracy(report)
         publish_model(
             model, self.models, today(), table_version=version, accuracy=accuracy, report=report
         )

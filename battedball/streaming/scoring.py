@@ -58,7 +58,7 @@ def rule_until_model_loads(*model_locations: Location) -> Scorer:
 
 @dataclass(frozen=True)
 class Answers:
-    """A table with one prediction per request, filed by ``period``: ``week`` or ``month``.
+    """A table with one prediction per request, filed by ``period``: ``day``, ``week`` or ``month``.
 
     Copies are looked for within a period, so it must stay the same for the life of the table.
     """
@@ -72,10 +72,14 @@ class Answers:
         """Answer a stream of requests, ``every`` so often or until it has caught up."""
 
         def answer(batch: DataFrame, batch_id: int) -> None:
-            scored = scorer(request_features(self._log.unseen(batch, "request_id", batch_id)))
-            self._log.append(scored.withColumn("outcome_slug", slug(F.col("predicted"))), batch_id)
-
-        period = F.trunc(F.col("requested_at").cast("date"), self.period)
+            new, periods = self._log.unseen(batch, "request_id", batch_id)
+            scored = scorer(request_features(new))
+            answers = scored.withColumn("outcome_slug", slug(F.col("predicted")))
+            self._log.append(answers, batch_id, periods)
+
+        period = F.col("requested_at").cast("date")
+        if self.period != "day":
+            period = F.trunc(period, self.period)
         return for_each_batch(requests.withColumn("period", period), answer, self.folder, every)
 
     def read(self) -> DataFrame:
