@@ -9,18 +9,31 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from battedball.domain import IMPORTANCE_THRESHOLD
-from battedball.models.families import DEFAULT_FAMILY, FAMILIES, UNLIMITED, Budget
+from battedball.domain import IMPORTANCE_THRESHOLD, MIN_CLASS_ROWS
+from battedball.models.explain import WALKS_PER_ROW
+from battedball.models.families import DEFAULT_FAMILY, FAMILIES, UNLIMITED, Budget, Settings
 from battedball.models.outcome_model import ModelUnavailableError
 from battedball.models.search import with_ranges
 from battedball.models.training import NothingToLearnError
 from battedball.models.tuning import OPENING_TRIALS
+from battedball.operators.importance import KINDS
 from battedball.operators.seasons import recent_seasons
-from battedball.plans import analyse, compare, final, predict, run_history, stored_balls, tune
+from battedball.plans import (
+    analyse,
+    compare,
+    final,
+    predict,
+    run_history,
+    stored_balls,
+    tune,
+    what_if,
+)
+from battedball.plans.csv_tables import UnusableTableError, import_processed, publish_csv
 from battedball.plans.page_load import NO_GOOD_PAGE
 from battedball.plans.process_export import process_latest_export
 from battedball.plans.refresh import refresh
 from battedball.plans.scrape import scrape_and_clean
+from battedball.plans.train import train_from_table
 from battedball.plans.workflow import pages_to_model
 from battedball.plans.workspace import ERROR, SUCCESS, Workspace
 from battedball.queries.index import all_queries
@@ -34,7 +47,7 @@ from battedball.streaming.csv_exports import ProcessedRecords
 from battedball.streaming.landing import FILES_PER_BATCH, read_landing
 from battedball.streaming.monitors import OutcomeCounts, WeeklyAccuracy
 from battedball.streaming.pages import CurrentTable
-from battedball.streaming.retraining import Retrainer
+from battedball.streaming.retraining import Retrainer, RetrainingError
 from battedball.streaming.scoring import Answers, rule_until_model_loads
 
 Options = argparse.Namespace
@@ -63,6 +76,12 @@ _OPTIONS = {
     "--ranges": {"type": json.loads, "default": {}, "help": 'such as {"max_depth": [3, 6]}'},
     "--spare-test-rows": {"action": "store_true", "help": "score trials on validation rows"},
     "--snapshot": {"type": date.fromisoformat, "help": "date of the table to use; default: latest"},
+    "--min-class-rows": {"type": int, "default": MIN_CLASS_ROWS, "help": "least rows of an outcome"},
+    "--table": {"required": True, "help": "processed table as CSV or Parquet, or a folder of them"},
+    "--experiment": {"type": int, "help": "id of the comparison; default: the newest"},
+    "--inputs": {"choices": what_if.INPUTS, "nargs": "+", "default": what_if.INPUTS},
+    "--measure": {"choices": KINDS, "default": KINDS[0], "help": "importance to select by"},
+    "--walks": {"type": int, "default": WALKS_PER_ROW, "help": "effort per row of Shapley values"},
     "--threshold": {"type": float, "default": IMPORTANCE_THRESHOLD, "help": "share to select"},
     "--model": {"nargs": "+", "help": "model folders to try in turn; default: the final model"},
     "--every": {"help": 'keep running, such as every "5 minutes"; default: catch up and end'},
@@ -80,7 +99,15 @@ _INPUT_OPTIONS = {
 _FOLDER_READERS = {"result_pages": read_page_folder, "csv_files": read_csv_folder}
 _PAGES = ("--pages", "--loose-files")
 _SIZE = ("--max-trees", "--max-depth")
+_ROWS = ("--snapshot", "--min-class-rows")
 _STREAM = ("--landing", "--every", "--files-per-batch")
+_REPORTED_ERRORS = (
+    FileNotFoundError,
+    ModelUnavailableError,
+    NothingToLearnError,
+    RetrainingError,
+    UnusableTableError,
+)
 _COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {}
 
 
@@ -90,10 +117,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("battedball").setLevel(logging.INFO)
     root = Location(build_session(), options.workspace).absolute()
+    workspace = Workspace(root, options.day, options.snapshot, options.min_class_rows)
     try:
-        records = options.job(Workspace(root, options.day, options.snapshot), options)
-    except (FileNotFoundError, ModelUnavailableError, NothingToLearnError) as missing_input:
-        records = [{"status": ERROR, "message": missing_input}]
+        records = options.job(workspace, options)
+    except _REPORTED_ERRORS as error:
+        records = [{"status": ERROR, "message": error}]
     for record in records:
         print(json.dumps(record, default=str))
     return int(any(record.get("status") == ERROR for record in records))
@@ -104,7 +132,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, (job, flags) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job, snapshot=None, loose_files=False)
+        command.set_defaults(
+            job=job, snapshot=None, loose_files=False, min_class_rows=MIN_CLASS_ROWS
+        )
         command.add_argument("--workspace", required=True, help="output folder, a path or URI")
         command.add_argument(
             "--day", type=date.fromisoformat, default=today(), help="date to file outputs under"
@@ -144,6 +174,10 @@ def _budget(options: Options) -> Budget:
     return Budget(options.max_trees, options.max_depth, options.max_trees, options.max_depth)
 
 
+def _settings(options: Options) -> Settings:
+    return _budget(options).limit(FAMILIES[options.family].settings())
+
+
 def _models(workspace: Workspace, options: Options) -> list[Location]:
     given = [Location(workspace.spark, path) for path in options.model or ()]
     return given or [workspace.models(final.STAGE).root]
@@ -196,6 +230,20 @@ def _export(workspace: Workspace, options: Options) -> list[dict]:
     return _written_to(stored_balls.export_csv(balls, workspace.root / "exports", name))
 
 
+@_command("publish-csv", "--balls")
+def _publish_csv(workspace: Workspace, options: Options) -> list[dict]:
+    """Publish the clean and processed tables as of --day as CSV, dated and as latest."""
+    balls = _table(workspace, options, "balls_in_play")
+    return [{"status": SUCCESS, **publish_csv(balls, options.day, workspace.root / "csv")}]
+
+
+@_command("import", "--table")
+def _import(workspace: Workspace, options: Options) -> list[dict]:
+    """Take in a processed table from elsewhere as the one that the model jobs train on."""
+    name = import_processed(Location(workspace.spark, options.table), workspace)
+    return [{"status": SUCCESS, "source_name": name}]
+
+
 @_command("merge-fetch", "--balls", *_PAGES)
 def _merge_fetch(workspace: Workspace, options: Options) -> list[dict]:
     """Replace the refetched seasons in the workspace's raw table, which starts as --balls."""
@@ -212,27 +260,44 @@ def _merge_calls(workspace: Workspace, options: Options) -> list[dict]:
     return _records(run_history.read_runs(workspace).groupBy("merge_action").count())
 
 
-@_command("compare", "--snapshot", *_SIZE)
+@_command("train", "--table", "--min-class-rows", "--family", *_SIZE)
+def _train(workspace: Workspace, options: Options) -> list[dict]:
+    """Train one model on a processed table from elsewhere and publish it as the final one."""
+    source = Location(workspace.spark, options.table)
+    outcomes = _records(train_from_table(source, workspace, _settings(options)).where("NOT is_rare"))
+    return outcomes or [{"status": ERROR, "message": "no outcome has enough rows to train on"}]
+
+
+@_command("compare", *_ROWS, *_SIZE)
 def _compare(workspace: Workspace, options: Options) -> list[dict]:
     """Train the four model families and publish the best."""
     return _records(compare.run(workspace, _budget(options)))
 
 
-@_command("tune", "--snapshot", "--families", "--ranges", "--trials", "--spare-test-rows", *_SIZE)
+@_command("score-compared", *_ROWS, "--experiment")
+def _score_compared(workspace: Workspace, options: Options) -> list[dict]:
+    """Write the predictions of all models of a comparison side by side."""
+    target = new_version(workspace.root / "compared_predictions")
+    compare.side_by_side(workspace, options.experiment).write.parquet(target.uri)
+    return _written_to(target)
+
+
+@_command("tune", *_ROWS, "--families", "--ranges", "--trials", "--spare-test-rows", *_SIZE)
 def _tune(workspace: Workspace, options: Options) -> list[dict]:
     """Search each family's settings and publish the winner."""
     defaults = _budget(options).spaces()
     spaces = with_ranges({name: defaults[name] for name in options.families}, options.ranges)
-    return _records(tune.run(workspace, spaces, options.trials, options.spare_test_rows))
+    search = tune.run_on_validation if options.spare_test_rows else tune.run
+    return _records(search(workspace, spaces, options.trials))
 
 
-@_command("analyse", "--snapshot", "--threshold")
+@_command("analyse", "--snapshot", "--threshold", "--measure", "--walks")
 def _analyse(workspace: Workspace, options: Options) -> list[dict]:
     """Explain the best model and select the features that matter."""
-    return _records(analyse.run(workspace, options.threshold))
+    return _records(analyse.run(workspace, options.threshold, options.measure, options.walks))
 
 
-@_command("final", "--snapshot", *_SIZE)
+@_command("final", *_ROWS, *_SIZE)
 def _final(workspace: Workspace, options: Options) -> list[dict]:
     """Train and publish the final model from the stored settings and selection."""
     return _records(final.run(workspace, budget=_budget(options)))
@@ -246,7 +311,14 @@ def _predict(workspace: Workspace, options: Options) -> list[dict]:
     return [workspace.predictions.find(options.day)]
 
 
-@_command("workflow", *_PAGES, "--trials", *_SIZE)
+@_command("what-if", "--requests", "--model", "--inputs")
+def _what_if(workspace: Workspace, options: Options) -> list[dict]:
+    """Report how the predictions respond as each input moves across its range."""
+    requests = _table(workspace, options, "swing_requests")
+    return _records(what_if.run(requests, _models(workspace, options), workspace, options.inputs))
+
+
+@_command("workflow", *_PAGES, "--trials", "--min-class-rows", *_SIZE)
 def _workflow(workspace: Workspace, options: Options) -> list[dict]:
     """Go from fetched pages to a published final model, resuming after a stop."""
     pages = _table(workspace, options, "result_pages")
@@ -262,13 +334,12 @@ def _stream_pages(workspace: Workspace, options: Options) -> list[dict]:
     return _written_to(table.folder)
 
 
-@_command("stream-retrain", *_STREAM, "--loose-files", "--family", *_SIZE)
+@_command("stream-retrain", *_STREAM, "--loose-files", "--min-class-rows", "--family", *_SIZE)
 def _stream_retrain(workspace: Workspace, options: Options) -> list[dict]:
     """Like stream-pages, and retrain the final model whenever the table changes."""
-    settings = _budget(options).limit(FAMILIES[options.family].settings())
     table, models = CurrentTable(workspace.stream("pages")), workspace.models(final.STAGE)
     pages = _landed(workspace, options, "result_pages")
-    Retrainer(table, models, settings).run(pages, options.every)
+    Retrainer(table, models, _settings(options), options.min_class_rows).run(pages, options.every)
     return _written_to(models.root)
 
 

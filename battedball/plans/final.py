@@ -11,7 +11,6 @@ from battedball.domain import FEATURES
 from battedball.models.ensembles import unhonoured
 from battedball.models.families import DEFAULT_FAMILY, FAMILIES, UNLIMITED, Budget, Settings
 from battedball.models.outcome_model import publish_model
-from battedball.models.training import Split
 from battedball.operators import artifacts, metrics
 from battedball.operators.cleaning import present
 from battedball.plans.workspace import Workspace
@@ -31,8 +30,7 @@ def stored_settings(artifact_files: DataFrame) -> Settings:
         return DEFAULT_FAMILY.settings()
     if resolved.problem:
         log.warning("settings file %d: %s", resolved.problem_artifact_id, resolved.problem)
-    params = json.loads(resolved.params_json or "{}")
-    return FAMILIES[resolved.model_name].settings(params if isinstance(params, dict) else {})
+    return FAMILIES[resolved.model_name].settings(json.loads(resolved.params_json or "{}"))
 
 
 def stored_features(artifact_files: DataFrame, workspace: Workspace) -> list[str]:
@@ -71,8 +69,9 @@ def run(
         workspace.spark,
         lambda: budget.limit(stored_settings(files)),
         lambda: stored_features(files, workspace),
-        lambda: Split.of(*workspace.processed()),
+        workspace.split,
     )
+    features = present(split.rows, features) or split.features
     with split.encoded(features) as data:
         model = data.fit(settings)
         counts = materialize(data.confusion(model))
@@ -91,15 +90,15 @@ def run(
     )
     matrix = metrics.with_class_names(metrics.confusion_matrix(counts), labels)
     metadata = {
-        "accuracy": metrics.accuracy(counts.collect()),
+        "accuracy": report.where("row_kind = 'summary' AND row_name = 'accuracy'").first().f1_score,
         "trained_at": datetime.now(UTC).isoformat(timespec="seconds"),
         "train_rows": split.train_rows,
         "test_rows": split.test_rows,
         "class_count": len(model.labels),
         "feature_count": len(features),
         "input_count": len(model.preprocessor.input_names),
-        "params": settings.params,
-        "unhonoured": unhonoured(settings),
+        "params": model.settings.params,
+        "unhonoured": unhonoured(model.settings),
         "features": features,
     }
     together(

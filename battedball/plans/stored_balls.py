@@ -35,13 +35,16 @@ _EXPORT_SCHEMA = ", ".join(
 _MERGED_SCHEMA = f"origin STRING, source_id BIGINT, row_no INT, season BIGINT, {CELL_COLUMNS}"
 
 
+def known_on(balls: DataFrame, day: date) -> DataFrame:
+    """The balls of the recent seasons that had landed by the end of ``day``."""
+    next_midnight = F.lit(day + timedelta(days=1)).cast("timestamp_ntz")
+    return in_seasons(balls, recent_seasons(day)).where(F.col("landed_at") < next_midnight)
+
+
 def publish_snapshot(balls: DataFrame, day: date, workspace: Workspace) -> None:
     """Publish the recent seasons as they stood at the end of ``day``, raw and processed."""
-    seasons = recent_seasons(day)
-    next_midnight = F.lit(day + timedelta(days=1)).cast("timestamp_ntz")
-    known = in_seasons(balls, seasons).where(F.col("landed_at") < next_midnight)
-    raw = spread(known, "ball_id").withColumn("snapshot_date", F.lit(day))
-    snapshots, label = workspace.snapshots, season_range(seasons)
+    raw = spread(known_on(balls, day), "ball_id").withColumn("snapshot_date", F.lit(day))
+    snapshots, label = workspace.snapshots, season_range(recent_seasons(day))
     tables = together(
         workspace.spark,
         lambda: snapshots.stage("raw", raw, label),

@@ -1,18 +1,25 @@
-"""Train one model with given settings, and predict every row that it was trained or tested on."""
+"""Train one model with given settings, on the workspace's table or on one that is handed in."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from battedball.models.ensembles import unhonoured
 from battedball.models.families import Settings
-from battedball.models.training import Split
+from battedball.models.outcome_model import publish_model
+from battedball.models.training import OUTCOME_REPORT_SCHEMA, report_accuracy
+from battedball.operators.labels import Classes
+from battedball.plans import final
+from battedball.plans.csv_tables import import_processed
 from battedball.plans.workspace import Workspace
+from battedball.sources.files import Location
 from battedball.sources.tables import small_table
 
 
 def fit_and_predict(workspace: Workspace, settings: Settings) -> DataFrame:
     """Each model row's true and predicted outcome. Unhonoured settings are filed as a report."""
-    split = Split.of(*workspace.processed())
+    split = workspace.split()
     with split.encoded() as data:
         model = data.fit(settings)
     notes = ({"setting": name, "note": note} for name, note in unhonoured(model.settings).items())
@@ -27,3 +34,30 @@ def fit_and_predict(workspace: Workspace, settings: Settings) -> DataFrame:
         F.lit(model.settings.trees).alias("trees"),
         F.lit(model.settings.max_depth).alias("max_depth"),
     )
+
+
+def train_from_table(source: Location, workspace: Workspace, settings: Settings) -> DataFrame:
+    """Import a processed table, train on the features it has and publish that as the final model.
+
+    Returns one row per outcome, with its rows in each part and those predicted rightly. Outcomes
+    below the workspace's least class size take no part, and are also filed as a report.
+    """
+    source_name = import_processed(source, workspace)
+    workspace = replace(workspace, snapshot=workspace.day)
+    classes = Classes.of(workspace.processed()[0], min_rows=workspace.min_class_rows)
+    workspace.report("rare_outcomes", classes.rare())
+    outcomes = []
+    if not classes.kept.isEmpty():
+        with workspace.split().encoded() as data:
+            model = data.fit(settings)
+            outcomes = data.outcome_report(model)
+        details = {"accuracy": report_accuracy(outcomes), "source_name": source_name}
+        publish_model(model, workspace.models(final.STAGE), workspace.day, **details)
+    parts = small_table(workspace.spark, outcomes, OUTCOME_REPORT_SCHEMA)
+    report = classes.dictionary().join(parts, "outcome", "left").fillna(0)
+    return report.select(
+        F.lit(workspace.min_class_rows).alias("min_class_rows"),
+        "outcome",
+        F.lit(source_name).alias("source_name"),
+        *("row_count", "is_rare", "train_rows", "test_rows", "correct_rows"),
+    )

@@ -10,14 +10,15 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from battedball.models.families import FAMILIES, UNLIMITED, Budget
-from battedball.models.training import Split, TrainingData
+from battedball.models.families import UNLIMITED, Budget
+from battedball.models.training import TrainingData
 from battedball.models.tuning import OPENING_TRIALS
 from battedball.operators.seasons import snapshot_dates
 from battedball.plans import analyse, compare, final, tune
 from battedball.plans.page_load import NO_GOOD_PAGE
 from battedball.plans.refresh import refresh
 from battedball.plans.workspace import SUCCESS, Workspace
+from battedball.sources.catalog import new_version
 from battedball.sources.files import Location
 
 log = logging.getLogger(__name__)
@@ -32,10 +33,10 @@ def pages_to_model(
     """Refresh, compare, tune, analyse and train the final model on the newest pages with rows.
 
     Returns the refresh's status joined with the final model's metadata, or None if no page has
-    rows. Each finished stage leaves a marker, and a second call on the same pages skips it.
+    rows. A run that was stopped goes on after its last finished stage, if the pages and settings
+    are still the same. Any other call starts from the beginning.
     """
-    newest_day, page_count = pages.agg(F.max("snapshot_date"), F.count("*")).first()
-    markers = workspace.root / "workflow" / f"{newest_day}-{page_count}-pages"
+    markers = _markers(workspace, f"{_fingerprint(pages)} {budget} {trial_count} trials")
     refreshed = _once(markers / "refresh.json", lambda: _refresh_newest(pages, workspace))
     if not refreshed:
         return None
@@ -46,8 +47,7 @@ def pages_to_model(
         @cache
         def data() -> TrainingData:
             """Encoded when first needed, and then shared by both stages."""
-            split = Split.of(*workspace.processed())
-            return stack.enter_context(split.encoded(parallel_fits=len(FAMILIES)))
+            return stack.enter_context(workspace.split().encoded())
 
         _once(markers / "compare.json", lambda: compare.compare_families(data(), workspace, budget))
         _once(
@@ -58,6 +58,24 @@ def pages_to_model(
     return refreshed | _once(markers / "final.json", lambda: _train_final(workspace, budget))
 
 
+def _fingerprint(pages: DataFrame) -> str:
+    """A sum over every value of every page, which does not depend on their order."""
+    return str(pages.agg(F.sum(F.xxhash64("*").cast("decimal(28, 0)"))).first()[0])
+
+
+def _markers(workspace: Workspace, task: str) -> Location:
+    """The folder in which a run notes its finished stages: the last run's if that can go on."""
+    task = f"{task}, classes from {workspace.min_class_rows} rows"
+    last_run = workspace.root / "workflow" / "last_run.json"
+    if last_run.exists() and (last := last_run.read_json())["task"] == task:
+        markers = Location(workspace.spark, last["markers"])
+        if not (markers / "final.json").exists():
+            return markers
+    markers = new_version(workspace.root / "workflow")
+    last_run.write_json({"task": task, "markers": markers.uri})
+    return markers
+
+
 def _once(marker: Location, stage: Callable[[], object]) -> dict:
     """Run a stage unless its marker exists; return the dictionary it gave, if it gave one."""
     if marker.exists():

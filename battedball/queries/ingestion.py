@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from battedball.domain import CELLS, CLEAN_CELLS
 from battedball.operators.seasons import snapshot_dates
 from battedball.plans import stored_balls
+from battedball.plans.csv_tables import publish_csv, read_published_csv
 from battedball.plans.page_load import load_pages, quarantined_pages
 from battedball.plans.process_export import process_latest_export
 from battedball.plans.refresh import STATUS_SCHEMA, refresh
 from battedball.plans.scrape import scrape_and_clean
 from battedball.plans.workspace import SUCCESS, Workspace
 from battedball.queries.inputs import page_tables, raw_balls
+from battedball.session import in_parallel
 from battedball.sources import csv_files, html_pages
 from battedball.sources.catalog import LATEST
 from battedball.sources.tables import PROCESSED_SCHEMA, read_table, small_table
@@ -46,8 +48,8 @@ def table_row_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all pages and list those that were set aside, with the reason."""
     workspace = Workspace.scratch(spark)
-    load_pages(read_table(spark, data_dir, "result_pages"), workspace, workspace.scrapes)
-    return quarantined_pages(workspace)
+    load_pages(read_table(spark, data_dir, "result_pages"), workspace.scrapes).publish_rejects()
+    return quarantined_pages(workspace.scrapes)
 
 
 def union_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +95,20 @@ def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_balls.snapshot_inventory(workspace)
 
 
+def publish_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish clean and processed CSV for ``SNAPSHOT_DAYS``, and read back each date and latest."""
+    folder, balls = Workspace.scratch(spark).root, read_table(spark, data_dir, "balls_in_play")
+    for day in SNAPSHOT_DAYS:
+        publish_csv(balls, day, folder)
+
+    def read_back(name: str) -> DataFrame:
+        clean_rows = F.lit(read_published_csv(folder, "clean", name).count()).cast("bigint")
+        rows = read_published_csv(folder, "processed", name)
+        return rows.select(F.lit(name).alias("snapshot_name"), "*", clean_rows.alias("clean_rows"))
+
+    return reduce(DataFrame.union, in_parallel(spark, read_back, {*map(str, SNAPSHOT_DAYS), LATEST}))
+
+
 def season_replace_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored raw table after the seasons of the newest fetch have replaced its own."""
     workspace = Workspace.scratch(spark)
@@ -114,7 +130,7 @@ def process_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the processed table of the newest CSV export and return it."""
     workspace = Workspace.scratch(spark)
     result = process_latest_export(read_table(spark, data_dir, "csv_files"), workspace)
-    published = [workspace.snapshots.read("processed", LATEST)] if result.status == SUCCESS else []
+    published = [workspace.imports.read("processed", LATEST)] if result.status == SUCCESS else []
     schema = f"file_id BIGINT, row_no INT, snapshot_date DATE, {PROCESSED_SCHEMA}"
     return _stacked(spark, published, schema).withColumnRenamed("snapshot_date", "export_date")
 

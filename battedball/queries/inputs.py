@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from battedball.models.families import RANDOM_FOREST
-from battedball.models.outcome_model import OutcomeModel
-from battedball.models.training import Split
+from battedball.models.families import RANDOM_FOREST, Settings
+from battedball.models.outcome_model import OutcomeModel, publish_model
 from battedball.operators.features import prepare
 from battedball.operators.labels import drop_rare_classes
 from battedball.operators.requests import distinct_requests, request_features
@@ -14,7 +13,7 @@ from battedball.session import spread
 from battedball.sources.html_pages import extract_tables
 from battedball.sources.tables import read_table
 
-# The model of the queries that are about using a model rather than about training one.
+# The default model of the queries that are about using a model rather than about training one.
 QUICK_MODEL = RANDOM_FOREST.settings(
     {"n_estimators": 10, "max_depth": 6, "max_features": None, "class_weight": None}
 )
@@ -60,7 +59,16 @@ def workspace_with_balls(
     return workspace
 
 
-def train_quick_model(workspace: Workspace) -> OutcomeModel:
-    """A small forest on the training rows of the workspace's processed table."""
-    with Split.of(*workspace.processed()).encoded() as data:
-        return data.fit(QUICK_MODEL)
+def train_model(workspace: Workspace, settings: Settings) -> OutcomeModel:
+    """A model of the training rows of the workspace's processed table."""
+    with workspace.split().encoded() as data:
+        return data.fit(settings)
+
+
+def workspace_with_model(
+    spark: SparkSession, data_dir: str, settings: Settings, stage: str
+) -> Workspace:
+    """A ``workspace_with_balls`` in which a model of those balls is published for ``stage``."""
+    workspace = workspace_with_balls(spark, data_dir)
+    publish_model(train_model(workspace, settings), workspace.models(stage), workspace.day)
+    return workspace

@@ -103,9 +103,11 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save preprocessing on the earlier seasons, and encode the model rows of all."""
-    rows = drop_rare_classes(processed_on_all_cores(spark, data_dir))
+    folder = Workspace.scratch(spark).root
+    processed = processed_on_all_cores(spark, data_dir).drop("player", "result_original")
+    rows = drop_rare_classes(store(processed, folder / "processed"))
     training = rows.where(F.col("season") < FIRST_UNSEEN_SEASON)
-    saved = Workspace.scratch(spark).root / "preprocessing"
+    saved = folder / "preprocessing"
     FeatureMatrix.fit(training, NUMERIC_FEATURES, CATEGORICAL_FEATURES).save(saved)
     return FeatureMatrix.load(saved).entries(rows, BALL_KEY)
 

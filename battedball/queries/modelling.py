@@ -1,98 +1,134 @@
 """Training, tuning, saving and applying models.
 
-These queries hold models to the small sizes below, so that they answer quickly. The jobs in
-``battedball.plans`` train at full size unless they are given a budget.
+Each query takes the size of its models as a keyword, by default few trees so that it answers
+quickly. Pass ``families.UNLIMITED`` for full size, at which the jobs in ``battedball.plans`` train.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from battedball.models import families, per_player, rule, tuning
-from battedball.models.families import Budget, Family
+from battedball.models.families import Budget, Family, Settings
 from battedball.models.outcome_model import OutcomeModel, publish_model
-from battedball.models.training import Split
+from battedball.models.tuning import OPENING_TRIALS
 from battedball.operators.artifacts import newest_workspace
 from battedball.operators.labels import drop_rare_classes
-from battedball.plans import analyse, compare, final, predict, train, tune
+from battedball.plans import analyse, compare, final, predict, train, tune, what_if
 from battedball.plans.workflow import pages_to_model
 from battedball.plans.workspace import Workspace
 from battedball.queries.inputs import (
     QUICK_MODEL,
     featured_requests,
     processed_balls,
-    train_quick_model,
+    train_model,
     workspace_with_balls,
+    workspace_with_model,
 )
 from battedball.session import in_parallel
 from battedball.sources.tables import read_table, small_table
 
-SINGLE_FIT_BUDGET = Budget(forest_trees=20, forest_depth=8, boosted_trees=10, boosted_depth=4)
-SEARCH_BUDGET = Budget(forest_trees=12, forest_depth=6, boosted_trees=4, boosted_depth=3)
+# Deep enough that a leaf budget, not the depth, limits the trees of the family that has one.
+FIT_BUDGET = Budget(forest_trees=30, forest_depth=10, boosted_trees=10, boosted_depth=6)
+SEARCH_BUDGET = Budget(forest_trees=12, forest_depth=10, boosted_trees=4, boosted_depth=8)
 GUIDED_TRIALS = 5
-WORKFLOW_TRIALS = 2
 
 
-def _train_and_predict(spark: SparkSession, data_dir: str, family: Family) -> DataFrame:
-    settings = SINGLE_FIT_BUDGET.limit(family.settings())
+def _train_and_predict(
+    spark: SparkSession, data_dir: str, family: Family, budget: Budget
+) -> DataFrame:
+    settings = budget.limit(family.settings())
     return train.fit_and_predict(workspace_with_balls(spark, data_dir), settings)
 
 
-def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_random_forest(
+    spark: SparkSession, data_dir: str, budget: Budget = FIT_BUDGET
+) -> DataFrame:
     """Train a class-balanced random forest and predict the outcome of every model row."""
-    return _train_and_predict(spark, data_dir, families.RANDOM_FOREST)
+    return _train_and_predict(spark, data_dir, families.RANDOM_FOREST, budget)
 
 
-def train_boosted_depthwise(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_boosted_depthwise(
+    spark: SparkSession, data_dir: str, budget: Budget = FIT_BUDGET
+) -> DataFrame:
     """Train boosted trees grown level by level and predict the outcome of every model row."""
-    return _train_and_predict(spark, data_dir, families.BOOSTED_DEPTHWISE)
+    return _train_and_predict(spark, data_dir, families.BOOSTED_DEPTHWISE, budget)
 
 
-def train_boosted_leaf_limited(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_boosted_leaf_limited(
+    spark: SparkSession, data_dir: str, budget: Budget = FIT_BUDGET
+) -> DataFrame:
     """Train boosted trees within a leaf budget and predict the outcome of every model row."""
-    return _train_and_predict(spark, data_dir, families.BOOSTED_LEAF_LIMITED)
+    return _train_and_predict(spark, data_dir, families.BOOSTED_LEAF_LIMITED, budget)
 
 
-def train_boosted_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_boosted_bootstrap(
+    spark: SparkSession, data_dir: str, budget: Budget = FIT_BUDGET
+) -> DataFrame:
     """Train boosted trees on randomly weighted rows and predict the outcome of every model row."""
-    return _train_and_predict(spark, data_dir, families.BOOSTED_BOOTSTRAP)
+    return _train_and_predict(spark, data_dir, families.BOOSTED_BOOTSTRAP, budget)
 
 
-def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_models_job(
+    spark: SparkSession, data_dir: str, budget: Budget = FIT_BUDGET
+) -> DataFrame:
     """Train the four families on one split, publish the best and return their test scores."""
-    return compare.run(workspace_with_balls(spark, data_dir), SINGLE_FIT_BUDGET)
+    return compare.run(workspace_with_balls(spark, data_dir), budget)
 
 
-def tune_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_compared_models_job(
+    spark: SparkSession, data_dir: str, budget: Budget = FIT_BUDGET
+) -> DataFrame:
+    """Compare the families, load every saved model and set their predictions side by side."""
+    workspace = workspace_with_balls(spark, data_dir)
+    compare.run(workspace, budget)
+    return compare.side_by_side(workspace)
+
+
+def tune_models_job(
+    spark: SparkSession, data_dir: str, budget: Budget = SEARCH_BUDGET, trials: int = OPENING_TRIALS
+) -> DataFrame:
     """Try ten random settings per family, publish the winner and return all trials."""
-    return tune.run(workspace_with_balls(spark, data_dir), SEARCH_BUDGET.spaces()).drop("is_guided")
+    workspace = workspace_with_balls(spark, data_dir)
+    return tune.run(workspace, budget.spaces(), trials).drop("is_guided")
+
 
+def tune_on_validation(
+    spark: SparkSession, data_dir: str, budget: Budget = SEARCH_BUDGET, trials: int = OPENING_TRIALS
+) -> DataFrame:
+    """Tune on a fifth of the training rows, and score only the refitted winner on the test rows."""
+    return tune.run_on_validation(workspace_with_balls(spark, data_dir), budget.spaces(), trials)
 
-def guided_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def guided_parameter_search(
+    spark: SparkSession, data_dir: str, budget: Budget = SEARCH_BUDGET
+) -> DataFrame:
     """Tune the forest beyond its opening trials, choosing each next setting from the scores."""
-    family = families.RANDOM_FOREST
-    split = Split.of(*workspace_with_balls(spark, data_dir).processed())
+    family, split = families.RANDOM_FOREST, workspace_with_balls(spark, data_dir).split()
     with split.encoded() as data:
-        space = SEARCH_BUDGET.spaces()[family.name]
-        trials = tuning.search(data, family, space, tuning.OPENING_TRIALS + GUIDED_TRIALS)
+        space = budget.spaces()[family.name]
+        trials = tuning.search(data, family, space, OPENING_TRIALS + GUIDED_TRIALS)
     return tuning.trials_table(spark, trials, split.test_rows).drop("is_family_best")
 
 
-def selected_features_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
+def selected_features_retrain(
+    spark: SparkSession, data_dir: str, settings: Settings = QUICK_MODEL
+) -> DataFrame:
     """What feature selection costs: test accuracy with all features and with the selected ones."""
-    split = Split.of(*workspace_with_balls(spark, data_dir).processed())
-    return analyse.cost_of_selection(split, QUICK_MODEL)
+    return analyse.cost_of_selection(workspace_with_balls(spark, data_dir).split(), settings)
 
 
-def final_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def final_model_job(spark: SparkSession, data_dir: str, budget: Budget = FIT_BUDGET) -> DataFrame:
     """Train and publish the model that the most recently active analyst's files call for."""
     files = newest_workspace(read_table(spark, data_dir, "artifact_files"))
-    return final.run(workspace_with_balls(spark, data_dir), files, SINGLE_FIT_BUDGET)
+    return final.run(workspace_with_balls(spark, data_dir), files, budget)
 
 
-def pages_to_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def pages_to_model_job(
+    spark: SparkSession, data_dir: str, budget: Budget = SEARCH_BUDGET, trials: int = OPENING_TRIALS
+) -> DataFrame:
     """Run the whole workflow from fetched pages to a published final model, and sum it up."""
     pages = read_table(spark, data_dir, "result_pages")
-    summary = pages_to_model(pages, Workspace.scratch(spark), SEARCH_BUDGET, WORKFLOW_TRIALS)
+    summary = pages_to_model(pages, Workspace.scratch(spark), budget, trials)
     schema = (
         "snapshot_date STRING, rows_scraped BIGINT, rows_processed BIGINT, class_count INT, "
         "train_rows BIGINT, test_rows BIGINT, model_name STRING, feature_count INT, accuracy DOUBLE"
@@ -101,18 +137,30 @@ def pages_to_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.withColumn("snapshot_date", F.to_date("snapshot_date"))
 
 
-def predict_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_requests_job(
+    spark: SparkSession, data_dir: str, settings: Settings = QUICK_MODEL
+) -> DataFrame:
     """Publish a model, load it and give every request its ranked outcome probabilities."""
-    workspace = workspace_with_balls(spark, data_dir)
-    models = workspace.models(final.STAGE)
-    publish_model(train_quick_model(workspace), models, workspace.day)
-    return predict.run(read_table(spark, data_dir, "swing_requests"), [models.root], workspace)
+    workspace = workspace_with_model(spark, data_dir, settings, final.STAGE)
+    requests = read_table(spark, data_dir, "swing_requests")
+    return predict.run(requests, [workspace.models(final.STAGE).root], workspace)
+
+
+def what_if_sweep_job(
+    spark: SparkSession, data_dir: str, settings: Settings = QUICK_MODEL
+) -> DataFrame:
+    """How the predicted outcomes of all requests respond as each input moves across its range."""
+    workspace = workspace_with_model(spark, data_dir, settings, final.STAGE)
+    requests = read_table(spark, data_dir, "swing_requests")
+    return what_if.run(requests, [workspace.models(final.STAGE).root], workspace)
 
 
-def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_save_load(
+    spark: SparkSession, data_dir: str, settings: Settings = QUICK_MODEL
+) -> DataFrame:
     """Score every request with a model and with its dated and latest copies, and compare them."""
     workspace = workspace_with_balls(spark, data_dir)
-    models, original = workspace.models(final.STAGE), train_quick_model(workspace)
+    models, original = workspace.models(final.STAGE), train_model(workspace, settings)
     locations = [publish_model(original, models, workspace.day), models.root]
     dated, latest = in_parallel(spark, OutcomeModel.load, locations)
     return predict.compare_answers(

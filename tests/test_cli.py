@@ -1,10 +1,23 @@
 import json
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from battedball import cli
+from battedball.plans.page_load import quarantined_pages
 from battedball.sources.tables import read_table
-from tests.builders import DAY, balls, learnable_cells, learnable_html, page, pages, request, table
+from battedball.streaming.pages import CurrentTable
+from tests.builders import (
+    DAY,
+    balls,
+    learnable_cells,
+    learnable_html,
+    page,
+    pages,
+    request,
+    table,
+    values_of,
+)
 
 SMALL = ("--max-trees", 2, "--max-depth", 2)
 
@@ -48,7 +61,7 @@ def test_from_a_csv_export_to_answered_requests(spark, folder, workspace, run):
     assert answer.answered_by == "random_forest"
 
 
-def test_pages_saved_as_files_are_read_in_batch_and_as_a_stream(spark, tmp_path, run):
+def test_pages_saved_as_files_are_read_in_batch_and_as_a_stream(workspace, tmp_path, run):
     saved = tmp_path / "pages"
     (saved / str(DAY) / "2024").mkdir(parents=True)
     (saved / str(DAY) / "2024" / "1.html").write_text(learnable_html(7))
@@ -56,9 +69,14 @@ def test_pages_saved_as_files_are_read_in_batch_and_as_a_stream(spark, tmp_path,
 
     _, [status] = run("refresh", "--loose-files", "--pages", saved)
     _, [streamed] = run("stream-pages", "--loose-files", "--landing", saved)
+    current = CurrentTable(workspace.stream("pages"))
 
-    assert (status["pages_read"], status["rows_processed"]) == (1, 7)
-    assert spark.read.parquet(f"{streamed['location']}/processed").count() == 7
+    assert (status["pages_read"], status["pages_rejected"], status["rows_processed"]) == (2, 1, 7)
+    assert current.read().count() == 7
+    for quarantine in (quarantined_pages(workspace.snapshots), current.read_quarantine()):
+        assert values_of(quarantine, "reason") == ["misfiled"]
+    assert run("import", "--table", streamed["location"])[0] == 0
+    assert workspace.imports.read("processed").count() == 7
 
 
 @pytest.mark.parametrize(
@@ -86,7 +104,7 @@ def test_a_job_that_reports_an_error_exits_with_1(spark, folder, run):
     assert (status, answer["status"], answer["pages_rejected"]) == (1, "error", 1)
 
 
-@pytest.mark.parametrize("job", ["compare", "analyse"])
+@pytest.mark.parametrize("job", ["compare", "analyse", "score-compared"])
 def test_a_job_that_lacks_an_earlier_stage_says_so(run, job):
     status, [answer] = run(job)
     assert (status, answer["status"]) == (1, "error")
@@ -95,3 +113,35 @@ def test_a_job_that_lacks_an_earlier_stage_says_so(run, job):
 def test_a_query_is_written_as_parquet(spark, data_dir, run):
     _, [answer] = run("query", "distinct_labels", "--data-dir", data_dir)
     assert spark.read.parquet(answer["location"]).columns == ["result", "outcome", "is_listed"]
+
+
+def test_from_published_csv_to_a_sweep(spark, folder, workspace, run):
+    raw = stored(balls(spark, *learnable_cells(200)), folder / "balls")
+    asked = stored(table(spark, "swing_requests", [request(1)] * 2), folder / "asked")
+
+    _, [published] = run("publish-csv", "--balls", raw)
+    assert published["clean"]["rows"] == published["processed"]["rows"] == 200
+    assert run("train", "--table", workspace.root / "csv", "--min-class-rows", 500)[0] == 1
+    assert run("train", "--table", workspace.root / "csv", *SMALL)[0] == 0
+
+    _, swept = run("what-if", "--requests", asked, "--inputs", "bat_speed")
+    answers = {row["input_value"]: row["outcome"] for row in swept if row["predicted_count"] == 1}
+    assert (len(answers), answers[60], answers[95]) == (11, "Out", "Home Run")
+
+
+def test_a_failed_retraining_exits_with_1(spark, folder, run):
+    landed = stored(pages(spark, page(1, learnable_html(3))), folder / "landed")
+    status, [answer] = run("stream-retrain", "--landing", landed, *SMALL)
+    assert status == 1 and "no outcome has enough rows" in answer["message"]
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, folder, run, monkeypatch):
+    def stop_once_caught_up(running):
+        running.processAllAvailable()
+        assert running.isActive
+        running.stop()
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", stop_once_caught_up)
+    landed = stored(balls(spark, {"result": "Single"}), folder / "landed")
+    _, [answer] = run("stream-outcomes", "--landing", landed, "--every", "1 second")
+    assert spark.read.parquet(f"{answer['location']}/counts").first().row_count == 1

@@ -5,10 +5,10 @@ from pyspark.errors import PySparkRuntimeError
 
 from battedball.models import ensembles, tuning
 from battedball.models.families import FAMILIES, RANDOM_FOREST
-from battedball.models.outcome_model import OutcomeModel
-from battedball.models.training import Split
+from battedball.models.outcome_model import OutcomeModel, publish_model
+from battedball.models.training import Split, TrainingData
 from battedball.operators.runs import best_runs
-from battedball.plans import analyse, compare, final, predict, tune
+from battedball.plans import analyse, compare, final, predict, tune, workflow
 from battedball.plans.run_history import read_trials
 from battedball.plans.stored_balls import publish_processed
 from battedball.plans.workflow import pages_to_model
@@ -51,6 +51,7 @@ def test_a_failing_family_is_recorded_and_stops_no_other(stocked, monkeypatch):
     assert OutcomeModel.load(stocked.models(compare.STAGE).root).settings.model_name == winner[0]
     assert [n for _, n in matrices.groupBy("model_name").sum("cell_count").collect()] == [80] * 3
     assert stocked.reports.read_newest("model_comparison").count() == 4
+    assert [model.settings.model_name for _, model in compare.load_compared(stocked)] == [*FAMILIES][1:]
 
 
 def test_each_stage_hands_its_choice_to_the_next(spark, stocked):
@@ -59,6 +60,7 @@ def test_each_stage_hands_its_choice_to_the_next(spark, stocked):
     winner = trials.where("is_best").first()
     assert values_of(trials.where("is_family_best"), "model_name") == sorted(spaces)
     assert winner.accuracy == max(values_of(trials, "accuracy"))
+    assert rows_of(stocked.reports.read_newest("tuning", trials.schema)) == rows_of(trials)
 
     analysed = analyse.run(stocked)
     assert values_of(analysed.where("selected"), "feature") == ["num__bat_speed"]
@@ -70,6 +72,8 @@ def test_each_stage_hands_its_choice_to_the_next(spark, stocked):
     assert (metadata["model_name"], metadata["features"]) == (winner.model_name, ["bat_speed"])
     assert metadata["params"] == pytest.approx(json.loads(winner.params_json))
     assert metadata["accuracy"] == report.where("row_name = 'accuracy'").first().f1_score > 0.8
+    assert metadata["params"] == OutcomeModel.load(stocked.models(final.STAGE).root).settings.params
+    assert sum(values_of(stocked.reports.read_newest("final_confusion_matrix"), "cell_count")) == 80
 
     asked = table(spark, "swing_requests", [request(1, bat_speed=88.0)] * 2 + [request(2)])
     answers = predict.run(asked, [stocked.models(final.STAGE).root], stocked)
@@ -108,5 +112,58 @@ def test_the_workflow_goes_on_from_its_last_finished_stage(spark, workspace, mon
     assert summary["accuracy"] > 0.8
 
 
+def test_only_an_unfinished_run_on_the_same_pages_and_settings_is_resumed(spark, workspace):
+    def markers(markup, trials=1):
+        task = f"{workflow._fingerprint(pages(spark, page(1, markup)))} {trials}"
+        return workflow._markers(workspace, task)
+
+    first = markers("old")
+    assert markers("old") == first
+    later = [markers("corrected"), markers("corrected", trials=2)]
+    (later[-1] / "final.json").write_json({})
+    assert len({first, *later, markers("corrected", trials=2)}) == 4
+
+
+def test_corrected_pages_are_loaded_again_by_the_workflow(spark, workspace, monkeypatch):
+    monkeypatch.setattr(Split, "of", lambda *_arguments, **_options: fail())
+    for row_count in (20, 40):
+        with pytest.raises(PySparkRuntimeError):
+            pages_to_model(pages(spark, page(1, learnable_html(row_count))), workspace, TINY)
+        assert workspace.processed()[0].count() == row_count
+
+
+def test_trials_on_validation_rows_never_see_a_test_row(stocked, monkeypatch):
+    fit, seen = TrainingData.fit, []
+
+    def watched_fit(data, settings):
+        seen.append(set(values_of(data.split.rows, "ball_id")))
+        return fit(data, settings)
+
+    monkeypatch.setattr(TrainingData, "fit", watched_fit)
+    report = tune.run_on_validation(stocked, {"random_forest": TINY.spaces()["random_forest"]}, 2)
+    [winner] = report.dropna(subset="test_accuracy").collect()
+    training = set(values_of(stocked.split().rows.where("NOT is_test"), "ball_id"))
+
+    assert seen[:-1] == [training] * 2
+    assert winner.is_best and winner[6:10] == (256, 64, 320, 80)
+    assert sum(analyse.best_model(stocked).class_rows.values()) == 320
+    assert (stocked.artifacts / "model_info.json").read_json()["accuracy"] == winner.test_accuracy
+
+
+def test_selection_by_permutation_needs_a_report_on_that_very_model(stocked):
+    with stocked.split().encoded() as data:
+        fitted = data.fit(TINY.limit(RANDOM_FOREST.settings()))
+
+    def kind_used():
+        return analyse.select_features(analyse.best_model(stocked), stocked, "permutation").first().kind
+
+    publish_model(fitted, stocked.models(compare.STAGE), DAY)
+    assert kind_used() == "builtin"
+    analyse.file_importances(analyse.best_model(stocked), stocked)
+    assert kind_used() == "permutation"
+    publish_model(fitted, stocked.models(tune.STAGE), DAY)
+    assert kind_used() == "builtin"
+
+
 def test_the_workflow_has_nothing_to_do_without_a_good_page(spark, workspace):
     assert pages_to_model(pages(spark, page(1, None)), workspace) is None

@@ -1,14 +1,25 @@
 """The queries whose results depend on a fit, held to what must be true of any good one."""
 
+import os
+
 import pandas as pd
 import pytest
 
+from battedball.models.families import BOOSTED_LEAF_LIMITED
 from battedball.queries.index import all_queries
+from battedball.queries.modelling import FIT_BUDGET, SEARCH_BUDGET
+from tests.builders import TINY, values_of
 
 
 @pytest.fixture(scope="module")
 def run(spark, data_dir):
-    return lambda name: all_queries()[name](spark, data_dir).toPandas()
+    return lambda name, tables=data_dir: all_queries()[name](spark, tables).toPandas()
+
+
+@pytest.fixture(scope="module")
+def large_data_dir():
+    """Only here do the pages hold enough balls to learn from."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
 @pytest.fixture(scope="module")
@@ -65,10 +76,14 @@ def test_final_report_is_consistent(run, to_beat):
     assert report.f1_score["macro avg"] == pytest.approx(classes.f1_score.mean())
 
 
-def test_workflow_summary(run):
-    [summary] = run("pages_to_model_job").itertuples()
+def test_workflow_summary(spark, large_data_dir):
+    queries = all_queries()
+    [summary] = queries["pages_to_model_job"](spark, large_data_dir, TINY, trials=2).collect()
+    latest = queries["weekly_refresh_job"](spark, large_data_dir).where("is_latest")
+    commonest = max(values_of(latest.groupBy("result").count(), "count"))
+
     assert summary.train_rows + summary.test_rows <= summary.rows_processed <= summary.rows_scraped
-    assert summary.accuracy > 1 / summary.class_count
+    assert summary.accuracy > commonest / (summary.train_rows + summary.test_rows)
 
 
 def test_selection_keeps_bat_speed_and_most_of_the_accuracy(run, to_beat):
@@ -105,10 +120,11 @@ def test_saved_copies_and_the_stream_answer_like_the_original(run, requests):
     assert batch.predicted_latest.to_dict() == streamed.predicted.to_dict()
 
 
-def test_the_retrained_model_saw_the_streams_final_table(run):
-    sizes = run("refresh_stream").result.value_counts()
-    report = run("retrain_on_refresh_stream").set_index("outcome")
+def test_the_retrained_model_saw_the_streams_final_table(run, large_data_dir):
+    sizes = run("refresh_stream", large_data_dir).result.value_counts()
+    report = run("retrain_on_refresh_stream", large_data_dir).set_index("outcome")
 
+    assert report.accuracy.min() > sizes.max() / sizes[sizes >= 5].sum()
     assert (report.train_rows + report.test_rows).to_dict() == sizes[sizes >= 5].to_dict()
     assert set(report.accuracy) == {report.correct_rows.sum() / report.test_rows.sum()}
 
@@ -136,3 +152,50 @@ def test_bat_speed_contributes_to_home_runs(run, model_rows):
 def test_mean_contributions_cancel_over_the_outcomes(run):
     summary = run("shapley_summary")
     assert summary.groupby("feature").mean_contribution.sum().abs().max() < 1e-9
+
+
+def test_the_default_sizes_leave_room_for_the_leaf_budget_to_act():
+    family = BOOSTED_LEAF_LIMITED
+    searched = SEARCH_BUDGET.spaces()[family.name]
+
+    assert FIT_BUDGET.limit(family.settings()).notes["max_depth"].endswith("within num_leaves")
+    assert 2 ** searched["max_depth"].high > searched["num_leaves"].high
+
+
+def test_loaded_models_reach_their_recorded_accuracy(spark, data_dir, model_rows, to_beat):
+    rows = all_queries()["score_compared_models_job"](spark, data_dir, TINY).toPandas()
+    held_out = rows[rows.is_test]
+    measured = (held_out.predicted == held_out.outcome).groupby(held_out.model_name).mean()
+    agreeing = rows.groupby(["ball_id", "predicted"]).model_name.transform("size")
+
+    assert len(rows) == 4 * len(model_rows) and list(rows.agreeing_models) == list(agreeing)
+    assert dict(measured) == pytest.approx(dict(zip(rows.model_name, rows.recorded_accuracy)))
+    assert set(rows.recorded_accuracy[rows.is_best]) == {measured.max()} and measured.max() > to_beat
+
+
+def test_only_the_winner_on_validation_rows_is_tested(spark, data_dir, model_rows, to_beat):
+    rows = all_queries()["tune_on_validation"](spark, data_dir, TINY, trials=2).toPandas()
+    [winner] = rows.dropna(subset="test_accuracy").itertuples()
+
+    assert winner.validation_accuracy == rows.validation_accuracy.max() and len(rows) == 8
+    assert winner.fit_rows + winner.validation_rows + winner.test_rows == len(model_rows)
+    assert winner.test_accuracy > to_beat
+
+
+def test_final_training_keeps_the_sources_of_either_selection(run):
+    rows = run("select_features_job")
+    wanted = rows.groupby(["kind", "source_feature"]).selected.transform("any")
+
+    assert list(rows.kept_for_training) == list(wanted)
+    assert sorted(rows.query("selected and feature == 'num__bat_speed'").kind) == ["builtin", "permutation"]
+
+
+def test_a_faster_bat_turns_singles_into_home_runs(run, requests):
+    rows = run("what_if_sweep_job")
+    steps = rows.groupby(["input_name", "step_no"])
+    chance = rows.query("input_name == 'bat_speed'").set_index(["outcome", "input_value"]).mean_probability
+
+    assert list(steps.mean_probability.sum()) == pytest.approx([1] * (11 * 11 + 9))
+    assert set(steps.predicted_count.sum()) == set(rows.request_count) == {len(requests)}
+    assert chance["Home Run", 67] < chance["Home Run", 81]
+    assert chance["Single", 67] > chance["Single", 81]
