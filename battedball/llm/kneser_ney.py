@@ -39,7 +39,7 @@ _BYTE_CLASSES[list(string.punctuation.encode())] = _MARK
 def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Words and runs of ASCII punctuation, with their case, and each text's offset among them."""
     data, text_offsets = to_bytes(texts)
-    classes = _BYTE_CLASSES[data]
+    classes = np.frombuffer(data.tobytes().translate(_BYTE_CLASSES), np.uint8)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = classes[1:] != classes[:-1]
     is_cut[text_offsets] = True

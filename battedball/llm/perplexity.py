@@ -23,7 +23,7 @@ from battedball.llm.text_arrays import owners_of, run_offsets, sums
 
 PASSES = 2
 _BIGRAMS, _TRIGRAMS, _REQUESTS = 2, 3, 4
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 2 * 2**20
 _LAYOUT_SHARE, _LAYOUT_STRIDE = 0.02, 7
 _SALT_STEP = 40503
 # Surprisal is summed in whole units, so that a total does not depend on the order of its terms.

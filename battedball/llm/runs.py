@@ -19,7 +19,7 @@ Columns = list[np.ndarray]
 
 RUNS = "shard INT, kind INT, run BINARY"
 _HEADER = struct.Struct("<IB")
-_RECORDS_PER_MERGE = 2**20
+_RECORDS_PER_MERGE = 2**18
 _NEIGHBOURS = 256
 # Long matches only: on skewed bytes, short ones cost more than entropy coding does.
 _SETTINGS = zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=10, window_log=17)

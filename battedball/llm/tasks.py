@@ -84,6 +84,8 @@ def map_batches(
         for columns in compute(batch for batch in batches if batch.num_rows):
             arrays = [_as_array(values, field.type) for values, field in zip(columns, fields)]
             yield pa.record_batch(arrays, schema=fields)
+        # The worker outlives the task, and would hold on to its peak while it is idle.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, struct)
 
