@@ -3,7 +3,7 @@
 import itertools
 import os
 from collections.abc import Callable, Sequence
-from functools import lru_cache
+from functools import cache, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -50,7 +50,7 @@ class WordEncoder:
         self._may_cut = np.array_equal(to_bytes(by_word)[0], to_bytes(whole)[0])
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, each followed by ``end_id`` if given, and their offsets."""
+        """The ids of all texts in a row, each followed by any ``end_id``, and their offsets."""
         data, offsets = to_bytes(texts)
         cuts = _word_offsets(data, offsets) if self._may_cut else np.unique(offsets)
         words = to_binary(data, cuts).dictionary_encode()
@@ -104,24 +104,27 @@ def library_encoder(definition: str) -> WordEncoder:
     return WordEncoder(encode_all)
 
 
-def _byte_set(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
+@cache
+def _cut_tables() -> tuple[np.ndarray, np.ndarray]:
+    """How firmly two bytes, as ``256 * first + second``, end a word; and how firmly they must.
 
-
-def _cuts_by_byte_pair() -> np.ndarray:
-    """Whether a text may be cut between two bytes, at index ``256 * first + second``."""
-    spaces = [chr(point) for point in range(0x3001) if chr(point).isspace()]
-    ends_no_space = ~_byte_set(bytes(space.encode()[-1] for space in spaces))
-    letter = _byte_set(bytes(byte for byte in range(128) if chr(byte).isalpha()))
-    before_space = np.outer(ends_no_space, _byte_set(b" \t\r\n"))
-    return (before_space | np.outer(letter, _byte_set(b'!"#$%&()*,./:;?@[]{|}'))).ravel()
-
-
-_CUTS = _cuts_by_byte_pair()
+    The second table goes by the byte that follows. A cut is safe where the first reaches it.
+    """
+    unsure, no_space, letter, never = range(4)
+    endings = np.full((256, 256), no_space, np.uint8)
+    for character in map(chr, range(ord("\u3000") + 1)):
+        if character.isspace() or character.lower().isalpha() and character < "\u0800":
+            *lead, last = character.encode()[-2:]
+            endings[lead or slice(None), last] = unsure if character.isspace() else letter
+    needed = np.full(256, never, np.uint8)
+    needed[list(b" \t\r\n")] = no_space
+    needed[list(b'!"#$%&()*,./:;?@[]{|}')] = letter
+    return endings.ravel(), needed
 
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    endings, needed = _cut_tables()
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = _CUTS[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    cut[2:-1] = endings.take(data[:-2].astype(np.uint16) << 8 | data[1:-1]) >= needed.take(data[2:])
     cut[text_offsets] = True
     return np.flatnonzero(cut)
