@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from battedball.llm import kneser_ney, runs, tasks
 from battedball.llm.kneser_ney import LAST_TOKEN, TOKEN_BITS, Order, bigram_keys, trigram_keys
-from battedball.llm.text_arrays import owners_of, run_offsets, sums
+from battedball.llm.text_arrays import places_in_runs, run_offsets, sums
 
 PASSES = 2
 _BIGRAMS, _TRIGRAMS, _REQUESTS = 2, 3, 4
@@ -99,13 +99,16 @@ def _score_shards(
     total_shards = tasks.shuffle_partitions(texts.sparkSession)
 
     def request(batches: tasks.Batches) -> Iterator[list]:
+        numbers = np.full(len(bounds) + 1, -1, np.int32)
+        numbers[shards] = range(len(shards))
         for part in tasks.slices(batches, "text", _SLICE_BYTES):
             part = part.sort_by("doc_id")
             keys, offsets = trigram_keys(part["text"], vocabulary.value)
-            number, turn = np.divmod(bounds.searchsorted(_salted(keys)), shards.step)
-            due = np.flatnonzero(turn == shards.start)
-            doc_ids = part["doc_id"].to_numpy()[owners_of(offsets)[due]]
-            yield runs.deal(number[due], [doc_ids, keys[due]], _REQUESTS)
+            doc_ids = np.repeat(part["doc_id"].to_numpy(), np.diff(offsets))
+            # Salted by document and place, which are the same in every pass and on every retry.
+            number = numbers[bounds.searchsorted(_salted(keys, doc_ids + places_in_runs(offsets)))]
+            due = np.flatnonzero(number >= 0)
+            yield runs.deal(number[due], [doc_ids[due], keys[due]], _REQUESTS)
 
     def offer(batches: tasks.Batches) -> Iterator[list]:
         lowest = np.append(0, bounds + 1)[shards]
@@ -157,9 +160,9 @@ def _commonest_tokens(texts: DataFrame) -> pa.Array:
     return commonest.toArrow()["token"].combine_chunks().cast(pa.large_binary())
 
 
-def _salted(keys: np.ndarray) -> np.ndarray:
-    """Each key's context followed by an evenly spread number, which lets a bound split a context."""
-    return keys & ~LAST_TOKEN | np.arange(len(keys)) * _SALT_STEP & LAST_TOKEN
+def _salted(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Each key's context followed by an evenly spread number, so a bound can split a context."""
+    return keys & ~LAST_TOKEN | places * _SALT_STEP & LAST_TOKEN
 
 
 def _even_bounds(texts: DataFrame, vocabulary: Broadcast) -> np.ndarray:
@@ -170,7 +173,8 @@ def _even_bounds(texts: DataFrame, vocabulary: Broadcast) -> np.ndarray:
 
     def sample(batches: tasks.Batches) -> Iterator[list]:
         for part in tasks.slices(batches, "text"):
-            yield [_salted(trigram_keys(part["text"], vocabulary.value)[0])[::_LAYOUT_STRIDE]]
+            keys = trigram_keys(part["text"], vocabulary.value)[0][::_LAYOUT_STRIDE]
+            yield [_salted(keys, np.arange(len(keys)))]
 
     shards = tasks.shuffle_partitions(texts.sparkSession)
     keys = tasks.map_batches(texts.sample(_LAYOUT_SHARE, seed=0), sample, "key BIGINT")

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from hypothesis import given, strategies
+from pyspark.sql import functions as F
 
 from battedball.llm import kneser_ney, perplexity, queries, runs
 from battedball.llm.perplexity import score_perplexity, train_ngram_model
@@ -73,9 +74,11 @@ def test_sharded_scores_equal_the_plain_model_even_with_a_hot_context(spark, mon
     monkeypatch.setattr(perplexity, "_LAYOUT_SHARE", 1.0)
     hot = " ".join(f"ha ha ha ha ha {word}" for word in prose(1500, 50).split())
     training = [hot, None, *(prose(300, seed) for seed in range(10))]
-    scored = [hot, None, "", "never seen", training[2], *(prose(99, seed) for seed in range(20, 25))]
+    scored = [hot, None, "", "never seen", training[2], *(prose(99, n) for n in range(20, 25))]
     model, plain = train_ngram_model(documents(spark, training)), PlainModel(training)
-    found = [rows_of(score_perplexity(documents(spark, scored), model, n)) for n in (1, 2)]
+    anew_each_time = F.expr("reflect('java.lang.Math', 'random')")
+    unordered = documents(spark, scored).sortWithinPartitions(anew_each_time)
+    found = [rows_of(score_perplexity(unordered, model, passes)) for passes in (1, 2)]
 
     assert len(model.bounds) == 2 and found[0] == found[1]
     assert found[0] == [
