@@ -64,8 +64,8 @@ def train_span_classifier(docs: DataFrame, max_spans: int = MAX_TRAINING_SPANS)
         _matrix(patterns["votes"], len(LABELERS)), patterns["count"].to_numpy()
     )
     sample = examples.orderBy(F.xxhash64("votes", "features")).limit(max_spans).toArrow()
-    votes, features = _matrix(sample["votes"], len(LABELERS)), _matrix(sample["features"], _FEATURES)
-    return fit_classifier(votes, features, reliabilities)
+    votes = _matrix(sample["votes"], len(LABELERS))
+    return fit_classifier(votes, _matrix(sample["features"], _FEATURES), reliabilities)
 
 
 def find_personal_data(
@@ -77,7 +77,8 @@ def find_personal_data(
     """Give each row the ``spans`` of its whole ``text``; a null or empty text has none.
 
     A span has ``kind, start, end, base, probability``, in code points with the end excluded. Base
-    spans come first, by kind and start, and may overlap across kinds. Added ones overlap nothing.
+    spans come first, by kind and start, and may overlap across kinds. An added span may enclose
+    base spans, but overlaps nothing otherwise.
     """
     shared = docs.sparkSession.sparkContext.broadcast(classifier)
 
@@ -115,15 +116,16 @@ def findings_in(text: str, classifier: VoteClassifier, min_probability: float) -
     mentions = [Mention.of(text, span) for span in proposals]
     votes, features = (np.array(list(map(measure, mentions))) for measure in (_votes, _features))
     probabilities = classifier.probability(votes, features)
-    taken = np.zeros(len(text), bool)
+    in_base, in_added = np.zeros((2, len(text)), bool)
     for finding in findings:
-        taken[finding.start : finding.end] = True
+        in_base[finding.start : finding.end] = True
     added: dict[Span, float] = {}
     for at in np.argsort(-probabilities, kind="stable"):
-        span = proposals[at]
-        if probabilities[at] >= min_probability and not taken[span.start : span.end].any():
-            taken[span.start : span.end] = True
-            added[span] = float(probabilities[at])
+        _, start, end = proposals[at]
+        is_free = not (in_base[start] or in_base[end - 1] or in_added[start:end].any())
+        if is_free and probabilities[at] >= min_probability:
+            in_added[start:end] = True
+            added[proposals[at]] = float(probabilities[at])
     return findings + [Finding(*span, False, added[span]) for span in sorted(added)]
 
 

@@ -30,8 +30,8 @@ _CAPITAL, _SMALL = "[A-ZÀ-ÖØ-Þ]", "[a-zß-öø-ÿ]"
 _NAME = re.compile(
     rf"{_CAPITAL}(?<!\w.){_SMALL}++(?=((?: {_CAPITAL}\.)? {_CAPITAL}{_SMALL}++)(?!\w))"
 )
-# Every other proposal lies within _REACH characters of such a mark.
-_MARKS = re.compile(r"[0-9@=:(\[]")
+# Every other proposal lies within _REACH characters of a digit, a sign or twenty capitals.
+_MARKS = re.compile(r"[0-9@=:(\[A-Z](?:(?<![A-Z])|(?=[A-Z]{19}))")
 _REACH = 128
 _PROPOSALS = [
     (kind, re.compile(pattern, re.ASCII))
@@ -44,7 +44,7 @@ _PROPOSALS = [
         ("national_id", r"\b(\d{3}-\d{2}-\d{4})\b"),
         ("iban", r"\b([A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)\b"),
         ("secret", r"""[=:] ?["']?([\w+][\w+/-]{7,})"""),
-        ("secret", r"(?<![\w-])((?=[\w-]*\d)[A-Za-z][\w-]{19,})"),
+        ("secret", r"(?<![\w-])((?=[\w-]*\d|[A-Z]{20})[A-Za-z][\w-]{19,})"),
         ("birth_date", r"\b(\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})\b"),
         ("address", r"\b(\d{1,5}(?: [A-Z][a-z]+){2,4})\b"),
     )
@@ -72,7 +72,7 @@ def is_phone(value: str) -> bool:
 
 
 def base_spans(text: str) -> list[Span]:
-    """For each of ``BASE_KINDS`` in turn, the leftmost matches that do not overlap and are valid."""
+    """For each of ``BASE_KINDS`` in turn, those of its leftmost disjoint matches that are valid."""
     if not _MARKS.search(text):
         return []
     spans = list(_emails(text))
