@@ -133,8 +133,8 @@ def fingerprint_documents(
 ) -> DataFrame:
     """Give each row the ``fingerprint`` of its whole ``text``; null counts as empty.
 
-    Each text column ``x`` in ``compare_with`` adds ``x_fingerprint`` and ``near_x``, its likeness to
-    ``text`` from 0 to 1. Equal texts, empty ones included, have equal fingerprints and likeness 1.
+    Each text column ``x`` in ``compare_with`` adds ``x_fingerprint`` and ``near_x``, its likeness
+    to ``text`` from 0 to 1. Equal texts, even empty ones, have equal fingerprints and likeness 1.
     """
 
     def fingerprint(texts: pa.Array, *others: pa.Array) -> list:
@@ -153,8 +153,8 @@ def fingerprint_documents(
 def match_fingerprints(pairs: DataFrame, left: str, right: str, keep: Sequence[str]) -> DataFrame:
     """Compare two columns of stored fingerprints, without their texts.
 
-    Adds ``likeness``, and ``left_positions`` and ``right_positions``, where the corresponding anchors
-    start in the two texts. A null fingerprint matches nothing.
+    Adds ``likeness``, and ``left_positions`` and ``right_positions``, where the corresponding
+    anchors start in the two texts. A null fingerprint matches nothing.
     """
 
     def match(*columns: pa.Array) -> list:

@@ -111,7 +111,7 @@ class Order:
         )
 
     def interpolate(self, keys: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
-        """The probability of each key's token in its context, given that of the next lower order."""
+        """The probability of each key's token in its context, given that of the order below."""
         passed_on = self.passed_on[self.contexts.get_indexer(keys >> TOKEN_BITS)]
         return self.kept[self.ngrams.get_indexer(keys)] + passed_on * lower
 

@@ -9,19 +9,20 @@ class Template(NamedTuple):
     text: str
 
 
+_ATTRIBUTION = "Creative Commons Attribution"
 # SPDX identifier, the kind of terms, and the names by which notices refer to the licence.
 _LICENSES = (
     ("AGPL-3.0", "copyleft", "GNU Affero General Public License, version 3"),
     ("Apache-2.0", "permissive", "Apache License, Version 2.0", "Apache 2.0 License"),
     ("BSD-2-Clause", "permissive", "BSD 2-Clause License"),
     ("BSD-3-Clause", "permissive", "BSD 3-Clause License"),
-    ("CC-BY-4.0", "permissive", "CC BY 4.0", "Creative Commons Attribution 4.0"),
-    ("CC-BY-NC-4.0", "restricted", "CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"),
+    ("CC-BY-4.0", "permissive", "CC BY 4.0", f"{_ATTRIBUTION} 4.0"),
+    ("CC-BY-NC-4.0", "restricted", "CC BY-NC 4.0", f"{_ATTRIBUTION}-NonCommercial 4.0"),
     ("CC-BY-NC-ND-4.0", "restricted", "CC BY-NC-ND 4.0"),
     ("CC-BY-NC-SA-4.0", "restricted", "CC BY-NC-SA 4.0"),
-    ("CC-BY-ND-4.0", "restricted", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0"),
-    ("CC-BY-SA-3.0", "copyleft", "CC BY-SA 3.0", "Creative Commons Attribution-ShareAlike 3.0"),
-    ("CC-BY-SA-4.0", "copyleft", "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"),
+    ("CC-BY-ND-4.0", "restricted", "CC BY-ND 4.0", f"{_ATTRIBUTION}-NoDerivatives 4.0"),
+    ("CC-BY-SA-3.0", "copyleft", "CC BY-SA 3.0", f"{_ATTRIBUTION}-ShareAlike 3.0"),
+    ("CC-BY-SA-4.0", "copyleft", "CC BY-SA 4.0", f"{_ATTRIBUTION}-ShareAlike 4.0"),
     ("CC0-1.0", "public_domain", "CC0 1.0 Universal"),
     ("EPL-2.0", "copyleft", "Eclipse Public License 2.0"),
     ("GFDL-1.3", "copyleft", "GNU Free Documentation License, Version 1.3"),
@@ -98,6 +99,7 @@ NEGATIONS = frozenset("neither never no non nor not".split())
 DECISIVE_WORDS = NEGATIONS | frozenset(
     """
     affero agpl apache attribution bsd by cc cc0 commercial documentation eclipse epl gfdl gnu gpl
-    isc lesser lgpl mit mozilla mpl nc nd noderivatives noncommercial sa sharealike unlicense without
+    isc lesser lgpl mit mozilla mpl nc nd noderivatives noncommercial sa sharealike unlicense
+    without
     """.split()
 )

@@ -165,7 +165,7 @@ def words_of(text: str, start: int = 0, end: int | None = None) -> list[Word]:
 
 
 def align(wording: Sequence[str], words: Sequence[str]) -> tuple[int, int, int, list[str]]:
-    """The stretch of ``words`` fewest edits away from ``wording``: start, end, edits, differences."""
+    """The stretch of ``words`` nearest to ``wording``: its start, end, edits and differences."""
     unequal = np.array(wording, object)[:, None] != np.array(words, object)
     steps = np.arange(len(words) + 1)
     costs = np.zeros((len(wording) + 1, len(words) + 1), int)

@@ -1,7 +1,7 @@
 """Gradient-boosted trees for a yes-or-no label, monotonic in chosen features.
 
-MLlib's boosted trees take no such constraints. These are fitted on a bounded matrix and kept as flat
-node arrays, so that scoring moves all rows through all trees one level at a time.
+MLlib's boosted trees take no such constraints. These are fitted on a bounded matrix and kept as
+flat node arrays, so that scoring moves all rows through all trees one level at a time.
 """
 
 from collections.abc import Sequence
@@ -82,8 +82,10 @@ class _Grower:
         slopes = np.stack([predicted - self._labels, predicted * (1 - predicted)])
         return self._grow(np.arange(len(predicted)), slopes, self._boosting.depth, -np.inf, np.inf)
 
-    def _grow(self, rows: np.ndarray, slopes: np.ndarray, depth: int, low: float, high: float) -> int:
-        """Add the subtree for ``rows``, with gradients and curvatures ``slopes``; return its root."""
+    def _grow(
+        self, rows: np.ndarray, slopes: np.ndarray, depth: int, low: float, high: float
+    ) -> int:
+        """Add the subtree for ``rows``, given their gradients and curvatures; return its root."""
         value, gain = _best_value(slopes.sum(axis=1), low, high)
         split = self._best_split(rows, slopes, low, high, gain) if depth else None
         if split is None:

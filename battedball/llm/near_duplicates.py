@@ -110,7 +110,7 @@ def _link(
 
 
 def _bucket_members(originals: DataFrame, tiling: Tiling) -> DataFrame:
-    """``bucket, parts, node, size`` for buckets of several texts; equal small buckets count once."""
+    """``bucket, parts, node, size`` for buckets of several texts; equal small ones count once."""
     postings = originals.select("node", "size", "content", F.explode("signatures").alias("bucket"))
     buckets = postings.groupBy("bucket").agg(
         F.count("*").alias("texts"),
@@ -158,7 +158,7 @@ def _verify(
 
 
 def _in_mixed_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of buckets that hold several classes, with ``root`` and the largest as ``main``."""
+    """The members of buckets with several classes: their ``root``, and the largest as ``main``."""
     members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     sizes = members.groupBy("bucket", "root").count()
     main = F.max_by("root", F.struct("count", "root")).alias("main")

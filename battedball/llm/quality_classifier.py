@@ -30,12 +30,12 @@ def classify_by_perplexity(
     The model is trained on the documents whose ``doc_id`` is in ``trusted``, less a tenth of their
     texts, which shows how good text scores that the model has not seen. A language's threshold is
     the higher of two quantiles: that of all its documents, and that of its held-out trusted ones.
-    So a document goes only if it is among the worst and also unlike trusted text, and a clean corpus
-    loses next to nothing. Quantiles cover all rows, with a rank error of at most 0.01%.
+    So a document goes only if it is among the worst and also unlike trusted text, and a clean
+    corpus loses next to nothing. Quantiles cover all rows, with a rank error of at most 0.01%.
 
     Ties with the threshold are kept, as is everything if nothing is trusted. A null ``lang`` is a
-    language of its own. Null texts and ids are as in ``score_perplexity``; rows that share an id are
-    judged together, under the first of their languages by name.
+    language of its own. Null texts and ids are as in ``score_perplexity``; rows that share an id
+    are judged together, under the first of their languages by name.
     """
     rows = docs.select(tasks.document_key().alias("doc_id"), "lang", tasks.text_of().alias("text"))
     with tasks.prompt_shuffle_cleanup(docs.sparkSession):

@@ -20,20 +20,21 @@ WITH split AS (
         regexp_extract_all(coalesce(text, ''), '[^ \t-\r]+') AS words,
         len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
         list_filter(
-            string_split(coalesce(text, ''), chr(10)), lambda line: regexp_matches(line, '[^ \t-\r]')
+            string_split(coalesce(text, ''), chr(10)),
+            lambda line: regexp_matches(line, '[^ \t-\r]')
         ) AS lines
     FROM documents
 ), windows AS (
     SELECT doc_id, place, count(*) OVER (PARTITION BY doc_id, three_words) AS uses
     FROM (
         SELECT doc_id, place, word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w
-        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+        FROM (SELECT doc_id, unnest(words) word, generate_subscripts(words, 1) place FROM split)
         WINDOW w AS (PARTITION BY doc_id ORDER BY place)
     ) AS runs(doc_id, place, three_words)
     WHERE three_words IS NOT NULL
 ), repeats AS (
     SELECT doc_id, count(DISTINCT covered) AS repeated
-    FROM (SELECT doc_id, unnest([place, place + 1, place + 2]) AS covered FROM windows WHERE uses > 1)
+    FROM (SELECT doc_id, unnest(range(place, place + 3)) AS covered FROM windows WHERE uses > 1)
     GROUP BY doc_id
 )
 SELECT
@@ -125,7 +126,7 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's confirmed licences, whether one restricts its use, and all notices as JSON."""
+    """Each document's confirmed licences, whether any restricts use, and all notices as JSON."""
     scanned = scan_licenses(read_documents(spark, data_dir))
     confirmed = F.filter("notices", lambda notice: notice.confirmed)
     return scanned.select(

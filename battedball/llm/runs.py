@@ -22,7 +22,9 @@ _HEADER = struct.Struct("<IB")
 _RECORDS_PER_MERGE = 2**18
 _NEIGHBOURS = 256
 # Long matches only: on skewed bytes, short ones cost more than entropy coding does.
-_SETTINGS = zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=10, window_log=17)
+_SETTINGS = zstandard.ZstdCompressionParameters.from_level(
+    1, min_match=7, hash_log=10, window_log=17
+)
 
 
 def pack(columns: Columns) -> bytes:
@@ -69,7 +71,7 @@ def by_shard(
     compute: Callable[[Iterator[tuple[int, Columns]]], Iterable[list]],
     schema: str,
 ) -> DataFrame:
-    """Call ``compute`` once per shard, on a stream of its runs' kinds and columns by rising kind."""
+    """Call ``compute`` once per shard, on a stream of each run's kind and columns, by kind."""
 
     def run(batches: tasks.Batches) -> Iterator[list]:
         rows = (row for batch in batches for row in zip(*batch.columns))

@@ -1,6 +1,7 @@
 """Running NumPy code over the texts of a table, one bounded slice of rows at a time."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -23,6 +24,7 @@ Batches = Iterator[pa.RecordBatch]
 SLICE_BYTES = 2**20
 SLICE_ROWS = 2**14
 _ARCHIVE = "battedball-code.zip"
+_SHIPPING = threading.Lock()
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -54,7 +56,7 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Have Spark release the shuffle files of each query as it ends, for results that are stored."""
+    """Have Spark release each query's shuffle files as it ends; for results that are stored."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
@@ -75,7 +77,8 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Iterable[Sequence]], schema: str | StructType
 ) -> DataFrame:
     """Run ``compute`` on each partition; it yields lists of columns in the order of ``schema``."""
-    _ship_package(rows.sparkSession)
+    with _SHIPPING:
+        _ship_package(rows.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     fields = to_arrow_schema(struct, prefers_large_types=large)
@@ -116,7 +119,7 @@ def map_rows(
 
 
 def slices(batches: Batches, by: int | str, size: int = SLICE_BYTES) -> Batches:
-    """Cut batches so that column ``by`` holds at most ``size`` bytes or items, or one longer row."""
+    """Cut batches so that column ``by`` holds at most ``size`` bytes or items, or a single row."""
     for batch in batches:
         values = batch.column(by)
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length

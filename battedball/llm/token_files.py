@@ -118,7 +118,8 @@ def _documents(reader: TokenFileReader, start: int, wanted: list[int] | None) ->
     positions = np.arange(len(reader.index))
     if wanted is not None:
         positions = np.flatnonzero(pc.is_in(reader.index["doc_id"], pa.array(wanted, pa.int64())))
-    for first, end in itertools.pairwise(run_offsets(reader.offsets[positions] // _TOKENS_PER_BATCH)):
+    batch_cuts = run_offsets(reader.offsets[positions] // _TOKENS_PER_BATCH)
+    for first, end in itertools.pairwise(batch_cuts):
         chosen = positions[first:end]
         doc_ids, sizes = reader.index.take(chosen).columns
         ids = np.concatenate([reader.document(position) for position in chosen], dtype=ID_TYPE)

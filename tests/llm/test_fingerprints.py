@@ -32,7 +32,8 @@ def test_anchors_are_the_runs_whose_least_character_is_at_an_edge():
     text = "".join(np.random.default_rng(0).choice(list("ab"), 300))
     runs = [text[at : at + 4] for at in range(len(text) - 3)]
     by_order = [
-        [at for at, run in enumerate(runs) if least(run) in (run[0], run[-1])] for least in (min, max)
+        [at for at, run in enumerate(runs) if least(run) in (run[0], run[-1])]
+        for least in (min, max)
     ]
     assert anchors(text, syncmers=Syncmers(k=4, s=1)).positions.tolist() in by_order
 
@@ -74,7 +75,8 @@ def test_odd_texts_are_like_themselves_and_unlike_others(spark):
 def test_stored_fingerprints_show_where_a_passage_moved(spark):
     passage, preface = prose(100, 1), prose(50, 2, "east")
     left, right = (each.decode() for each in anchors(passage, preface + passage).fingerprints())
-    pairs = spark.createDataFrame([(1, left, right), (2, left, None), (3, None, None)], ["n", "a", "b"])
+    records = [(1, left, right), (2, left, None), (3, None, None)]
+    pairs = spark.createDataFrame(records, ["n", "a", "b"])
     (_, _, ours, theirs), *others = rows_of(match_fingerprints(pairs, "a", "b", ["n"]))
 
     assert ours == anchors(passage).positions.tolist()

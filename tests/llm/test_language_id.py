@@ -20,7 +20,7 @@ def model(spark):
 
 def ngrams(text):
     padded = [f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower())]
-    grams = (word[at : at + n] for word in padded for n in (1, 2, 3, 4) for at in range(len(word) - n + 1))
+    grams = (w[at : at + n] for w in padded for n in (1, 2, 3, 4) for at in range(len(w) - n + 1))
     return [gram for gram in grams if gram != " "]
 
 

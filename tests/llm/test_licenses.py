@@ -57,7 +57,8 @@ def test_exact_wording_decides(matcher, text, wanted):
 
 
 def test_all_notices_of_a_long_text_are_placed(matcher):
-    text = prose(50_000, language="east") + " All rights reserved. Code under the ISC License." * 100
+    notices = " All rights reserved. Code under the ISC License."
+    text = prose(50_000, language="east") + notices * 100
     found = [text[each.start : each.end] for each in matcher.notices_in(text)]
     assert found == ["All rights reserved", "under the ISC License"] * 100
 

@@ -78,7 +78,7 @@ def test_signatures_follow_content_repetition_and_order():
     minhash, words = OrderMinHash(signatures=3000), np.arange(2000, dtype=np.uint32)
 
     def agreement(left, right):
-        return np.mean(minhash.sign(minhash.shingles(left)) == minhash.sign(minhash.shingles(right)))
+        return np.mean(np.equal(*(minhash.sign(minhash.shingles(each)) for each in (left, right))))
 
     assert agreement(words[:1800], words[200:]) == pytest.approx(0.8**4, abs=0.04)
     assert agreement(words, np.tile(words, 2)) == pytest.approx(0.5**4, abs=0.03)
@@ -94,9 +94,10 @@ def test_classes_are_those_of_comparing_all_pairs(spark, tiling):
     swapped = " ".join(base.split()[50:] + base.split()[:50])
     texts = [*cloud, *chain, *quoting, swapped, base.upper().replace(" ", "\n ")]
     wanted = all_pairs_classes(dict(enumerate(texts)))
+    found = near_duplicate_classes(documents(spark, texts), tiling=tiling)
 
     assert 20 < len(set(wanted.values())) < len(texts) - 20
-    assert by_id(near_duplicate_classes(documents(spark, texts), tiling=tiling), "class_id") == wanted
+    assert by_id(found, "class_id") == wanted
 
 
 def test_no_link_is_lost_between_the_parts_of_a_bucket(spark):

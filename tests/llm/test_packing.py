@@ -95,8 +95,9 @@ def test_repeated_rows_and_rows_without_id_each_get_a_place(spark):
 
 def test_one_frequent_length_is_placed_alike_under_any_partitioning(spark):
     pieces = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 1 + id % 64, 7) AS length")
-    placed = rows_of(place_pieces(pieces, 64), "sequence_id", "offset", "length", "id")
-    again = rows_of(place_pieces(pieces.repartition(5), 64), "sequence_id", "offset", "length", "id")
+    columns = ("sequence_id", "offset", "length", "id")
+    placed = rows_of(place_pieces(pieces, 64), *columns)
+    again = rows_of(place_pieces(pieces.repartition(5), 64), *columns)
 
     assert placed == again
     assert max(gapless_loads(place[:3] for place in placed)) == 64
