@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from battedball.domain import SEED
 from battedball.functions.probabilities import most_likely
+from battedball.functions.randomness import random_fraction
 from battedball.models.families import Settings
 from battedball.session import in_parallel
 from battedball.sources.files import Location
@@ -29,11 +30,13 @@ _SAMPLED_BOOTSTRAPS = ("Bernoulli", "MVS")
 _BOOTSTRAP_SHARE = 0.8
 # Deeper trees are too large to send with every task; executors then track each row's node.
 _DEEPEST_SHIPPED = 10
+_MIN_VALIDATION_ROWS = 20
+_LEAST_PROGRESS = 1e-4
 _ROWS_IN_FIRST_PARTITION = 12_000
 _MAX_ROWS_PER_PARTITION = 500_000
 
 _FOREST_HONOURS = {"min_samples_leaf", "max_features", "class_weight"}
-_BOOSTING_HONOURS = {"learning_rate", "subsample"}
+_BOOSTING_HONOURS = {"learning_rate", "subsample", "validation_fraction"}
 _ALWAYS_HONOURED = {"n_estimators", "max_depth", "num_leaves"}
 _HONOURED_VALUES = (("bootstrap_type", "Bernoulli"), ("grow_policy", "Depthwise"))
 _STAND_INS = {
@@ -183,6 +186,9 @@ class BoostedTrees:
     minimise the multiclass logistic loss (Frank and Kramer, "Ensembles of nested dichotomies for
     multi-class problems", 2004). Of K classes a row takes part in about log2(K) fits, where one
     class against the rest would take K.
+
+    With a ``validation_fraction`` among the settings, a fit sets that share of its rows aside, if
+    that makes at least twenty, and stops once another tree no longer helps on them.
     """
 
     questions: Sequence[Dichotomy]
@@ -194,6 +200,7 @@ class BoostedTrees:
         bootstrap = params.get("bootstrap_type")
         row_share = _BOOTSTRAP_SHARE if bootstrap in _SAMPLED_BOOTSTRAPS else 1.0
         least_rows = math.ceil(params.get("min_child_weight", 0) / _MAX_ROW_WEIGHT)
+        set_aside = params.get("validation_fraction", 0)
         weight = -F.log("draw") if bootstrap == "Bayesian" else F.lit(1.0)
 
         def answer(question: Dichotomy) -> GBTClassificationModel:
@@ -210,8 +217,13 @@ class BoostedTrees:
             )
             codes = [*question.no, *question.yes]
             asked = training.where(F.col("label_code").isin(codes))
+            row_count = sum(class_rows[code] for code in codes)
             if len(codes) < len(class_rows):
-                asked = laid_out(asked, sum(class_rows[code] for code in codes))
+                asked = laid_out(asked, row_count)
+            if row_count * set_aside >= _MIN_VALIDATION_ROWS:
+                estimator.setParams(validationIndicatorCol="aside", validationTol=_LEAST_PROGRESS)
+                aside = random_fraction(["draw"], "validation", SEED) < set_aside
+                asked = asked.withColumn("aside", aside)
             label = F.col("label_code").isin(*question.yes).cast("double")
             return estimator.fit(asked.withColumns({"label": label, "weight": weight}))
 

@@ -35,6 +35,7 @@ _CHECKS = {
     "class_weight": lambda value: value in ("balanced", None),
     "subsample": _is_share,
     "colsample_bytree": _is_share,
+    "validation_fraction": lambda value: _is_share(value) and value <= 0.5,
 }
 
 

@@ -108,6 +108,14 @@ def test_fits_on_a_large_table_take_turns(data, monkeypatch):
         assert not large.slots.acquire(blocking=False)
 
 
+def test_boosting_can_stop_when_more_trees_no_longer_help(spark):
+    noise = spark.range(400).selectExpr("id ball_id", "double(hash(id)) px", "string(id % 2) result")
+    settings = families.BOOSTED_DEPTHWISE.settings({"max_depth": 2, "validation_fraction": 0.2})
+    with Split.of(noise, KEY).encoded() as unlearnable:
+        [fit] = unlearnable.fit(settings).ensemble.models
+    assert fit.getNumTrees < 50 and "validation_fraction" not in unhonoured(settings)
+
+
 def test_no_tree_exceeds_its_leaf_budget(data):
     settings = families.BOOSTED_LEAF_LIMITED.settings({"n_estimators": 2, "num_leaves": 11})
     trees = [tree for fit in data.fit(settings).ensemble.models for tree in fit.trees]
@@ -162,7 +170,8 @@ def test_the_caller_decides_how_many_outcomes_count(spark):
 
 def test_only_settings_that_act_are_searched():
     for family in FAMILIES.values():
-        without_effect = [name for name, note in unhonoured(family.settings()).items() if "no effect" in note]
+        notes = unhonoured(family.settings())
+        without_effect = [name for name, note in notes.items() if "no effect" in note]
         assert {*without_effect, "min_samples_split", "grow_policy"}.isdisjoint(family.space)
 
 
