@@ -76,7 +76,7 @@ _OPTIONS = {
     "--ranges": {"type": json.loads, "default": {}, "help": 'such as {"max_depth": [3, 6]}'},
     "--spare-test-rows": {"action": "store_true", "help": "score trials on validation rows"},
     "--snapshot": {"type": date.fromisoformat, "help": "date of the table to use; default: latest"},
-    "--min-class-rows": {"type": int, "default": MIN_CLASS_ROWS, "help": "least rows of an outcome"},
+    "--min-class-rows": {"type": int, "default": MIN_CLASS_ROWS, "help": "least rows per outcome"},
     "--table": {"required": True, "help": "processed table as CSV or Parquet, or a folder of them"},
     "--experiment": {"type": int, "help": "id of the comparison; default: the newest"},
     "--inputs": {"choices": what_if.INPUTS, "nargs": "+", "default": what_if.INPUTS},
@@ -264,7 +264,8 @@ def _merge_calls(workspace: Workspace, options: Options) -> list[dict]:
 def _train(workspace: Workspace, options: Options) -> list[dict]:
     """Train one model on a processed table from elsewhere and publish it as the final one."""
     source = Location(workspace.spark, options.table)
-    outcomes = _records(train_from_table(source, workspace, _settings(options)).where("NOT is_rare"))
+    report = train_from_table(source, workspace, _settings(options))
+    outcomes = _records(report.where("NOT is_rare"))
     return outcomes or [{"status": ERROR, "message": "no outcome has enough rows to train on"}]
 
 

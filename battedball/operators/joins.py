@@ -25,7 +25,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
 
 def drop_copies(rows: DataFrame, key: Column) -> DataFrame:
-    """One row for each value of ``key``, which is never null, where rows are wide and rarely repeat.
+    """One row for each value of ``key``, which is never null, of wide rows that rarely repeat.
 
     The repeated keys are found without reading the other columns. If they are few enough to
     broadcast, only their rows are shuffled, and if there are none, nothing is.

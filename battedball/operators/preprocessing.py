@@ -104,7 +104,8 @@ class Preprocessor:
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add the ``vector`` that models read, in the order of ``input_names``."""
-        numbers = {f"_number_{at}": F.expr(self._scaled(name)) for at, name in enumerate(self.scales)}
+        scaled = map(self._scaled, self.scales)
+        numbers = {f"_number_{at}": F.expr(number) for at, number in enumerate(scaled)}
         parts, indicators = self._with_indicators(rows.withColumns(numbers))
         assembler = VectorAssembler(
             inputCols=[*numbers, *indicators], outputCol="vector", handleInvalid="keep"

@@ -36,7 +36,8 @@ def publish_csv(balls: DataFrame, day: date, folder: Location) -> dict:
     made from the clean one, so an untracked cell in an emptied column costs no row.
     """
     label, version = season_range(recent_seasons(day)), new_version(folder / day)
-    cleaned = spread(clean(known_on(balls, day)), "ball_id").select("ball_id", *CLEAN_CELLS, "season")
+    cleaned = clean(known_on(balls, day)).select("ball_id", *CLEAN_CELLS, "season")
+    cleaned = spread(cleaned, "ball_id")
 
     def write(rows: DataFrame, name: str) -> dict:
         target, count = write_counted_csv(rows, version, name)
@@ -67,7 +68,7 @@ def import_processed(source: Location, workspace: Workspace) -> str:
     """Publish a processed table from elsewhere for the model jobs, and return the name it had.
 
     ``source`` is a CSV or Parquet table, the folder of ``stream-pages`` or of ``publish_csv``, or a
-    folder of CSV tables, of which ``processed_latest`` counts, else the newest ``processed_<date>``.
+    folder of CSV tables, where ``processed_latest`` counts, else the newest ``processed_<date>``.
     Only ``result`` is required. Every row counts and gets an id, whether or not it has one.
     """
     name, rows = _find_processed(source)

@@ -48,7 +48,7 @@ class Workspace:
 
     @property
     def imports(self) -> Snapshots:
-        """Processed tables that came from CSV exports or from the user. Models train on these too."""
+        """Processed tables from CSV exports or from the user. Models are trained on these too."""
         return Snapshots(Catalog(self.root / "imports"))
 
     @property
@@ -96,7 +96,8 @@ class Workspace:
             with suppress(FileNotFoundError):
                 entries.append(source.catalog.get(self.snapshot))
         if not entries:
-            raise FileNotFoundError(f"no processed table in {self.root} as {self.snapshot or LATEST}")
+            wanted = self.snapshot or LATEST
+            raise FileNotFoundError(f"no processed table is published in {self.root} as {wanted}")
         entry = max(entries, key=lambda entry: (entry["date"], entry.get("published_at", "")))
         return self.snapshots.read_entry("processed", entry), entry["key"]
 

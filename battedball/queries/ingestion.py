@@ -106,7 +106,8 @@ def publish_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = read_published_csv(folder, "processed", name)
         return rows.select(F.lit(name).alias("snapshot_name"), "*", clean_rows.alias("clean_rows"))
 
-    return reduce(DataFrame.union, in_parallel(spark, read_back, {*map(str, SNAPSHOT_DAYS), LATEST}))
+    names = [*map(str, sorted(set(SNAPSHOT_DAYS))), LATEST]
+    return reduce(DataFrame.union, in_parallel(spark, read_back, names))
 
 
 def season_replace_merge(spark: SparkSession, data_dir: str) -> DataFrame:

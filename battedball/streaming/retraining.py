@@ -56,7 +56,7 @@ class Retrainer:
         try:
             self._retrain(version)
         except Exception as error:
-            raise RetrainingError(f"retraining on table version {version} failed: {error}") from error
+            raise RetrainingError(f"training on table version {version} failed: {error}") from error
         return True
 
     def try_retraining(self) -> None:

@@ -28,10 +28,12 @@ def test_text_comes_back_unchanged_and_a_rerun_replaces_only_its_date(spark, fol
         entry = publish_csv(balls(spark, *cells), day, folder)
     import_processed(folder, workspace)
     lines = values_of(spark.read.text(entry["processed"]["location"]), "value")
+    latest = read_published_csv(folder, "processed", LATEST)
+    older = read_published_csv(folder, "clean", DAY)
 
-    assert values_of(read_published_csv(folder, "processed", LATEST), "pitch_type") == sorted(AWKWARD)
+    assert values_of(latest, "pitch_type") == sorted(AWKWARD)
     assert values_of(workspace.processed()[0], "pitch_type") == sorted(AWKWARD)
-    assert rows_of(read_published_csv(folder, "clean", DAY), "Pitch Type", "Season") == [("NA", 2025)]
+    assert rows_of(older, "Pitch Type", "Season") == [("NA", 2025)]
     assert (entry["clean"]["name"], entry["clean"]["rows"]) == (f"clean_2023-2025_{later}", 6)
     assert f"1{',' * 14}NA,False,False,False,Other,Single,Single" in lines
 
@@ -47,7 +49,8 @@ def test_training_from_csv_splits_as_training_from_parquet_does(spark, folder, w
     assert rows_of(report.where("NOT is_rare"), "outcome", "train_rows", "test_rows") == list(
         zip(split.labels, split.train_counts, split.test_counts)
     )
-    assert rows_of(report.where("is_rare")) == [(8, "Sac Bunt", f"processed_{DAY}", 7, True, 0, 0, 0)]
+    [rare] = rows_of(report.where("is_rare"))
+    assert rare == (8, "Sac Bunt", f"processed_{DAY}", 7, True, 0, 0, 0)
     assert rows_of(workspace.reports.read_newest("rare_outcomes")) == [("Sac Bunt", 7)]
     assert OutcomeModel.load(workspace.models(final.STAGE).root).labels == list(split.labels)
 

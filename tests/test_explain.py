@@ -99,5 +99,6 @@ def test_only_a_sample_is_explained(model, rows):
 def test_thresholds_are_read_from_the_saved_nodes(model):
     fits = getattr(model.ensemble, "models", None) or [model.ensemble.model]
     listing = "".join(fit.toDebugString for fit in fits)
-    printed = {(int(at), float(x)) for at, x in re.findall(r"If \(feature (\d+) <= (\S+)\)", listing)}
+    splits = re.findall(r"If \(feature (\d+) <= (\S+)\)", listing)
+    printed = {(int(at), float(threshold)) for at, threshold in splits}
     assert [(at, x) for at, own in enumerate(model.thresholds) for x in own] == sorted(printed)

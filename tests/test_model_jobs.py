@@ -51,7 +51,8 @@ def test_a_failing_family_is_recorded_and_stops_no_other(stocked, monkeypatch):
     assert OutcomeModel.load(stocked.models(compare.STAGE).root).settings.model_name == winner[0]
     assert [n for _, n in matrices.groupBy("model_name").sum("cell_count").collect()] == [80] * 3
     assert stocked.reports.read_newest("model_comparison").count() == 4
-    assert [model.settings.model_name for _, model in compare.load_compared(stocked)] == [*FAMILIES][1:]
+    loaded = [model.settings.model_name for _, model in compare.load_compared(stocked)]
+    assert loaded == list(FAMILIES)[1:]
 
 
 def test_each_stage_hands_its_choice_to_the_next(spark, stocked):
@@ -155,7 +156,8 @@ def test_selection_by_permutation_needs_a_report_on_that_very_model(stocked):
         fitted = data.fit(TINY.limit(RANDOM_FOREST.settings()))
 
     def kind_used():
-        return analyse.select_features(analyse.best_model(stocked), stocked, "permutation").first().kind
+        selection = analyse.select_features(analyse.best_model(stocked), stocked, "permutation")
+        return selection.first().kind
 
     publish_model(fitted, stocked.models(compare.STAGE), DAY)
     assert kind_used() == "builtin"

@@ -170,7 +170,8 @@ def test_loaded_models_reach_their_recorded_accuracy(spark, data_dir, model_rows
 
     assert len(rows) == 4 * len(model_rows) and list(rows.agreeing_models) == list(agreeing)
     assert dict(measured) == pytest.approx(dict(zip(rows.model_name, rows.recorded_accuracy)))
-    assert set(rows.recorded_accuracy[rows.is_best]) == {measured.max()} and measured.max() > to_beat
+    assert set(rows.recorded_accuracy[rows.is_best]) == {measured.max()}
+    assert measured.max() > to_beat
 
 
 def test_only_the_winner_on_validation_rows_is_tested(spark, data_dir, model_rows, to_beat):
@@ -187,13 +188,15 @@ def test_final_training_keeps_the_sources_of_either_selection(run):
     wanted = rows.groupby(["kind", "source_feature"]).selected.transform("any")
 
     assert list(rows.kept_for_training) == list(wanted)
-    assert sorted(rows.query("selected and feature == 'num__bat_speed'").kind) == ["builtin", "permutation"]
+    assert list(rows.selected[rows.feature == "num__bat_speed"]) == [True, True]
+    assert set(rows.kind) == {"builtin", "permutation"}
 
 
 def test_a_faster_bat_turns_singles_into_home_runs(run, requests):
     rows = run("what_if_sweep_job")
     steps = rows.groupby(["input_name", "step_no"])
-    chance = rows.query("input_name == 'bat_speed'").set_index(["outcome", "input_value"]).mean_probability
+    speeds = rows.query("input_name == 'bat_speed'")
+    chance = speeds.set_index(["outcome", "input_value"]).mean_probability
 
     assert list(steps.mean_probability.sum()) == pytest.approx([1] * (11 * 11 + 9))
     assert set(steps.predicted_count.sum()) == set(rows.request_count) == {len(requests)}
