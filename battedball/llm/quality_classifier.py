@@ -53,10 +53,10 @@ def classify_by_perplexity(
     # As a struct, a null language is a join key like any other.
     scored = scored.withColumn("group", F.struct("lang"))
 
-    reference = F.when(F.col("held_out"), F.col("perplexity"))
+    of_held_out = F.when(F.col("held_out"), F.col("perplexity"))
     threshold = F.greatest(
         F.percentile_approx("perplexity", corpus_quantile, _QUANTILE_ACCURACY),
-        F.percentile_approx(reference, trusted_quantile, _QUANTILE_ACCURACY),
+        F.percentile_approx(of_held_out, trusted_quantile, _QUANTILE_ACCURACY),
     )
     thresholds = scored.groupBy("group").agg(threshold.alias("threshold"))
     judged = lookup(scored, tasks.stored(thresholds, "thresholds"), ["group"])

@@ -58,5 +58,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tables_in):
         assert ids == [*whole_text_ids(PACKING_VOCABULARY, row.text), 0]
 
 
-def test_an_empty_table_passes_through_all_stages(spark, tables_in):
-    assert corpus_pipeline.run(spark, tables_in(spark.createDataFrame([], DOCUMENTS))).isEmpty()
+def test_an_empty_table_passes_through_all_stages(spark, folder, tables_in, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    corpus_pipeline.main([tables_in(spark.createDataFrame([], DOCUMENTS)), (folder / "out").uri])
+    sequences = spark.read.parquet((folder / "out").uri)
+    assert sequences.isEmpty() and sequences.columns == ["sequence_id", "n_tokens", "pieces", "ids"]
