@@ -5,6 +5,9 @@ input tables. All but the last return the columns of ``documents`` and no others
 an empty table, and handles nulls and repeated rows as its operator describes.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from battedball.llm import language_id, packing, pii, quality_classifier, tables
 from battedball.llm.near_duplicates import drop_near_duplicates
 from battedball.llm.tables import DOCUMENT_COLUMNS
 from battedball.llm.tokenizing import vocabulary_path
+from battedball.session import build_session
 
 MIN_LANGUAGE_SCORE = 0.65
 
@@ -67,3 +71,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = tasks.stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write the padded sequences as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    options = parser.parse_args(arguments)
+    pieces = run(build_session(), options.data_dir)
+    packing.assemble_sequences(pieces, tables.PACKING_END_ID).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
