@@ -109,7 +109,7 @@ def test_fits_on_a_large_table_take_turns(data, monkeypatch):
 
 
 def test_boosting_can_stop_when_more_trees_no_longer_help(spark):
-    noise = spark.range(400).selectExpr("id ball_id", "double(hash(id)) px", "string(id % 2) result")
+    noise = spark.range(400).selectExpr("id ball_id", "hash(id) / 1 px", "string(id % 2) result")
     settings = families.BOOSTED_DEPTHWISE.settings({"max_depth": 2, "validation_fraction": 0.2})
     with Split.of(noise, KEY).encoded() as unlearnable:
         [fit] = unlearnable.fit(settings).ensemble.models
