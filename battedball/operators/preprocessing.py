@@ -24,6 +24,8 @@ from battedball.operators.statistics import describe, estimate_medians
 from battedball.session import materialize, together
 
 MISSING_CATEGORY = "missing"
+# Up to so many categories, comparing a value with each is cheaper than looking it up.
+_COMPARED_CATEGORIES = 4
 
 
 @dataclass(frozen=True)
@@ -104,37 +106,26 @@ class Preprocessor:
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add the ``vector`` that models read, in the order of ``input_names``."""
-        scaled = map(self._scaled, self.scales)
-        numbers = {f"_number_{at}": F.expr(number) for at, number in enumerate(scaled)}
-        parts, indicators = self._with_indicators(rows.withColumns(numbers))
-        assembler = VectorAssembler(
-            inputCols=[*numbers, *indicators], outputCol="vector", handleInvalid="keep"
-        )
+        parts, encoded = [F.expr(self._scaled(name)) for name in self.scales], rows
+        for name, seen in self.categories.items():
+            value = category(rows, name)
+            if len(seen) <= _COMPARED_CATEGORIES:
+                parts += [(value == known).cast("double") for known in seen]
+            else:
+                encoded = _with_one_hot(encoded, value, seen, f"_hot_{len(parts)}")
+                parts.append(F.col(f"_hot_{len(parts)}"))
+        named = {f"_part_{at}": part for at, part in enumerate(parts)}
+        assembler = VectorAssembler(inputCols=[*named], outputCol="vector", handleInvalid="keep")
+        assembled = assembler.transform(encoded.withColumns(named))
         # Without a description of each input, trees treat all as numbers and split at thresholds.
         size_only = {"ml_attr": {"num_attrs": len(self.input_names)}}
-        vector = F.col("vector").alias("vector", metadata=size_only)
-        return assembler.transform(parts).select(*map(quoted, rows.columns), vector)
+        helpers = set(assembled.columns) - {*rows.columns, "vector"}
+        return assembled.drop(*helpers).withMetadata("vector", size_only)
 
     def with_inputs(self, rows: DataFrame) -> DataFrame:
         """Add ``inputs``, the vector as a dense array."""
         return self.with_vector(rows).withColumn("inputs", vector_to_array("vector")).drop("vector")
 
-    def _with_indicators(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        """Add a sparse vector for each categorical feature, all zero for a value never seen."""
-        known = {name: seen for name, seen in self.categories.items() if seen}
-        if not known:
-            return rows, []
-        texts, indices, vectors = (
-            [f"_{role}_{at}" for at in range(len(known))] for role in ("text", "index", "hot")
-        )
-        indexed = rows.withColumns({text: category(rows, name) for text, name in zip(texts, known)})
-        for seen, text, index in zip(known.values(), texts, indices):
-            indexer = StringIndexerModel.from_labels(list(seen), text, index, handleInvalid="keep")
-            indexed = indexer.transform(indexed)
-        # The sizes are known from the indexer, so this fit reads no rows.
-        encoder = OneHotEncoder(inputCols=indices, outputCols=vectors, dropLast=True).fit(indexed)
-        return encoder.transform(indexed), vectors
-
     def _filled(self, name: str) -> str:
         return f"coalesce({quoted(name)}, double('{self.scales[name].median!r}'))"
 
@@ -143,6 +134,16 @@ class Preprocessor:
         return f"({self._filled(name)} - double('{scale.mean!r}')) / double('{scale.deviation!r}')"
 
 
+def _with_one_hot(rows: DataFrame, value: Column, seen: Sequence[str], name: str) -> DataFrame:
+    """Add a sparse vector with a 1 at the value's place in ``seen``; all zero if it has none."""
+    text, index = f"{name}_text", f"{name}_index"
+    indexer = StringIndexerModel.from_labels(list(seen), text, index, handleInvalid="keep")
+    indexed = indexer.transform(rows.withColumn(text, value))
+    # The size is known from the indexer, so this fit reads no rows.
+    encoder = OneHotEncoder(inputCol=index, outputCol=name, dropLast=True).fit(indexed)
+    return encoder.transform(indexed)
+
+
 def category(rows: DataFrame, feature: str) -> Column:
     """A feature of ``rows`` as text: flags read False or True, and null ``MISSING_CATEGORY``."""
     text = quoted(feature)

@@ -117,7 +117,8 @@ def merge_newest_fetch(pages: DataFrame, workspace: Workspace) -> None:
     """Replace each season for which the newest fetch has rows; other seasons are not even read."""
     fetch = pages.where(F.col("snapshot_date") == F.lit(newest_snapshot_date(pages)))
     identity = ["'page' AS origin", "page_id AS source_id", "row_no"]
-    rows = raw_rows(extract_tables(fetch)).selectExpr(*identity, "season", *CELLS)
+    tables = extract_tables(spread(fetch, "page_id"))
+    rows = raw_rows(tables).selectExpr(*identity, "season", *CELLS)
     replace_partitions(rows, workspace.merged_balls, "season")
 
 

@@ -47,7 +47,7 @@ def featured_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct page with the headers and rows of its results table."""
-    return extract_tables(read_table(spark, data_dir, "result_pages"))
+    return extract_tables(spread(read_table(spark, data_dir, "result_pages"), "page_id"))
 
 
 def workspace_with_balls(

@@ -79,7 +79,7 @@ class WeeklyAccuracy:
         tallies = BatchLog(self.folder / "tallies", f"{_WEEK_SCHEMA}, month DATE", ("month",))
         week = ("run_id", "week_start", "month")
         unseen, months = ids.unseen(batch, "prediction_id", batch_id)
-        new = checkpoint(unseen)
+        new = checkpoint(unseen.distinct())
         own_tallies = new.groupBy(*week).agg(
             F.count("*").alias("prediction_count"),
             F.count("is_correct").alias("judged_count"),

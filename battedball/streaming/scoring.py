@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from battedball.functions.display import slug
 from battedball.models import rule
 from battedball.models.outcome_model import ModelUnavailableError, OutcomeModel
-from battedball.operators.requests import request_features
+from battedball.operators.requests import distinct_requests, request_features
 from battedball.sources.files import Location
 from battedball.streaming.batch_log import BatchLog
 from battedball.streaming.landing import for_each_batch
@@ -73,7 +73,7 @@ class Answers:
 
         def answer(batch: DataFrame, batch_id: int) -> None:
             new, periods = self._log.unseen(batch, "request_id", batch_id)
-            scored = scorer(request_features(new))
+            scored = scorer(request_features(distinct_requests(new)))
             answers = scored.withColumn("outcome_slug", slug(F.col("predicted")))
             self._log.append(answers, batch_id, periods)
 
