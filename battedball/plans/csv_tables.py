@@ -40,13 +40,13 @@ def publish_csv(balls: DataFrame, day: date, folder: Location) -> dict:
     cleaned = spread(cleaned, "ball_id")
 
     def write(rows: DataFrame, name: str) -> dict:
-        target, count = write_counted_csv(rows, version, name)
+        target, count = write_counted_csv(with_spelled_flags(rows), version, name)
         return {"name": name, "location": target.uri, "rows": count, "schema": rows.schema.toDDL()}
 
     tables = together(
         folder.spark,
         lambda: write(to_display_headers(cleaned), f"clean_{label}_{day}"),
-        lambda: write(with_spelled_flags(prepare(cleaned).drop("season")), f"processed_{day}"),
+        lambda: write(prepare(cleaned).drop("season"), f"processed_{day}"),
     )
     entry = {"season_range": label, **dict(zip(("clean", "processed"), tables, strict=True))}
     Catalog(folder).publish(day, entry)
@@ -59,9 +59,10 @@ def read_published_csv(folder: Location, dataset: str, name: date | str | None =
     return read_csv(Location(folder.spark, table["location"]), table["schema"])
 
 
-def with_spelled_flags(processed: DataFrame) -> DataFrame:
+def with_spelled_flags(rows: DataFrame) -> DataFrame:
     """The flags as ``True`` and ``False``, which more tools read as booleans than lower case."""
-    return processed.withColumns({flag: F.initcap(F.col(flag).cast("string")) for flag in FLAGS})
+    flags = present(rows, FLAGS)
+    return rows.withColumns({flag: F.initcap(F.col(flag).cast("string")) for flag in flags})
 
 
 def import_processed(source: Location, workspace: Workspace) -> str:
