@@ -47,14 +47,16 @@ class NgramModel:
 def train_ngram_model(docs: DataFrame) -> NgramModel:
     """Count every trigram of every ``text``; nothing is pruned.
 
-    The 49,151 commonest tokens have ids of their own, and all others share 16,384 by hash. A shard
-    must fit in memory: allow one shuffle partition per few million tokens. Null texts count as
-    empty and repeated rows each time. Without rows, every token is equally likely.
+    The 49,151 commonest tokens have ids of their own, and all others share 16,384 by hash. The
+    number of shards grows with the text, so that each has a few million trigrams at most. Null
+    texts count as empty and repeated rows each time. Without rows, every token is equally likely.
     """
     spark, texts = docs.sparkSession, docs.select(tasks.text_of().alias("text"))
     with tasks.prompt_shuffle_cleanup(spark):
         vocabulary = spark.sparkContext.broadcast(_commonest_tokens(texts))
-        bounds = _even_bounds(texts, vocabulary)
+        sample = tasks.stored(_sampled_keys(texts, vocabulary), "trigram-sample")
+        shards = runs.shards_for(spark, sample.count() * _LAYOUT_STRIDE / _LAYOUT_SHARE)
+        bounds = _even_bounds(sample, shards)
 
         def trigrams_of(batches: tasks.Batches) -> Iterator[list]:
             for part in tasks.slices(batches, "text", _SLICE_BYTES):
@@ -81,10 +83,12 @@ def score_perplexity(docs: DataFrame, model: NgramModel, passes: int = PASSES) -
     spark = docs.sparkSession
     texts = docs.select(tasks.document_key().alias("doc_id"), tasks.text_of().alias("text"))
     # The model's bounds limit a shard's counts, and the corpus's bounds its requests.
-    bounds = np.union1d(model.bounds, _even_bounds(texts, model.vocabulary))
+    sample = _sampled_keys(texts, model.vocabulary)
+    bounds = np.union1d(model.bounds, _even_bounds(sample, tasks.shuffle_partitions(spark)))
     turns = [range(first, len(bounds) + 1, passes) for first in range(passes)]
+    doc_shards = runs.shards_for(spark, texts.count())
     with tasks.prompt_shuffle_cleanup(spark):
-        parts = [_score_shards(texts, model, bounds, shards) for shards in turns if shards]
+        parts = [_score_shards(texts, model, bounds, turn, doc_shards) for turn in turns if turn]
     totals = functools.reduce(DataFrame.union, parts).groupBy("doc_id")
     tokens = F.sum("n_tokens")
     perplexity = F.exp(F.sum("surprisal") / tokens / _UNITS_PER_NAT)
@@ -92,11 +96,14 @@ def score_perplexity(docs: DataFrame, model: NgramModel, passes: int = PASSES) -
 
 
 def _score_shards(
-    texts: DataFrame, model: NgramModel, bounds: np.ndarray, shards: range
+    texts: DataFrame, model: NgramModel, bounds: np.ndarray, shards: range, doc_shards: int
 ) -> DataFrame:
-    """Each document's surprisal and number of tokens within the given shards."""
+    """Each document's surprisal and number of tokens within the given shards.
+
+    A shard of common contexts hears from nearly every document, so it passes its sums on as it
+    goes. They are added up in ``doc_shards`` parts.
+    """
     vocabulary, unigrams, discounts = model.vocabulary, model.unigrams, model.discounts
-    total_shards = tasks.shuffle_partitions(texts.sparkSession)
 
     def request(batches: tasks.Batches) -> Iterator[list]:
         numbers = np.full(len(bounds) + 1, -1, np.int32)
@@ -129,14 +136,15 @@ def _score_shards(
             if kind in orders:
                 orders[kind] = Order.of(*runs.summed(parts), discounts[kind])
             else:
-                totals = runs.summed(_surprisal(*part, orders, unigrams.value) for part in parts)
-                yield runs.deal(runs.hashed_shards(totals[0], total_shards), totals)
+                scored = (_surprisal(*part, orders, unigrams.value) for part in parts)
+                for totals in runs.partly_summed(scored):
+                    yield runs.deal(runs.hashed_shards(totals[0], doc_shards), totals)
 
     offers = tasks.map_batches(model.counts, offer, runs.RUNS)
     requests = tasks.map_batches(texts, request, runs.RUNS)
     partial = runs.by_shard(requests.union(offers), len(shards), join, runs.RUNS)
     columns = "doc_id BIGINT, surprisal BIGINT, n_tokens BIGINT"
-    return tasks.stored(runs.sum_by_key(partial, total_shards, columns), "surprisal")
+    return tasks.stored(runs.sum_by_key(partial, doc_shards, columns), "surprisal")
 
 
 def _surprisal(
@@ -165,19 +173,19 @@ def _salted(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
     return keys & ~LAST_TOKEN | places * _SALT_STEP & LAST_TOKEN
 
 
-def _even_bounds(texts: DataFrame, vocabulary: Broadcast) -> np.ndarray:
-    """Keys that cut the texts' trigrams into one shard per shuffle partition.
-
-    They are estimated from a sample, as Spark's own range bounds are; no result depends on them.
-    """
+def _sampled_keys(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """Some of the texts' salted trigrams. They lay out the shards; no result depends on them."""
 
     def sample(batches: tasks.Batches) -> Iterator[list]:
         for part in tasks.slices(batches, "text"):
             keys = trigram_keys(part["text"], vocabulary.value)[0][::_LAYOUT_STRIDE]
             yield [_salted(keys, np.arange(len(keys)))]
 
-    shards = tasks.shuffle_partitions(texts.sparkSession)
-    keys = tasks.map_batches(texts.sample(_LAYOUT_SHARE, seed=0), sample, "key BIGINT")
+    return tasks.map_batches(texts.sample(_LAYOUT_SHARE, seed=0), sample, "key BIGINT")
+
+
+def _even_bounds(keys: DataFrame, shards: int) -> np.ndarray:
+    """The values that cut the keys into so many equal ranges."""
     cuts = F.percentile_approx("key", [at / shards for at in range(shards)], 20 * shards)
     return np.unique(np.array((keys.agg(cuts).first()[0] or [])[1:], np.int64))
 

@@ -5,12 +5,13 @@ costs two or three bytes, where a row of its own would cost twenty.
 """
 
 import itertools
+import math
 import struct
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from battedball.llm import tasks
 from battedball.llm.text_arrays import mix, run_offsets
@@ -18,6 +19,7 @@ from battedball.llm.text_arrays import mix, run_offsets
 Columns = list[np.ndarray]
 
 RUNS = "shard INT, kind INT, run BINARY"
+RECORDS_PER_SHARD = 2**22
 _HEADER = struct.Struct("<IB")
 _RECORDS_PER_MERGE = 2**18
 _NEIGHBOURS = 256
@@ -60,6 +62,11 @@ def deal(shards: np.ndarray, columns: Columns, kind: int = 0) -> list:
     return [shards[cuts[:-1]], [kind] * len(packed), packed]
 
 
+def shards_for(spark: SparkSession, records: float) -> int:
+    """Enough shards to occupy the cluster, and for each to hold its records in memory."""
+    return max(tasks.shuffle_partitions(spark), math.ceil(records / RECORDS_PER_SHARD))
+
+
 def hashed_shards(keys: np.ndarray, shards: int) -> np.ndarray:
     """Even shards for any keys; near keys stay together, which keeps their steps small."""
     return (mix(keys // _NEIGHBOURS) % np.uint64(shards)).astype(np.int64)
@@ -97,6 +104,20 @@ def summed(parts: Iterable[Columns]) -> Columns:
     return _merge(waiting) if waiting else []
 
 
+def partly_summed(parts: Iterable[Columns]) -> Iterator[Columns]:
+    """``summed`` over a few parts at a time, for more keys than a task should hold."""
+    waiting: list[Columns] = []
+    size = 0
+    for part in parts:
+        waiting.append(part)
+        size += len(part[0])
+        if size >= _RECORDS_PER_MERGE:
+            yield _merge(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield _merge(waiting)
+
+
 def sum_by_key(runs: DataFrame, shards: int, schema: str) -> DataFrame:
     """Ordinary rows again: one per key, with its sums over all runs."""
     return by_shard(runs, shards, lambda own: [summed(columns for _, columns in own)], schema)

@@ -63,6 +63,15 @@ def test_sums_are_the_same_however_often_parts_are_merged(monkeypatch):
     assert np.array_equal(totals, np.unique(keys, return_counts=True))
 
 
+def test_partial_sums_stay_small_and_lose_nothing(monkeypatch):
+    monkeypatch.setattr(runs, "_RECORDS_PER_MERGE", 10)
+    keys = np.arange(210).reshape(30, 7) // 2
+    parts = list(runs.partly_summed([part, np.ones(7, int)] for part in keys))
+
+    assert max(len(part[0]) for part in parts) < 10 + 7
+    assert np.array_equal(runs.summed(parts), np.unique(keys, return_counts=True))
+
+
 def test_probabilities_add_up_in_seen_and_unseen_contexts():
     ids = np.arange(kneser_ney.TOKEN_IDS)
     unigrams = kneser_ney.unigram_probabilities(ids[:7], np.array([1, 1, 1, 2, 2, 3, 4]))
@@ -88,6 +97,19 @@ def test_sharded_scores_equal_the_plain_model_even_with_a_hot_context(spark, mon
     ]
 
 
+def test_shards_grow_with_the_text_and_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "_LAYOUT_SHARE", 1.0)
+    docs = documents(spark, [prose(300, seed) for seed in range(10)])
+    few = train_ngram_model(docs)
+    wanted = rows_of(score_perplexity(docs, few))
+    monkeypatch.setattr(runs, "RECORDS_PER_SHARD", 500)
+    many = train_ngram_model(docs)
+    monkeypatch.setattr(runs, "RECORDS_PER_SHARD", 2)
+
+    assert len(many.bounds) >= 5 > len(few.bounds)
+    assert rows_of(score_perplexity(docs, many)) == wanted
+
+
 def test_each_language_loses_its_junk_and_keeps_its_prose(spark):
     """The second language has less training text, so all of it is more perplexing."""
     languages = ["north"] * 200 + ["south"] * 100
