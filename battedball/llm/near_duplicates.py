@@ -142,15 +142,18 @@ def _verify(
 ) -> DataFrame:
     """Links between the ``root`` values of each ``tile`` whose nodes have similar texts."""
 
-    def verify(batches: tasks.Batches) -> Iterator[list]:
+    def links_in(batches: tasks.Batches) -> Iterator[tuple[int, int]]:
         parts = tasks.slices(batches, "words")
         rows = (row for part in parts for row in zip(*part.to_pydict().values()))
-        links = []
         for _, tile in itertools.groupby(rows, key=lambda row: row[0]):
             _, roots, packed = zip(*tile)
             shingles = [minhash.shingles(np.frombuffer(each, WORD_TYPE)) for each in packed]
-            links += spanning_links(shingles, np.array(roots), threshold)
-        yield list(np.array(links, np.int64).reshape(-1, 2).T)
+            yield from spanning_links(shingles, np.array(roots), threshold)
+
+    def verify(batches: tasks.Batches) -> Iterator[list]:
+        links = links_in(batches)
+        while some := list(itertools.islice(links, tasks.SLICE_ROWS)):
+            yield list(np.array(some, np.int64).T)
 
     filled = tiles.join(words, "node").select("tile", "root", "words")
     filled = filled.repartition(tasks.shuffle_partitions(tiles.sparkSession), "tile")
@@ -174,7 +177,9 @@ def _able_to_match(
 
     This rules out texts that merely quote a common passage, and the fringe of a group of copies.
     """
-    own = _unshared_counts(words.join(members.select("node"), "node", "semi"), minhash)
+    shingles = members.select("node", "size").distinct().agg(F.sum("size")).first()[0] or 0
+    shards = runs.shards_for(members.sparkSession, shingles)
+    own = _unshared_counts(words.join(members.select("node"), "node", "semi"), minhash, shards)
     shared = F.col("size") - F.coalesce("unshared", F.lit(0)) + TOLERANCE
     able = members.join(own, "node", "left").where(shared >= threshold * F.col("size"))
     able = tasks.stored(able, "able-to-match")
@@ -183,9 +188,8 @@ def _able_to_match(
     return lookup(able, shortest, ["bucket"]).where(shared >= needed)
 
 
-def _unshared_counts(words: DataFrame, minhash: OrderMinHash) -> DataFrame:
+def _unshared_counts(words: DataFrame, minhash: OrderMinHash, shards: int) -> DataFrame:
     """``node, unshared``: how many of a text's shingles no other of these texts has, if any."""
-    shards = tasks.shuffle_partitions(words.sparkSession)
 
     def post(batches: tasks.Batches) -> Iterator[list]:
         for part in tasks.slices(batches, "words", 4 * tasks.SLICE_BYTES):
