@@ -1,9 +1,9 @@
 """A corpus as compressed files of token ids, from which single documents can be read.
 
-A folder holds one seekable file per range of ``doc_id`` and a Parquet manifest. Every attempt of a
-task writes under a name of its own, and only the attempt that Spark commits gets into the manifest,
-so a lost executor leaves nothing that a reader would see. The folder may be on any file system
-that PyArrow reaches from the executors.
+A folder holds seekable files of bounded size, each for a range of ``doc_id``, and a Parquet
+manifest. Every attempt of a task writes under names of its own, and only the attempt that Spark
+commits gets into the manifest, so a lost executor leaves nothing that a reader would see. The
+folder may be on any file system that PyArrow reaches from the executors.
 """
 
 import itertools
@@ -32,22 +32,32 @@ from battedball.llm.tokenizing import (
 from battedball.sources.files import Location
 
 FRAME_TOKENS = 2**15
+FILE_TOKENS = 2**28
+_FILE_DOCUMENTS = 2**20
 _TOKENS_PER_BATCH = 2**20
 _MANIFEST = (
-    "file_no INT, file_name STRING, first_doc_id BIGINT, last_doc_id BIGINT, "
+    "range_no INT, part_no INT, file_name STRING, first_doc_id BIGINT, last_doc_id BIGINT, "
     "n_docs BIGINT, n_tokens BIGINT"
 )
 _DOCUMENTS = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY"
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, frame_tokens: int = FRAME_TOKENS
+    docs: DataFrame,
+    folder: str,
+    tokenizer_path: str,
+    end_id: int,
+    frame_tokens: int = FRAME_TOKENS,
+    file_tokens: int = FILE_TOKENS,
 ) -> DataFrame:
     """Write each text's ids and ``end_id`` in ascending ``doc_id`` order; return the manifest.
 
     Ids take two bytes if the vocabulary allows, else four. A null or empty text is the end id
     alone. Null ids come first; rows with equal ids are all written, ordered by text. An empty
     table gives an empty manifest. A folder that already has a manifest is refused.
+
+    A file ends between two documents, soon after it has ``file_tokens`` ids or a million
+    documents. That bounds the index and the seek table, which writers and readers hold in memory.
     """
     spark = docs.sparkSession
     folder = Location(spark, folder).absolute().uri
@@ -55,37 +65,46 @@ def write_token_files(
     highest_id = max(end_id, *Tokenizer.from_file(tokenizer_path).get_vocab().values())
     id_bytes = 2 if highest_id < 2**16 else 4
 
+    def fill(name: str, parts: tasks.Batches) -> tuple:
+        """Write as many of the parts as make a file, and describe it for the manifest."""
+        file_system, path = _resolve(f"{folder}/{name}")
+        file_system.create_dir(os.path.dirname(path))
+        n_docs = n_tokens = 0
+        with file_system.open_output_stream(path, compression=None) as stream:
+            writer = TokenFileWriter(stream, id_bytes, frame_tokens)
+            for part in parts:
+                ids, offsets = library_encoder(definition.value).encode(part["text"], end_id)
+                writer.add(part["doc_id"], ids, offsets)
+                n_docs, n_tokens = n_docs + len(part), n_tokens + len(ids)
+                if n_tokens >= file_tokens or n_docs >= _FILE_DOCUMENTS:
+                    break
+            first, last = pc.min_max(writer.finish()["doc_id"]).as_py().values()
+        return name, first, last, n_docs, n_tokens
+
     def write(batches: tasks.Batches) -> Iterator[list]:
         parts = tasks.slices(batches, "text", ENCODING_SLICE_BYTES)
-        for number, own in itertools.groupby(parts, key=lambda part: part["file_no"][0].as_py()):
-            name = f"tokens-{number:06}-{uuid.uuid4().hex[:12]}.zst"
-            file_system, path = _resolve(f"{folder}/{name}")
-            file_system.create_dir(os.path.dirname(path))
-            with file_system.open_output_stream(path, compression=None) as stream:
-                writer = TokenFileWriter(stream, id_bytes, frame_tokens)
-                for part in own:
-                    ids, offsets = library_encoder(definition.value).encode(part["text"], end_id)
-                    writer.add(part["doc_id"], ids, offsets)
-                index = writer.finish()
-            first, last = pc.min_max(index["doc_id"]).as_py().values()
-            entry = (number, name, first, last, len(index), pc.sum(index["n_tokens"]).as_py())
-            yield [[value] for value in entry]
+        for range_no, own in itertools.groupby(parts, lambda part: part["range_no"][0].as_py()):
+            for part_no, opening in enumerate(own):
+                name = f"tokens-{range_no:06}-{part_no:04}-{uuid.uuid4().hex[:12]}.zst"
+                entry = (range_no, part_no, *fill(name, itertools.chain([opening], own)))
+                yield [[value] for value in entry]
 
     ordered = (
         docs.select(F.col("doc_id").cast("long"), "text")
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
-        .select("doc_id", tasks.text_of().alias("text"), F.spark_partition_id().alias("file_no"))
+        .select("doc_id", tasks.text_of().alias("text"), F.spark_partition_id().alias("range_no"))
     )
     tasks.map_batches(ordered, write, _MANIFEST).write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file, with ``start``, the number of ids in the files before it."""
+    """One row per file, with its ``file_no`` and ``start``, the number of ids before it."""
     files = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
-    so_far = F.sum("n_tokens").over(Window.orderBy("file_no"))
-    return files.withColumn("start", so_far - F.col("n_tokens"))
+    in_order = Window.orderBy("range_no", "part_no")
+    start = F.sum("n_tokens").over(in_order) - F.col("n_tokens")
+    return files.withColumns({"file_no": F.row_number().over(in_order) - 1, "start": start})
 
 
 def read_token_files(

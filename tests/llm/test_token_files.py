@@ -7,7 +7,7 @@ import pytest
 import zstandard
 from pyspark.errors import AnalysisException
 
-from battedball.llm import queries
+from battedball.llm import queries, token_files
 from battedball.llm.seekable import CorruptTokenFile, TokenFileReader, TokenFileWriter
 from battedball.llm.tables import FILE_VOCABULARY
 from battedball.llm.token_files import read_token_files, write_token_files
@@ -109,3 +109,19 @@ def test_only_wanted_documents_are_read_and_stray_files_are_not(spark, folder):
     )
     with pytest.raises(AnalysisException):
         write(docs, folder)
+
+
+def test_a_range_is_cut_into_files_that_read_as_one(spark, folder, monkeypatch):
+    monkeypatch.setattr(token_files, "ENCODING_SLICE_BYTES", 1)
+    docs = rows(spark, *((number // 2, prose(100, number)) for number in range(8)))
+    whole, cut = (folder / "whole").uri, (folder / "cut").uri
+    vocabulary, wanted = vocabulary_path(FILE_VOCABULARY), rows(spark, (2,))
+
+    def digests(*arguments):
+        stored = read_token_files(spark, *arguments)
+        return rows_of(stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids)"))
+
+    assert write_token_files(docs, whole, vocabulary, 2).count() <= 3
+    assert write_token_files(docs, cut, vocabulary, 2, file_tokens=100).count() == 8
+    assert digests(cut) == (everything := digests(whole))
+    assert digests(cut, wanted) == everything[4:6]
