@@ -1,6 +1,8 @@
 """Joining a large table to a lookup table whose size is not known in advance."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,14 +51,20 @@ def _size_in_bytes(table: DataFrame) -> int:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
-    """Spread each frequent key over as many tasks as it needs; other keys are not replicated."""
+    """Spread each frequent key over as many tasks as it needs; other keys are not replicated.
+
+    Rows with a null in their key match nothing, so they are spread over all tasks.
+    """
     needed = rows.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
     frequent = needed.where("_salts > 1").orderBy(F.desc("_salts"), *on).limit(MAX_SALTED_KEYS)
     frequent = F.broadcast(checkpoint(frequent))
     salts = F.coalesce("_salts", F.lit(1))
     # The salt comes from the row's content, so a task that is run again sends it the same way.
-    hashed = rows.withColumn("_salt", F.xxhash64("*"))
-    spread = hashed.join(frequent, on, "left").withColumn("_salt", F.pmod("_salt", salts))
+    # As JSON, a row can be hashed whatever its types; only the rows that need a salt pay for that.
+    content = F.xxhash64(F.to_json(F.struct("*")))
+    keyless = reduce(or_, map(F.isnull, on))
+    salt = F.when(keyless, content).when(salts > 1, F.pmod(content, salts)).otherwise(0)
+    spread = rows.join(frequent, on, "left").withColumn("_salt", salt)
     replicated = table.join(frequent, on, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )

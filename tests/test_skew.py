@@ -1,5 +1,7 @@
 """The paths that only very large inputs take, forced here by lowering the size bounds."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +39,21 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, low_bounds, how):
     assert rows_of(joined) == rows_of(skewed.join(names, "key", how))
 
 
+@pytest.mark.parametrize("key", ["0", "NULL"])
+def test_a_frequent_or_missing_key_is_spread_whatever_the_row_holds(spark, low_bounds, key):
+    rows = spark.range(3000).selectExpr(f"bigint({key}) AS key", "map('id', id) AS tags")
+    names = spark.range(30).selectExpr("id AS key", "id AS name")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        joined = joins.lookup(rows, names, ["key"], "left")
+        placed = joined.select(F.spark_partition_id().alias("task"), "name").collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(placed) == 3000 and max(Counter(row.task for row in placed).values()) < 1000
+
+
 def test_a_small_table_is_joined_without_a_shuffle(spark, skewed):
     sizes = session.materialize(skewed.groupBy("key").count())
     assert "hashpartitioning" not in physical_plan(joins.lookup(skewed, sizes, ["key"]))
