@@ -14,8 +14,11 @@ _ATTRIBUTION = "Creative Commons Attribution"
 _LICENSES = (
     ("AGPL-3.0", "copyleft", "GNU Affero General Public License, version 3"),
     ("Apache-2.0", "permissive", "Apache License, Version 2.0", "Apache 2.0 License"),
+    ("Artistic-2.0", "copyleft", "Artistic License 2.0"),
     ("BSD-2-Clause", "permissive", "BSD 2-Clause License"),
     ("BSD-3-Clause", "permissive", "BSD 3-Clause License"),
+    ("BSL-1.0", "permissive", "Boost Software License, Version 1.0"),
+    ("CC-BY-3.0", "permissive", "CC BY 3.0", f"{_ATTRIBUTION} 3.0"),
     ("CC-BY-4.0", "permissive", "CC BY 4.0", f"{_ATTRIBUTION} 4.0"),
     ("CC-BY-NC-4.0", "restricted", "CC BY-NC 4.0", f"{_ATTRIBUTION}-NonCommercial 4.0"),
     ("CC-BY-NC-ND-4.0", "restricted", "CC BY-NC-ND 4.0"),
@@ -24,19 +27,24 @@ _LICENSES = (
     ("CC-BY-SA-3.0", "copyleft", "CC BY-SA 3.0", f"{_ATTRIBUTION}-ShareAlike 3.0"),
     ("CC-BY-SA-4.0", "copyleft", "CC BY-SA 4.0", f"{_ATTRIBUTION}-ShareAlike 4.0"),
     ("CC0-1.0", "public_domain", "CC0 1.0 Universal"),
+    ("EPL-1.0", "copyleft", "Eclipse Public License 1.0"),
     ("EPL-2.0", "copyleft", "Eclipse Public License 2.0"),
+    ("GFDL-1.2", "copyleft", "GNU Free Documentation License, Version 1.2"),
     ("GFDL-1.3", "copyleft", "GNU Free Documentation License, Version 1.3"),
+    ("GPL-1.0", "copyleft", "GNU General Public License, version 1"),
     ("GPL-2.0", "copyleft", "GNU General Public License, version 2", "GNU GPL, version 2"),
     ("GPL-3.0", "copyleft", "GNU General Public License, version 3", "GNU GPL, version 3"),
     ("ISC", "permissive", "ISC License"),
+    ("LGPL-2.0", "copyleft", "GNU Library General Public License, version 2"),
     ("LGPL-2.1", "copyleft", "GNU Lesser General Public License, version 2.1"),
     ("LGPL-3.0", "copyleft", "GNU Lesser General Public License, version 3"),
     ("MIT", "permissive", "MIT License"),
+    ("MPL-1.1", "copyleft", "Mozilla Public License Version 1.1"),
     ("MPL-2.0", "copyleft", "Mozilla Public License, v. 2.0"),
     ("Unlicense", "public_domain", "Unlicense"),
 )
 _TERMS = {identifier: terms for identifier, terms, *_ in _LICENSES}
-_GRANTS = ("under the {}", "under the terms of the {}")
+_GRANTS = ("under the {}", "under the terms of the {}", "License: {}")
 
 # The standard notices and granting paragraphs, as their licences publish them.
 _GNU_NOTICE = """
@@ -71,15 +79,36 @@ _NOTICES = (
     ("GPL-2.0", _GNU_NOTICE.format("General", "2")),
     ("GPL-3.0", _GNU_NOTICE.format("General", "3")),
     ("ISC", _ISC_GRANT),
+    ("LGPL-2.0", _GNU_NOTICE.format("Library General", "2")),
     ("LGPL-2.1", _GNU_NOTICE.format("Lesser General", "2.1")),
     ("LGPL-3.0", _GNU_NOTICE.format("Lesser General", "3")),
     ("MIT", _MIT_GRANT),
+    ("MPL-1.1", "are subject to the Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
+# The headings with which the full texts of the licences open.
+_HEADINGS = (
+    ("AGPL-3.0", "GNU Affero General Public License, Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License, Version 2.0, January 2004"),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("CC0-1.0", "Creative Commons Legal Code, CC0 1.0 Universal"),
+    ("GFDL-1.2", "GNU Free Documentation License, Version 1.2, November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License, Version 1.3, 3 November 2008"),
+    ("GPL-1.0", "GNU General Public License, Version 1, February 1989"),
+    ("GPL-2.0", "GNU General Public License, Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License, Version 3, 29 June 2007"),
+    ("LGPL-2.0", "GNU Library General Public License, Version 2, June 1991"),
+    ("LGPL-2.1", "GNU Lesser General Public License, Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License, Version 3, 29 June 2007"),
+    ("MPL-1.1", "Mozilla Public License, Version 1.1, 1. Definitions"),
+    ("MPL-2.0", "Mozilla Public License, Version 2.0, 1. Definitions"),
+)
 
 TEMPLATES = (
     Template("All-Rights-Reserved", "restricted", "All rights reserved"),
     *(Template(name, _TERMS[name], " ".join(text.split())) for name, text in _NOTICES),
+    *(Template(name, _TERMS[name], heading) for name, heading in _HEADINGS),
     *(Template(name, terms, f"SPDX-License-Identifier: {name}") for name, terms in _TERMS.items()),
     *(
         Template(identifier, terms, grant.format(name))
@@ -95,11 +124,19 @@ CUES = (
     r"|\bcc[\s-]+by\b|\bcc0\b|\bgpl\b"
 )
 NEGATIONS = frozenset("neither never no non nor not".split())
-# Words that change which licence is meant or what it allows. So does every version number.
-DECISIVE_WORDS = NEGATIONS | frozenset(
+# Words that name a family of licences.
+NAMES = frozenset(
+    """
+    agpl apache artistic boost bsd bsl cc cc0 commons eclipse epl gfdl gnu gpl isc lgpl mit mozilla
+    mpl unlicense
+    """.split()
+)
+# Words that change which licence of a family is meant, what it allows, or whether it is granted.
+_QUALIFIERS = frozenset(
     """
-    affero agpl apache attribution bsd by cc cc0 commercial documentation eclipse epl gfdl gnu gpl
-    isc lesser lgpl mit mozilla mpl nc nd noderivatives noncommercial sa sharealike unlicense
-    without
+    affero attribution by commercial documentation lesser library nc nd noderivatives noncommercial
+    sa sharealike subject under without
     """.split()
 )
+# Every version number is decisive too.
+DECISIVE_WORDS = NEGATIONS | NAMES | _QUALIFIERS

@@ -1,8 +1,9 @@
 """Finding licence notices by conditional compression.
 
 The text around legal words is compressed once alone and once with each template as a raw Zstandard
-dictionary. The more of a template it holds, the more that template saves. The best few are then
-aligned word by word, since one word can turn a licence into another or into its opposite.
+dictionary. The more of a template it holds, the more that template saves. The winners are then
+aligned word by word, best first and until one is confirmed, since one word can turn a licence into
+another or into its opposite.
 """
 
 import itertools
@@ -18,12 +19,21 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from battedball.llm import tasks
-from battedball.llm.license_templates import CUES, DECISIVE_WORDS, NEGATIONS, TEMPLATES, Template
+from battedball.llm.license_templates import (
+    CUES,
+    DECISIVE_WORDS,
+    NAMES,
+    NEGATIONS,
+    TEMPLATES,
+    Template,
+)
 
 MAX_DIFFERENCE = 0.25
-WINNERS = 16
+_WINNERS_PER_STEP = 16
 _MIN_COVERAGE = 0.3
 _MARGIN_CHARS = 160
+_SHORT_WORDS = 12
+_REMEMBERED_BLOCKS = 1024
 # Matches only, without entropy coding, whose tables would add noise to the size of a short block.
 _SETTINGS = zstandard.ZstdCompressionParameters.from_level(-1, min_match=5)
 # Zstandard ignores the last bytes of an input, and stores a block as it is if it gains little.
@@ -55,13 +65,16 @@ class Notice(NamedTuple):
 class LicenseMatcher:
     def __init__(self, templates: Sequence[Template], cues: str):
         self._templates, self._cues = templates, re.compile(cues, re.IGNORECASE)
-        self._wordings = [[word.text for word in words_of(each.text)] for each in templates]
+        self._wordings = [tuple(word.text for word in words_of(each.text)) for each in templates]
         self._alone = zstandard.ZstdCompressor(compression_params=_SETTINGS)
         self._given = [_compressor_given(wording) for wording in self._wordings]
         self._full_savings = np.array(
             [self._savings(words, [given])[0] for words, given in zip(self._wordings, self._given)]
         )
         self._stride = 2 * max(map(len, self._wordings))
+        # A corpus repeats the same few licence texts word for word.
+        self._rank = lru_cache(_REMEMBERED_BLOCKS)(self.rank)
+        self._align = lru_cache(_REMEMBERED_BLOCKS)(align)
 
     def notices_in(self, text: str) -> list[Notice]:
         """The notices in order of place; of two that overlap, the better match stays."""
@@ -77,13 +90,17 @@ class LicenseMatcher:
         """The winning templates' numbers and saved bytes, best first.
 
         Savings are weighted by the share of a template's possible saving that they reach, or a long
-        template would win wherever a short one that it quotes does.
+        template would win wherever a short one that it quotes does. A long legal text repeats
+        itself and leaves a short template little to save, so short windows of it are tried too.
         """
-        savings = self._savings(words, self._given)
+        starts = range(0, len(words) - _SHORT_WORDS, _SHORT_WORDS)
+        windows = (words[first : first + 2 * _SHORT_WORDS] for first in starts)
+        cued = [window for window in windows if self._cues.search(" ".join(window))]
+        savings = np.max([self._savings(part, self._given) for part in (words, *cued)], axis=0)
         coverage = np.minimum(savings / np.maximum(self._full_savings, 1), 1)
         merit = np.where(coverage >= _MIN_COVERAGE, savings * coverage, 0)
-        best = np.argsort(-merit, kind="stable")[:WINNERS]
-        return [(number, int(savings[number])) for number in best if merit[number]]
+        best = np.argsort(-merit, kind="stable")[: np.count_nonzero(merit)]
+        return [(number, int(savings[number])) for number in best]
 
     def _blocks(self, text: str) -> Iterator[list[Word]]:
         """The words around each cluster of cues, in overlapping windows if they are many."""
@@ -99,8 +116,13 @@ class LicenseMatcher:
 
     def _matches(self, block: list[Word]) -> Iterator[tuple[tuple, Notice]]:
         """The block's best notice with its merit, then those before and after it."""
-        ranked = self.rank([word.text for word in block]) if block else []
-        compared = [match for winner in ranked if (match := self._compare(block, *winner))]
+        words = tuple(word.text for word in block)
+        present = set(words)
+        ranked = [each for each in self._rank(words) if _may_hold(present, self._wordings[each[0]])]
+        compared: list[tuple[tuple, Notice]] = []
+        while ranked and not any(notice.confirmed for _, notice in compared):
+            winners, ranked = ranked[:_WINNERS_PER_STEP], ranked[_WINNERS_PER_STEP:]
+            compared += filter(None, (self._compare(block, *winner) for winner in winners))
         if compared:
             merit, notice = max(compared)
             yield merit, notice
@@ -111,14 +133,15 @@ class LicenseMatcher:
                     yield from self._matches(rest)
 
     def _compare(self, block: list[Word], number: int, saved: int) -> tuple[tuple, Notice] | None:
-        wording, words = self._wordings[number], [word.text for word in block]
-        first, end, edits, differences = align(wording, words)
-        if edits > MAX_DIFFERENCE * len(wording):
+        wording, words = self._wordings[number], tuple(word.text for word in block)
+        first, end, edits, differences = self._align(wording, words)
+        if edits > MAX_DIFFERENCE * len(wording) or not _may_hold(set(words[first:end]), wording):
             return None
         lead_in = itertools.pairwise(block[max(first - 2, 0) : first + 1])
         unpunctuated = (word.text for word, after in lead_in if after.start == word.end + 1)
         differences = [f"+{word}" for word in unpunctuated if word in NEGATIONS] + differences
-        confirmed = not any(map(_is_decisive, differences))
+        unlabelled = wording[0] == "license" != words[first]
+        confirmed = not (unlabelled or any(map(_is_decisive, differences)))
         name, terms, _ = self._templates[number]
         place = block[first].start, block[end - 1].end
         notice = Notice(name, terms, *place, saved, confirmed, differences)
@@ -141,8 +164,9 @@ def scan_licenses(
     A notice has its ``license`` and kind of ``terms``, ``start`` and ``end`` in code points, the
     ``saved_bytes``, and the ``differences`` from the template: ``-word`` is missing, ``+word`` is
     extra. Case, punctuation, line breaks and articles do not count. It is ``confirmed`` unless a
-    negation, name or version differs. Equal matches go to the licence that is last by name.
-    Only text near a match of the pattern ``cues`` is examined.
+    negation, name or version differs, or the licence is only mentioned and not granted. A passage
+    that lacks the licence's name, such as "under this License", is no notice. Equal matches go to
+    the licence that is last by name. Only text near a match of the pattern ``cues`` is examined.
     """
 
     def scan(texts: pa.Array) -> list:
@@ -190,6 +214,14 @@ def align(wording: Sequence[str], words: Sequence[str]) -> tuple[int, int, int,
     return column, end, int(costs[-1, end]), differences[::-1]
 
 
+def _may_hold(present: set[str], wording: Sequence[str]) -> bool:
+    """Whether a text with these words names the licence and lacks few enough of its wording."""
+    names = NAMES.intersection(wording)
+    if names and names.isdisjoint(present):
+        return False
+    return sum(word not in present for word in wording) <= MAX_DIFFERENCE * len(wording)
+
+
 def _is_decisive(difference: str) -> bool:
     """An extra number may just number a clause, but a missing one was a version."""
     return difference[1:] in DECISIVE_WORDS or difference[0] == "-" and difference[1].isdigit()

@@ -49,6 +49,7 @@ def test_the_template_that_compresses_best_ranks_first(matcher):
         ("Paid? No. Released under an MIT licence.", [("MIT", True, [])]),
         ("under the Apache License v1.1", [("Apache-2.0", False, ["-2", "+1.1"])]),
         ("Shared under CC BY-NC-SA 4.0", [("CC-BY-NC-SA-4.0", True, [])]),
+        ("Copy it under the terms of this License or under the terms of your choice.", []),
         ("A driving license is a permission; seats are reserved.", []),
     ],
 )
@@ -56,6 +57,37 @@ def test_exact_wording_decides(matcher, text, wanted):
     assert verdicts(matcher, text) == wanted
 
 
+@pytest.mark.parametrize(
+    ("text", "wanted"),
+    [
+        ("GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007", ["LGPL-3.0"]),
+        ("Offered under the GNU Library General Public License, version 2.", ["LGPL-2.0"]),
+        ("License: Apache License 2.0", ["Apache-2.0"]),
+        ("We compared it with the GNU Affero General Public License, Version 3.0, too.", []),
+        ("without being bound by section 3 of the GNU GPL.\n\n2. Conveying", []),
+    ],
+)
+def test_headings_and_labels_are_confirmed_but_mentions_are_not(matcher, text, wanted):
+    assert [each.license for each in matcher.notices_in(text) if each.confirmed] == wanted
+
+
+def test_a_short_notice_is_not_crowded_out_by_legal_talk(matcher):
+    talk = (
+        "What is an SPDX license identifier? Work under the terms of your employer, ask Creative "
+        "Commons about attribution, or read any GNU General Public License or free documentation."
+    )
+    confirmed = [name for name, sure, _ in verdicts(matcher, f"{talk} All rights reserved") if sure]
+    assert confirmed == ["All-Rights-Reserved"]
+
+
+def test_a_template_wins_even_where_the_block_repeats_its_phrases(matcher):
+    for number, template in enumerate(TEMPLATES):
+        wording = [word.text for word in words_of(template.text)]
+        filler = prose(30, number).split()
+        block = [*wording[:-1], *filler, *wording[1:], *filler, *wording, *filler]
+        assert number in dict(matcher.rank(block)), template.text
+
+
 def test_all_notices_of_a_long_text_are_placed(matcher):
     notices = " All rights reserved. Code under the ISC License."
     text = prose(50_000, language="east") + notices * 100
