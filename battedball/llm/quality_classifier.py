@@ -1,6 +1,6 @@
 """Judging documents by their perplexity under an n-gram model of trusted text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from battedball.llm import tasks
@@ -8,6 +8,7 @@ from battedball.llm.perplexity import score_perplexity, train_ngram_model
 from battedball.operators.joins import lookup
 
 HELD_OUT_ONE_IN = 10
+MIN_HELD_OUT = 5
 _QUANTILE_ACCURACY = 10_000
 
 
@@ -22,43 +23,64 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 def classify_by_perplexity(
     docs: DataFrame,
     trusted: DataFrame,
-    corpus_quantile: float = 0.9,
     trusted_quantile: float = 0.99,
+    margin: float = 4.0,
 ) -> DataFrame:
     """``doc_id, lang, n_tokens, perplexity, threshold, kept`` for each distinct ``doc_id``.
 
     The model is trained on the documents whose ``doc_id`` is in ``trusted``, less a tenth of their
     texts, which shows how good text scores that the model has not seen. A language's threshold is
-    the higher of two quantiles: that of all its documents, and that of its held-out trusted ones.
-    So a document goes only if it is among the worst and also unlike trusted text, and a clean
-    corpus loses next to nothing. Quantiles cover all rows, with a rank error of at most 0.01%.
+    ``margin`` times a quantile of its distinct held-out texts, so no amount of junk can move it.
+    The margin is for clean short documents, whose perplexity scatters widely. Only a language
+    without trusted text goes by ``margin`` times the median of all its distinct texts, which takes
+    most of them to be clean. Quantiles have a rank error of at most 0.01%.
 
     Ties with the threshold are kept, as is everything if nothing is trusted. A null ``lang`` is a
     language of its own. Null texts and ids are as in ``score_perplexity``; rows that share an id
     are judged together, under the first of their languages by name.
     """
     rows = docs.select(tasks.document_key().alias("doc_id"), "lang", tasks.text_of().alias("text"))
+    rows = rows.withColumn("digest", F.xxhash64("text"))
     with tasks.prompt_shuffle_cleanup(docs.sparkSession):
         ids = tasks.stored(trusted.select("doc_id").distinct(), "trusted-ids")
-        # Held out by text, so that no copy of a held-out document is trained on.
-        held_out = F.pmod(F.xxhash64("text"), F.lit(HELD_OUT_ONE_IN)) == 0
-        examples = lookup(rows, ids, ["doc_id"]).withColumn("held_out", held_out)
-        examples = tasks.stored(examples, "trusted-texts")
+        examples = _with_held_out(tasks.stored(lookup(rows, ids, ["doc_id"]), "trusted-texts"))
     scores = score_perplexity(rows, train_ngram_model(examples.where("NOT held_out")))
 
-    listed = rows.select("doc_id", "lang", F.lit(False).alias("held_out"))
-    listed = listed.unionByName(examples.drop("text")).groupBy("doc_id")
-    described = listed.agg(F.min("lang").alias("lang"), F.max("held_out").alias("held_out"))
+    listed = rows.withColumn("held_out", F.lit(False)).unionByName(examples).groupBy("doc_id")
+    described = listed.agg(
+        F.min("lang").alias("lang"),
+        F.min("digest").alias("digest"),
+        F.max("held_out").alias("held_out"),
+    )
     scored = tasks.stored(described.join(scores, "doc_id"), "perplexities")
     # As a struct, a null language is a join key like any other.
     scored = scored.withColumn("group", F.struct("lang"))
 
+    copies = scored.groupBy("group", "digest", "perplexity")
+    texts = copies.agg(F.max("held_out").alias("held_out"))
     of_held_out = F.when(F.col("held_out"), F.col("perplexity"))
-    threshold = F.greatest(
-        F.percentile_approx("perplexity", corpus_quantile, _QUANTILE_ACCURACY),
+    usual = F.coalesce(
         F.percentile_approx(of_held_out, trusted_quantile, _QUANTILE_ACCURACY),
+        F.percentile_approx("perplexity", 0.5, _QUANTILE_ACCURACY),
     )
-    thresholds = scored.groupBy("group").agg(threshold.alias("threshold"))
+    thresholds = texts.groupBy("group").agg((usual * margin).alias("threshold"))
     judged = lookup(scored, tasks.stored(thresholds, "thresholds"), ["group"])
     kept = (F.col("perplexity") <= F.col("threshold")).alias("kept")
     return judged.select("doc_id", "lang", "n_tokens", "perplexity", "threshold", kept)
+
+
+def _with_held_out(examples: DataFrame) -> DataFrame:
+    """Add ``held_out``, by the text's ``digest``, so that no copy of a held-out text is trained on.
+
+    A language with few texts gives up to half of them to reach ``MIN_HELD_OUT``. Otherwise it might
+    hold out none, or only a near copy of a training text, which scores far better than clean text.
+    """
+    lot = F.pmod("digest", F.lit(HELD_OUT_ONE_IN))
+    language = Window.partitionBy("lang")
+    texts = examples.select("lang", "digest").distinct()
+    ranked = texts.withColumn("place", F.row_number().over(language.orderBy(lot, "digest")))
+    first = ranked.where(F.col("place") <= 2 * MIN_HELD_OUT)
+    halved = first.withColumn("due", F.col("place") <= F.ceil(F.count("*").over(language) / 2))
+    due = tasks.stored(halved.where("due").select("digest", "due").distinct(), "held-out")
+    marked = lookup(examples, due, ["digest"], "left")
+    return marked.withColumn("held_out", (lot == 0) | F.col("due").isNotNull()).drop("due")

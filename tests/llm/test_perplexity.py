@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
-from battedball.llm import kneser_ney, perplexity, queries, runs
+from battedball.llm import kneser_ney, perplexity, quality_classifier, queries, runs
 from battedball.llm.perplexity import score_perplexity, train_ngram_model
 from battedball.llm.quality_classifier import classify_by_perplexity, trusted_ids
 from tests.builders import rows_of, values_of
@@ -125,6 +125,41 @@ def test_each_language_loses_its_junk_and_keeps_its_prose(spark):
     assert thresholds["north"] < thresholds["south"]
 
 
+def shuffled(seed):
+    """Junk that is made up for the tests: prose with its words out of order."""
+    return " ".join(random.Random(seed).sample(prose(150, seed).split(), 150))
+
+
+def test_junk_goes_even_if_one_text_and_one_source_each_hold_a_third_of_the_rows(spark):
+    clean = [prose(150, seed) for seed in range(190)]
+    clean += [prose(12, seed) for seed in range(190, 200)]
+    junk = [shuffled(200)] * 200 + [shuffled(seed) for seed in range(201, 401)]
+    trusted = spark.range(150).toDF("doc_id")
+    alone, flooded = (
+        classify_by_perplexity(documents(spark, texts), trusted).toPandas()
+        for texts in (clean, clean + junk)
+    )
+
+    assert sorted(flooded.doc_id[flooded.kept]) == list(range(200))
+    assert set(flooded.threshold) == set(alone.threshold)
+
+
+def test_a_language_without_trusted_text_is_judged_by_its_distinct_texts(spark):
+    clean = [prose(150, seed) for seed in range(160)]
+    junk = [shuffled(200)] * 100 + [shuffled(seed) for seed in range(201, 231)]
+    docs = documents(spark, clean + junk, ["north"] * 100 + [None] * 190)
+    judged = classify_by_perplexity(docs, spark.range(100).toDF("doc_id"))
+    assert values_of(judged.where("kept"), "doc_id") == list(range(160))
+
+
+def test_a_language_with_few_trusted_texts_still_holds_some_out(spark):
+    sizes = {"north": 30, "south": 4, None: 1}
+    records = [(lang, 1000 * n + 10 * at + 1) for lang, n in sizes.items() for at in range(n)]
+    examples = spark.createDataFrame(records * 2, "lang STRING, digest BIGINT")
+    held_out = quality_classifier._with_held_out(examples).where("held_out").collect()
+    assert Counter(row.lang for row in held_out) == {"north": 2 * 5, "south": 2 * 2, None: 2 * 1}
+
+
 def test_without_trusted_text_every_odd_row_is_kept(spark):
     docs = rows(spark, *enumerate(ODD_TEXTS), (3, "word", "north"), (None, "no id"))
     judged = classify_by_perplexity(docs, docs.limit(0)).collect()
