@@ -1,11 +1,17 @@
 """The arithmetic of an interpolated modified Kneser-Ney trigram model (Chen and Goodman, 1998).
 
-Tokens are numbered in 16 bits. The key of a trigram ``u v w`` holds ``v, u, w`` from high to low,
-and that of the bigram ``v w`` holds ``v, 0, w``. In that order a context lies next to the shorter
-context that it backs off to, so a range of keys can be scored without any other.
+A token is known by a code of 16 bits and a tail. The commonest tokens have codes of their own and
+need no tail, which keeps most records short. For any other token, code and tail together are its
+64-bit hash, so the vocabulary has no limit.
+
+The key of a trigram ``u v w`` holds the codes of ``v, u, w`` from high to low, that of the bigram
+``v w`` holds ``v, 0, w``, and that of the unigram ``v`` holds ``v, 0, 0``. In that order a context
+lies next to the shorter context that it backs off to, so a range of keys can be scored without any
+other. With each key goes a row of three tails, in the same order.
 """
 
 import string
+import struct
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,23 +19,22 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from battedball.llm.text_arrays import (
-    hash_strings,
-    owners_of,
-    run_offsets,
-    sums,
-    to_binary,
-    to_bytes,
-)
+from battedball.llm import runs
+from battedball.llm.text_arrays import hash_strings, mix, run_offsets, sums, to_binary, to_bytes
 
 TOKEN_BITS = 16
 TOKEN_IDS = 1 << TOKEN_BITS
 OWN_IDS = 3 * TOKEN_IDS // 4
 LAST_TOKEN = TOKEN_IDS - 1
 BOUNDARY = 0
+# Which of a trigram's ``v, u, w`` each part of it is made of.
+UNIGRAM, BIGRAM, CONTEXT, TRIGRAM = (1, 0, 0), (1, 0, 1), (1, 1, 0), (1, 1, 1)
 # What is taken off a count of 0, 1, 2, and 3 or more when there are too few counts to estimate it.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
+_SHIFTS = (2 * TOKEN_BITS, TOKEN_BITS, 0)
+_TAIL_FACTORS = mix(np.arange(3)).view(np.int64) | 1
+_HEADER = struct.Struct("<IB")
 _SPACE, _WORD, _MARK = range(3)
 _BYTE_CLASSES = np.full(256, _WORD, np.uint8)
 _BYTE_CLASSES[list(string.whitespace.encode())] = _SPACE
@@ -48,35 +53,79 @@ def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return to_binary(data, cuts).take(solid), cuts[solid].searchsorted(text_offsets)
 
 
-def token_ids(tokens: pa.Array, vocabulary: pa.Array) -> np.ndarray:
-    """A token's place in the vocabulary, from 1; other tokens share the highest ids by hash."""
-    ids = pc.index_in(tokens, vocabulary).fill_null(-1).to_numpy().astype(np.int64) + 1
-    rare = np.flatnonzero(ids == 0)
-    ids[rare] = OWN_IDS + hash_strings(tokens.take(rare)) % np.uint64(TOKEN_IDS - OWN_IDS)
-    return ids
+def token_codes(tokens: pa.Array, common: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Codes and tails: a token's place among the ``common`` ones, from 1, or its hash in two."""
+    codes = pc.index_in(tokens, common).fill_null(-1).to_numpy().astype(np.int64) + 1
+    rare, tails = np.flatnonzero(codes == 0), np.zeros_like(codes)
+    tails[rare], rest = np.divmod(hash_strings(tokens.take(rare)), np.uint64(TOKEN_IDS - OWN_IDS))
+    codes[rare] = OWN_IDS + rest
+    return codes, tails
 
 
-def trigram_keys(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A key for each token of each text and one for its end, and each text's offset among them."""
+def trigrams(texts: pa.Array, common: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys and tails for each token of each text and its end, and each text's offset among them."""
     tokens, offsets = split_tokens(texts)
-    words = np.insert(token_ids(tokens, vocabulary), offsets[1:], BOUNDARY)
-    previous = np.append(BOUNDARY, words[:-1])
-    earlier = np.where(previous == BOUNDARY, BOUNDARY, np.append(BOUNDARY, previous[:-1]))
+    starts = offsets + np.arange(len(offsets))
+
+    def in_threes(values: np.ndarray) -> list[np.ndarray]:
+        words = np.insert(values, offsets[1:], BOUNDARY)
+        earlier = np.roll(words, 2)
+        earlier[starts[:-1]] = BOUNDARY
+        return [np.roll(words, 1), earlier, words]
+
+    (previous, earlier, words), tails = map(in_threes, token_codes(tokens, common))
     keys = (previous << TOKEN_BITS | earlier) << TOKEN_BITS | words
-    return keys, offsets + np.arange(len(offsets))
+    return keys, np.stack(tails, axis=1), starts
+
+
+def bigrams(keys: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return keys & _mask(BIGRAM), tails * BIGRAM
+
+
+def last_tokens(keys: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The unigram that each n-gram ends in."""
+    return (keys & LAST_TOKEN) << 2 * TOKEN_BITS, tails[:, ::-1] * UNIGRAM
+
+
+def identities(keys: np.ndarray, tails: np.ndarray, part: tuple = TRIGRAM) -> np.ndarray:
+    """A 64-bit hash of each n-gram, or of a part of it."""
+    return mix(keys & _mask(part)).view(np.int64) + tails @ (_TAIL_FACTORS * part)
+
 
+def counted(keys: np.ndarray, counts: np.ndarray, tails: np.ndarray) -> runs.Columns:
+    """The keys, summed counts and tails of the distinct n-grams, by rising key."""
+    names = identities(keys, tails)
+    order = names.argsort()
+    offsets = run_offsets(names[order])
+    distinct, totals = order[offsets[:-1]], sums(counts[order], offsets)
+    rising = keys[distinct].argsort(kind="stable")
+    return [keys[distinct[rising]], totals[rising], tails[distinct[rising]]]
 
-def bigram_keys(trigrams: np.ndarray) -> np.ndarray:
-    return trigrams & ~(LAST_TOKEN << TOKEN_BITS)
 
+def pack(columns: runs.Columns, keys_at: int = 0) -> bytes:
+    """A run whose last column is the tails; only those are stored that the keys call for."""
+    *plain, tails = columns
+    head, needed = runs.pack(plain), tails[_has_tail(plain[keys_at])]
+    # A first column is stored as steps, which would lengthen hashes.
+    return _HEADER.pack(len(head), keys_at) + head + runs.pack([np.zeros_like(needed), needed])
 
-def small_counts(counts: np.ndarray) -> np.ndarray:
-    """How many of the counts are 1, 2, 3 and 4."""
-    return np.bincount(np.minimum(counts, 5), minlength=5)[1:5]
+
+def unpack(run: bytes) -> runs.Columns:
+    size, keys_at = _HEADER.unpack_from(run)
+    plain = runs.unpack(run[_HEADER.size : _HEADER.size + size])
+    tails = np.zeros((len(plain[0]), 3), np.int64)
+    tails[_has_tail(plain[keys_at])] = runs.unpack(run[_HEADER.size + size :])[1]
+    return [*plain, tails]
+
+
+def summary(counts: np.ndarray) -> np.ndarray:
+    """How many of the counts are 1, 2, 3 and 4, how many there are in all, and their sum."""
+    small = np.bincount(np.minimum(counts, 5), minlength=5)[1:5]
+    return np.append(small, [len(counts), counts.sum()])
 
 
 def estimate_discounts(small: np.ndarray) -> np.ndarray:
-    """The discounts for counts of 0, 1, 2, and 3 or more, from an order's ``small_counts``."""
+    """The discounts for counts of 0, 1, 2, and 3 or more, from how many counts are 1 to 4."""
     if np.all(small > 0):
         count = np.arange(1, 4)
         scale = small[0] / (small[0] + 2 * small[1])
@@ -99,24 +148,45 @@ class Order:
     passed_on: np.ndarray
 
     @classmethod
-    def of(cls, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> "Order":
-        """From rising keys that include all n-grams of each of their contexts."""
-        offsets = run_offsets(keys >> TOKEN_BITS)
-        taken, totals = discounts[np.minimum(counts, 3)], sums(counts, offsets)
+    def of(
+        cls, contexts: np.ndarray, ngrams: np.ndarray, counts: np.ndarray, discounts: np.ndarray
+    ) -> "Order":
+        """From the identities of distinct n-grams that include all of each of their contexts."""
+        owners, distinct = pd.factorize(contexts)
+        taken, totals = discounts[np.minimum(counts, 3)], np.bincount(owners, counts)
         return cls(
-            pd.Index(keys),
-            np.append((counts - taken) / totals[owners_of(offsets)], 0.0),
-            pd.Index(keys[offsets[:-1]] >> TOKEN_BITS),
-            np.append(sums(taken, offsets) / totals, 1.0),
+            pd.Index(ngrams),
+            np.append((counts - taken) / totals[owners], 0.0),
+            pd.Index(distinct),
+            np.append(np.bincount(owners, taken) / totals, 1.0),
         )
 
-    def interpolate(self, keys: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
-        """The probability of each key's token in its context, given that of the order below."""
-        passed_on = self.passed_on[self.contexts.get_indexer(keys >> TOKEN_BITS)]
-        return self.kept[self.ngrams.get_indexer(keys)] + passed_on * lower
+    def interpolate(
+        self, contexts: np.ndarray, ngrams: np.ndarray, lower: np.ndarray
+    ) -> np.ndarray:
+        """The probability of each n-gram's token in its context, given that of the order below."""
+        passed_on = self.passed_on[self.contexts.get_indexer(contexts)]
+        return self.kept[self.ngrams.get_indexer(ngrams)] + passed_on * lower
+
+
+def unigram_probabilities(counts: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """The probability of tokens that have followed so many different ones, or none if never seen.
+
+    ``whole`` is the ``summary`` of all unigrams. What is discounted goes evenly to the known tokens
+    and one unknown, or to ``TOKEN_IDS`` if that is more, so that new words surprise a small model.
+    """
+    once, twice, _, _, types, total = whole
+    even = 1 / max(types + 1, TOKEN_IDS)
+    if not total:
+        return np.full(len(counts), even)
+    discounts = estimate_discounts(whole[:4])
+    spare = discounts[1:] @ [once, twice, types - once - twice]
+    return (counts - discounts[np.minimum(counts, 3)] + spare * even) / total
+
+
+def _mask(part: tuple) -> int:
+    return sum(LAST_TOKEN << shift for shift, used in zip(_SHIFTS, part) if used)
 
 
-def unigram_probabilities(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The probability of every id, from the number of different tokens that each has followed."""
-    order = Order.of(ids, counts, estimate_discounts(small_counts(counts)))
-    return order.interpolate(np.arange(TOKEN_IDS), 1 / TOKEN_IDS)
+def _has_tail(keys: np.ndarray) -> np.ndarray:
+    return np.stack([keys >> shift & LAST_TOKEN >= OWN_IDS for shift in _SHIFTS], axis=1)

@@ -1,76 +1,89 @@
 """Training a sharded Kneser-Ney trigram model, and scoring a corpus by joining it to the counts.
 
-The bigram and trigram counts grow with the training text and stay in Spark. They are sharded by
+The counts of all three orders grow with the training text and stay in Spark. They are sharded by
 ranges of context, as are the trigrams to be scored (Allauzen, Riley and Roark, 2016). A frequent
-context is spread over several shards, each with a copy of its counts. Only the vocabulary and the
-unigrams, 65,536 entries at most, are broadcast.
+context is spread over several shards, each with a copy of its counts. Only the list of the tokens
+with short codes is broadcast, and no score depends on which those are.
 """
 
 import functools
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from battedball.llm import kneser_ney, runs, tasks
-from battedball.llm.kneser_ney import LAST_TOKEN, TOKEN_BITS, Order, bigram_keys, trigram_keys
+from battedball.llm.kneser_ney import (
+    BIGRAM,
+    CONTEXT,
+    LAST_TOKEN,
+    TOKEN_BITS,
+    UNIGRAM,
+    Order,
+    identities,
+)
 from battedball.llm.text_arrays import places_in_runs, run_offsets, sums
 
 PASSES = 2
-_BIGRAMS, _TRIGRAMS, _REQUESTS = 2, 3, 4
+_ANSWERS, _UNIGRAMS, _BIGRAMS, _TRIGRAMS, _REQUESTS = range(5)
 _SLICE_BYTES = 2 * 2**20
+# With its tails, an n-gram takes the memory of so many records of a key and a count.
+_RECORDS_PER_NGRAM = 2.5
 _LAYOUT_SHARE, _LAYOUT_STRIDE = 0.02, 7
 _SALT_STEP = 40503
 # Surprisal is summed in whole units, so that a total does not depend on the order of its terms.
 _UNITS_PER_NAT = 1024
-_COUNTS = "kind INT, run BINARY, small_counts ARRAY<BIGINT>"
+_COUNTS = f"{runs.RUNS}, summary ARRAY<BIGINT>"
 
 ShardRuns = Iterator[tuple[int, runs.Columns]]
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``counts`` holds runs of keys and counts, one per order and range between ``bounds``."""
+    """``counts`` holds runs of keys, counts and tails, one per order and range between ``bounds``.
 
-    vocabulary: Broadcast
-    unigrams: Broadcast
+    After its own count, a bigram has that of its last token, whose unigram lies in another range.
+    """
+
+    common: Broadcast
     counts: DataFrame
-    discounts: dict[int, np.ndarray]
+    summaries: dict[int, np.ndarray]
     bounds: np.ndarray
 
 
 def train_ngram_model(docs: DataFrame) -> NgramModel:
     """Count every trigram of every ``text``; nothing is pruned.
 
-    The 49,151 commonest tokens have ids of their own, and all others share 16,384 by hash. The
+    Every token is counted by itself, however many there are, as far as 64-bit hashes differ. The
     number of shards grows with the text, so that each has a few million trigrams at most. Null
     texts count as empty and repeated rows each time. Without rows, every token is equally likely.
     """
     spark, texts = docs.sparkSession, docs.select(tasks.text_of().alias("text"))
     with tasks.prompt_shuffle_cleanup(spark):
-        vocabulary = spark.sparkContext.broadcast(_commonest_tokens(texts))
-        sample = tasks.stored(_sampled_keys(texts, vocabulary), "trigram-sample")
-        shards = runs.shards_for(spark, sample.count() * _LAYOUT_STRIDE / _LAYOUT_SHARE)
-        bounds = _even_bounds(sample, shards)
+        common = spark.sparkContext.broadcast(_commonest_tokens(texts))
+        sample = tasks.stored(_sampled_keys(texts, common), "trigram-sample")
+        tokens = sample.count() * _LAYOUT_STRIDE / _LAYOUT_SHARE
+        bounds = _even_bounds(sample, runs.shards_for(spark, tokens * _RECORDS_PER_NGRAM))
 
         def trigrams_of(batches: tasks.Batches) -> Iterator[list]:
             for part in tasks.slices(batches, "text", _SLICE_BYTES):
-                yield _deal_counts(trigram_keys(part["text"], vocabulary.value)[0], bounds)
+                keys, tails, _ = kneser_ney.trigrams(part["text"], common.value)
+                yield _deal(_occurrences(keys, tails), bounds)
 
         def bigrams_of(batches: tasks.Batches) -> Iterator[list]:
-            for _, keys, _ in _stored_counts(batches):
-                yield _deal_counts(bigram_keys(keys), bounds)
+            for _, (keys, _, tails) in _stored_counts(batches):
+                yield _deal(_occurrences(*kneser_ney.bigrams(keys, tails)), bounds)
 
         trigrams = _total(tasks.map_batches(texts, trigrams_of, runs.RUNS), _TRIGRAMS, bounds)
         bigrams = _total(tasks.map_batches(trigrams, bigrams_of, runs.RUNS), _BIGRAMS, bounds)
-    counts = trigrams.union(bigrams)
-    unigrams = spark.sparkContext.broadcast(_unigram_probabilities(bigrams))
-    return NgramModel(vocabulary, unigrams, counts, _discounts(counts), bounds)
+        counts = trigrams.union(_with_unigrams(bigrams, bounds))
+    return NgramModel(common, counts, _summaries(counts), bounds)
 
 
 def score_perplexity(docs: DataFrame, model: NgramModel, passes: int = PASSES) -> DataFrame:
@@ -83,7 +96,7 @@ def score_perplexity(docs: DataFrame, model: NgramModel, passes: int = PASSES) -
     spark = docs.sparkSession
     texts = docs.select(tasks.document_key().alias("doc_id"), tasks.text_of().alias("text"))
     # The model's bounds limit a shard's counts, and the corpus's bounds its requests.
-    sample = _sampled_keys(texts, model.vocabulary)
+    sample = _sampled_keys(texts, model.common)
     bounds = np.union1d(model.bounds, _even_bounds(sample, tasks.shuffle_partitions(spark)))
     turns = [range(first, len(bounds) + 1, passes) for first in range(passes)]
     doc_shards = runs.shards_for(spark, texts.count())
@@ -103,61 +116,99 @@ def _score_shards(
     A shard of common contexts hears from nearly every document, so it passes its sums on as it
     goes. They are added up in ``doc_shards`` parts.
     """
-    vocabulary, unigrams, discounts = model.vocabulary, model.unigrams, model.discounts
+    common, summaries = model.common, model.summaries
+    pack_requests = functools.partial(kneser_ney.pack, keys_at=1)
 
     def request(batches: tasks.Batches) -> Iterator[list]:
         numbers = np.full(len(bounds) + 1, -1, np.int32)
         numbers[shards] = range(len(shards))
         for part in tasks.slices(batches, "text", _SLICE_BYTES):
             part = part.sort_by("doc_id")
-            keys, offsets = trigram_keys(part["text"], vocabulary.value)
+            keys, tails, offsets = kneser_ney.trigrams(part["text"], common.value)
             doc_ids = np.repeat(part["doc_id"].to_numpy(), np.diff(offsets))
             # Salted by document and place, which are the same in every pass and on every retry.
             number = numbers[bounds.searchsorted(_salted(keys, doc_ids + places_in_runs(offsets)))]
             due = np.flatnonzero(number >= 0)
-            yield runs.deal(number[due], [doc_ids[due], keys[due]], _REQUESTS)
+            columns = [doc_ids[due], keys[due], tails[due]]
+            yield runs.deal(number[due], columns, _REQUESTS, pack_requests)
 
     def offer(batches: tasks.Batches) -> Iterator[list]:
         lowest = np.append(0, bounds + 1)[shards]
         highest = np.append(bounds, 1 << 3 * TOKEN_BITS)[shards]
-        for kind, keys, counts in _stored_counts(batches):
-            beyond_context = (1 << TOKEN_BITS * (1 + _TRIGRAMS - kind)) - 1
-            starts = keys.searchsorted(lowest & ~beyond_context)
-            ends = keys.searchsorted(highest | beyond_context, "right")
+        for kind, columns in _stored_counts(batches):
+            beyond_context = (1 << TOKEN_BITS * (1 if kind == _TRIGRAMS else 2)) - 1
+            starts = columns[0].searchsorted(lowest & ~beyond_context)
+            ends = columns[0].searchsorted(highest | beyond_context, "right")
             for number in np.flatnonzero(ends > starts):
-                needed = slice(starts[number], ends[number])
-                yield [[number], [kind], [runs.pack([keys[needed], counts[needed]])]]
+                needed = [column[starts[number] : ends[number]] for column in columns]
+                yield [[number], [kind], [kneser_ney.pack(needed)]]
 
     def join(own: ShardRuns) -> Iterator[list]:
-        nothing = np.empty(0, np.int64)
-        orders = {kind: Order.of(nothing, nothing, discounts[kind]) for kind in discounts}
+        shard = _Shard(summaries)
         for kind, group in itertools.groupby(own, key=lambda run: run[0]):
             parts = (columns for _, columns in group)
-            if kind in orders:
-                orders[kind] = Order.of(*runs.summed(parts), discounts[kind])
+            if kind != _REQUESTS:
+                shard.load(kind, parts)
             else:
-                scored = (_surprisal(*part, orders, unigrams.value) for part in parts)
-                for totals in runs.partly_summed(scored):
+                for totals in runs.partly_summed(shard.surprisal(*part) for part in parts):
                     yield runs.deal(runs.hashed_shards(totals[0], doc_shards), totals)
 
     offers = tasks.map_batches(model.counts, offer, runs.RUNS)
     requests = tasks.map_batches(texts, request, runs.RUNS)
-    partial = runs.by_shard(requests.union(offers), len(shards), join, runs.RUNS)
+    partial = runs.by_shard(requests.union(offers), len(shards), join, runs.RUNS, kneser_ney.unpack)
     columns = "doc_id BIGINT, surprisal BIGINT, n_tokens BIGINT"
     return tasks.stored(runs.sum_by_key(partial, doc_shards, columns), "surprisal")
 
 
-def _surprisal(
-    doc_ids: np.ndarray, keys: np.ndarray, orders: dict[int, Order], unigrams: np.ndarray
-) -> runs.Columns:
-    probabilities = orders[_BIGRAMS].interpolate(bigram_keys(keys), unigrams[keys & LAST_TOKEN])
-    probabilities = orders[_TRIGRAMS].interpolate(keys, probabilities)
-    units = np.rint(-_UNITS_PER_NAT * np.log(probabilities)).astype(np.int64)
-    offsets = run_offsets(doc_ids)
-    return [doc_ids[offsets[:-1]], sums(units, offsets), np.diff(offsets)]
+class _Shard:
+    """The part of a model that scores one range of keys."""
+
+    def __init__(self, summaries: dict[int, np.ndarray]) -> None:
+        nothing = np.empty(0, np.int64)
+        self.summaries, self.tokens = summaries, pd.Index(nothing)
+        self.orders = dict.fromkeys((_BIGRAMS, _TRIGRAMS), Order.of(*[nothing] * 4))
+        self.of_token = self.of_last_token = self._unigram_probabilities(nothing)
+
+    def load(self, kind: int, parts: Iterable[runs.Columns]) -> None:
+        context = CONTEXT if kind == _TRIGRAMS else UNIGRAM
+        named = {
+            keys[0]: [identities(keys, tails, context), identities(keys, tails), *counts]
+            for keys, *counts, tails in parts
+        }
+        contexts, ngrams, *counts = map(np.concatenate, zip(*map(named.pop, sorted(named))))
+        if kind == _UNIGRAMS:
+            self.tokens, self.of_token = pd.Index(ngrams), self._unigram_probabilities(counts[0])
+            return
+        discounts = kneser_ney.estimate_discounts(self.summaries[kind][:4])
+        self.orders[kind] = Order.of(contexts, ngrams, counts[0], discounts)
+        if kind == _BIGRAMS:
+            self.of_last_token = self._unigram_probabilities(counts[1])
+
+    def surprisal(self, doc_ids: np.ndarray, keys: np.ndarray, tails: np.ndarray) -> runs.Columns:
+        """What the trigrams add to each document's surprisal and number of tokens.
+
+        The unigram of ``w`` lies in another shard, so ``u v w`` counts as ``P(w|u v) P(v) / P(w)``.
+        Over a whole text the unigrams cancel, as each token is once ``v`` and once ``w``. If the
+        bigram ``v w`` was never seen, ``P(w|u v)`` is a multiple of ``P(w)``, so any value will do.
+        """
+        token, bigram = identities(keys, tails, UNIGRAM), identities(keys, tails, BIGRAM)
+        context, trigram = identities(keys, tails, CONTEXT), identities(keys, tails)
+        of_last = self.of_last_token[self.orders[_BIGRAMS].ngrams.get_indexer(bigram)]
+        lower = self.orders[_BIGRAMS].interpolate(token, bigram, of_last)
+        factors = self.orders[_TRIGRAMS].interpolate(context, trigram, lower) / of_last
+        factors *= self.of_token[self.tokens.get_indexer(token)]
+        units = np.rint(-_UNITS_PER_NAT * np.log(factors)).astype(np.int64)
+        offsets = run_offsets(doc_ids)
+        return [doc_ids[offsets[:-1]], sums(units, offsets), np.diff(offsets)]
+
+    def _unigram_probabilities(self, counts: np.ndarray) -> np.ndarray:
+        """The last entry serves what was never seen."""
+        return kneser_ney.unigram_probabilities(np.append(counts, 0), self.summaries[_UNIGRAMS])
 
 
 def _commonest_tokens(texts: DataFrame) -> pa.Array:
+    """The tokens that travel as a short code instead of as their hash."""
+
     def count(batches: tasks.Batches) -> Iterator[list]:
         for part in tasks.slices(batches, "text", _SLICE_BYTES):
             yield kneser_ney.split_tokens(part["text"])[0].value_counts().flatten()
@@ -173,12 +224,12 @@ def _salted(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
     return keys & ~LAST_TOKEN | places * _SALT_STEP & LAST_TOKEN
 
 
-def _sampled_keys(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
+def _sampled_keys(texts: DataFrame, common: Broadcast) -> DataFrame:
     """Some of the texts' salted trigrams. They lay out the shards; no result depends on them."""
 
     def sample(batches: tasks.Batches) -> Iterator[list]:
         for part in tasks.slices(batches, "text"):
-            keys = trigram_keys(part["text"], vocabulary.value)[0][::_LAYOUT_STRIDE]
+            keys = kneser_ney.trigrams(part["text"], common.value)[0][::_LAYOUT_STRIDE]
             yield [_salted(keys, np.arange(len(keys)))]
 
     return tasks.map_batches(texts.sample(_LAYOUT_SHARE, seed=0), sample, "key BIGINT")
@@ -190,41 +241,90 @@ def _even_bounds(keys: DataFrame, shards: int) -> np.ndarray:
     return np.unique(np.array((keys.agg(cuts).first()[0] or [])[1:], np.int64))
 
 
-def _deal_counts(keys: np.ndarray, bounds: np.ndarray) -> list:
-    distinct, counts = np.unique(keys, return_counts=True)
-    return runs.deal(bounds.searchsorted(distinct), [distinct, counts])
+def _occurrences(keys: np.ndarray, tails: np.ndarray) -> runs.Columns:
+    return kneser_ney.counted(keys, np.ones_like(keys), tails)
+
+
+def _deal(columns: runs.Columns, bounds: np.ndarray) -> list:
+    return runs.deal(bounds.searchsorted(columns[0]), columns, pack=kneser_ney.pack)
+
+
+def _joined(parts: Iterable[runs.Columns]) -> runs.Columns:
+    return [np.concatenate(columns) for columns in zip(*parts)]
+
+
+def _counts_row(kind: int, columns: runs.Columns, bounds: np.ndarray) -> list:
+    shard = bounds.searchsorted(columns[0][:1])
+    return [shard, [kind], [kneser_ney.pack(columns)], [kneser_ney.summary(columns[1])]]
 
 
 def _total(partial: DataFrame, kind: int, bounds: np.ndarray) -> DataFrame:
     def total(own: ShardRuns) -> Iterator[list]:
-        keys, counts = runs.summed(columns for _, columns in own)
-        yield [[kind], [runs.pack([keys, counts])], [kneser_ney.small_counts(counts)]]
+        # Merged as they come, so that memory follows the result and not the input.
+        waiting, unmerged = [], 0
+        for _, columns in own:
+            waiting.append(columns)
+            unmerged += len(columns[0])
+            if unmerged > len(waiting[0][0]):
+                waiting, unmerged = [kneser_ney.counted(*_joined(waiting))], 0
+        yield _counts_row(kind, kneser_ney.counted(*_joined(waiting)), bounds)
+
+    return _stored_by_shard(partial, total, bounds)
 
-    return tasks.stored(runs.by_shard(partial, len(bounds) + 1, total, _COUNTS), "ngram-counts")
 
+def _with_unigrams(bigrams: DataFrame, bounds: np.ndarray) -> DataFrame:
+    """The unigrams, and the bigrams with the count of their last token.
 
-def _stored_counts(batches: tasks.Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    Each shard tells a token's shard how many of its bigrams end in it, and is told the total.
+    """
+
+    def ask(batches: tasks.Batches) -> Iterator[list]:
+        for _, (keys, _, tails) in _stored_counts(batches):
+            tokens, counts, tails = _occurrences(*kneser_ney.last_tokens(keys, tails))
+            askers = np.full_like(tokens, bounds.searchsorted(keys[0]))
+            yield _deal([tokens, counts, askers, tails], bounds)
+
+    def answer(own: ShardRuns) -> Iterator[list]:
+        keys, counts, askers, tails = _joined(columns for _, columns in own)
+        unigrams = kneser_ney.counted(keys, counts, tails)
+        yield _counts_row(_UNIGRAMS, unigrams, bounds)
+        totals = [keys, _counts_of(keys, tails, unigrams), tails]
+        answers = runs.deal(askers, totals, _ANSWERS, kneser_ney.pack)
+        yield [*answers, [None] * len(answers[0])]
+
+    def attach(own: ShardRuns) -> Iterator[list]:
+        *answers, (keys, counts, tails) = (columns for _, columns in own)
+        of_last = _counts_of(*kneser_ney.last_tokens(keys, tails), _joined(answers))
+        yield _counts_row(_BIGRAMS, [keys, counts, of_last, tails], bounds)
+
+    answered = _stored_by_shard(tasks.map_batches(bigrams, ask, runs.RUNS), answer, bounds)
+    is_answer = F.col("kind") == _ANSWERS
+    attached = _stored_by_shard(answered.where(is_answer).union(bigrams), attach, bounds)
+    return attached.union(answered.where(~is_answer))
+
+
+def _counts_of(keys: np.ndarray, tails: np.ndarray, known: runs.Columns) -> np.ndarray:
+    known_keys, counts, known_tails = known
+    index = pd.Index(identities(known_keys, known_tails))
+    return counts[index.get_indexer(identities(keys, tails))]
+
+
+def _stored_by_shard(
+    dealt: DataFrame, compute: Callable[[ShardRuns], Iterator[list]], bounds: np.ndarray
+) -> DataFrame:
+    shards = len(bounds) + 1
+    rows = runs.by_shard(dealt.drop("summary"), shards, compute, _COUNTS, kneser_ney.unpack)
+    return tasks.stored(rows, "ngram-counts")
+
+
+def _stored_counts(batches: tasks.Batches) -> ShardRuns:
     for batch in batches:
         for kind, run in zip(batch["kind"], batch["run"]):
-            yield kind.as_py(), *runs.unpack(run.as_py())
+            yield kind.as_py(), kneser_ney.unpack(run.as_py())
 
 
-def _unigram_probabilities(bigrams: DataFrame) -> np.ndarray:
-    def count(batches: tasks.Batches) -> Iterator[list]:
-        totals = np.zeros(kneser_ney.TOKEN_IDS, np.int64)
-        for _, keys, _ in _stored_counts(batches):
-            totals += np.bincount(keys & LAST_TOKEN, minlength=len(totals))
-        yield [np.flatnonzero(totals), totals[totals > 0]]
-
-    partial = tasks.map_batches(bigrams, count, "id BIGINT, n BIGINT")
-    totals = partial.groupBy("id").sum("n").toArrow().sort_by("id")
-    return kneser_ney.unigram_probabilities(*(column.to_numpy() for column in totals.columns))
-
-
-def _discounts(counts: DataFrame) -> dict[int, np.ndarray]:
-    totals = F.array(*(F.sum(F.col("small_counts")[at]) for at in range(4)))
-    small = dict(counts.groupBy("kind").agg(totals).collect())
-    return {
-        kind: kneser_ney.estimate_discounts(np.array(small.get(kind, [0] * 4)))
-        for kind in (_BIGRAMS, _TRIGRAMS)
-    }
+def _summaries(counts: DataFrame) -> dict[int, np.ndarray]:
+    empty = kneser_ney.summary(np.empty(0, np.int64))
+    totals = F.array(*(F.sum(F.col("summary")[at]) for at in range(len(empty))))
+    found = dict(counts.groupBy("kind").agg(totals).collect())
+    return {kind: np.array(found.get(kind, empty)) for kind in (_UNIGRAMS, _BIGRAMS, _TRIGRAMS)}

@@ -53,7 +53,9 @@ def unpack(run: bytes) -> Columns:
     return [steps.cumsum(), *others]
 
 
-def deal(shards: np.ndarray, columns: Columns, kind: int = 0) -> list:
+def deal(
+    shards: np.ndarray, columns: Columns, kind: int = 0, pack: Callable[[Columns], bytes] = pack
+) -> list:
     """The columns of ``RUNS`` that send each record to its shard, in the order given."""
     order = shards.astype(np.min_scalar_type(shards.max(initial=0))).argsort(kind="stable")
     shards, columns = shards[order], [column[order] for column in columns]
@@ -77,6 +79,7 @@ def by_shard(
     shards: int,
     compute: Callable[[Iterator[tuple[int, Columns]]], Iterable[list]],
     schema: str,
+    unpack: Callable[[bytes], Columns] = unpack,
 ) -> DataFrame:
     """Call ``compute`` once per shard, on a stream of each run's kind and columns, by kind."""
 

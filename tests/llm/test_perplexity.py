@@ -1,3 +1,4 @@
+import functools
 import math
 import random
 import re
@@ -36,13 +37,19 @@ class PlainModel:
             self.discounts[size] = [0, *found] if usable else [0, 0.5, 1, 1.5]
             counts = Counter(gram[1:] for gram in counts)
 
+    @functools.cache
+    def mass(self, context):
+        seen, discounts = self.followers[context].values(), self.discounts[len(context)]
+        return sum(discounts[min(n, 3)] for n in seen), sum(seen)
+
     def probability(self, context, token):
-        lower = self.probability(context[1:], token) if context else 1 / 2**16
+        even = 1 / max(len(self.followers[()]) + 1, 2**16)
+        lower = self.probability(context[1:], token) if context else even
         seen, discounts = self.followers.get(context), self.discounts[len(context)]
         if not seen:
             return lower
-        spare, count = sum(discounts[min(n, 3)] for n in seen.values()), seen.get(token, 0)
-        return (count - discounts[min(count, 3)] + spare * lower) / sum(seen.values())
+        (spare, total), count = self.mass(context), seen.get(token, 0)
+        return (count - discounts[min(count, 3)] + spare * lower) / total
 
     def perplexity(self, text):
         logs = [math.log(self.probability(gram[:2], gram[2])) for gram in trigrams(text)]
@@ -72,12 +79,32 @@ def test_partial_sums_stay_small_and_lose_nothing(monkeypatch):
     assert np.array_equal(runs.summed(parts), np.unique(keys, return_counts=True))
 
 
-def test_probabilities_add_up_in_seen_and_unseen_contexts():
-    ids = np.arange(kneser_ney.TOKEN_IDS)
-    unigrams = kneser_ney.unigram_probabilities(ids[:7], np.array([1, 1, 1, 2, 2, 3, 4]))
-    order = kneser_ney.Order.of(5 << 16 | ids[3:6], np.array([1, 2, 9]), np.array([0, 0.6, 1, 1.4]))
+@pytest.mark.parametrize("known, possible", [(7, 2**16), (70_000, 70_001)])
+def test_probabilities_add_up_in_seen_and_unseen_contexts(known, possible):
+    ids, counts = np.arange(possible), np.resize([1, 1, 1, 2, 2, 3, 4], known)
+    with_unseen = np.pad(counts, (0, possible - known))
+    unigrams = kneser_ney.unigram_probabilities(with_unseen, kneser_ney.summary(counts))
+    discounts = np.array([0, 0.6, 1, 1.4])
+    order = kneser_ney.Order.of(np.full(3, 5), 5 << 32 | ids[3:6], np.array([1, 2, 9]), discounts)
     for context in (5, 6):
-        assert order.interpolate(context << 16 | ids, unigrams).sum() == pytest.approx(1)
+        found = order.interpolate(np.full(possible, context), context << 32 | ids, unigrams)
+        assert found.sum() == pytest.approx(1)
+
+
+def test_scores_equal_the_plain_model_with_more_tokens_than_fit_in_16_bits(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "_LAYOUT_SHARE", 1.0)
+    draw, words = random.Random(0), [f"w{number}" for number in range(90_000)]
+    phrases = [" ".join(words[at : at + 3]) for at in range(0, len(words), 3)]
+    phrases += draw.choices(phrases, k=30_000)
+    training = [" ".join(phrases[at : at + 100]) for at in range(0, len(phrases), 100)]
+    scored = [*training[::40], *(" ".join(draw.sample(words, 20)) for _ in range(10))]
+    scored += [*phrases[:20], "never seen", "w1 w2 new w89998 w89999", ""]
+    model, plain = train_ngram_model(documents(spark, training)), PlainModel(training)
+
+    assert rows_of(score_perplexity(documents(spark, scored), model)) == [
+        (number, len(trigrams(text)), pytest.approx(plain.perplexity(text), rel=1e-3))
+        for number, text in enumerate(scored)
+    ]
 
 
 def test_sharded_scores_equal_the_plain_model_even_with_a_hot_context(spark, monkeypatch):
