@@ -4,16 +4,20 @@ A run of ``k`` characters is an anchor if, of its inner runs of ``s`` characters
 least hash is the first or the last. That depends on those ``k`` characters alone, so a passage has
 the same anchors wherever it occurs, and anchors are never more than ``k - s`` characters apart.
 A fingerprint lists each anchor's distance from the one before and its hash, in base64.
+
+Short texts can be much alike without sharing such an anchor. After a dot, their fingerprints list
+fine anchors too, of three characters each, and two short texts are compared by those.
 """
 
 import base64
 import itertools
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from battedball.llm import tasks
@@ -29,6 +33,7 @@ from battedball.llm.text_arrays import (
 _RECORD = np.dtype([("gap", "u1"), ("hash", "<u4")])
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _SLICE_BYTES = 2**18
+_FINE_K = 3
 
 
 @dataclass(frozen=True)
@@ -38,18 +43,43 @@ class Anchors:
     positions: np.ndarray
     hashes: np.ndarray
     offsets: np.ndarray
+    fine: "Anchors | None" = None
 
     @classmethod
     def parse(cls, fingerprints: Sequence[str]) -> "Anchors":
+        parts = [each.partition("." if isinstance(each, str) else b".") for each in fingerprints]
+        coarse, fine = (cls._decode([each[at] for each in parts]) for at in (0, 2))
+        return replace(coarse, fine=fine)
+
+    def fingerprints(self) -> list[bytes]:
+        both = itertools.zip_longest(self._encode(), self.fine._encode() if self.fine else [])
+        return [coarse + b"." + fine if fine else coarse for coarse, fine in both]
+
+    def comparable_to(self, other: "Anchors") -> "Anchors":
+        """Each text's fine anchors if the other's text of that number has some too, else these."""
+        if not (self.fine and other.fine):
+            return self
+        short = (np.diff(self.fine.offsets) > 0) & (np.diff(other.fine.offsets) > 0)
+        if not short.any():
+            return self
+        starts = np.where(short, self.fine.offsets[:-1] + len(self.hashes), self.offsets[:-1])
+        offsets = offsets_of(np.where(short, np.diff(self.fine.offsets), np.diff(self.offsets)))
+        chosen = starts[owners_of(offsets)] + places_in_runs(offsets)
+        positions = np.append(self.positions, self.fine.positions)[chosen]
+        return Anchors(positions, np.append(self.hashes, self.fine.hashes)[chosen], offsets)
+
+    @classmethod
+    def _decode(cls, fingerprints: Sequence[str]) -> "Anchors":
         packed = [base64.b64decode(fingerprint) for fingerprint in fingerprints]
         offsets = offsets_of([len(each) // _RECORD.itemsize for each in packed])
         records = np.frombuffer(b"".join(packed), _RECORD)
         travelled = offsets_of(records["gap"])
         return cls(travelled[1:] - travelled[offsets[owners_of(offsets)]], records["hash"], offsets)
 
-    def fingerprints(self) -> list[bytes]:
+    def _encode(self) -> list[bytes]:
         gaps = np.diff(self.positions, prepend=0)
-        gaps[self.offsets[:-1]] = self.positions[self.offsets[:-1]]
+        firsts = self.offsets[:-1][np.diff(self.offsets) > 0]
+        gaps[firsts] = self.positions[firsts]
         records = np.empty(len(gaps), _RECORD)
         records["gap"], records["hash"] = gaps, self.hashes
         packed, cuts = records.tobytes(), (self.offsets * _RECORD.itemsize).tolist()
@@ -75,9 +105,10 @@ class Anchors:
         return own[stands], partners[own[stands]]
 
     def likeness(self, other: "Anchors") -> np.ndarray:
-        """For each two texts, the share of their anchors that correspond."""
-        sizes = np.diff(self.offsets) + np.diff(other.offsets)
-        matched = np.bincount(self._owners[self.matches(other)[0]], minlength=len(sizes))
+        """For each two texts, the share of their comparable anchors that correspond."""
+        own, other = self.comparable_to(other), other.comparable_to(self)
+        sizes = np.diff(own.offsets) + np.diff(other.offsets)
+        matched = np.bincount(own._owners[own.matches(other)[0]], minlength=len(sizes))
         return 2 * matched / np.maximum(sizes, 1)
 
     @cached_property
@@ -103,6 +134,15 @@ class Syncmers:
             raise ValueError("s must be positive and from 1 to 255 less than k")
 
     def anchors(self, texts: pa.Array) -> Anchors:
+        """The anchors of each text, with fine ones if half of it is too short to be sure of any."""
+        sure = 2 * self.k - self.s - 1
+        short = np.flatnonzero(pc.utf8_length(texts).to_numpy() < 2 * sure)
+        k = min(self.k, _FINE_K)
+        fine = Syncmers(k, k - 1)._closed(texts.take(short))
+        offsets = fine.offsets[short.searchsorted(np.arange(len(texts) + 1))]
+        return replace(self._closed(texts), fine=replace(fine, offsets=offsets))
+
+    def _closed(self, texts: pa.Array) -> Anchors:
         """The anchors of each text. One too short to have any gets a hash of itself as its one."""
         points, text_offsets = to_code_points(texts)
         size, reach = len(points), self.k - self.s
@@ -159,6 +199,7 @@ def match_fingerprints(pairs: DataFrame, left: str, right: str, keep: Sequence[s
 
     def match(*columns: pa.Array) -> list:
         own, other = (Anchors.parse(column.to_pylist()) for column in columns)
+        own, other = own.comparable_to(other), other.comparable_to(own)
         ours, theirs = own.matches(other)
         offsets = ours.searchsorted(own.offsets)
         places = (own.positions[ours], other.positions[theirs])

@@ -63,6 +63,30 @@ def test_likeness_is_the_shared_part_wherever_it_lies():
     assert likeness(first, second) < 0.05
 
 
+def test_a_text_of_any_length_is_like_itself_with_its_last_quarter_replaced():
+    for size in range(4, 130):
+        text, other = prose(40, size)[:size], prose(40, size, "east")[:size]
+        edited = text[: size - size // 4] + other[: size // 4]
+
+        assert likeness(text, edited) > likeness(text, other) == 0
+        assert size >= 86 or 0.5 <= likeness(text, edited) <= 0.8
+
+
+def test_a_short_text_is_like_a_slightly_longer_one_that_has_no_fine_anchors():
+    text = prose(40)
+    assert likeness(text[:85], text[:87]) > 0.8
+
+
+def test_stored_fingerprints_of_short_and_long_texts_give_the_likeness_of_the_texts(spark):
+    texts = [prose(100, size)[:size] for size in (300, 8, 200, 20, 85, 86)]
+    docs = documents(spark, texts).selectExpr("*", "left(text, length(text) - 2) || '##' AS edited")
+    stored = fingerprint_documents(docs, ["edited"])
+    found = by_id(match_fingerprints(stored, "fingerprint", "edited_fingerprint", stored.columns))
+
+    assert all(row.likeness == row.near_edited > 0.6 for row in found.values())
+    assert found[1].left_positions == found[1].right_positions == [0, 1, 2, 3]
+
+
 def test_odd_texts_are_like_themselves_and_unlike_others(spark):
     docs = documents(spark, ODD_TEXTS).selectExpr("*", "text AS same", "'different' AS other")
     found = by_id(fingerprint_documents(docs, ["same", "other"]))
