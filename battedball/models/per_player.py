@@ -3,9 +3,12 @@
 Handing each player's rows to one task would fail on a player with a large share of the table, and
 one MLlib fit per player on a table with many players. Here each level of all trees is one pass:
 rows are counted by player, node, feature value and outcome, and the best split of every node is
-picked from those counts. The models are a table with one row per player.
+picked from those counts. The rows are binned and brought together by player once, so that a task
+reduces them to counts before anything more is shuffled. The models are a table with one row per
+player.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,11 +17,11 @@ from pyspark.sql import functions as F
 
 from battedball.domain import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from battedball.functions.probabilities import most_likely
-from battedball.operators.joins import lookup
+from battedball.operators.joins import ROWS_PER_SALT, lookup
 from battedball.operators.preprocessing import category
 from battedball.operators.profiles import named_players
 from battedball.operators.sampling import held_out_size, hold_out
-from battedball.session import checkpoint
+from battedball.session import cached, checkpoint
 from battedball.sources.files import Location
 
 MIN_PLAYER_ROWS = 100
@@ -71,19 +74,23 @@ def fit(training: DataFrame, shape: TreeShape | None = None) -> DataFrame:
             F.create_map(F.lit(_ROOT), _node(counts)).alias("nodes"),
         )
     )
-    for _ in range(shape.depth if len(labels) > 1 else 0):
-        histogram = (
-            _by_feature_value(_routed(training, models))
-            .groupBy("player", "node", "feature", "upper", "category")
-            .agg(counts.alias("counts"))
-        )
-        models = checkpoint(_grown(models, _best_splits(histogram, len(labels), shape)))
+    with cached(_binned(training, models)) as binned:
+        by_code = F.array(*(F.count_if(F.col("code") == code) for code in range(len(labels))))
+        for level in range(shape.depth if len(labels) > 1 else 0):
+            rows = lookup(binned, models.select("player", "nodes"), ["player"]) if level else binned
+            histogram = (
+                _by_feature_value(_routed(rows, level), level)
+                .groupBy("player", "node", "feature", "upper", "category")
+                .agg(by_code.alias("counts"))
+            )
+            models = checkpoint(_grown(models, _best_splits(histogram, len(labels), shape)))
     return models
 
 
 def score(rows: DataFrame, models: DataFrame) -> DataFrame:
     """The rows of the players who have a model, with ``predicted`` and ``confidence``."""
-    leaves = _routed(rows, models)
+    last_node = models.agg(F.max(F.array_max(F.map_keys("nodes")))).first()[0] or _ROOT
+    leaves = _routed(_with_values(rows, models), last_node.bit_length() - 1)
     counts = F.col("counts")
     return leaves.withColumn("counts", F.col("nodes")[F.col("node")]["counts"]).select(
         *(name for name in rows.columns if name not in FEATURES),
@@ -108,26 +115,51 @@ def _node(counts: Column, *split: Column) -> Column:
     return F.struct(counts, *(split or [F.lit(None)] * 3)).cast(_NODE_TYPE)
 
 
-def _routed(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Each row with its player's model and the leaf ``node`` that it reaches."""
-    numbers = F.zip_with(
-        F.array(*NUMERIC_FEATURES), "quantiles", lambda own, cuts: F.coalesce(own, cuts[_MEDIAN_AT])
+def _with_values(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Each row with its player's model, its ``numbers`` without gaps and its ``texts``."""
+    numbers = (
+        F.coalesce(name, F.col("quantiles")[at][_MEDIAN_AT])
+        for at, name in enumerate(NUMERIC_FEATURES)
     )
-    texts = F.array(*(category(rows, name) for name in CATEGORICAL_FEATURES))
-
-    def descend(node: Column, entry: Column) -> Column:
-        split = entry["value"]
-        number, text = _values_of(split["feature"])
-        goes_left = F.coalesce(number <= split["upper"], text == split["category"])
-        child = F.when(goes_left, 2 * node).otherwise(2 * node + 1)
-        return F.when((entry["key"] == node) & split["feature"].isNotNull(), child).otherwise(node)
-
-    # A node is stored before its children, so one walk through the entries ends at a leaf.
-    return (
-        lookup(rows, models, ["player"])
-        .withColumns({"numbers": numbers, "texts": texts})
-        .withColumn("node", F.aggregate(F.map_entries("nodes"), F.lit(_ROOT), descend))
+    texts = (category(rows, name) for name in CATEGORICAL_FEATURES)
+    values = {"numbers": F.array(*numbers), "texts": F.array(*texts)}
+    return lookup(rows, models, ["player"]).withColumns(values)
+
+
+def _binned(training: DataFrame, models: DataFrame) -> DataFrame:
+    """The rows by player, with their label's ``code`` and each number raised to its next quantile.
+
+    Splits lie at quantiles, so they route these numbers as they do the true ones. A player with
+    very many rows is spread over several tasks.
+    """
+
+    def next_quantile(number: Column, cuts: Column) -> Column:
+        above = (F.when(number <= cuts[at], cuts[at]) for at in range(len(_QUANTILES)))
+        return F.coalesce(*above, F.when(number.isNotNull(), math.inf))
+
+    salts = F.ceil(_size("counts") / ROWS_PER_SALT)
+    rows = _with_values(training, models).withColumn("counts", F.col("nodes")[_ROOT]["counts"])
+    binned = rows.select(
+        "player",
+        (F.array_position("labels", F.col("result")) - 1).alias("code"),
+        F.zip_with("numbers", "quantiles", next_quantile).alias("numbers"),
+        "texts",
+        F.pmod(F.xxhash64("numbers", "texts"), salts).alias("salt"),
     )
+    return binned.repartition("player", "salt").sortWithinPartitions("player").drop("salt")
+
+
+def _routed(rows: DataFrame, levels: int) -> DataFrame:
+    """Add the ``node`` that each row reaches within so many levels of its ``nodes``."""
+    node, split = F.col("node"), F.col("_split")
+    number, text = _values_of(split["feature"])
+    goes_left = F.coalesce(number <= split["upper"], text == split["category"])
+    child = F.when(goes_left, 2 * node).otherwise(2 * node + 1)
+    reached = F.when(split["feature"].isNotNull(), child).otherwise(node)
+    rows = rows.withColumn("node", F.lit(_ROOT))
+    for _ in range(levels):
+        rows = rows.withColumn("_split", F.col("nodes")[node]).withColumn("node", reached)
+    return rows
 
 
 def _values_of(feature: Column) -> tuple[Column, Column]:
@@ -135,16 +167,15 @@ def _values_of(feature: Column) -> tuple[Column, Column]:
     return F.get("numbers", feature), F.get("texts", feature - len(NUMERIC_FEATURES))
 
 
-def _by_feature_value(routed: DataFrame) -> DataFrame:
-    """One row per feature, with its ``category`` or the quantile ``upper`` next above it."""
+def _by_feature_value(routed: DataFrame, level: int) -> DataFrame:
+    """One row per feature of each row at ``level``, with its ``category`` or its bound ``upper``.
+
+    A leaf of an earlier level has already been found to have no split.
+    """
     number, text = _values_of(F.col("feature"))
-    spread = routed.withColumn("feature", F.explode(F.lit(list(range(len(FEATURES))))))
-    valued = spread.withColumns(
-        {"number": number, "category": text, "cuts": F.get("quantiles", "feature")}
-    )
-    cases = " ".join(f"WHEN number <= cuts[{at}] THEN cuts[{at}]" for at in range(len(_QUANTILES)))
-    above_all = "WHEN number IS NOT NULL THEN double('Infinity')"
-    return valued.withColumn("upper", F.expr(f"CASE {cases} {above_all} END"))
+    features = F.when(F.col("node") >= _ROOT << level, F.lit(list(range(len(FEATURES)))))
+    spread = routed.withColumn("feature", F.explode(features))
+    return spread.withColumns({"upper": number, "category": text})
 
 
 def _best_splits(histogram: DataFrame, class_count: int, shape: TreeShape) -> DataFrame:

@@ -70,3 +70,11 @@ def test_too_many_models_to_broadcast_predict_as_well(rows, monkeypatch):
 
 def test_no_player_with_enough_rows_gives_no_models(rows):
     assert per_player.score(rows, per_player.fit(rows.limit(0))).isEmpty()
+
+
+def test_rows_are_brought_together_by_player_before_they_are_counted(rows, models):
+    binned = per_player._binned(rows.repartition(5), models)
+    homes = binned.select("player", F.spark_partition_id()).distinct()
+
+    assert values_of(homes, "player") == ["Ames", "Bloom", "Cruz"]
+    assert binned.count() == rows.count()
