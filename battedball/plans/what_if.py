@@ -2,16 +2,19 @@
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from battedball.domain import OFFERED_PITCH_TYPES, REQUEST_RANGES
 from battedball.functions.arrays import constant
+from battedball.models.explain import with_coarse_inputs
 from battedball.models.outcome_model import OutcomeModel
+from battedball.operators.features import COMBINED_COLUMNS
 from battedball.operators.requests import distinct_requests, request_features
 from battedball.plans.workspace import Workspace
 from battedball.session import materialize
 from battedball.sources.files import Location
+from battedball.sources.tables import small_table
 
 INPUTS = (*REQUEST_RANGES, "pitch_type")
 STEPS = 11
@@ -35,16 +38,16 @@ def sweep(requests: DataFrame, model: OutcomeModel, inputs: Sequence[str] = INPU
 
     At each step that input alone is set in every distinct request, and the features are derived
     anew. All variants of a request are made and scored next to it; only their sums are shuffled.
+    Steps that no tree can tell apart, whatever the request, share one score.
     """
-    steps = constant([step for name in inputs for step in _steps(name)], f"ARRAY<STRUCT<{_STEP}>>")
+    groups = _alike_steps(requests.sparkSession, model, inputs)
+    firsts = [{"group_no": number, **group[0]} for number, group in enumerate(groups)]
+    steps = constant(firsts, f"ARRAY<STRUCT<group_no INT, {_STEP}>>")
+    alike = constant(groups, f"ARRAY<ARRAY<STRUCT<{_STEP}>>>")[F.col("group_no")]
     # A stated count, or Spark would size the partitions for the requests and not for the variants.
     partitions = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = requests.select("request_id", *INPUTS).repartition(partitions, "request_id")
     variants = distinct_requests(dealt).select("*", F.inline(steps))
-    changed = {
-        name: F.when(F.col("input_name") == name, F.col(_column_of(name))).otherwise(F.col(name))
-        for name in inputs
-    }
     by_outcome = (
         F.struct(
             F.lit(label).alias("outcome"),
@@ -55,14 +58,40 @@ def sweep(requests: DataFrame, model: OutcomeModel, inputs: Sequence[str] = INPU
     )
     step, shown = ["input_name", "step_no"], ["input_value", "input_text"]
     return (
-        model.score(request_features(variants.withColumns(changed)))
-        .groupBy(*step, *shown)
+        model.score(_features_at_step(variants, inputs))
+        .groupBy("group_no")
         .agg(F.count("*").alias("request_count"), F.array(*by_outcome).alias("outcomes"))
+        .select("*", F.inline(alike))
         .select("*", F.inline("outcomes"))
         .select(*step, "outcome", *shown, "request_count", "mean_probability", "predicted_count")
     )
 
 
+def _features_at_step(variants: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    changed = {
+        name: F.when(F.col("input_name") == name, F.col(_column_of(name))).otherwise(F.col(name))
+        for name in inputs
+    }
+    return request_features(variants.withColumns(changed))
+
+
+def _alike_steps(
+    spark: SparkSession, model: OutcomeModel, inputs: Sequence[str]
+) -> list[list[dict]]:
+    """Each input's steps, grouped by the side of every threshold on which their features fall.
+
+    For an input that is combined with another, that differs by request, so its steps stay apart.
+    """
+    steps = small_table(spark, (s for name in dict.fromkeys(inputs) for s in _steps(name)), _STEP)
+    unset = {name: F.lit(None).cast(steps.schema[_column_of(name)].dataType) for name in INPUTS}
+    coarse = with_coarse_inputs(model, _features_at_step(steps.withColumns(unset), inputs))
+    groups = {}
+    for step, sides in coarse.select(F.struct(*steps.columns), "inputs").collect():
+        likeness = step.step_no if step.input_name in COMBINED_COLUMNS else tuple(sides)
+        groups.setdefault((step.input_name, likeness), []).append(step.asDict())
+    return list(groups.values())
+
+
 def _column_of(name: str) -> str:
     return "input_value" if name in REQUEST_RANGES else "input_text"
 
