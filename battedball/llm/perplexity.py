@@ -8,6 +8,7 @@ with short codes is broadcast, and no score depends on which those are.
 
 import functools
 import itertools
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -31,6 +32,8 @@ from battedball.llm.kneser_ney import (
 from battedball.llm.text_arrays import places_in_runs, run_offsets, sums
 
 PASSES = 2
+# A pass shuffles about this share of the size of the texts at most, unless that is little anyway.
+_DISK_SHARE, _SMALL_SHUFFLE_BYTES = 0.5, 32 * 2**20
 _ANSWERS, _UNIGRAMS, _BIGRAMS, _TRIGRAMS, _REQUESTS = range(5)
 _SLICE_BYTES = 2 * 2**20
 # With its tails, an n-gram takes the memory of so many records of a key and a count.
@@ -81,25 +84,30 @@ def train_ngram_model(docs: DataFrame) -> NgramModel:
                 yield _deal(_occurrences(*kneser_ney.bigrams(keys, tails)), bounds)
 
         trigrams = _total(tasks.map_batches(texts, trigrams_of, runs.RUNS), _TRIGRAMS, bounds)
+        trigrams = tasks.stored(trigrams, "ngram-counts")
         bigrams = _total(tasks.map_batches(trigrams, bigrams_of, runs.RUNS), _BIGRAMS, bounds)
-        counts = trigrams.union(_with_unigrams(bigrams, bounds))
+        with tasks.stored_briefly(bigrams, "bigrams") as bigrams:
+            counts = trigrams.union(_with_unigrams(bigrams, bounds))
     return NgramModel(common, counts, _summaries(counts), bounds)
 
 
-def score_perplexity(docs: DataFrame, model: NgramModel, passes: int = PASSES) -> DataFrame:
+def score_perplexity(docs: DataFrame, model: NgramModel, passes: int | None = None) -> DataFrame:
     """``doc_id, n_tokens, perplexity`` for each distinct ``doc_id``, over its whole ``text``.
 
     The end of a text is a token, and the only one of a null or empty text. Rows that share an id
     are scored together, and a row without one goes by ``tasks.document_key``. The shards are joined
     in ``passes`` turns, each of which reads the texts again but needs only its share of the disk.
+    By default there are as many as keep a turn within half the size of the texts, two at least.
     """
     spark = docs.sparkSession
     texts = docs.select(tasks.document_key().alias("doc_id"), tasks.text_of().alias("text"))
     # The model's bounds limit a shard's counts, and the corpus's bounds its requests.
     sample = _sampled_keys(texts, model.common)
     bounds = np.union1d(model.bounds, _even_bounds(sample, tasks.shuffle_partitions(spark)))
+    doc_count, text_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    passes = passes or _passes_for(texts, text_bytes or 0, model)
     turns = [range(first, len(bounds) + 1, passes) for first in range(passes)]
-    doc_shards = runs.shards_for(spark, texts.count())
+    doc_shards = runs.shards_for(spark, doc_count)
     with tasks.prompt_shuffle_cleanup(spark):
         parts = [_score_shards(texts, model, bounds, turn, doc_shards) for turn in turns if turn]
     totals = functools.reduce(DataFrame.union, parts).groupBy("doc_id")
@@ -108,6 +116,25 @@ def score_perplexity(docs: DataFrame, model: NgramModel, passes: int = PASSES) -
     return totals.agg(tokens.alias("n_tokens"), perplexity.alias("perplexity"))
 
 
+def _passes_for(texts: DataFrame, text_bytes: int, model: NgramModel) -> int:
+    """Enough turns for the counts and the requests, whose size depends on how rare the tokens are.
+
+    A model that outweighs the texts is on disk already, so it sets the scale instead of them.
+    """
+    common = model.common
+
+    def measure(batches: tasks.Batches) -> Iterator[list]:
+        for part in tasks.slices(batches, "text"):
+            keys, tails, _ = kneser_ney.trigrams(part["text"], common.value)
+            yield [[len(kneser_ney.pack([np.zeros_like(keys), keys, tails], keys_at=1))]]
+
+    sampled = tasks.map_batches(texts.sample(_LAYOUT_SHARE, seed=0), measure, "size BIGINT")
+    request_bytes = (sampled.agg(F.sum("size")).first()[0] or 0) / _LAYOUT_SHARE
+    model_bytes = model.counts.agg(F.sum(F.octet_length("run"))).first()[0] or 0
+    allowed = max(_DISK_SHARE * max(text_bytes, model_bytes), _SMALL_SHUFFLE_BYTES)
+    return max(PASSES, math.ceil((request_bytes + model_bytes) / allowed))
+
+
 def _score_shards(
     texts: DataFrame, model: NgramModel, bounds: np.ndarray, shards: range, doc_shards: int
 ) -> DataFrame:
@@ -269,7 +296,7 @@ def _total(partial: DataFrame, kind: int, bounds: np.ndarray) -> DataFrame:
                 waiting, unmerged = [kneser_ney.counted(*_joined(waiting))], 0
         yield _counts_row(kind, kneser_ney.counted(*_joined(waiting)), bounds)
 
-    return _stored_by_shard(partial, total, bounds)
+    return _counts_by_shard(partial, total, bounds)
 
 
 def _with_unigrams(bigrams: DataFrame, bounds: np.ndarray) -> DataFrame:
@@ -297,10 +324,11 @@ def _with_unigrams(bigrams: DataFrame, bounds: np.ndarray) -> DataFrame:
         of_last = _counts_of(*kneser_ney.last_tokens(keys, tails), _joined(answers))
         yield _counts_row(_BIGRAMS, [keys, counts, of_last, tails], bounds)
 
-    answered = _stored_by_shard(tasks.map_batches(bigrams, ask, runs.RUNS), answer, bounds)
+    answered = _counts_by_shard(tasks.map_batches(bigrams, ask, runs.RUNS), answer, bounds)
     is_answer = F.col("kind") == _ANSWERS
-    attached = _stored_by_shard(answered.where(is_answer).union(bigrams), attach, bounds)
-    return attached.union(answered.where(~is_answer))
+    with tasks.stored_briefly(answered, "unigrams") as answered:
+        attached = _counts_by_shard(answered.where(is_answer).union(bigrams), attach, bounds)
+        return tasks.stored(attached.union(answered.where(~is_answer)), "ngram-counts")
 
 
 def _counts_of(keys: np.ndarray, tails: np.ndarray, known: runs.Columns) -> np.ndarray:
@@ -309,12 +337,11 @@ def _counts_of(keys: np.ndarray, tails: np.ndarray, known: runs.Columns) -> np.n
     return counts[index.get_indexer(identities(keys, tails))]
 
 
-def _stored_by_shard(
+def _counts_by_shard(
     dealt: DataFrame, compute: Callable[[ShardRuns], Iterator[list]], bounds: np.ndarray
 ) -> DataFrame:
     shards = len(bounds) + 1
-    rows = runs.by_shard(dealt.drop("summary"), shards, compute, _COUNTS, kneser_ney.unpack)
-    return tasks.stored(rows, "ngram-counts")
+    return runs.by_shard(dealt.drop("summary"), shards, compute, _COUNTS, kneser_ney.unpack)
 
 
 def _stored_counts(batches: tasks.Batches) -> ShardRuns:

@@ -43,11 +43,14 @@ def classify_by_perplexity(
     rows = rows.withColumn("digest", F.xxhash64("text"))
     with tasks.prompt_shuffle_cleanup(docs.sparkSession):
         ids = tasks.stored(trusted.select("doc_id").distinct(), "trusted-ids")
-        examples = _with_held_out(tasks.stored(lookup(rows, ids, ["doc_id"]), "trusted-texts"))
-    scores = score_perplexity(rows, train_ngram_model(examples.where("NOT held_out")))
+        with tasks.stored_briefly(lookup(rows, ids, ["doc_id"]), "trusted-texts") as trusted_texts:
+            examples = _with_held_out(trusted_texts)
+            held_out = tasks.stored(examples.where("held_out").drop("text"), "held-out-ids")
+            model = train_ngram_model(examples.where("NOT held_out"))
+    scores = score_perplexity(rows, model)
 
-    listed = rows.withColumn("held_out", F.lit(False)).unionByName(examples).groupBy("doc_id")
-    described = listed.agg(
+    listed = rows.drop("text").withColumn("held_out", F.lit(False)).unionByName(held_out)
+    described = listed.groupBy("doc_id").agg(
         F.min("lang").alias("lang"),
         F.min("digest").alias("digest"),
         F.max("held_out").alias("held_out"),

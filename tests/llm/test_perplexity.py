@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from battedball.llm import kneser_ney, perplexity, quality_classifier, queries, runs
 from battedball.llm.perplexity import score_perplexity, train_ngram_model
 from battedball.llm.quality_classifier import classify_by_perplexity, trusted_ids
+from battedball.session import shared_folder
+from battedball.sources.files import Location
 from tests.builders import rows_of, values_of
 from tests.llm.texts import ODD_TEXTS, documents, prose, rows
 
@@ -210,3 +212,30 @@ def test_stored_junk_goes_and_unlabelled_prose_stays(spark, data_dir, corpus):
     assert len(found) == len(corpus)
     assert found.kept[found.quality.isna() & ~is_junk & ~stutters].mean() > 0.98
     assert found.kept[is_junk].mean() < 0.3
+
+
+def test_working_copies_are_gone_before_scoring_begins(spark, monkeypatch):
+    shared = Location(spark, shared_folder(spark))
+    earlier, held = set(shared.children()), set()
+
+    def score(*arguments):
+        held.update(name.rpartition("-")[0] for name in set(shared.children()) - earlier)
+        return score_perplexity(*arguments)
+
+    monkeypatch.setattr(quality_classifier, "score_perplexity", score)
+    docs = documents(spark, [prose(40, seed) for seed in range(20)])
+
+    assert classify_by_perplexity(docs, spark.range(15).toDF("doc_id")).count() == 20
+    assert "ngram-counts" in held and held.isdisjoint({"trusted-texts", "bigrams", "unigrams"})
+
+
+def test_texts_of_rare_tokens_are_scored_in_more_passes(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "_LAYOUT_SHARE", 1.0)
+    monkeypatch.setattr(perplexity, "_SMALL_SHUFFLE_BYTES", 1)
+    known, rare = "abcd " * 5000, "".join(f"{number:04} " for number in range(5000))
+    model = train_ngram_model(documents(spark, [known]))
+    few, many = (
+        perplexity._passes_for(documents(spark, [text]), len(text), model) for text in (known, rare)
+    )
+
+    assert few == perplexity.PASSES < many
