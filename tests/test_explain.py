@@ -10,7 +10,7 @@ from battedball.models import explain
 from battedball.models.families import BOOSTED_DEPTHWISE, RANDOM_FOREST
 from battedball.models.training import Split
 from battedball.sources.tables import small_table
-from tests.builders import rows_of
+from tests.builders import physical_plan, rows_of
 
 KEY = ["id"]
 USED = ["bat_speed", "px"]
@@ -102,3 +102,18 @@ def test_thresholds_are_read_from_the_saved_nodes(model):
     splits = re.findall(r"If \(feature (\d+) <= (\S+)\)", listing)
     printed = {(int(at), float(threshold)) for at, threshold in splits}
     assert [(at, x) for at, own in enumerate(model.thresholds) for x in own] == sorted(printed)
+
+
+def test_donated_values_are_picked_without_a_lambda(rows, model, monkeypatch):
+    plans, collect = [], type(rows).collect
+    encoded = model.preprocessor.with_inputs(rows)
+    own_donors = encoded.selectExpr("0 AS label_code", "inputs", "array(inputs, inputs) AS donors")
+
+    def recorded(frame):
+        plans.append(physical_plan(frame))
+        return collect(frame)
+
+    monkeypatch.setattr(type(rows), "collect", recorded)
+
+    assert explain._hits_lost(model, own_donors, 2) == {}
+    assert "donors#" in plans[-1] and "transform(donors#" not in plans[-1]
