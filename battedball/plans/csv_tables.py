@@ -13,7 +13,7 @@ from battedball.operators.features import prepare
 from battedball.operators.seasons import recent_seasons, season_range
 from battedball.plans.stored_balls import known_on
 from battedball.plans.workspace import Workspace
-from battedball.session import spread, together
+from battedball.session import compiled_apart, spread, together
 from battedball.sources.catalog import LATEST, Catalog, new_version
 from battedball.sources.exchange import read_csv, read_csv_as_text, write_counted_csv
 from battedball.sources.files import Location
@@ -46,7 +46,7 @@ def publish_csv(balls: DataFrame, day: date, folder: Location) -> dict:
     tables = together(
         folder.spark,
         lambda: write(to_display_headers(cleaned), f"clean_{label}_{day}"),
-        lambda: write(prepare(cleaned).drop("season"), f"processed_{day}"),
+        lambda: write(prepare(compiled_apart(cleaned)).drop("season"), f"processed_{day}"),
     )
     entry = {"season_range": label, **dict(zip(("clean", "processed"), tables, strict=True))}
     Catalog(folder).publish(day, entry)
