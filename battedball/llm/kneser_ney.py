@@ -13,6 +13,7 @@ other. With each key goes a row of three tails, in the same order.
 import string
 import struct
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -35,47 +36,131 @@ FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 _SHIFTS = (2 * TOKEN_BITS, TOKEN_BITS, 0)
 _TAIL_FACTORS = mix(np.arange(3)).view(np.int64) | 1
 _HEADER = struct.Struct("<IB")
+# A token of up to so many bytes fits in one integer together with its length.
+_SHORT_BYTES = 7
+_SLOT_BITS, _SLOT_FACTOR = 18, np.uint64(0x9E3779B97F4A7C15)
+_SPARE_KEY_BITS = 63 - 3 * TOKEN_BITS
 _SPACE, _WORD, _MARK = range(3)
 _BYTE_CLASSES = np.full(256, _WORD, np.uint8)
 _BYTE_CLASSES[list(string.whitespace.encode())] = _SPACE
 _BYTE_CLASSES[list(string.punctuation.encode())] = _MARK
 
 
-def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Words and runs of ASCII punctuation, with their case, and each text's offset among them."""
-    data, text_offsets = to_bytes(texts)
-    classes = np.frombuffer(data.tobytes().translate(_BYTE_CLASSES), np.uint8)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = classes[1:] != classes[:-1]
-    is_cut[text_offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    solid = np.flatnonzero(classes[cuts[:-1]] != _SPACE)
-    return to_binary(data, cuts).take(solid), cuts[solid].searchsorted(text_offsets)
+@dataclass(frozen=True)
+class Tokens:
+    """Words and runs of ASCII punctuation, with their case, and each text's offset among them.
 
+    They are the ``solid`` pieces of ``data`` between ``cuts``; the other pieces are white space.
+    """
 
-def token_codes(tokens: pa.Array, common: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Codes and tails: a token's place among the ``common`` ones, from 1, or its hash in two."""
-    codes = pc.index_in(tokens, common).fill_null(-1).to_numpy().astype(np.int64) + 1
-    rare, tails = np.flatnonzero(codes == 0), np.zeros_like(codes)
-    tails[rare], rest = np.divmod(hash_strings(tokens.take(rare)), np.uint64(TOKEN_IDS - OWN_IDS))
-    codes[rare] = OWN_IDS + rest
-    return codes, tails
+    data: np.ndarray
+    cuts: np.ndarray
+    solid: np.ndarray
+    offsets: np.ndarray
 
+    @classmethod
+    def of(cls, texts: pa.Array) -> "Tokens":
+        data, text_offsets = to_bytes(texts)
+        classes = np.frombuffer(data.tobytes().translate(_BYTE_CLASSES), np.uint8)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = classes[1:] != classes[:-1]
+        is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        solid = np.flatnonzero(classes[cuts[:-1]] != _SPACE)
+        return cls(data, cuts, solid, solid.searchsorted(cuts.searchsorted(text_offsets)))
+
+    def spelled(self, places: np.ndarray | slice = slice(None)) -> pa.Array:
+        """The bytes of the tokens at these places."""
+        return to_binary(self.data, self.cuts).take(self.solid[places])
+
+    def as_numbers(self) -> np.ndarray:
+        """Each short token's bytes and length as an integer that no other has; 0 for a long one."""
+        starts = self.cuts[self.solid]
+        lengths = np.minimum(self.cuts[1:][self.solid] - starts, _SHORT_BYTES + 1).astype(np.uint8)
+        numbers = np.ndarray(len(self.data), "<u8", np.pad(self.data, (0, 8)), strides=1)[starts]
+        numbers <<= 64 - 8 * lengths
+        numbers |= lengths
+        numbers *= lengths <= _SHORT_BYTES
+        return numbers
 
-def trigrams(texts: pa.Array, common: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys and tails for each token of each text and its end, and each text's offset among them."""
-    tokens, offsets = split_tokens(texts)
-    starts = offsets + np.arange(len(offsets))
 
-    def in_threes(values: np.ndarray) -> list[np.ndarray]:
-        words = np.insert(values, offsets[1:], BOUNDARY)
-        earlier = np.roll(words, 2)
-        earlier[starts[:-1]] = BOUNDARY
-        return [np.roll(words, 1), earlier, words]
+@dataclass(frozen=True)
+class CommonTokens:
+    """The distinct tokens that have codes of their own."""
+
+    spellings: pa.Array
+
+    def codes(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """Codes and tails: a token's place among the common ones, from 1, or its hash in two."""
+        known, slots = self._short
+        numbers = tokens.as_numbers()
+        codes = slots[_slot_of(numbers)]
+        codes *= known[codes] == numbers
+        others, other_codes = self._others
+        missed = np.flatnonzero(codes == 0)
+        spelled = tokens.spelled(missed)
+        codes[missed] = found = other_codes[pc.index_in(spelled, others).fill_null(-1).to_numpy()]
+        unknown, tails = np.flatnonzero(found == 0), np.zeros(len(codes), np.int64)
+        rare, hashes = missed[unknown], hash_strings(spelled.take(unknown))
+        tails[rare], rest = np.divmod(hashes, np.uint64(TOKEN_IDS - OWN_IDS))
+        codes[rare] = OWN_IDS + rest
+        return codes, tails
+
+    @cached_property
+    def _short(self) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each code, and for each slot the first code whose number leads there."""
+        numbers = np.insert(Tokens.of(self.spellings).as_numbers(), 0, 0)
+        taken, codes = np.unique(_slot_of(numbers), return_index=True)
+        slots = np.zeros(1 << _SLOT_BITS, np.uint16)
+        slots[taken] = codes
+        return numbers, slots
+
+    @cached_property
+    def _others(self) -> tuple[pa.Array, np.ndarray]:
+        """The tokens that are long or found their slot taken, and their codes followed by 0."""
+        codes = np.setdiff1d(np.arange(1, len(self.spellings) + 1), self._short[1])
+        return self.spellings.take(codes - 1), np.append(codes, 0).astype(np.uint16)
 
-    (previous, earlier, words), tails = map(in_threes, token_codes(tokens, common))
-    keys = (previous << TOKEN_BITS | earlier) << TOKEN_BITS | words
-    return keys, np.stack(tails, axis=1), starts
+
+@dataclass(frozen=True)
+class CodedTexts:
+    """The code and tail of each token of each text and of its end, and each text's offset.
+
+    Each of these places ends one trigram, which is put together only when it is asked for.
+    """
+
+    codes: np.ndarray
+    tails: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, common: CommonTokens) -> "CodedTexts":
+        tokens = Tokens.of(texts)
+        ended = (np.insert(values, tokens.offsets[1:], BOUNDARY) for values in common.codes(tokens))
+        return cls(*ended, tokens.offsets + np.arange(len(tokens.offsets)))
+
+    def places_after(self, is_wanted: np.ndarray) -> np.ndarray:
+        """The places of the trigrams ``u v w`` whose ``v`` has a wanted code."""
+        return np.flatnonzero(np.roll(is_wanted[self.codes], 1))
+
+    def keys_at(self, places: np.ndarray) -> np.ndarray:
+        previous, earlier, words = self._in_threes(self.codes, places)
+        return (previous.astype(np.int64) << TOKEN_BITS | earlier) << TOKEN_BITS | words
+
+    def tails_at(self, places: np.ndarray) -> np.ndarray:
+        return np.stack(self._in_threes(self.tails, places), axis=1)
+
+    def _in_threes(self, values: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
+        before = places - 1
+        earlier = values.take(before - 1, mode="wrap") * (self.codes[before] != BOUNDARY)
+        return [values[before], earlier, values[places]]
+
+
+def trigrams(texts: pa.Array, common: CommonTokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys and tails for each token of each text and its end, and each text's offset among them."""
+    coded = CodedTexts.of(texts, common)
+    places = np.arange(len(coded.codes))
+    return coded.keys_at(places), coded.tails_at(places), coded.offsets
 
 
 def bigrams(keys: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,17 +180,23 @@ def identities(keys: np.ndarray, tails: np.ndarray, part: tuple = TRIGRAM) -> np
 def counted(keys: np.ndarray, counts: np.ndarray, tails: np.ndarray) -> runs.Columns:
     """The keys, summed counts and tails of the distinct n-grams, by rising key."""
     names = identities(keys, tails)
-    order = names.argsort()
-    offsets = run_offsets(names[order])
-    distinct, totals = order[offsets[:-1]], sums(counts[order], offsets)
-    rising = keys[distinct].argsort(kind="stable")
-    return [keys[distinct[rising]], totals[rising], tails[distinct[rising]]]
+    # One sort, which merges sorted runs quickly, by the key and as much of the name as fits.
+    ranks = (keys << _SPARE_KEY_BITS) + (names >> 64 - _SPARE_KEY_BITS)
+    order = ranks.argsort(kind="stable")
+    ranks, names = ranks[order], names[order]
+    shared = ranks[1:][(ranks[1:] == ranks[:-1]) & (names[1:] != names[:-1])]
+    tied = np.flatnonzero(pd.Index(ranks).isin(shared))
+    untied = tied[np.lexsort((names[tied], ranks[tied]))]
+    order[tied], names[tied] = order[untied], names[untied]
+    offsets = run_offsets(names)
+    distinct = order[offsets[:-1]]
+    return [keys[distinct], sums(counts[order], offsets), tails.take(distinct, axis=0)]
 
 
 def pack(columns: runs.Columns, keys_at: int = 0) -> bytes:
     """A run whose last column is the tails; only those are stored that the keys call for."""
     *plain, tails = columns
-    head, needed = runs.pack(plain), tails[_has_tail(plain[keys_at])]
+    head, needed = runs.pack(plain), tails.take(_tail_places(plain[keys_at]))
     # A first column is stored as steps, which would lengthen hashes.
     return _HEADER.pack(len(head), keys_at) + head + runs.pack([np.zeros_like(needed), needed])
 
@@ -114,7 +205,7 @@ def unpack(run: bytes) -> runs.Columns:
     size, keys_at = _HEADER.unpack_from(run)
     plain = runs.unpack(run[_HEADER.size : _HEADER.size + size])
     tails = np.zeros((len(plain[0]), 3), np.int64)
-    tails[_has_tail(plain[keys_at])] = runs.unpack(run[_HEADER.size + size :])[1]
+    tails.put(_tail_places(plain[keys_at]), runs.unpack(run[_HEADER.size + size :])[1])
     return [*plain, tails]
 
 
@@ -188,5 +279,13 @@ def _mask(part: tuple) -> int:
     return sum(LAST_TOKEN << shift for shift, used in zip(_SHIFTS, part) if used)
 
 
-def _has_tail(keys: np.ndarray) -> np.ndarray:
-    return np.stack([keys >> shift & LAST_TOKEN >= OWN_IDS for shift in _SHIFTS], axis=1)
+def _tail_places(keys: np.ndarray) -> np.ndarray:
+    has_tail = [keys >> shift & LAST_TOKEN >= OWN_IDS for shift in _SHIFTS]
+    return np.flatnonzero(np.stack(has_tail, axis=1))
+
+
+def _slot_of(numbers: np.ndarray) -> np.ndarray:
+    slots = numbers.byteswap()
+    slots *= _SLOT_FACTOR
+    slots >>= 64 - _SLOT_BITS
+    return slots.view(np.int64)

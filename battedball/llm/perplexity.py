@@ -25,11 +25,14 @@ from battedball.llm.kneser_ney import (
     CONTEXT,
     LAST_TOKEN,
     TOKEN_BITS,
+    TOKEN_IDS,
     UNIGRAM,
+    CodedTexts,
+    CommonTokens,
     Order,
     identities,
 )
-from battedball.llm.text_arrays import places_in_runs, run_offsets, sums
+from battedball.llm.text_arrays import owners_of, run_offsets, sums
 
 PASSES = 2
 # A pass shuffles about this share of the size of the texts at most, unless that is little anyway.
@@ -149,14 +152,18 @@ def _score_shards(
     def request(batches: tasks.Batches) -> Iterator[list]:
         numbers = np.full(len(bounds) + 1, -1, np.int32)
         numbers[shards] = range(len(shards))
+        is_wanted = _codes_within(bounds, numbers >= 0)
         for part in tasks.slices(batches, "text", _SLICE_BYTES):
             part = part.sort_by("doc_id")
-            keys, tails, offsets = kneser_ney.trigrams(part["text"], common.value)
-            doc_ids = np.repeat(part["doc_id"].to_numpy(), np.diff(offsets))
+            coded = CodedTexts.of(part["text"], common.value)
+            places = coded.places_after(is_wanted)
+            owners, keys = owners_of(places.searchsorted(coded.offsets)), coded.keys_at(places)
+            doc_ids = part["doc_id"].to_numpy()
             # Salted by document and place, which are the same in every pass and on every retry.
-            number = numbers[bounds.searchsorted(_salted(keys, doc_ids + places_in_runs(offsets)))]
+            salted = _salted(keys, (doc_ids - coded.offsets[:-1])[owners] + places)
+            number = numbers[bounds.searchsorted(salted)]
             due = np.flatnonzero(number >= 0)
-            columns = [doc_ids[due], keys[due], tails[due]]
+            columns = [doc_ids[owners[due]], keys[due], coded.tails_at(places[due])]
             yield runs.deal(number[due], columns, _REQUESTS, pack_requests)
 
     def offer(batches: tasks.Batches) -> Iterator[list]:
@@ -187,6 +194,14 @@ def _score_shards(
     return tasks.stored(runs.sum_by_key(partial, doc_shards, columns), "surprisal")
 
 
+def _codes_within(bounds: np.ndarray, is_due: np.ndarray) -> np.ndarray:
+    """For each code, whether a key that begins with it can lie in one of the due shards."""
+    lowest = np.arange(TOKEN_IDS + 1) << 2 * TOKEN_BITS
+    first, last = bounds.searchsorted(lowest[:-1]), bounds.searchsorted(lowest[1:] - 1)
+    due_before = np.append(0, is_due.cumsum())
+    return due_before[last + 1] > due_before[first]
+
+
 class _Shard:
     """The part of a model that scores one range of keys."""
 
@@ -233,17 +248,17 @@ class _Shard:
         return kneser_ney.unigram_probabilities(np.append(counts, 0), self.summaries[_UNIGRAMS])
 
 
-def _commonest_tokens(texts: DataFrame) -> pa.Array:
+def _commonest_tokens(texts: DataFrame) -> CommonTokens:
     """The tokens that travel as a short code instead of as their hash."""
 
     def count(batches: tasks.Batches) -> Iterator[list]:
         for part in tasks.slices(batches, "text", _SLICE_BYTES):
-            yield kneser_ney.split_tokens(part["text"])[0].value_counts().flatten()
+            yield kneser_ney.Tokens.of(part["text"]).spelled().value_counts().flatten()
 
     partial = tasks.map_batches(texts, count, "token BINARY, n BIGINT")
     totals = partial.groupBy("token").agg(F.sum("n").alias("n"))
     commonest = totals.orderBy(F.desc("n"), "token").limit(kneser_ney.OWN_IDS - 1)
-    return commonest.toArrow()["token"].combine_chunks().cast(pa.large_binary())
+    return CommonTokens(commonest.toArrow()["token"].combine_chunks().cast(pa.large_binary()))
 
 
 def _salted(keys: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -58,7 +58,7 @@ def deal(
 ) -> list:
     """The columns of ``RUNS`` that send each record to its shard, in the order given."""
     order = shards.astype(np.min_scalar_type(shards.max(initial=0))).argsort(kind="stable")
-    shards, columns = shards[order], [column[order] for column in columns]
+    shards, columns = shards[order], [column.take(order, axis=0) for column in columns]
     cuts = run_offsets(shards)
     packed = [pack([column[a:b] for column in columns]) for a, b in itertools.pairwise(cuts)]
     return [shards[cuts[:-1]], [kind] * len(packed), packed]

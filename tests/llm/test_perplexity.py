@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from battedball.llm import kneser_ney, perplexity, quality_classifier, queries, runs
 from battedball.llm.perplexity import score_perplexity, train_ngram_model
 from battedball.llm.quality_classifier import classify_by_perplexity, trusted_ids
+from battedball.llm.text_arrays import hash_strings
 from battedball.session import shared_folder
 from battedball.sources.files import Location
 from tests.builders import rows_of, values_of
@@ -239,3 +241,38 @@ def test_texts_of_rare_tokens_are_scored_in_more_passes(spark, monkeypatch):
     )
 
     assert few == perplexity.PASSES < many
+
+
+@pytest.mark.parametrize("slot_bits", [2, 18])
+def test_tokens_keep_their_codes_whatever_their_length_and_slot(monkeypatch, slot_bits):
+    monkeypatch.setattr(kneser_ney, "_SLOT_BITS", slot_bits)
+    stems = [letter * size for letter in "a\0ü" for size in (1, 2, 3, 6, 7, 8, 9, 257)]
+    words = [spelling for stem in stems for spelling in (stem, f"b{stem}", f"{stem}b")]
+    common = kneser_ney.CommonTokens(pa.array(words[::2], pa.large_binary()))
+    codes, tails = common.codes(kneser_ney.Tokens.of(pa.array([" ".join(words)])))
+
+    assert codes[::2].tolist() == list(range(1, len(words) // 2 + 1)) and not tails[::2].any()
+    assert [
+        int(tail) * (kneser_ney.TOKEN_IDS - kneser_ney.OWN_IDS) + int(code) - kneser_ney.OWN_IDS
+        for code, tail in zip(codes[1::2], tails[1::2])
+    ] == hash_strings(pa.array(words[1::2])).tolist()
+
+
+def test_rare_tokens_that_share_a_key_are_counted_apart():
+    drawn = np.random.default_rng(0).integers(0, [2, 3000], (20_000, 2))
+    keys, tails = kneser_ney.OWN_IDS + drawn[:, 0], drawn[:, 1:] * (0, 0, 1)
+    keys, counts, tails = kneser_ney.counted(keys, np.ones_like(keys), tails)
+
+    found = zip(zip(keys - kneser_ney.OWN_IDS, tails[:, 2]), counts)
+    assert sorted(found) == sorted(Counter(map(tuple, drawn)).items())
+    assert keys.tolist() == sorted(keys)
+
+
+def test_a_pass_builds_only_the_trigrams_that_its_shards_can_hold():
+    common = kneser_ney.CommonTokens(pa.array(list("abcd"), pa.large_binary()))
+    texts = pa.array(["a b c d", "", "c c b", "d"])
+    coded, keys = kneser_ney.CodedTexts.of(texts, common), kneser_ney.trigrams(texts, common)[0]
+    bounds = np.array([(2 << 32) - 1, (3 << 32) + 5])
+    places = coded.places_after(perplexity._codes_within(bounds, np.array([False, True, False])))
+
+    assert coded.keys_at(places).tolist() == [key for key in keys if key >> 32 in (2, 3)]
