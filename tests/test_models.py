@@ -3,6 +3,7 @@ from datetime import timedelta
 
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.classification import GBTClassifier
 
 from battedball.models import families, training
 from battedball.models.ensembles import dichotomies, unhonoured
@@ -108,6 +109,27 @@ def test_fits_on_a_large_table_take_turns(data, monkeypatch):
         assert not large.slots.acquire(blocking=False)
 
 
+def test_boosted_fits_share_the_rows_of_each_dichotomy_until_the_end(spark, monkeypatch):
+    plans, fit = [], GBTClassifier.fit
+
+    def watched_fit(estimator, asked):
+        plans.append(physical_plan(asked))
+        return fit(estimator, asked)
+
+    monkeypatch.setattr(GBTClassifier, "fit", watched_fit)
+    rows = spark.range(90).selectExpr("id ball_id", "id / 1 px", "string(id div 30) result")
+    stump = families.BOOSTED_DEPTHWISE.settings({"n_estimators": 1, "max_depth": 1})
+    with Split.of(rows, KEY).encoded() as three:
+        in_parallel(spark, three.fit, [stump] * 2)
+        assert len(plans) == 4
+        assert not any("Exchange" in plan[: plan.index("InMemoryTableScan")] for plan in plans)
+        last = dichotomies(three.split.train_counts)[-1]
+        shared = three.training_rows.of_classes(last.no + last.yes)
+        assert shared.storageLevel.useDisk and shared.count() == 48
+
+    assert not shared.storageLevel.useDisk
+
+
 def test_boosting_can_stop_when_more_trees_no_longer_help(spark):
     noise = spark.range(400).selectExpr("id ball_id", "hash(id) / 1 px", "string(id % 2) result")
     settings = families.BOOSTED_DEPTHWISE.settings({"max_depth": 2, "validation_fraction": 0.2})
