@@ -5,7 +5,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier
 
-from battedball.models import families, training
+from battedball.models import ensembles, families, training
 from battedball.models.ensembles import dichotomies, unhonoured
 from battedball.models.families import FAMILIES, Budget
 from battedball.models.outcome_model import ModelUnavailableError, OutcomeModel, publish_model
@@ -130,6 +130,17 @@ def test_boosted_fits_share_the_rows_of_each_dichotomy_until_the_end(spark, monk
     assert not shared.storageLevel.useDisk
 
 
+def test_a_deep_forest_tracks_the_nodes_of_its_rows_and_grows_the_same_trees(data, monkeypatch):
+    settings = families.RANDOM_FOREST.settings({"n_estimators": 2, "max_depth": 8})
+    tracked = data.fit(settings).ensemble.model
+    assert tracked.getCacheNodeIds()
+
+    monkeypatch.setattr(ensembles, "_DEEPEST_WALKED", 8)
+    walked = data.fit(settings).ensemble.model
+    assert not walked.getCacheNodeIds()
+    assert tracked.toDebugString.splitlines()[1:] == walked.toDebugString.splitlines()[1:]
+
+
 def test_boosting_can_stop_when_more_trees_no_longer_help(spark):
     noise = spark.range(400).selectExpr("id ball_id", "hash(id) / 1 px", "string(id % 2) result")
     settings = families.BOOSTED_DEPTHWISE.settings({"max_depth": 2, "validation_fraction": 0.2})
