@@ -4,6 +4,7 @@ from datetime import timedelta
 import pytest
 from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.linalg import DenseVector, SparseVector
 
 from battedball.models import ensembles, families, training
 from battedball.models.ensembles import dichotomies, unhonoured
@@ -194,6 +195,21 @@ def test_any_number_of_pitch_types_is_trained_on_as_sparse_vectors(spark):
         assert wide.accuracy(wide.fit(families.RANDOM_FOREST.settings(stump))) == 1
 
 
+@pytest.mark.parametrize(("pitch_types", "kind"), [(20, DenseVector), (200, SparseVector)])
+def test_held_out_vectors_are_dense_unless_there_are_many_inputs(spark, pitch_types, kind):
+    rows = spark.range(1000).selectExpr(
+        "id ball_id", f"string(id % {pitch_types}) pitch_type", "string(id % 2) result"
+    )
+    with Split.of(rows, KEY).encoded() as encoded:
+        held = [row.vector for row in encoded.test.collect()]
+        plain = encoded.preprocessor.with_vector(encoded.split.rows.where("is_test")).collect()
+
+    assert {type(vector) for vector in held} == {kind}
+    assert sorted(list(vector.toArray()) for vector in held) == sorted(
+        list(row.vector.toArray()) for row in plain
+    )
+
+
 def test_the_caller_decides_how_many_outcomes_count(spark):
     rows = spark.range(5600).selectExpr("id AS ball_id", "string(least(id div 5, 1100)) AS result")
 
