@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from battedball.models.ensembles import unhonoured
 from battedball.models.families import Settings
-from battedball.models.outcome_model import publish_model
+from battedball.models.outcome_model import publish_model, scoring_vectors
 from battedball.models.training import OUTCOME_REPORT_SCHEMA, report_accuracy
 from battedball.operators.labels import Classes
 from battedball.plans import final
@@ -25,7 +25,7 @@ def fit_and_predict(workspace: Workspace, settings: Settings) -> DataFrame:
     notes = ({"setting": name, "note": note} for name, note in unhonoured(model.settings).items())
     report = small_table(workspace.spark, notes, "setting STRING, note STRING")
     workspace.report(f"unhonoured_{settings.model_name}", report)
-    return model.score(split.rows).select(
+    return model.score_vectors(scoring_vectors(split.rows, [model])).select(
         *split.key,
         F.col("result").alias("outcome"),
         "is_test",

@@ -55,6 +55,20 @@ def test_a_failing_family_is_recorded_and_stops_no_other(stocked, monkeypatch):
     assert loaded == list(FAMILIES)[1:]
 
 
+def test_compared_models_score_alike_rows_in_turn_and_answer_as_they_do_alone(stocked):
+    compare.run(stocked, TINY)
+    scored, rows = compare.side_by_side(stocked), stocked.split().rows
+    compared, answer = compare.load_compared(stocked), ("ball_id", "predicted", "confidence")
+    for record, model in compared:
+        own = scored.where(scored.model_name == record.model_name)
+        assert rows_of(own, *answer) == rows_of(model.score(rows), *answer)
+
+    speeds = dict(rows_of(compared[0][1].preprocessor.scale(rows), "ball_id", "bat_speed"))
+    in_turn = scored.selectExpr("spark_partition_id()", "ball_id").collect()
+    steps = [(partition, round(2 * speeds[ball])) for partition, ball in in_turn]
+    assert steps == sorted(steps)
+
+
 def test_each_stage_hands_its_choice_to_the_next(spark, stocked):
     spaces = {name: TINY.spaces()[name] for name in ("random_forest", "boosted_bootstrap")}
     trials = tune.run(stocked, spaces, trial_count=2)
