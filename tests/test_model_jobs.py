@@ -69,6 +69,27 @@ def test_compared_models_score_alike_rows_in_turn_and_answer_as_they_do_alone(st
     assert steps == sorted(steps)
 
 
+def test_one_pass_over_the_test_rows_gives_the_scores_and_matrix_of_a_family(stocked, monkeypatch):
+    judged_rows, judged = stocked.spark.sparkContext.accumulator(0), TrainingData._judged
+
+    def counted(batches):
+        for batch in batches:
+            judged_rows.add(len(batch))
+            yield batch
+
+    def watched(data, model):
+        rows = judged(data, model)
+        return rows.mapInArrow(counted, rows.schema)
+
+    monkeypatch.setattr(TrainingData, "_judged", watched)
+    accuracies = dict(rows_of(compare.run(stocked, TINY), "model_name", "accuracy"))
+    right = stocked.reports.read_newest("confusion_matrices").where("true_code = predicted_code")
+    right_rows = right.groupBy("model_name").sum("cell_count").collect()
+
+    assert judged_rows.value == 80 * len(FAMILIES)
+    assert {name: count / 80 for name, count in right_rows} == accuracies
+
+
 def test_each_stage_hands_its_choice_to_the_next(spark, stocked):
     spaces = {name: TINY.spaces()[name] for name in ("random_forest", "boosted_bootstrap")}
     trials = tune.run(stocked, spaces, trial_count=2)
