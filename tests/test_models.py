@@ -1,4 +1,6 @@
 import math
+import time
+from contextlib import closing
 from datetime import timedelta
 
 import pytest
@@ -131,6 +133,38 @@ def test_boosted_fits_share_the_rows_of_each_dichotomy_until_the_end(spark, monk
     assert not shared.storageLevel.useDisk
 
 
+def test_the_dichotomies_of_a_large_table_take_turns(data, monkeypatch):
+    running, overlaps = set(), []
+
+    def slow_fit(estimator, _):
+        running.add(estimator.uid)
+        overlaps.append(len(running))
+        time.sleep(1)
+        running.remove(estimator.uid)
+
+    monkeypatch.setattr(GBTClassifier, "fit", slow_fit)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    with closing(ensembles.TrainingRows(data.training, [2_000_000] * 3)) as large:
+        ensembles.BoostedTrees.fit(large, families.BOOSTED_DEPTHWISE.settings())
+    assert overlaps == [1, 1]
+
+
+@pytest.mark.parametrize(("cores", "at_once"), [(1, 1), (7, 1), (8, 2), (10, 3), (100, 4)])
+def test_dichotomies_overlap_as_far_as_the_largest_fit_together(cores, at_once):
+    row_counts = [10_000_000, 3_000_000, 6_000_000, 2_000_000]
+    assert ensembles.dichotomies_at_once(row_counts, cores) == at_once
+
+
+def test_dichotomies_that_take_turns_give_the_same_model(data, monkeypatch):
+    settings = families.BOOSTED_DEPTHWISE.settings({"n_estimators": 2, "max_depth": 2})
+    side_by_side = data.fit(settings)
+    monkeypatch.setattr(ensembles, "_MAX_BOOSTED_ROWS_PER_CORE", 1)
+    in_turn = data.fit(settings)
+
+    rows = data.split.rows.where("is_test")
+    assert rows_of(in_turn.score(rows)) == rows_of(side_by_side.score(rows))
+
+
 def test_a_deep_forest_tracks_the_nodes_of_its_rows_and_grows_the_same_trees(data, monkeypatch):
     settings = families.RANDOM_FOREST.settings({"n_estimators": 2, "max_depth": 8})
     tracked = data.fit(settings).ensemble.model
